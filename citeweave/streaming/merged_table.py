@@ -1,0 +1,62 @@
+"""A Parquet table that micro-batches update exactly once."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from citeweave.sources import filesystem, snapshots
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """Each batch writes only its own rows, and ``merge`` combines them with the earlier ones on reading.
+
+    ``merge`` maps rows of ``schema`` to fewer rows of ``schema``, and must not care how they were split into
+    batches. Every ``compact_every``-th batch writes the merged whole instead, which bounds what a reader
+    has to combine.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+    compact_every: int = 16
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Add one batch's rows. A batch that is replayed after a restart is not added again."""
+        folder = filesystem.join(self.path, f"batch-{batch_id:010d}")
+        if snapshots.latest(self.spark, folder):
+            return
+        if self._holds_everything(batch_id):
+            rows = self.unmerged(before=batch_id).unionByName(rows)
+        snapshots.write_table(self.merge(rows), folder)
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        folders = self._folders(None)
+        rows = self._read(folders)
+        return self.merge(rows) if len(folders) > 1 else rows
+
+    def unmerged(self, before: int) -> DataFrame:
+        """The rows of all batches before the given one, for a caller that filters them before merging."""
+        return self._read(self._folders(before))
+
+    def _holds_everything(self, batch_id: int) -> bool:
+        return batch_id % self.compact_every == 0
+
+    def _folders(self, before: int | None) -> list[str]:
+        folders = []
+        for name in reversed(filesystem.list_names(self.spark, self.path, "batch-*")):
+            batch_id = int(name.removeprefix("batch-"))
+            if before is not None and batch_id >= before:
+                continue
+            if finished := snapshots.latest(self.spark, filesystem.join(self.path, name)):
+                folders.append(finished)
+                if self._holds_everything(batch_id):
+                    break
+        return folders
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return rows if folders else rows.limit(0)
