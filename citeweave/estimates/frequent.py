@@ -21,7 +21,10 @@ def approx_most_cited(citations: DataFrame, min_share: float = 0.001) -> DataFra
     groups = cited.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(dst, {tracked}) AS sketch"), F.count("*").alias("row_count")
     )
-    merged = groups.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(row_count) AS row_count")
-    top = merged.where("row_count > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "row_count")
+    # Spark cannot combine zero sketches. Grouping by a constant gives no row for an empty feed.
+    merged = groups.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("row_count").alias("row_count")
+    )
+    top = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "row_count")
     frequent = top.where(F.col("count") >= F.col("row_count") * (0.75 * min_share))
     return frequent.selectExpr("item AS paper_id", "count AS row_estimate")

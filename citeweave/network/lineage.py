@@ -62,8 +62,8 @@ def main_path_weights(graph: CitationGraph, papers: DataFrame) -> DataFrame:
     graph = CitationGraph(graph.backward_in_time(papers), distinct=True).materialized()
     chain_ends = graph.degrees().where("in_degree = 0 OR out_degree = 0").selectExpr("id", "in_degree = 0 AS forward")
     chain_ends = materialize(chain_ends)
-    with network(both_ways(graph.edges), lanes=["forward"]) as links:
-        chains = accumulate(links, chain_ends.selectExpr("*", "1D AS amount", "1D AS share"))
+    with network(both_ways(graph.edges).withColumn("share", F.lit(1.0)), lanes=["forward"]) as links:
+        chains = accumulate(links, chain_ends.selectExpr("*", "1D AS amount"))
     leading_in, leading_on = (chains.where(F.col("forward") == forward).drop("forward") for forward in (True, False))
     all_chains = leading_on.join(chain_ends.where("forward"), "id").agg(F.sum("total")).first()[0]
 

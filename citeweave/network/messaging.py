@@ -4,13 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave import session
 from citeweave.operators.skew import find_hot_keys, piece_count, replicate, scatter
-from citeweave.sources.scratch import WorkingTable
+from citeweave.sources.scratch import WorkingTable, checkpoint
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -39,15 +38,15 @@ class Network:
         if self.pieces is not None:
             state = replicate(state, self.pieces, "_piece")
             keys, is_first_list = [*keys, "_piece"], f"{is_first_list} AND _piece = 0"
+        receivers, own_rows = f"IF(({when}) AND _to IS NOT NULL, _to, array())", "0"
         if keep:
-            receivers = f"concat(array(IF({is_first_list}, id, NULL)), IF(({when}) AND _to IS NOT NULL, _to, array()))"
-            senders = state.join(self.lists, keys, "left")
-        else:
-            receivers, senders = "_to", state.where(when).join(self.lists, keys)
-        copies = senders.selectExpr(f"posexplode({receivers}) AS (_slot, id)", *carried, *self.payload)
-        payload = [f"get({name}, _slot - {int(keep)}) AS {name}" for name in self.payload]
-        own = ["_slot = 0 AS own"] if keep else []
-        return copies.where("id IS NOT NULL").selectExpr("id", *carried, *payload, *own)
+            receivers = f"concat(IF({is_first_list}, array(id), array()), {receivers})"
+            own_rows = f"int({is_first_list})"
+        copies = state.join(self.lists, keys, "left" if keep else "inner").selectExpr(
+            f"posexplode({receivers}) AS (_slot, id)", f"{own_rows} AS _own_rows", *carried, *self.payload
+        )
+        payload = [f"get({name}, _slot - _own_rows) AS {name}" for name in self.payload]
+        return copies.selectExpr("id", *carried, *payload, "_slot < _own_rows AS own")
 
 
 @contextmanager
@@ -68,8 +67,7 @@ def network(links: DataFrame, lanes: Sequence[str] = ()) -> Iterator[Network]:
 
     place = F.row_number().over(Window.partitionBy(*placement).orderBy("to")) - 1
     lists = (
-        links.repartition(partitions, *placement)
-        .withColumn("_chunk", F.floor(place / session.list_limit(spark)))
+        links.withColumn("_chunk", F.floor(place / session.list_limit(spark)))
         .groupBy(*placement, "_chunk")
         .agg(F.collect_list(F.struct("to", *payload)).alias("_links"))
         .select(*placement, "_chunk", F.col("_links.to").alias("_to"), *(f"_links.{name}" for name in payload))
@@ -79,11 +77,12 @@ def network(links: DataFrame, lanes: Sequence[str] = ()) -> Iterator[Network]:
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.constraintPropagation.enabled": "false",
         # Equal steps then share one compiled class instead of each starting cold.
         "spark.sql.codegen.useIdInClassName": "false",
     }
     with session.temporary_settings(spark, fixed_layout):
-        lists.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        lists = checkpoint(lists).persist()
         try:
             yield Network(lists, keys, payload, pieces)
         finally:

@@ -4,3 +4,48 @@ Every query takes ``(spark, data_dir)`` and returns a DataFrame; ``citeweave.sou
 tables that the folder holds. Where SQL can state the result, a constant ``<QUERY>_SQL`` stands beside
 the query. It is the plain definition in DuckDB's dialect, against which the tests check the Spark plan.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from citeweave.queries import (
+    bibliometrics,
+    closure_breakdowns,
+    dumps,
+    estimates,
+    models,
+    network,
+    reports,
+    store_reads,
+    store_writes,
+    streams,
+    triplets,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (
+    dumps,
+    store_reads,
+    store_writes,
+    reports,
+    triplets,
+    closure_breakdowns,
+    bibliometrics,
+    streams,
+    network,
+    estimates,
+    models,
+)
+
+
+def available() -> dict[str, Query]:
+    """All queries by name: the public functions of the query modules."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and inspect.getmodule(function) is module and not name.startswith("_")
+    }

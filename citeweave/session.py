@@ -32,6 +32,7 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(
         map={
             "spark.ui.enabled": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording a call site for every column expression triples the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),

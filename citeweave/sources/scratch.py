@@ -63,6 +63,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return WorkingTable(frame).frame
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut the lineage of ``frame`` with a reliable checkpoint, which keeps its partitioning and order."""
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_checkpoint_root(frame.sparkSession))
+    return frame.checkpoint()
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Free all working tables written inside the block when it ends. Its results must be saved by then."""

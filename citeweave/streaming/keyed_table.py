@@ -62,7 +62,7 @@ class UpsertJob(StreamingJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         # The initial rows take the place of batch 0, so that they are there even if no write ever comes.
-        if self.initial:
+        if self.initial and not self.papers.exists():
             self.papers.upsert(keyed_table.read_rows(self.spark, self.initial), 0)
         return puts_as_rows(feed)
 

@@ -24,13 +24,17 @@ class MergedTable:
     compact_every: int = 16
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch's rows. A batch that is replayed after a restart is not added again."""
-        folder = filesystem.join(self.path, f"batch-{batch_id:010d}")
-        if snapshots.latest(self.spark, folder):
-            return
+        """Add one batch's rows. A batch that is replayed after a restart replaces its first attempt.
+
+        Skipping the replay would not do: the stream's own state advances only if the rows are computed.
+        """
         if self._holds_everything(batch_id):
             rows = self.unmerged(before=batch_id).unionByName(rows)
-        snapshots.write_table(self.merge(rows), folder)
+        snapshots.write_table(self.merge(rows), filesystem.join(self.path, f"batch-{batch_id:010d}"))
+
+    def exists(self) -> bool:
+        """Whether any batch has been finished."""
+        return bool(self._folders(None))
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""

@@ -114,7 +114,8 @@ def closing_probability(graph: CitationGraph) -> DataFrame:
     """How likely a direct citation is, given the number of two-hop routes between two different papers."""
     graph = graph.without_self_citations()
     anchored = anchors(graph)
-    routes = count_routes(graph, anchored).groupBy("path_count", "via_anchor").agg(
+    to_themselves = None if anchored is None else anchored.selectExpr("id AS src", "id AS dst")
+    routes = count_routes(graph, anchored, also=to_themselves).groupBy("path_count", "via_anchor").agg(
         F.count_if(F.expr("src != dst")).alias("pair_count"),
         F.count_if("is_edge").alias("cited_pairs"),
         F.count("*").alias("listed"),
