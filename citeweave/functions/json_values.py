@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from citeweave.functions.reference_lists import without_empty
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -66,6 +68,10 @@ def as_id(value: Column) -> Column:
 
 
 def as_id_array(value: Column) -> Column:
-    """A JSON array of strings, integers and nulls as text; empty if absent, null for anything else."""
+    """The non-empty strings and the integers of a JSON array, as text; empty if the field is absent.
+
+    Null unless the value is an array of nothing but strings, integers and nulls.
+    """
+    all_text = F.schema_of_variant(value).isin(*_ARRAYS_OF_TEXT)
     all_ids = F.forall(value.try_cast("array<variant>"), lambda item: is_absent(item) | as_id(item).isNotNull())
-    return F.when(is_absent(value), F.array()).when(all_ids, value.try_cast("array<string>"))
+    return F.when(is_absent(value) | all_text | all_ids, without_empty(value.try_cast("array<string>")))

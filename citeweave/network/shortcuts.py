@@ -29,6 +29,12 @@ def _mark_landmarks(graph: CitationGraph, edges: DataFrame) -> DataFrame:
     return materialize(marked.fillna(False, flags))
 
 
+def _with_each_reference(graph: CitationGraph, searches: DataFrame) -> DataFrame:
+    """One row per reference ``dst`` of each search's ``src``, which is no landmark."""
+    listed = searches.join(graph.short_lists.toDF("src", "refs"), "src")
+    return listed.select(*searches.columns, F.explode("refs").alias("dst"))
+
+
 def shortest_detours(graph: CitationGraph) -> DataFrame:
     """``(src, dst, detour_length)``: the shortest other way from ``src`` to ``dst``, if of 2, 3 or 4 edges.
 
@@ -76,7 +82,7 @@ def shortest_detours(graph: CitationGraph) -> DataFrame:
 
 def _detours_via_landmarks(graph: CitationGraph, walks: DataFrame) -> DataFrame:
     stopped = walks.where("dst_is_landmark AND NOT src_is_landmark")
-    wanted = stopped.selectExpr("src", "dst AS landmark", "length", "min_second", "max_second").join(graph.short_list_edges(), "src")
+    wanted = _with_each_reference(graph, stopped.selectExpr("src", "dst AS landmark", "length", "min_second", "max_second"))
     beyond = walks.where("src_is_landmark").selectExpr("src AS landmark", "dst", "length AS rest", "min_last", "max_last")
     joined = lookup_join(wanted, beyond, ["dst", "landmark"], hot=graph.hot["dst"], spread_by=["src"])
     avoids_edge = "(min_second != dst OR max_second != dst) AND (min_last != src OR max_last != src)"
@@ -127,5 +133,5 @@ def transitive_reduction(graph: CitationGraph, papers: DataFrame) -> DataFrame:
 def _implied_via_landmarks(graph: CitationGraph, reached: DataFrame) -> DataFrame:
     stopped = reached.where("at_landmark AND NOT src_is_landmark").selectExpr("src", "id AS landmark").distinct()
     beyond = reached.where("src_is_landmark").selectExpr("src AS landmark", "id AS dst")
-    wanted = stopped.join(graph.short_list_edges(), "src")
+    wanted = _with_each_reference(graph, stopped)
     return lookup_join(wanted, beyond, ["dst", "landmark"], "left_semi", hot=graph.hot["dst"], spread_by=["src"])

@@ -4,6 +4,8 @@ An edge with three witnesses counts once, and a ring of three citations closes n
 triangle count. A witness may be ``a`` or ``c`` itself: a self-citation closes every edge of its paper.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,18 +36,20 @@ def count_closed_edges(graph: CitationGraph, strategy: str = "intersect") -> Dat
 
 
 def flag_edges(graph: CitationGraph, sources: DataFrame | None = None) -> DataFrame:
-    """``(src, dst, is_closed)`` for every edge, or for those that leave the distinct ``sources``."""
+    """``(src, dst, is_closed)`` for every edge, or for those that leave the distinct ``sources``.
+
+    One aggregation removes the repeats of mentions and of witnesses and matches the two.
+    """
     mentions = graph.mentions if sources is None else graph.join_at("src", graph.edges, sources, "left_semi")
-    witnessed = triplets(graph, sources).selectExpr("a AS src", "c AS dst")
-    return _tally_per_edge(mentions, witnessed).drop("mention_count")
+    rows = mentions.selectExpr("src", "dst", "false AS is_closed").union(triplets(graph, sources).selectExpr("a", "c", "true"))
+    return rows.groupBy("src", "dst").agg(F.max("is_closed").alias("is_closed"))
 
 
-def _tally_per_edge(mentions: DataFrame, witnessed: DataFrame) -> DataFrame:
-    """One aggregation removes the repeats on both sides and matches them, where a join would need three."""
-    rows = mentions.selectExpr("src", "dst", "false AS is_witness").union(witnessed.selectExpr("src", "dst", "true"))
-    return rows.groupBy("src", "dst").agg(
-        F.max("is_witness").alias("is_closed"), F.count_if(~F.col("is_witness")).alias("mention_count")
-    )
+def _add_up(*tallies: DataFrame, by: str | None = None) -> DataFrame:
+    """Sum the columns of several frames, overall or per key. A column that a frame lacks counts as 0."""
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies)
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in rows.columns if name != by]
+    return (rows.groupBy(by) if by else rows).agg(*sums)
 
 
 def closure_totals(graph: CitationGraph, *, count_repeats: bool = False, strategy: str = "intersect") -> DataFrame:
@@ -53,10 +57,12 @@ def closure_totals(graph: CitationGraph, *, count_repeats: bool = False, strateg
 
     A closed edge always counts once. With ``count_repeats``, the total counts every mention of an edge.
     """
-    edges = _tally_per_edge(graph.mentions, find_closed_edges(graph, strategy))
-    total = F.coalesce(F.sum("mention_count"), F.lit(0)) if count_repeats else F.count("*")
-    totals = edges.agg(F.count_if("is_closed").alias("closed_edges"), total.alias("total_edges"))
-    return totals.withColumn("closure_rate", closure_rate())
+    closed = find_closed_edges(graph, strategy).distinct().selectExpr("1 AS closed_edges")
+    if count_repeats:
+        total = graph.mentions.selectExpr("1 AS total_edges")
+    else:
+        total = graph.list_lengths().selectExpr("list_length AS total_edges")
+    return _add_up(closed, total).withColumn("closure_rate", closure_rate())
 
 
 def edge_totals(graph: CitationGraph) -> DataFrame:
@@ -69,32 +75,30 @@ def closure_summary(graph: CitationGraph) -> DataFrame:
     """The closure rate over distinct and over raw citations, for ``with_self`` and ``without_self``.
 
     Both variants come from one search: without self-citations, exactly the triplets of three different
-    papers remain.
+    papers remain. Every self-citation closes itself, so the closed edges also tell how many there are.
     """
-    mentions = graph.mentions.selectExpr("src", "dst", "1 AS mentions", "false AS closed", "false AS by_third")
-    witnessed = triplets(graph).selectExpr("a", "c", "0", "true", "a != b AND b != c AND a != c")
-    edges = mentions.union(witnessed).groupBy("src", "dst").agg(
-        F.sum("mentions").alias("mentions"), F.max("closed").alias("closed"), F.max("by_third").alias("by_third")
+    closed = triplets(graph).groupBy("a", "c").agg(F.expr("max(a != b AND b != c AND a != c) AS by_third"))
+    totals = _add_up(
+        closed.selectExpr("1 AS closed", "int(by_third) AS closed_by_third", "int(a = c) AS self_edges"),
+        graph.list_lengths().selectExpr("list_length AS edges"),
+        graph.mentions.selectExpr("1 AS mentions", "int(src = dst) AS self_mentions"),
     )
-
-    def variant(name: str, included: Column, closed: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("graph_variant"),
-            F.count_if(closed).alias("closed_edges"),
-            F.count_if(included).alias("distinct_edges"),
-            F.coalesce(F.sum(F.when(included, F.col("mentions"))), F.lit(0)).alias("raw_edges"),
-        )
-
-    variants = F.array(
-        variant("with_self", F.lit(True), "closed"), variant("without_self", F.expr("src != dst"), "by_third")
+    variants = totals.selectExpr(
+        """stack(2,
+            'with_self', closed, edges, mentions,
+            'without_self', closed_by_third, edges - self_edges, mentions - self_mentions
+        ) AS (graph_variant, closed_edges, distinct_edges, raw_edges)"""
     )
-    counts = edges.agg(variants.alias("variants")).select(F.inline("variants"))
-    return counts.withColumns({"distinct_rate": closure_rate("distinct_edges"), "raw_rate": closure_rate("raw_edges")})
+    return variants.withColumns({"distinct_rate": closure_rate("distinct_edges"), "raw_rate": closure_rate("raw_edges")})
 
 
 def closure_by_source(graph: CitationGraph) -> DataFrame:
     """``(paper_id, closed_edges, total_edges)`` for every paper that cites anything."""
-    return flag_edges(graph).groupBy(F.col("src").alias("paper_id")).agg(*edge_tallies())
+    return _add_up(
+        find_closed_edges(graph).distinct().selectExpr("src AS paper_id", "1 AS closed_edges"),
+        graph.list_lengths().toDF("paper_id", "total_edges"),
+        by="paper_id",
+    )
 
 
 def closure_by_paper(graph: CitationGraph, papers: DataFrame, *, keep_unlisted: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave import session
-from citeweave.operators.skew import HotKeys, find_hot_keys, lookup_join
+from citeweave.operators.skew import MAX_HOT_KEYS, HotKeys, find_hot_keys, lookup_join
 from citeweave.sources.scratch import materialize
 
 
@@ -74,24 +74,31 @@ class CitationGraph:
             edges = self.join_at(end, edges, prefixed, how)
         return edges
 
+    @cached_property
+    def long_list_edges(self) -> DataFrame | None:
+        """The edges of the papers with more mentions than the list limit, written once; None if there are none."""
+        if not self.hot["src"] and len(self.hot["dst"]) < MAX_HOT_KEYS:
+            return None
+        counts = self.mentions.groupBy("src").count()
+        owners = materialize(counts.where(F.col("count") > session.list_limit(self.spark)).select("src").hint("rebalance"))
+        return materialize(self.join_at("src", self.mentions, owners, "left_semi").distinct())
+
     @cached_property
     def long_lists(self) -> DataFrame | None:
-        """``(id, list_length)`` of the papers whose references exceed the list limit, or None."""
-        if not self.hot["src"]:
+        """``(id, list_length)`` of the papers in ``long_list_edges``; None if there are none."""
+        if self.long_list_edges is None:
             return None
-        lengths = self.edge_counts("src", "list_length")
-        return materialize(lengths.where(F.col("list_length") > session.list_limit(self.spark)).hint("rebalance"))
+        return materialize(self.long_list_edges.groupBy("src").count().toDF("id", "list_length").hint("rebalance"))
 
     @cached_property
     def short_lists(self) -> DataFrame:
         """``(id, refs)``: the distinct references of every citing paper that is not in ``long_lists``."""
-        mentions = self.mentions if self.long_lists is None else self.short_list_edges()
+        mentions = self.mentions
+        if self.long_lists is not None:
+            mentions = self.join_at("src", mentions, self.long_lists, "left_anti")
         return mentions.groupBy(F.col("src").alias("id")).agg(F.collect_set("dst").alias("refs"))
 
-    def short_list_edges(self) -> DataFrame:
-        """The edges that leave papers outside ``long_lists``, which must not be None."""
-        return self.join_at("src", self.edges, self.long_lists, "left_anti")
-
-    def long_list_edges(self) -> DataFrame:
-        """The edges that leave the papers in ``long_lists``, which must not be None."""
-        return self.join_at("src", self.edges, self.long_lists, "left_semi")
+    def list_lengths(self) -> DataFrame:
+        """``(id, list_length)`` of every citing paper. In a plan that builds the lists, it shares their shuffle."""
+        lengths = self.short_lists.selectExpr("id", "bigint(size(refs)) AS list_length")
+        return lengths if self.long_lists is None else lengths.union(self.long_lists)

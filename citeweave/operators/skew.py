@@ -7,7 +7,6 @@ salt is a hash of the row, so a task that runs again sends every row to the same
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,30 +14,28 @@ from pyspark.sql import functions as F
 
 from citeweave import session
 
-# Row counts of the most frequent keys of a column. They steer plans and never change a result.
+# Estimated row counts of the most frequent keys of a column. They steer plans and never change a result.
 HotKeys = Mapping[Any, int]
 
-MAX_HOT_KEYS = 4096
+MAX_HOT_KEYS = 8192
+_SAMPLED_ROWS_AT_LIMIT = 64
 _TILES_PER_TASK = 16
 
 
 def find_hot_keys(frame: DataFrame, *columns: str) -> list[HotKeys]:
-    """For each column, the keys with more rows than the list limit. The columns must share a type.
+    """For each column, the keys with more rows than about the list limit. The columns must share a type.
 
-    At most ``MAX_HOT_KEYS`` per column are fetched, so any other key holds under 1/4096 of the rows.
+    Counts come from a sample in which a key at the limit has 64 rows, so the chance of missing one with
+    twice the limit is below one in a billion. Only the ``MAX_HOT_KEYS`` most frequent keys are fetched.
     """
     limit = session.list_limit(frame.sparkSession)
-    tops = [
-        frame.groupBy(F.col(name).alias("key"))
-        .count()
-        .where(F.col("count") > limit)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .withColumn("column", F.lit(name))
-        for name in columns
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
+    keys = frame.sample(fraction, seed=0).select(F.posexplode(F.array(*columns)).alias("column", "key"))
+    frequent = keys.groupBy("column", "key").count().where(F.col("count") > limit * fraction)
+    rows = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    return [
+        {key: int(count / fraction) for column, key, count in rows if column == index} for index in range(len(columns))
     ]
-    rows = reduce(DataFrame.union, tops).collect()
-    return [{key: count for key, count, column in rows if column == name} for name in columns]
 
 
 def piece_count(key: str, hot: HotKeys, piece_rows: int) -> Column | None:

@@ -26,7 +26,7 @@ def triplets(graph: CitationGraph, sources: DataFrame | None = None) -> DataFram
 
     With ``sources``, a frame of distinct ``id``, only the triplets whose ``a`` is among them.
     """
-    citing, hops = graph.short_lists, graph.edges
+    citing, hops = graph.short_lists, graph.mentions
     if sources is not None:
         citing = citing.join(sources, "id", "left_semi")
         hops = graph.join_at("src", hops, sources, "left_semi")
@@ -44,7 +44,7 @@ def shared_references(graph: CitationGraph, pairs: DataFrame) -> DataFrame:
 def _common_references(
     graph: CitationGraph, paired: CitationGraph, pairs: DataFrame, listed_pairs: DataFrame
 ) -> DataFrame:
-    """``pairs`` are edges of ``paired``; ``listed_pairs`` are those whose ``src`` has short ``refs``."""
+    """``pairs`` are mentions of ``paired``; ``listed_pairs`` are those whose ``src`` has short ``refs``."""
     # Spark's size estimate ignores that a list is copied to each of its pairs, so no side may be broadcast.
     other_lists = graph.short_lists.withColumnRenamed("refs", "other_refs").hint("merge")
     comparisons = F.size("refs").cast("long") * F.size("other_refs")
@@ -70,7 +70,8 @@ def _probe_long_lists(graph: CitationGraph, paired: CitationGraph, pairs: DataFr
         "dst",
         F.when(src_is_shorter, F.col("src")).otherwise(F.col("dst")).alias("shorter"),
         F.when(src_is_shorter, F.col("dst")).otherwise(F.col("src")).alias("longer"),
-    )
-    candidates = fan_out_join(pairs, graph.edges.toDF("shorter", "cited"), "shorter", {}, graph.hot["src"])
-    long_edges = graph.long_list_edges().selectExpr("src AS longer", "dst AS cited")
-    return candidates.join(long_edges, ["longer", "cited"], "left_semi").select("src", "dst", "cited")
+    ).distinct()
+    from_arrays = pairs.join(graph.short_lists.toDF("shorter", "refs"), "shorter").withColumn("cited", F.explode("refs"))
+    from_rows = fan_out_join(pairs, graph.long_list_edges.toDF("shorter", "cited"), "shorter", {}, graph.hot["src"])
+    candidates = from_arrays.drop("refs").unionByName(from_rows)
+    return candidates.join(graph.long_list_edges.toDF("longer", "cited"), ["longer", "cited"]).select("src", "dst", "cited")

@@ -71,7 +71,7 @@ def count_routes(graph: CitationGraph, anchored: DataFrame | None, also: DataFra
     pairs = rows.groupBy("src", "dst").agg(F.sum("routes").alias("path_count"), F.max("is_edge").alias("is_edge"))
     if anchored is None:
         return pairs.withColumn("via_anchor", F.lit(False))
-    listed = graph.long_list_edges().selectExpr("src AS anchor", "dst", "true AS listed")
+    listed = graph.long_list_edges.selectExpr("src AS anchor", "dst", "true AS listed")
     pairs = graph.join_at("src", pairs, anchored, "left")
     pairs = lookup_join(pairs, listed, ["dst", "anchor"], "left", hot=graph.hot["dst"], spread_by=["src"])
     via_anchor = F.col("listed").isNotNull()
@@ -98,7 +98,7 @@ def uncited_candidates(
 
 def _anchor_heads(graph: CitationGraph, anchored: DataFrame, count: int, priority: DataFrame | None) -> DataFrame:
     """Enough of each anchor's best references that ``count`` are left after the citer's own and itself."""
-    listed, order = graph.long_list_edges(), ["src", "dst"]
+    listed, order = graph.long_list_edges, ["src", "dst"]
     if priority is not None:
         listed, order = graph.join_at("dst", listed, priority, "left"), ["src", F.desc("priority"), "dst"]
     listed = number_rows(listed, order, "slot")

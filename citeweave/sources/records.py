@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.functions import ids, json_values, reference_lists, tags
+from citeweave.functions import ids, json_values, tags
 
 ID_TYPES = {"string": None, "int": ids.as_int_id, "uuid": ids.as_uuid}
 METADATA_COLUMNS = ("title", "authors", "pub_year", "venue", "abstract")
@@ -71,35 +71,27 @@ def parse_json(lines: DataFrame, id_type: str = "string", *, metadata: bool = Fa
             "abstract": json_values.as_text(record["abstract"]),
         }
     fault = F.when(F.expr("NOT _is_object"), "bad_json").when(F.expr("_has_id AND id IS NULL"), "bad_id")
-    records = _with_columns_once(objects, columns)
-    return validate_ids(records, id_type, fault, F.col("refs").isNull()).drop("_object", "_is_object", "_has_id")
+    records = _with_columns_once(objects, columns).withColumn("_fault", fault).drop("_object", "_is_object", "_has_id")
+    return validate_ids(records, id_type).withColumn("verdict", F.coalesce("_fault", "verdict")).drop("_fault")
 
 
-def validate_ids(
-    papers: DataFrame, id_type: str, fault: Column | None = None, has_bad_refs: Column | None = None
-) -> DataFrame:
+def validate_ids(papers: DataFrame, id_type: str) -> DataFrame:
     """Convert text ``id`` and ``refs`` to an id type and add the ``verdict``.
 
-    Integers compare by value and UUIDs in lower case. ``fault`` is a verdict that a parser has already
-    reached, and ``has_bad_refs`` marks references that it could not read.
+    Integers compare by value and UUIDs in lower case. Null ``refs`` stand for a list that was unreadable.
     """
     if id_type not in ID_TYPES:
         raise ValueError(f"Unknown id type {id_type!r}; choose one of {', '.join(ID_TYPES)}.")
-    paper_id, refs = F.col("id"), reference_lists.without_empty(F.col("refs"))
+    paper_id, refs = F.col("id"), F.col("refs")
+    has_bad_ref = refs.isNull()
     if convert := ID_TYPES[id_type]:
-        paper_id, refs = convert(paper_id), F.transform(refs, convert)
-    bad_refs = F.exists("_refs", F.isnull)
-    verdict = (
-        F.when(~ids.is_present(F.col("id")), NO_ID)
-        .when(F.col("_id").isNull(), "bad_id")
-        .when(bad_refs if has_bad_refs is None else has_bad_refs | bad_refs, "bad_ref")
-        .otherwise(OK)
-    )
-    converted = _with_columns_once(papers, {"_id": paper_id, "_refs": refs})
-    checked = converted.withColumn("verdict", verdict if fault is None else F.coalesce(fault, verdict))
+        papers = _with_columns_once(papers, {"_id": convert(paper_id), "_refs": F.transform(refs, convert)})
+        paper_id, refs = F.col("_id"), F.col("_refs")
+        has_bad_ref |= F.exists(refs, F.isnull)
+    verdict = F.when(~ids.is_present(F.col("id")), NO_ID).when(paper_id.isNull(), "bad_id")
+    checked = papers.withColumn("verdict", verdict.when(has_bad_ref, "bad_ref").otherwise(OK))
     is_ok = F.col("verdict") == OK
-    typed = checked.withColumns({"id": F.when(is_ok, F.col("_id")), "refs": F.when(is_ok, F.col("_refs"))})
-    return typed.drop("_id", "_refs")
+    return checked.withColumns({"id": F.when(is_ok, paper_id), "refs": F.when(is_ok, refs)}).drop("_id", "_refs")
 
 
 def accepted(records: DataFrame) -> DataFrame:

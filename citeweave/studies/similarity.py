@@ -47,7 +47,7 @@ def _co_cited_pairs(graph: CitationGraph) -> DataFrame:
     """
     if graph.long_lists is None:
         return count_co_citers(graph)
-    in_long_lists = graph.join_at("src", graph.edges, graph.long_lists)
+    in_long_lists = graph.join_at("src", graph.long_list_edges, graph.long_lists)
     longest = materialize(in_long_lists.groupBy("dst").agg(F.max(F.struct("list_length", "src")).alias("longest")))
     others = graph.join_at("dst", graph.edges, longest, "left").where("NOT (src <=> longest.src)")
     pairs = _describe_cited(graph, count_co_citers(graph, materialize(others.drop("longest"))), longest).selectExpr(
@@ -57,7 +57,7 @@ def _co_cited_pairs(graph: CitationGraph) -> DataFrame:
         "CASE WHEN b_longest <= c_longest THEN b_longest.src WHEN b_longest > c_longest THEN c_longest.src END AS src",
         "IF(b_longest <= c_longest, c, b) AS dst",
     )
-    listed = graph.long_list_edges().withColumn("left_out", F.lit(1))
+    listed = graph.long_list_edges.withColumn("left_out", F.lit(1))
     settled = lookup_join(pairs, listed, ["dst", "src"], "left", hot=graph.hot["dst"], spread_by=["b", "c"])
     return settled.selectExpr("b", "c", "co_citers + coalesce(left_out, 0) AS co_citers")
 
