@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,17 +19,20 @@ from citeweave.sources.records import ID_TYPES
 from citeweave.sources.scratch import temporary_tables
 from citeweave.streaming.citations import DistinctEdgesJob, MostCitedJob, ReferenceListsJob
 from citeweave.streaming.closure import ClosureJob
-from citeweave.streaming.feeds import read_feed
-from citeweave.streaming.keyed_table import JsonLoadJob, UpsertJob
+from citeweave.streaming.feeds import read_feed, read_text_feed
+from citeweave.streaming.keyed_table import JsonFilesJob, JsonLoadJob, UpsertJob
 
-# Each streaming job, and the table whose schema its feed has.
+_citation_feed = partial(read_feed, schema=tables.SCHEMAS["citations"])
+
+# Each streaming job with the reader of its feed.
 _STREAMS = {
-    "load-json": (JsonLoadJob, "dump_json_lines"),
-    "upsert": (UpsertJob, "paper_puts"),
-    "distinct-edges": (DistinctEdgesJob, "citations"),
-    "closure": (ClosureJob, "citations"),
-    "most-cited": (MostCitedJob, "citations"),
-    "reference-lists": (ReferenceListsJob, "citations"),
+    "load-json-files": (JsonFilesJob, read_text_feed),
+    "load-json-lines": (JsonLoadJob, partial(read_feed, schema=tables.SCHEMAS["dump_json_lines"])),
+    "upsert": (UpsertJob, partial(read_feed, schema=tables.SCHEMAS["paper_puts"])),
+    "distinct-edges": (DistinctEdgesJob, _citation_feed),
+    "closure": (ClosureJob, _citation_feed),
+    "most-cited": (MostCitedJob, _citation_feed),
+    "reference-lists": (ReferenceListsJob, _citation_feed),
 }
 
 _ARGUMENTS = {
@@ -43,7 +47,7 @@ _ARGUMENTS = {
     "puts": {"help": "Parquet files of keyed writes"},
     "states": {"help": "path of the table of open and closed citations"},
     "job": {"choices": _STREAMS, "help": "which tables to maintain"},
-    "feed": {"help": "folder in which Parquet files arrive"},
+    "feed": {"help": "folder in which the files arrive"},
     "folder": {"help": "folder for the job's tables and progress"},
     "name": {"choices": queries.available(), "metavar": "name", "help": "see the command 'list'"},
     "data_dir": {"help": "folder of Parquet tables"},
@@ -85,11 +89,11 @@ def _stream(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep tables current from a feed, resuming where the last run stopped."""
-    job_class, schema_of = _STREAMS[job]
+    job_class, read = _STREAMS[job]
     if initial and job_class is not UpsertJob:
         raise SystemExit("--initial applies only to the job 'upsert'.")
     running = UpsertJob(spark, folder, initial) if initial else job_class(spark, folder)
-    running.start(read_feed(spark, feed, tables.SCHEMAS[schema_of], files_per_batch), interval).awaitTermination()
+    running.start(read(spark, feed, files_per_batch=files_per_batch), interval).awaitTermination()
     return running.result()
 
 

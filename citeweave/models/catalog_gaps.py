@@ -56,8 +56,8 @@ def _career_years(catalog: DataFrame) -> DataFrame:
     """``(paper_id, year)`` per author of a paper: the mean known year of that author's other papers."""
     credits = catalog.select("paper_id", "label", F.explode("authors").alias("author"))
     careers = credits.groupBy("author").agg(F.sum("label").alias("year_sum"), F.count("label").alias("dated"))
-    others = "nullif(dated - int(label IS NOT NULL), 0)"
-    return lookup_join(credits, careers, "author").selectExpr("paper_id", f"(year_sum - coalesce(label, 0)) DIV {others}")
+    mean_of_others = "(year_sum - coalesce(label, 0)) DIV nullif(dated - int(label IS NOT NULL), 0)"
+    return lookup_join(credits, careers, "author").selectExpr("paper_id", mean_of_others)
 
 
 def infer_venue(graph: CitationGraph, papers: DataFrame, is_test: Column | None = None) -> DataFrame:
@@ -88,7 +88,8 @@ def _clues(graph: CitationGraph, catalog: DataFrame) -> DataFrame:
     """``(paper_id, label, clue, weight)``, each clue once per paper."""
 
     def of_kind(kind: str, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("paper_id", "label", f"concat('{kind}:', value) AS clue", f"{_CLUE_WEIGHTS[kind]}D AS weight")
+        clue = F.concat(F.lit(f"{kind}:"), "value").alias("clue")
+        return rows.select("paper_id", "label", clue, F.lit(_CLUE_WEIGHTS[kind]).alias("weight"))
 
     text = F.array_distinct(words(F.col("title"), F.col("abstract")))
     links = both_ways(graph.undirected().materialized().edges).selectExpr("id AS paper_id", "string(to) AS value")

@@ -21,7 +21,8 @@ def paper_embeddings(graph: CitationGraph, dimensions: int = 32, steps: int = 4,
 
     def step(vectors: DataFrame) -> DataFrame:
         summed = neighbours.send(vectors).groupBy("id").agg(
-            F.expr("max(IF(own, weight, NULL)) AS weight"), *(F.expr(f"sum({x} * weight / norm) AS {x}") for x in components)
+            F.expr("max(IF(own, weight, NULL)) AS weight"),
+            *(F.expr(f"sum({x} * weight / norm) AS {x}") for x in components),
         )
         return with_norm(summed)
 

@@ -44,7 +44,9 @@ def forest_predictions(examples: DataFrame, cases: DataFrame, features: Sequence
     try:
         if not training.count():
             return cases.withColumn("prediction", F.lit(float(default)))
-        forest = RandomForestRegressor(numTrees=12, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=1)
+        forest = RandomForestRegressor(
+            numTrees=12, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=1
+        )
         return forest.fit(training).transform(_assembled(cases, features)).drop("features")
     finally:
         training.unpersist()

@@ -39,7 +39,9 @@ def _link_candidates(graph: CitationGraph, count: int) -> DataFrame:
     popularity = number_rows(graph.edge_counts("dst", "citers"), [F.desc("citers"), "id"], "slot")
     citers = popularity.select("id", "citers")
     # So far down the ranking there are enough papers, even if the list and its owner all come first.
-    depths = graph.edge_counts("src", "listed").selectExpr("id AS src", "0L AS first_slot", f"listed + {count} AS last_slot")
+    depths = graph.edge_counts("src", "listed").selectExpr(
+        "id AS src", "0L AS first_slot", f"listed + {count} AS last_slot"
+    )
     popular = join_slot_ranges(depths, popularity.selectExpr("slot", "id AS dst"))
     candidates = graph.join_at("dst", uncited_candidates(graph, count, priority=citers, also=popular), citers)
     return candidates.selectExpr("src", "dst", *(f"{value} AS {name}" for name, value in _LINK_FEATURES.items()))
@@ -66,7 +68,7 @@ def forecast_citations(
             F.expr(f"count_if(src_pub_year BETWEEN {year - horizon + 1} AND {year}) AS recent_citers"),
             F.expr(f"count_if(src_pub_year BETWEEN {year - 1} AND {year}) AS latest_citers"),
         )
-        made = graph.join_at("dst", edges.where(f"dst_pub_year <= {year}"), received.select("paper_id", "latest_citers"))
+        made = graph.join_at("dst", edges.where(f"dst_pub_year <= {year}"), received)
         references = made.groupBy(F.col("src").alias("paper_id")).agg(
             F.count("*").alias("references"), F.count_if(F.col("latest_citers") > 1).alias("lively_references")
         )

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.network.messaging import both_ways, network, settle
+from citeweave.network.messaging import STEPS_PER_SAVE, both_ways, network
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.triplets import triplets
 from citeweave.sources.scratch import WorkingTable, materialize
@@ -59,7 +59,8 @@ def truss_links(graph: CitationGraph, min_triangles: int = 2) -> DataFrame:
 
     def support(corners: DataFrame) -> DataFrame:
         sides = corners.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (paper_a, paper_b, apex)")
-        return sides.groupBy("paper_a", "paper_b").agg(F.count("*").alias("triangle_count"), F.min("apex").alias("apex"))
+        links = sides.groupBy("paper_a", "paper_b")
+        return links.agg(F.count("*").alias("triangle_count"), F.min("apex").alias("apex"))
 
     remaining = WorkingTable(in_order(triangles(graph.undirected())))
     earlier_size = None
@@ -94,19 +95,26 @@ def core_numbers(graph: CitationGraph) -> DataFrame:
 def _peel_band(links: CitationGraph, degrees: DataFrame, base: int) -> DataFrame:
     """``(id, level)``: by how much each core number exceeds ``base``, up to the width of the band.
 
-    Per level, a paper counts its neighbours that are still at or above it. When it drops, it tells them
-    which counters to lower. The counters are plain sums, so messages to a hub are combined before the shuffle.
+    For each k, a paper counts its neighbours that are still in the k-core. When fewer than k are left, it
+    tells them so and its own counter becomes null. Counters are plain sums, so messages to a hub combine
+    before the shuffle. Most values of k settle early, and only the papers in the others stay in play.
     """
-    band = range(1, _LEVELS_PER_BAND + 1)
-    level = " + ".join(f"int(at_least_{k} >= {base + k})" for k in band)
-
-    def step(state: DataFrame) -> DataFrame:
-        lowered = neighbours.send(state, "level < announced").groupBy("id").agg(
-            F.expr("max(IF(own, level, NULL)) AS announced"),
-            *(F.expr(f"sum(IF(own, at_least_{k}, -int(level < {k} AND {k} <= announced))) AS at_least_{k}") for k in band),
-        )
-        return lowered.selectExpr("*", f"{level} AS level")
-
-    start = degrees.selectExpr("id", f"{_LEVELS_PER_BAND} AS announced", *(f"degree AS at_least_{k}" for k in band))
+    unsettled = range(base + 1, base + _LEVELS_PER_BAND + 1)
+    state = degrees.selectExpr("id", *(f"degree AS links{k}" for k in unsettled))
+    memberships = [degrees.selectExpr("id", "0 AS level")]
     with network(both_ways(links.edges).drop("forward")) as neighbours:
-        return settle(start.selectExpr("*", f"{level} AS level"), step, "level < announced").select("id", "level")
+        while unsettled:
+            leaves = {k: f"links{k} < {k}" for k in unsettled}
+            counters = [
+                F.expr(f"max(IF(own AND NOT {test}, links{k}, NULL)) - count_if(NOT own AND {test}) AS links{k}")
+                for k, test in leaves.items()
+            ]
+            for _ in range(STEPS_PER_SAVE):
+                state = neighbours.send(state, " OR ".join(leaves.values())).groupBy("id").agg(*counters)
+            state = materialize(state.dropna("all", subset=state.columns[1:]))
+            leaving = state.selectExpr(*(f"any({test})" for test in leaves.values())).first()
+            unsettled = [k for k, any_leaves in zip(leaves, leaving) if any_leaves]
+            if settled := [f"int(links{k} IS NOT NULL)" for k in leaves if k not in unsettled]:
+                memberships.append(state.selectExpr("id", " + ".join(settled)))
+            state = state.select("id", *(f"links{k}" for k in unsettled))
+    return materialize(reduce(DataFrame.union, memberships).groupBy("id").agg(F.sum("level").alias("level")))

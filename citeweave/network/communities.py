@@ -41,16 +41,15 @@ class _Level:
             if sweep:
                 volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
                 members = lookup_join(members, volumes, "label").select("id", "degree", "label", "volume")
-            # All moves of a sweep go one way in a random order of communities, so none can swap places.
-            ascending = f"xxhash64({seed}, {sweep // 2}, best) > xxhash64({seed}, {sweep // 2}, label)"
-            may_move = f"({ascending}) = {sweep % 2 == 0} AND pmod(xxhash64({seed}, {sweep}, id), {caution}) = 0"
-            members = materialize(
-                self._best_communities(members).selectExpr("id", "degree", f"IF({may_move}, best, label) AS label")
-            )
+            # Moves go only to heavier communities, or by lot between equal ones, so none can swap places.
+            is_upward = f"struct(best.volume, xxhash64({seed}, best.label)) > struct(volume, xxhash64({seed}, label))"
+            may_move = f"{is_upward} AND pmod(xxhash64({seed}, {sweep}, id), {caution}) = 0"
+            options = self._best_communities(members)
+            members = materialize(options.selectExpr("id", "degree", f"IF({may_move}, best.label, label) AS label"))
         return members.select("id", "label")
 
     def _best_communities(self, members: DataFrame) -> DataFrame:
-        """``(id, degree, label, best)``: the neighbouring community that beats each node's own, if any."""
+        """``(id, degree, label, volume, best)``: the neighbouring community that beats each node's own, if any."""
         neighbours = self.graph.join_at("dst", self.links.where("src != dst"), members.drop("degree"))
         ties = neighbours.groupBy("src", F.col("label").alias("dst"), F.col("volume").alias("other_volume")).agg(
             F.sum("weight").alias("weight")
@@ -60,11 +59,13 @@ class _Level:
             "src AS id",
             "degree",
             "label",
+            "volume",
             "dst",
+            "struct(dst AS label, other_volume AS volume) AS option",
             f"weight - degree / {self.total_weight} * (other_volume - IF(dst = label, degree, 0)) AS gain",
         )
-        return options.groupBy("id", "degree", "label").agg(
-            F.expr("max_by(dst, struct(gain, dst = label, xxhash64(id, dst))) AS best")
+        return options.groupBy("id", "degree", "label", "volume").agg(
+            F.expr("max_by(option, struct(gain, dst = label, xxhash64(id, dst))) AS best")
         )
 
 

@@ -76,17 +76,26 @@ def shortest_detours(graph: CitationGraph) -> DataFrame:
     if graph.long_lists is not None:
         detours = detours.union(_detours_via_landmarks(graph, reduce(DataFrame.union, walks[:-1])))
     rows = graph.edges.withColumn("length", F.lit(1)).union(detours)
-    pairs = rows.groupBy("src", "dst").agg(F.min("length").alias("distance"), F.expr("min(nullif(length, 1)) AS detour_length"))
+    pairs = rows.groupBy("src", "dst").agg(
+        F.min("length").alias("distance"), F.expr("min(nullif(length, 1)) AS detour_length")
+    )
     return pairs.where("distance = 1").drop("distance")
 
 
 def _detours_via_landmarks(graph: CitationGraph, walks: DataFrame) -> DataFrame:
-    stopped = walks.where("dst_is_landmark AND NOT src_is_landmark")
-    wanted = _with_each_reference(graph, stopped.selectExpr("src", "dst AS landmark", "length", "min_second", "max_second"))
-    beyond = walks.where("src_is_landmark").selectExpr("src AS landmark", "dst", "length AS rest", "min_last", "max_last")
-    joined = lookup_join(wanted, beyond, ["dst", "landmark"], hot=graph.hot["dst"], spread_by=["src"])
-    avoids_edge = "(min_second != dst OR max_second != dst) AND (min_last != src OR max_last != src)"
-    return joined.where(f"length + rest <= {_LONGEST_DETOUR} AND {avoids_edge}").selectExpr("src", "dst", "length + rest")
+    stopped = walks.where("dst_is_landmark AND NOT src_is_landmark").selectExpr(
+        "src", "dst AS landmark", "length", "min_second", "max_second"
+    )
+    beyond = walks.where("src_is_landmark").selectExpr(
+        "src AS landmark", "dst", "length AS rest", "min_last", "max_last"
+    )
+    wanted = _with_each_reference(graph, stopped)
+    return (
+        lookup_join(wanted, beyond, ["dst", "landmark"], hot=graph.hot["dst"], spread_by=["src"])
+        .where("(min_second != dst OR max_second != dst) AND (min_last != src OR max_last != src)")
+        .selectExpr("src", "dst", "length + rest AS length")
+        .where(F.col("length") <= _LONGEST_DETOUR)
+    )
 
 
 def transitive_reduction(graph: CitationGraph, papers: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def flag_edges(graph: CitationGraph, sources: DataFrame | None = None) -> DataFr
     One aggregation removes the repeats of mentions and of witnesses and matches the two.
     """
     mentions = graph.mentions if sources is None else graph.join_at("src", graph.edges, sources, "left_semi")
-    rows = mentions.selectExpr("src", "dst", "false AS is_closed").union(triplets(graph, sources).selectExpr("a", "c", "true"))
+    witnessed = triplets(graph, sources).selectExpr("a", "c", "true")
+    rows = mentions.selectExpr("src", "dst", "false AS is_closed").union(witnessed)
     return rows.groupBy("src", "dst").agg(F.max("is_closed").alias("is_closed"))
 
 
@@ -89,7 +90,8 @@ def closure_summary(graph: CitationGraph) -> DataFrame:
             'without_self', closed_by_third, edges - self_edges, mentions - self_mentions
         ) AS (graph_variant, closed_edges, distinct_edges, raw_edges)"""
     )
-    return variants.withColumns({"distinct_rate": closure_rate("distinct_edges"), "raw_rate": closure_rate("raw_edges")})
+    rates = {"distinct_rate": closure_rate("distinct_edges"), "raw_rate": closure_rate("raw_edges")}
+    return variants.withColumns(rates)
 
 
 def closure_by_source(graph: CitationGraph) -> DataFrame:

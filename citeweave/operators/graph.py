@@ -79,8 +79,8 @@ class CitationGraph:
         """The edges of the papers with more mentions than the list limit, written once; None if there are none."""
         if not self.hot["src"] and len(self.hot["dst"]) < MAX_HOT_KEYS:
             return None
-        counts = self.mentions.groupBy("src").count()
-        owners = materialize(counts.where(F.col("count") > session.list_limit(self.spark)).select("src").hint("rebalance"))
+        frequent = self.mentions.groupBy("src").count().where(F.col("count") > session.list_limit(self.spark))
+        owners = materialize(frequent.select("src").hint("rebalance"))
         return materialize(self.join_at("src", self.mentions, owners, "left_semi").distinct())
 
     @cached_property

@@ -1,5 +1,7 @@
 """Batches of reads against papers ``(id, refs)`` that are unique on a text id."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,18 @@ def lookup_papers(papers: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def scan_range(papers: DataFrame, start: str, limit: int = PAGE_SIZE) -> DataFrame:
-    """The first ``limit`` papers whose id is at or after ``start``, in UTF-8 byte order."""
-    return papers.where(F.col("id") >= start).orderBy("id").limit(limit)
+def get_papers(papers: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The stored papers among a few known ids. The filter reaches the scan, which skips other files."""
+    return papers.where(F.col("id").isin(list(ids)))
+
+
+def scan_range(papers: DataFrame, start: str, limit: int = PAGE_SIZE, *, as_sets: bool = False) -> DataFrame:
+    """The first ``limit`` papers whose id is at or after ``start``, in UTF-8 byte order.
+
+    With ``as_sets``, each list holds a reference only once.
+    """
+    page = papers.where(F.col("id") >= start).orderBy("id").limit(limit)
+    return page.withColumn("refs", F.array_distinct("refs")) if as_sets else page
 
 
 def scan_ranges(papers: DataFrame, requests: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:

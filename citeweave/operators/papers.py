@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.ids import is_present
 from citeweave.functions.reference_lists import without_empty
+from citeweave.sources.records import OK, validate_ids
 
 
 def drop_unidentified(papers: DataFrame) -> DataFrame:
@@ -17,6 +18,19 @@ def drop_empty_refs(papers: DataFrame) -> DataFrame:
     return papers.withColumn("refs", without_empty(F.col("refs")))
 
 
+def normalize_ids(papers: DataFrame, id_type: str, *, strict: bool = True) -> DataFrame:
+    """Convert ids and references to ``int`` or ``uuid``, after dropping missing ids and empty references.
+
+    A row with an id or reference of another form fails the job if ``strict``, and is dropped otherwise.
+    """
+    cleaned = drop_empty_refs(drop_unidentified(papers))
+    checked = validate_ids(cleaned.withColumn("_given_id", F.col("id")), id_type)
+    is_ok = F.col("verdict") == OK
+    if strict:
+        is_ok = F.assert_true(is_ok, F.concat("verdict", F.lit(" in paper "), "_given_id")).isNull()
+    return checked.where(is_ok).select(*papers.columns)
+
+
 def latest_per_id(papers: DataFrame, *order_by: str) -> DataFrame:
     """Of the rows that share an id, keep the one that is greatest in the ``order_by`` columns.
 

@@ -71,7 +71,8 @@ def _probe_long_lists(graph: CitationGraph, paired: CitationGraph, pairs: DataFr
         F.when(src_is_shorter, F.col("src")).otherwise(F.col("dst")).alias("shorter"),
         F.when(src_is_shorter, F.col("dst")).otherwise(F.col("src")).alias("longer"),
     ).distinct()
-    from_arrays = pairs.join(graph.short_lists.toDF("shorter", "refs"), "shorter").withColumn("cited", F.explode("refs"))
+    with_arrays = pairs.join(graph.short_lists.toDF("shorter", "refs"), "shorter")
+    from_arrays = with_arrays.select(*pairs.columns, F.explode("refs").alias("cited"))
     from_rows = fan_out_join(pairs, graph.long_list_edges.toDF("shorter", "cited"), "shorter", {}, graph.hot["src"])
-    candidates = from_arrays.drop("refs").unionByName(from_rows)
-    return candidates.join(graph.long_list_edges.toDF("longer", "cited"), ["longer", "cited"]).select("src", "dst", "cited")
+    listed = graph.long_list_edges.toDF("longer", "cited")
+    return from_arrays.unionByName(from_rows).join(listed, ["longer", "cited"]).select("src", "dst", "cited")

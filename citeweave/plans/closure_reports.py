@@ -41,9 +41,15 @@ def closure_from_dump(
     the others are tagged text.
     """
     dump_format = dump_format or ("json" if id_type == "uuid" else "tagged")
-    quarantine = quarantine_of(output or scratch.new_folder(spark))
     papers = read_papers(
-        spark, paths, dump_format, id_type, strict=strict, quarantine=quarantine, separator=separator, repeats_merge=True
+        spark,
+        paths,
+        dump_format,
+        id_type,
+        strict=strict,
+        quarantine=quarantine_of(output or scratch.new_folder(spark)),
+        separator=separator,
+        repeats_merge=True,
     )
     return write_summary(closure_totals(CitationGraph.from_papers(papers), strategy=strategy), output, "tuple")
 

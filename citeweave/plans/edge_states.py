@@ -4,7 +4,7 @@ Whether a→c is closed depends only on the list of ``a`` and on the lists of th
 When some lists change, only those papers and their citers need another look.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.operators.closure import flag_edges
@@ -47,9 +47,8 @@ def update_edge_states(
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    def state(is_closed: str) -> Column:
-        return F.when(F.col(is_closed), "closed").when(~F.col(is_closed), "open").otherwise("absent")
+    def with_state(edges: DataFrame, name: str) -> DataFrame:
+        return edges.selectExpr("src", "dst", f"IF(is_closed, 'closed', 'open') AS {name}")
 
-    both = before.withColumnRenamed("is_closed", "was_closed").join(after, ["src", "dst"], "full")
-    changed = both.where("NOT (was_closed <=> is_closed)")
-    return changed.select("src", "dst", state("was_closed").alias("state_before"), state("is_closed").alias("state_after"))
+    both = with_state(before, "state_before").join(with_state(after, "state_after"), ["src", "dst"], "full")
+    return both.fillna("absent", ["state_before", "state_after"]).where("state_before != state_after")

@@ -87,7 +87,8 @@ def venue_impact_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 VENUE_IMPACT_FACTOR_SQL = f"""
 WITH {CITATION_CTES}, {CATALOG_CTES},
 windows AS (SELECT paper_id, venue, pub_year::BIGINT + unnest([1, 2]) AS report_year FROM venues),
-received AS (SELECT dst AS paper_id, pub_year AS report_year, src FROM proper_edges JOIN papers ON src = papers.paper_id)
+received AS (
+    SELECT dst AS paper_id, pub_year AS report_year, src FROM proper_edges JOIN papers ON src = papers.paper_id)
 SELECT venue, report_year, count(DISTINCT paper_id) AS paper_count, count(src) AS citation_count,
     citation_count / paper_count AS impact_factor
 FROM windows LEFT JOIN received USING (paper_id, report_year)

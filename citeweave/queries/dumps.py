@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions import tags
 from citeweave.operators import dump_audit
+from citeweave.operators.papers import normalize_ids
 from citeweave.queries.inputs import (
     INT_RECORD_CTES,
     JSON_RECORD_CTES,
@@ -42,8 +43,8 @@ VALIDATE_INT_IDS_SQL = f"WITH {INT_RECORD_CTES} SELECT * FROM int_records"
 
 def normalize_int_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound records of the integer dump as papers with 32-bit ids."""
-    checked = records.parse_tagged(dump_records(spark, data_dir, "dump_int_blocks"), "int")
-    return records.accepted(checked).select("id", "refs")
+    papers = records.accepted(records.parse_tagged(dump_records(spark, data_dir, "dump_int_blocks")))
+    return normalize_ids(papers.select("id", "refs"), "int", strict=False)
 
 
 NORMALIZE_INT_IDS_SQL = f"WITH {INT_RECORD_CTES} SELECT paper_id AS id, refs FROM int_records WHERE verdict = 'ok'"
@@ -60,8 +61,8 @@ VALIDATE_UUID_IDS_SQL = f"WITH {JSON_RECORD_CTES} SELECT * FROM uuid_records"
 
 def normalize_uuid_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound lines of the JSON dump as papers with lower-case UUIDs."""
-    checked = records.parse_json(dump_records(spark, data_dir, "dump_json_lines"), "uuid")
-    return records.accepted(checked).select("id", "refs")
+    papers = records.accepted(records.parse_json(dump_records(spark, data_dir, "dump_json_lines")))
+    return normalize_ids(papers.select("id", "refs"), "uuid", strict=False)
 
 
 NORMALIZE_UUID_IDS_SQL = f"""

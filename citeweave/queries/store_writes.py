@@ -127,7 +127,9 @@ sides AS (SELECT 0 AS side, row_key, refs_csv FROM paper_store UNION ALL SELECT
 edges AS (
     SELECT DISTINCT * FROM (SELECT side, row_key AS src, unnest(string_split(refs_csv, ',')) AS dst FROM sides)
     WHERE dst <> ''),
-pairs AS (SELECT DISTINCT x.side, x.src, y.dst, 'closed' AS state FROM edges x JOIN edges y ON x.dst = y.src AND x.side = y.side)
+pairs AS (
+    SELECT DISTINCT x.side, x.src, y.dst, 'closed' AS state
+    FROM edges x JOIN edges y ON x.dst = y.src AND x.side = y.side)
 SELECT src, dst, coalesce(max(coalesce(state, 'open')) FILTER (side = 0), 'absent') AS state_before,
     coalesce(max(coalesce(state, 'open')) FILTER (side = 1), 'absent') AS state_after
 FROM edges LEFT JOIN pairs USING (side, src, dst) GROUP BY src, dst HAVING state_before <> state_after

@@ -25,7 +25,9 @@ class DistinctEdgesJob(StreamingJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         sightings = feed.where("src IS NOT NULL AND dst IS NOT NULL").dropDuplicates(["citation_id"])
-        return sightings.selectExpr("src", "dst", "seen_at AS first_seen", "seen_at AS last_seen", "1L AS sighting_count")
+        return sightings.selectExpr(
+            "src", "dst", "seen_at AS first_seen", "seen_at AS last_seen", "1L AS sighting_count"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.edges.upsert(batch, batch_id)
@@ -54,7 +56,8 @@ class MostCitedJob(StreamingJob):
         self.counts = self.table("counts", "window_start DATE, paper_id BIGINT, citer_count BIGINT", _add_citers)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        windowed = timed_citations(feed).where("src != dst").select("*", F.window("seen_at", f"{self.days} days", "1 day"))
+        windows = F.window("seen_at", f"{self.days} days", "1 day")
+        windowed = timed_citations(feed).where("src != dst").select("*", windows)
         citers = windowed.selectExpr("date(window.start) AS window_start", "dst AS paper_id", "src").dropDuplicates()
         return citers.selectExpr("window_start", "paper_id", "1L AS citer_count")
 
@@ -85,7 +88,9 @@ class ReferenceListsJob(StreamingJob):
         self.sittings = self.table("sittings", schema, self._merge_sittings)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return timed_citations(feed).selectExpr("src", "seen_at AS started_at", "seen_at AS ended_at", "array(dst) AS refs")
+        return timed_citations(feed).selectExpr(
+            "src", "seen_at AS started_at", "seen_at AS ended_at", "array(dst) AS refs"
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.sittings.upsert(batch, batch_id)

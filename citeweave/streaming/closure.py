@@ -22,17 +22,19 @@ class ClosureJob(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.edges = self.table("edges", "src BIGINT, dst BIGINT, first_seen TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ", _earliest)
+        edge_schema = "src BIGINT, dst BIGINT, first_seen TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ"
+        self.edges = self.table("edges", edge_schema, _earliest)
         self.days = self.table("days", "seen_day DATE, new_edges BIGINT, newly_closed BIGINT", _add_days)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return timed_citations(feed)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        sighted = batch.selectExpr("src", "dst", "seen_at AS first_seen", "CAST(NULL AS TIMESTAMP_NTZ) AS closed_at")
         with temporary_tables():
-            sighted = batch.selectExpr("src", "dst", "seen_at AS first_seen", "CAST(NULL AS TIMESTAMP_NTZ) AS closed_at")
             changes = materialize(_changes(sighted, self.edges.unmerged(before=batch_id)))
             self.edges.upsert(changes.drop("old_first_seen", "old_closed_at"), batch_id)
+            # A day on which nothing new was seen still gets its row.
             self.days.upsert(_day_changes(changes).union(batch.selectExpr("date(seen_at)", "0", "0")), batch_id)
 
     def result(self) -> DataFrame:
@@ -52,11 +54,11 @@ class ClosureJob(StreamingJob):
 
 
 def _earliest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src", "dst").agg(F.min("first_seen").alias("first_seen"), F.min("closed_at").alias("closed_at"))
+    return edges.groupBy("src", "dst").agg(*(F.min(name).alias(name) for name in ("first_seen", "closed_at")))
 
 
 def _add_days(days: DataFrame) -> DataFrame:
-    return days.groupBy("seen_day").agg(F.sum("new_edges").alias("new_edges"), F.sum("newly_closed").alias("newly_closed"))
+    return days.groupBy("seen_day").agg(*(F.sum(name).alias(name) for name in ("new_edges", "newly_closed")))
 
 
 def _changes(sighted: DataFrame, known: DataFrame) -> DataFrame:
@@ -87,7 +89,8 @@ def _neighbourhood(sighted: DataFrame, known: DataFrame) -> tuple[DataFrame, Dat
     """The papers whose closure may change, and the known edges that it takes to work it out."""
     graph = CitationGraph(known)
     citing = sighted.selectExpr("src AS id").distinct()
-    affected = materialize(citing.union(graph.join_at("dst", graph.mentions, citing, "left_semi").select("src")).distinct())
+    their_citers = graph.join_at("dst", graph.mentions, citing, "left_semi").select("src")
+    affected = materialize(citing.union(their_citers).distinct())
     cited = graph.join_at("src", graph.mentions, affected, "left_semi").select("dst").union(sighted.select("dst"))
     return affected, graph.join_at("src", known, affected.union(cited).distinct(), "left_semi")
 

@@ -1,17 +1,28 @@
 """Folders of arriving files as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from citeweave.sources import filesystem
 
 
 def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that are or come to be in a folder. A single file is a feed too."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if filesystem.is_file(spark, path):
-        # The file source takes only folders and globs, so the name is given as a glob that matches itself.
-        path = f"{path[:-1]}[{path[-1]}]"
+    return _reader(spark, files_per_batch).schema(schema).parquet(_as_source(spark, path))
+
+
+def read_text_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the lines of text files as ``(file, split, line_text)``; ``split`` is where a task began reading."""
+    lines = _reader(spark, files_per_batch).text(_as_source(spark, path))
+    return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line_text")
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default a file would be skipped for being a week older than the newest one seen.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def _as_source(spark: SparkSession, path: str) -> str:
+    """The file source takes only folders and globs, so a file is given as a glob that matches its name."""
+    return f"{path[:-1]}[{path[-1]}]" if filesystem.is_file(spark, path) else path

@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from citeweave.functions.reference_lists import pack
 from citeweave.operators.keyed_writes import latest_rows, puts_as_rows
+from citeweave.operators.ordering import number_rows
 from citeweave.sources import keyed_table, records
+from citeweave.sources.scratch import temporary_tables
 from citeweave.streaming.job import StreamingJob
 
+_LINES_PER_BATCH = 10**12
+
 
 class JsonLoadJob(StreamingJob):
     """Loads numbered JSON lines ``(line_no, line_text)``; per id, the record with the greatest number wins.
@@ -18,11 +23,12 @@ class JsonLoadJob(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.papers = self.table("papers", "row_key STRING, line_no BIGINT, refs_csv STRING, record_count BIGINT", _last_records)
+        schema = "row_key STRING, line_no BIGINT, refs_csv STRING, record_count BIGINT"
+        self.papers = self.table("papers", schema, _last_records)
         self.rejected = self.table("rejected", "line_no BIGINT, verdict STRING, text STRING", lambda rows: rows)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        parsed = records.parse_json(feed.selectExpr("line_no", "line_text AS text"))
+        parsed = records.parse_json(feed.withColumnRenamed("line_text", "text"))
         return parsed.withColumn("text", F.when(F.col("verdict") != records.OK, F.col("text")))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -31,7 +37,10 @@ class JsonLoadJob(StreamingJob):
             rejected = batch.where(F.col("verdict") != records.OK)
             self.rejected.upsert(rejected.select("line_no", "verdict", "text"), batch_id)
             rows = records.accepted(batch).select(
-                F.col("id").alias("row_key"), "line_no", pack(F.col("refs")).alias("refs_csv"), F.lit(1).alias("record_count")
+                F.col("id").alias("row_key"),
+                "line_no",
+                pack(F.col("refs")).alias("refs_csv"),
+                F.lit(1).alias("record_count"),
             )
             self.papers.upsert(rows, batch_id)
         finally:
@@ -41,6 +50,19 @@ class JsonLoadJob(StreamingJob):
         return self.papers.read()
 
 
+class JsonFilesJob(JsonLoadJob):
+    """``JsonLoadJob`` for plain JSON-lines files, as ``read_text_feed`` delivers them.
+
+    Their lines have no numbers and are numbered here: by batch, then by file name and place in the file.
+    """
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        lines = batch.withColumn("serial", F.monotonically_increasing_id())
+        with temporary_tables():
+            numbered = number_rows(lines, ["file", "split", "serial"], "place")
+            super().process(numbered.withColumn("line_no", F.col("place") + batch_id * _LINES_PER_BATCH), batch_id)
+
+
 def _last_records(rows: DataFrame) -> DataFrame:
     return rows.groupBy("row_key").agg(
         F.max("line_no").alias("line_no"),
@@ -60,10 +82,13 @@ class UpsertJob(StreamingJob):
         self.papers = self.table("papers", keyed_table.SCHEMA, latest_rows)
         self.initial = initial
 
-    def prepare(self, feed: DataFrame) -> DataFrame:
+    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         # The initial rows take the place of batch 0, so that they are there even if no write ever comes.
         if self.initial and not self.papers.exists():
             self.papers.upsert(keyed_table.read_rows(self.spark, self.initial), 0)
+        return super().start(feed, interval)
+
+    def prepare(self, feed: DataFrame) -> DataFrame:
         return puts_as_rows(feed)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

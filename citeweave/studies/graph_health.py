@@ -11,7 +11,7 @@ def graph_profile(citations: DataFrame, papers: DataFrame) -> DataFrame:
 
     Every fact is attached to a paper id, so two aggregations give all counts without any join.
     """
-    pairs = citations.groupBy("src", "dst").count().withColumn("complete", F.expr("src IS NOT NULL AND dst IS NOT NULL"))
+    pairs = citations.groupBy("src", "dst").count().selectExpr("*", "src IS NOT NULL AND dst IS NOT NULL AS complete")
     ends = pairs.select("*", F.posexplode(F.array("src", "dst")).alias("end", "id")).selectExpr(
         "id", "end = 0 AS cites", "complete", "src = dst AS is_self", "count"
     )

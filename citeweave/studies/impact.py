@@ -30,7 +30,8 @@ def venue_impact_factor(graph: CitationGraph, papers: DataFrame, window_years: i
     published = dated.selectExpr(
         "venue", f"explode(sequence(year + 1, year + {window_years})) AS report_year", "true AS is_paper"
     )
-    in_window = graph.with_both_ends(graph.edges, dated, "inner").where(f"src_year - dst_year BETWEEN 1 AND {window_years}")
+    edges = graph.with_both_ends(graph.edges, dated, "inner")
+    in_window = edges.where(f"src_year - dst_year BETWEEN 1 AND {window_years}")
     rows = published.union(in_window.selectExpr("dst_venue", "src_year", "false")).where("venue IS NOT NULL")
     counts = rows.groupBy("venue", "report_year").agg(
         F.count_if("is_paper").alias("paper_count"), F.count_if(~F.col("is_paper")).alias("citation_count")

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import product
 
 import pyarrow.parquet as pq
 
@@ -103,7 +104,7 @@ def _puts(rng):
 
 def _requests():
     keys = ["k3"] * 12 + [None] * 12 + ["", "k", "K5", " k5", "k50", "k9", "10", "zz", "￾", "\U0001f601"]
-    return [(n, kind, key) for n, (kind, key) in enumerate((k, key) for k in ("get", "scan", "GET", None) for key in keys)]
+    return [(n, *request) for n, request in enumerate(product(("get", "scan", "GET", None), keys))]
 
 
 def _pair_lines(rng, edges):
@@ -145,19 +146,20 @@ def _json_lines(rng, lists):
     def line(**fields):
         return json.dumps(fields)
 
-    def spelling(ref):
-        return rng.choice([str.lower, str.lower, str.upper])(uuid_of(ref))
+    def spelled(refs):
+        return [rng.choice([str.lower, str.lower, str.upper])(uuid_of(ref)) for ref in refs]
 
     some = uuid_of(5)
     texts = [
-        line(id=uuid_of(paper), title=f'A "tïtle" {paper}', authors=["Ada"], year=2000, references=list(map(spelling, refs)))
+        line(id=uuid_of(paper), title=f'A "tïtle" {paper}', authors=["Ada"], year=2000, references=spelled(refs))
         for paper, refs in lists.items()
     ]
     texts += [line(references=[some], id=uuid_of(8)), *[line(id=uuid_of(9))] * 12]
     texts += ["", " ", "null", "7", '"text"', "[]", f"[{line(id=some)}]", "{}", line(id=some)[:-2], "{'id': 'a'}"]
     texts += [line(id=some) + " junk", line(id=some) * 2, line(id=some) + ",{}", line(id=some) + "]}"]
     texts += [line(id=value) for value in (None, "", 7, -3, 7.0, True, [some], {"id": some}, f" {some}", some + "\n")]
-    odd_references = (None, some, 5, {}, [None, "", some], [1, some], [1.5], [True], [[some]], ["a,b", ","], ["1-1-1-1-1"])
+    odd_references = [None, some, 5, {}, [None, "", some], [1, some], [1.5], [True], [[some]]]
+    odd_references += [["a,b", ","], ["1-1-1-1-1"]]
     texts += [line(id=uuid_of(100 + n), references=refs) for n, refs in enumerate(odd_references)]
     texts += [
         line(id="typed", title=5, authors="Ada", year="2001", venue=["x"], abstract=None),

@@ -1,5 +1,6 @@
 """Helpers that build small frames and compare results."""
 
+import inspect
 import os
 
 import duckdb
@@ -70,6 +71,12 @@ def assert_matches_sql(frame, data_dir, sql):
     assert_rows(frame, expected.fetchall())
 
 
+def sql_definitions(queries):
+    """By query name, the SQL constants that stand beside the given query functions."""
+    found = {name: vars(inspect.getmodule(query)).get(f"{name.upper()}_SQL") for name, query in queries.items()}
+    return {name: sql for name, sql in found.items() if sql}
+
+
 def proper_edges(data_dir):
     """The distinct citations of a data folder between two different papers."""
     return set(fetch(data_dir, "SELECT src, dst FROM citations WHERE src <> dst"))

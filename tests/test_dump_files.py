@@ -86,7 +86,8 @@ def test_rejected_records_are_quarantined_or_fatal(spark, tmp_path):
     dump.write_text("a header\n\n#index1\n\n#indexabc\n\n#index2\n#%x")
     papers = read_papers(spark, str(dump), "tagged", "int", quarantine=quarantine)
     assert_rows(papers.select("id"), [(1,)])
-    assert_rows(snapshots.read_table(spark, quarantine).drop("file"), [("bad_id", "#indexabc"), ("bad_ref", "#index2\n#%x")])
+    rejected = snapshots.read_table(spark, quarantine).drop("file")
+    assert_rows(rejected, [("bad_id", "#indexabc"), ("bad_ref", "#index2\n#%x")])
     with pytest.raises(RejectedInputError, match="bad_id in .*dump.txt: '#indexabc'"):
         read_papers(spark, str(dump), "tagged", "int", strict=True)
     assert read_papers(spark, str(dump), "tagged", "string", strict=True).count() == 3

@@ -12,7 +12,9 @@ from citeweave.sources.dumps import RejectedInputError
 from tests.awkward_tables import uuid_of
 from tests.support import assert_rows, frame_of, rows
 
-TAGGED = "#*A\n#@Ada,Bo\n#t2003\n#cGraphs\n#index1\n#%2\n#%03\n#%4\n#%5\n#%5\n#!On #%9\n\n#t2002\n#index2\n#%3\n\n#index3"
+TAGGED = "\n\n".join(
+    ["#*A\n#@Ada,Bo\n#t2003\n#cGraphs\n#index1\n#%2\n#%03\n#%4\n#%5\n#%5\n#!On #%9", "#t2002\n#index2\n#%3", "#index3"]
+)
 
 
 @pytest.fixture
@@ -118,7 +120,8 @@ def test_batches_of_puts_can_be_applied_again_and_in_any_order(spark, tmp_path):
     newer = puts_of(spark, (5, "a", [], 2), (6, "c", ["z", None], 1))
     older = puts_of(spark, (4, "a", ["tied"], 2), (7, "a", ["late"], 1))
     first = loads.apply_puts(spark, table, newer)
-    assert_rows(first.select("row_key", "refs_csv", "outcome"), [("a", "", "updated"), ("b", "y", "kept"), ("c", "z", "inserted")])
+    expected = [("a", "", "updated"), ("b", "y", "kept"), ("c", "z", "inserted")]
+    assert_rows(first.select("row_key", "refs_csv", "outcome"), expected)
     for batch in (older, newer):
         assert_rows(loads.apply_puts(spark, table, batch), [(*row[:-1], "kept") for row in rows(first)])
 
@@ -128,7 +131,12 @@ def test_edge_states_follow_puts_even_after_a_stop_between_the_tables(spark, tmp
     states, puts = str(tmp_path / "states"), puts_of(spark, (1, "b", ["d"], 1))
     edge_states.save_edge_states(spark, table, states)
     loads.apply_puts(spark, table, puts)
-    expected = [("a", "c", "closed", "open"), ("a", "d", "open", "closed"), ("b", "c", "open", "absent"), ("b", "d", "absent", "open")]
+    expected = [
+        ("a", "c", "closed", "open"),
+        ("a", "d", "open", "closed"),
+        ("b", "c", "open", "absent"),
+        ("b", "d", "absent", "open"),
+    ]
     assert_rows(edge_states.update_edge_states(spark, table, puts, states), expected)
     assert edge_states.update_edge_states(spark, table, puts, states).isEmpty()
     recounted = edge_states.save_edge_states(spark, table, str(tmp_path / "recounted"))

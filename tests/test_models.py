@@ -49,7 +49,9 @@ def test_year_trend_without_a_unique_fit(spark):
 def test_closed_edge_model_maximises_the_likelihood(spark, awkward_dir):
     sql = f"""
         WITH {CITATION_CTES},
-        sized AS (SELECT *, count(*) OVER (PARTITION BY src) AS refs, count(*) OVER (PARTITION BY dst) AS citers FROM flagged)
+        sized AS (
+            SELECT *, count(*) OVER (PARTITION BY src) AS refs, count(*) OVER (PARTITION BY dst) AS citers
+            FROM flagged)
         SELECT is_closed::INT, 1, ln(refs), ln(citers), (x.pub_year - 2000) / 10, (x.pub_year - y.pub_year) / 10
         FROM sized JOIN papers x ON x.paper_id = src JOIN papers y ON y.paper_id = dst
         WHERE x.pub_year BETWEEN 1936 AND 2011 AND y.pub_year BETWEEN 1936 AND 2011"""
@@ -127,7 +129,8 @@ def test_topics_separate_vocabularies_and_their_closure(spark):
     rng = random.Random(0)
     vocabularies = [[f"{field}{n}" for n in range(6)] for field in ("graph", "protein")]
     records = [(n, " ".join(rng.sample(vocabularies[n % 2], 4)), None, 1999 + n % 3) for n in range(60)]
-    papers = frame_of(spark, [*records, (60, None, "", None)], "paper_id BIGINT, title STRING, abstract STRING, pub_year INT")
+    records.append((60, None, "", None))
+    papers = frame_of(spark, records, "paper_id BIGINT, title STRING, abstract STRING, pub_year INT")
     found = topics.closure_by_topic(graph_of(spark, "0>2 0>4 2>4 1>3"), papers, topics=2).collect()
     overall = {row.top_words and row.top_words[:5]: row[-4:-1] for row in found if row.grain == "topic"}
     assert overall == {"graph": (30, 1, 3), "prote": (30, 0, 1), None: (1, 0, 0)}

@@ -35,7 +35,8 @@ def test_iteration_leaves_the_session_as_it_found_it(spark, tiny_limits):
 
 
 def test_reading_list_rank(spark, awkward_dir):
-    links, scores = brute_force.neighbours(proper_edges(awkward_dir)), rows(queries.reading_list_rank(spark, awkward_dir))
+    links = brute_force.neighbours(proper_edges(awkward_dir))
+    scores = rows(queries.reading_list_rank(spark, awkward_dir))
     listed = "SELECT list_name, list(paper_id) FROM reading_lists WHERE list_name || paper_id IS NOT NULL GROUP BY 1"
     lists = dict(fetch(awkward_dir, listed))
     assert {name for name, _, _ in scores} == lists.keys()

@@ -11,7 +11,6 @@ from pyspark.errors import PySparkException
 
 from citeweave.queries import reports, store_writes
 from citeweave.sources import exports, keyed_table, pair_files, scratch, snapshots
-from tests import brute_force
 from tests.support import assert_rows, fetch, frame_of, rows
 
 

@@ -13,8 +13,8 @@ from citeweave.queries.inputs import store_path
 from citeweave.sources import tables
 from citeweave.streaming.citations import DistinctEdgesJob, MostCitedJob, ReferenceListsJob
 from citeweave.streaming.closure import ClosureJob
-from citeweave.streaming.feeds import read_feed
-from citeweave.streaming.keyed_table import JsonLoadJob, UpsertJob
+from citeweave.streaming.feeds import read_feed, read_text_feed
+from citeweave.streaming.keyed_table import JsonFilesJob, JsonLoadJob, UpsertJob
 from citeweave.streaming.merged_table import MergedTable
 from tests import awkward_tables
 from tests.support import arrow_table, assert_matches_sql, assert_rows
@@ -64,6 +64,19 @@ def test_json_load(spark, tmp_path, awkward_dir):
     assert loaded + job.rejected.read().count() == len(awkward_tables.build()["dump_json_lines"])
 
 
+def test_plain_json_files_load_in_order_of_arrival(spark, tmp_path):
+    # The records, the cut one too, are made up for the test.
+    arrivals, job = tmp_path / "arrivals", JsonFilesJob(spark, str(tmp_path / "job"))
+    arrivals.mkdir()
+    (arrivals / "b.json").write_text('{"id":"x","references":[1]}\n{"id":"y"}\n{"id":"x","references":[2]}\n{cut')
+    loaded = job.catch_up(read_text_feed(spark, str(arrivals)))
+    assert_rows(loaded, [("x", 2, "2", 2), ("y", 1, "", 1)])
+    (arrivals / "a.json").write_text('{"id":"x","references":[3]}')
+    loaded = job.catch_up(read_text_feed(spark, str(arrivals)))
+    assert_rows(loaded.drop("line_no"), [("x", "3", 3), ("y", "", 1)])
+    assert_rows(job.rejected.read(), [(3, "bad_json", "{cut")])
+
+
 def test_upserts(spark, tmp_path, awkward_dir):
     job = run_with_a_crash(spark, tmp_path, "paper_puts", UpsertJob, initial=store_path(awkward_dir))
     assert_matches_sql(job.result(), awkward_dir, streams.STREAM_UPSERT_STORE_SQL)
@@ -101,7 +114,10 @@ def test_a_late_row_joins_two_sittings(spark, tmp_path):
 
 
 def test_merged_table_compacts_and_counts_replays_once(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "id BIGINT", lambda rows: rows.selectExpr("sum(id) AS id"), compact_every=3)
+    def add_up(rows):
+        return rows.selectExpr("sum(id) AS id")
+
+    table = MergedTable(spark, str(tmp_path), "id BIGINT", add_up, compact_every=3)
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.upsert(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
     assert_rows(table.read(), [(11111,)])
