@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave import session
+from citeweave.sources.scratch import materialize
+
+_MIN_EXAMPLES_PER_TASK = 5_000
 
 
 def in_fixed_order(frame: DataFrame, key: str) -> DataFrame:
     """Place rows by a unique key. Seeded sampling then draws the same rows however the input was laid out."""
-    return frame.repartition(session.shuffle_partitions(frame.sparkSession), key).sortWithinPartitions(key)
+    frame = materialize(frame)
+    partitions = session.partitions_for(frame.sparkSession, frame.count(), _MIN_EXAMPLES_PER_TASK)
+    return frame.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def _assembled(frame: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -24,15 +29,12 @@ def logistic_coefficients(examples: DataFrame, features: Sequence[str], ridge: f
 
     Equal examples are counted first, so that each Newton step reads only the distinct ones.
     """
-    weighted = _assembled(examples.groupBy("label", *features).count(), features).persist()
-    try:
-        if weighted.select("label").distinct().count() < 2:
-            return None
-        newton = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=ridge)
-        model = newton.fit(weighted)
-        return [model.intercept, *model.coefficients.toArray().tolist()]
-    finally:
-        weighted.unpersist()
+    weighted = materialize(examples.groupBy("label", *features).count())
+    if weighted.select("label").distinct().count() < 2:
+        return None
+    newton = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=ridge)
+    model = newton.fit(_assembled(weighted, features))
+    return [model.intercept, *model.coefficients.toArray().tolist()]
 
 
 def forest_predictions(examples: DataFrame, cases: DataFrame, features: Sequence[str], default: float) -> DataFrame:
@@ -40,13 +42,8 @@ def forest_predictions(examples: DataFrame, cases: DataFrame, features: Sequence
 
     Examples are unique on ``paper_id``. If there are none, every prediction is ``default``.
     """
-    training = _assembled(in_fixed_order(examples, "paper_id"), features).persist()
-    try:
-        if not training.count():
-            return cases.withColumn("prediction", F.lit(float(default)))
-        forest = RandomForestRegressor(
-            numTrees=12, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=1
-        )
-        return forest.fit(training).transform(_assembled(cases, features)).drop("features")
-    finally:
-        training.unpersist()
+    training = _assembled(in_fixed_order(examples, "paper_id"), features)
+    if training.isEmpty():
+        return cases.withColumn("prediction", F.lit(float(default)))
+    forest = RandomForestRegressor(numTrees=12, maxDepth=7, minInstancesPerNode=5, featureSubsetStrategy="0.6", seed=1)
+    return forest.fit(training).transform(_assembled(cases, features)).drop("features")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave import session
 from citeweave.network.components import follow_labels, name_groups
-from citeweave.network.messaging import both_ways
+from citeweave.network.messaging import MIN_LINKS_PER_TASK, both_ways
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.skew import lookup_join
 from citeweave.sources.scratch import materialize
@@ -17,6 +18,9 @@ class _Level:
     """A weighted graph whose nodes are communities. Links go both ways; a loop holds the weight inside."""
 
     def __init__(self, links: DataFrame, total_weight: int):
+        # In order of src, a task sees all links of its nodes, and the sweeps aggregate before shuffling.
+        partitions = session.partitions_for(links.sparkSession, total_weight, MIN_LINKS_PER_TASK)
+        links = materialize(links.repartitionByRange(partitions, "src", "dst"))
         self.links, self.total_weight = links, total_weight
         self.graph = CitationGraph(links, distinct=True)
         self.degrees = links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
@@ -32,7 +36,7 @@ class _Level:
         """The next level, with one node per label."""
         ends = self.graph.with_both_ends(self.links, labels, "inner")
         merged = ends.groupBy(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
-        return _Level(materialize(merged.agg(F.sum("weight").alias("weight"))), self.total_weight)
+        return _Level(merged.agg(F.sum("weight").alias("weight")), self.total_weight)
 
     def regroup(self, seed: int, caution: int) -> DataFrame:
         """``(id, label)`` after a few sweeps in which one node in ``caution`` may change its community."""
@@ -42,30 +46,24 @@ class _Level:
                 volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
                 members = lookup_join(members, volumes, "label").select("id", "degree", "label", "volume")
             # Moves go only to heavier communities, or by lot between equal ones, so none can swap places.
-            is_upward = f"struct(best.volume, xxhash64({seed}, best.label)) > struct(volume, xxhash64({seed}, label))"
+            is_upward = f"struct(best_volume, xxhash64({seed}, best_label)) > struct(volume, xxhash64({seed}, label))"
             may_move = f"{is_upward} AND pmod(xxhash64({seed}, {sweep}, id), {caution}) = 0"
             options = self._best_communities(members)
-            members = materialize(options.selectExpr("id", "degree", f"IF({may_move}, best.label, label) AS label"))
+            members = materialize(options.selectExpr("id", "degree", f"IF({may_move}, best_label, label) AS label"))
         return members.select("id", "label")
 
     def _best_communities(self, members: DataFrame) -> DataFrame:
-        """``(id, degree, label, volume, best)``: the neighbouring community that beats each node's own, if any."""
+        """``members`` with the ``best_label`` and ``best_volume`` of the community that suits each most."""
         neighbours = self.graph.join_at("dst", self.links.where("src != dst"), members.drop("degree"))
-        ties = neighbours.groupBy("src", F.col("label").alias("dst"), F.col("volume").alias("other_volume")).agg(
-            F.sum("weight").alias("weight")
-        )
-        staying = members.selectExpr("id AS src", "label AS dst", "volume AS other_volume", "0L AS weight")
-        options = self.graph.join_at("src", ties.union(staying), members).selectExpr(
-            "src AS id",
-            "degree",
-            "label",
-            "volume",
-            "dst",
-            "struct(dst AS label, other_volume AS volume) AS option",
-            f"weight - degree / {self.total_weight} * (other_volume - IF(dst = label, degree, 0)) AS gain",
-        )
-        return options.groupBy("id", "degree", "label", "volume").agg(
-            F.expr("max_by(option, struct(gain, dst = label, xxhash64(id, dst))) AS best")
+        ties = neighbours.groupBy("src", "label", "volume").agg(F.sum("weight"))
+        staying = members.selectExpr("id", "label", "volume", "0L")
+        options = self.graph.join_at("src", ties.union(staying).toDF("src", "dst", "dst_volume", "weight"), members)
+        gain = f"weight - degree / {self.total_weight} * (dst_volume - IF(dst = label, degree, 0))"
+        # On a tie a node stays where it is, or else chooses by lot.
+        preference = f"{gain} + 1e-9 * IF(dst = label, 2, xxhash64(src, dst) / pow(2, 63))"
+        return options.groupBy(F.col("src").alias("id"), "degree", "label", "volume").agg(
+            F.expr(f"max_by(dst, {preference}) AS best_label"),
+            F.expr(f"max_by(dst_volume, {preference}) AS best_volume"),
         )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.network.messaging import both_ways, network, settle
-from citeweave.network.ranking import accumulate
+from citeweave.network.ranking import pass_on
 from citeweave.operators.graph import CitationGraph
 from citeweave.sources.scratch import materialize
 
@@ -63,8 +63,9 @@ def main_path_weights(graph: CitationGraph, papers: DataFrame) -> DataFrame:
     chain_ends = graph.degrees().where("in_degree = 0 OR out_degree = 0").selectExpr("id", "in_degree = 0 AS forward")
     chain_ends = materialize(chain_ends)
     with network(both_ways(graph.edges).withColumn("share", F.lit(1.0)), lanes=["forward"]) as links:
-        chains = accumulate(links, chain_ends.selectExpr("*", "1D AS amount"))
-    leading_in, leading_on = (chains.where(F.col("forward") == forward).drop("forward") for forward in (True, False))
+        start = chain_ends.selectExpr("*", "1D AS total", "1D AS unsent")
+        chains = settle(start, lambda state: pass_on(links, state, "unsent > 0"), "unsent > 0", steps_per_save=1)
+    leading_in, leading_on = (chains.where(lane).select("id", "total") for lane in ("forward", "NOT forward"))
     all_chains = leading_on.join(chain_ends.where("forward"), "id").agg(F.sum("total")).first()[0]
 
     edges = graph.join_at("src", graph.edges, leading_in.toDF("id", "before"))

@@ -15,7 +15,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 # Steps run as one job; after them the state is written, which bounds both plan size and lost work.
 STEPS_PER_SAVE = 8
-_MIN_LINKS_PER_TASK = 50_000
+MIN_LINKS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ def network(links: DataFrame, lanes: Sequence[str] = ()) -> Iterator[Network]:
     """
     spark, keys = links.sparkSession, ["id", *lanes]
     payload = [name for name in links.columns if name not in (*keys, "to")]
-    partitions = min(session.shuffle_partitions(spark), links.count() // _MIN_LINKS_PER_TASK + 1)
+    partitions = session.partitions_for(spark, links.count(), MIN_LINKS_PER_TASK)
     pieces = piece_count("id", find_hot_keys(links, "id")[0], session.rows_per_piece(spark))
     placement = keys
     if pieces is not None:

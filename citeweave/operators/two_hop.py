@@ -100,7 +100,8 @@ def _anchor_heads(graph: CitationGraph, anchored: DataFrame, count: int, priorit
     """Enough of each anchor's best references that ``count`` are left after the citer's own and itself."""
     listed, order = graph.long_list_edges, ["src", "dst"]
     if priority is not None:
-        listed, order = graph.join_at("dst", listed, priority, "left"), ["src", F.desc("priority"), "dst"]
+        listed = graph.join_at("dst", listed, priority.toDF("id", "priority"), "left")
+        order = ["src", F.desc("priority"), "dst"]
     listed = number_rows(listed, order, "slot")
     starts = listed.groupBy(F.col("src").alias("anchor")).agg(F.min("slot").alias("first_slot"))
     citers = lookup_join(anchored, starts, "anchor", hot=graph.hot["dst"])

@@ -29,8 +29,7 @@ def load_dump(
     Of records that share an id, the last in the dump is stored. Readers see the old rows until the load
     has finished and only the new ones after it.
     """
-    # With text ids, a tagged record can lack its id but cannot be malformed.
-    quarantine = quarantine_of(table) if dump_format == "json" else None
+    quarantine = quarantine_of(table)
     papers = read_papers(
         spark, paths, dump_format, strict=strict, quarantine=quarantine, separator=separator, repeats_merge=True
     )
@@ -47,7 +46,7 @@ def ingest_metadata(
     separator: str = BLANK_LINE,
 ) -> DataFrame:
     """Write a typed table with all fields of a dump, one row per record, and return it as read back."""
-    quarantine = quarantine_of(table) if dump_format == "json" else None
+    quarantine = quarantine_of(table)
     papers = read_papers(
         spark, paths, dump_format, metadata=True, strict=strict, quarantine=quarantine, separator=separator
     )

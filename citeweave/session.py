@@ -25,6 +25,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int, min_rows_each: int) -> int:
+    """The session's shuffle partitions, or fewer if ``rows`` would not give each a worthwhile share."""
+    return min(shuffle_partitions(spark), rows // min_rows_each + 1)
+
+
 def build_session(
     app_name: str = "citeweave", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -35,6 +40,8 @@ def build_session(
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Recording a call site for every column expression triples the time to build a plan.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The jobs share many generated classes, which the default of 100 would evict and compile anew.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.sources import records, snapshots
@@ -55,12 +55,13 @@ def read_papers(
     else:
         raise ValueError(f"Unknown dump format {dump_format!r}; choose one of {', '.join(FORMATS)}.")
     parsed = materialize(parsed.withColumn("text", F.when(is_rejected, F.col("text"))))
-    _handle_rejected(parsed, is_rejected, strict, quarantine)
+    # With text ids, a tagged record can lack its id but cannot be malformed.
+    if (dump_format, id_type) != ("tagged", "string"):
+        _handle_rejected(parsed.where(is_rejected), strict, quarantine)
     return records.accepted(parsed).select("position", "id", "refs", *(records.METADATA_COLUMNS if metadata else ()))
 
 
-def _handle_rejected(parsed: DataFrame, is_rejected: Column, strict: bool, quarantine: str | None) -> None:
-    rejected = parsed.where(is_rejected)
+def _handle_rejected(rejected: DataFrame, strict: bool, quarantine: str | None) -> None:
     if strict and (first := rejected.orderBy("position").first()):
         raise RejectedInputError(f"{first.verdict} in {first.position.file}: {first.text!r}")
     if quarantine:

@@ -74,6 +74,20 @@ def test_predicted_citations_beat_popularity(spark, medium_dir):
     assert {row[:2] for row in found} == {(src, place) for src in cites for place in range(1, 11)}
 
 
+def test_predicted_citations_are_the_best_of_all_cited_papers(spark, awkward_dir, tiny_limits):
+    known, _ = known_and_hidden(awkward_dir)
+    cites, citers = brute_force.successors(known), brute_force.successors(brute_force.reverse(known))
+
+    def features(src, dst):
+        return np.log([1 + len(cites[src] & citers[dst]), len(citers[dst])])
+
+    found = sorted(rows(queries.predict_citations(spark, awkward_dir)))
+    weights, *_ = np.linalg.lstsq([features(src, dst) for src, _, dst, _ in found], [row[3] for row in found])
+    for src, listed in cites.items():
+        scores = sorted((features(src, dst) @ weights for dst in citers.keys() - listed - {src}), reverse=True)
+        assert [score for paper, _, _, score in found if paper == src] == pytest.approx(scores[:10])
+
+
 def test_embeddings_place_hidden_citations_close(spark, medium_dir):
     known, hidden = known_and_hidden(medium_dir)
     vectors = {paper: np.array(vector) for paper, vector in queries.paper_embeddings(spark, medium_dir).collect()}
