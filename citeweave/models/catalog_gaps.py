@@ -49,7 +49,8 @@ def infer_pub_year(
     estimated = forest_predictions(
         described.where("label IS NOT NULL"), described.where("label IS NULL"), features, default=sum(years) // 2
     )
-    return estimated.selectExpr("paper_id", "is_test", "int(prediction + 0.5) AS predicted_year")
+    nearest_year = f"least(greatest(int(prediction + 0.5), {years[0]}), {years[1]})"
+    return estimated.selectExpr("paper_id", "is_test", f"{nearest_year} AS predicted_year")
 
 
 def _career_years(catalog: DataFrame) -> DataFrame:

@@ -28,9 +28,11 @@ def closure_year_trend(graph: CitationGraph, papers: DataFrame, years: tuple[int
     moments = points.agg(
         F.count("*").alias("paper_count"),
         *(F.avg(name).alias(name) for name in "xzy"),
-        *(F.covar_pop(*pair).alias(pair) for pair in ("xx", "xz", "zz", "xy", "zy", "yy")),
+        # The variance of a constant is null here, since floating point need not make it exactly 0.
+        *(F.when(F.min(name) < F.max(name), F.var_pop(name)).alias(name * 2) for name in "xzy"),
+        *(F.covar_pop(*pair).alias(pair) for pair in ("xz", "xy", "zy")),
     )
-    x, z, y, xx, xz, zz, xy, zy, yy = (F.col(name) for name in moments.columns[1:])
+    x, z, y, xx, zz, yy, xz, xy, zy = (F.col(name) for name in moments.columns[1:])
 
     def fit(name: str, year_slope: Column, length_slope: Column) -> Column:
         length_term = F.coalesce(length_slope, F.lit(0.0))

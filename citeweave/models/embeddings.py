@@ -8,7 +8,7 @@ from citeweave.operators.graph import CitationGraph
 from citeweave.sources.scratch import materialize
 
 
-def paper_embeddings(graph: CitationGraph, dimensions: int = 32, steps: int = 4, seed: int = 0) -> DataFrame:
+def paper_embeddings(graph: CitationGraph, dimensions: int = 32, steps: int = 6, seed: int = 0) -> DataFrame:
     """``(paper_id, embedding)``: a unit vector per linked paper, close to those of papers nearby in the graph.
 
     Each paper starts with a pseudo-random vector, a hash of its id, and repeatedly takes the normalised sum

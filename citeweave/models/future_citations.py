@@ -7,6 +7,7 @@ from citeweave.functions.catalog import PLAUSIBLE_YEARS
 from citeweave.models.fitting import forest_predictions, logistic_coefficients
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.ordering import join_slot_ranges, number_rows, top_per_group
+from citeweave.operators.skew import lookup_join
 from citeweave.operators.two_hop import uncited_candidates
 from citeweave.sources.scratch import materialize
 
@@ -43,8 +44,9 @@ def _link_candidates(graph: CitationGraph, count: int) -> DataFrame:
         "id AS src", "0L AS first_slot", f"listed + {count} AS last_slot"
     )
     popular = join_slot_ranges(depths, popularity.selectExpr("slot", "id AS dst"))
-    candidates = graph.join_at("dst", uncited_candidates(graph, count, priority=citers, also=popular), citers)
-    return candidates.selectExpr("src", "dst", *(f"{value} AS {name}" for name, value in _LINK_FEATURES.items()))
+    candidates = materialize(uncited_candidates(graph, count, priority=citers, also=popular))
+    described = lookup_join(candidates, citers.toDF("dst", "citers"), "dst")
+    return described.selectExpr("src", "dst", *(f"{value} AS {name}" for name, value in _LINK_FEATURES.items()))
 
 
 def forecast_citations(

@@ -1,7 +1,7 @@
 """Research topics learned from titles and abstracts."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,20 +18,24 @@ _WORDS_PER_TOPIC = 5
 
 
 def assign_topics(papers: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame:
-    """``(paper_id, words, topic_id)`` for every paper with any text, by k-means on unit TF-IDF vectors.
+    """``(paper_id, words, topic_id)`` for every paper with any text, by spherical k-means on TF-IDF vectors.
 
     Words are hashed, so the model has a fixed size whatever the vocabulary.
     """
     texts = papers.select("paper_id", F.array_distinct(words(F.col("title"), F.col("abstract"))).alias("words"))
-    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASH_BUCKETS).transform(
-        in_fixed_order(materialize(texts).where(F.size("words") > 0), "paper_id")
-    )
-    if counted.isEmpty():
-        return counted.select("paper_id", "words", F.lit(0).alias("topic_id"))
+    texts = in_fixed_order(texts, "paper_id").where(F.size("words") > 0)
+    one_topic = texts.withColumn("topic_id", F.lit(0))
+    if texts.isEmpty():
+        return materialize(one_topic)
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASH_BUCKETS).transform(texts)
     # A word that occurs once links no two papers, but would get the greatest weight.
-    weighted = IDF(inputCol="counts", outputCol="weights", minDocFreq=2).fit(counted).transform(counted)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    model = KMeans(k=topics, seed=seed, maxIter=15, predictionCol="topic_id").fit(vectors)
+    rarity = IDF(inputCol="counts", outputCol="weights", minDocFreq=2).fit(counted)
+    if not rarity.idf.numNonzeros():
+        return materialize(one_topic)
+    # Cosines are undefined for the zero vector, so every vector gets one small constant component.
+    weighted = rarity.transform(counted).withColumn("constant", F.lit(0.01))
+    vectors = VectorAssembler(inputCols=["weights", "constant"], outputCol="features").transform(weighted)
+    model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic_id").fit(vectors)
     return materialize(model.transform(vectors).select("paper_id", "words", "topic_id"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave import session
-from citeweave.operators.skew import find_hot_keys, piece_count, replicate, scatter
+from citeweave.operators.skew import HotKeys, find_hot_keys, piece_count, replicate, scatter
 from citeweave.sources.scratch import WorkingTable, checkpoint
 
 Step = Callable[[DataFrame], DataFrame]
@@ -26,6 +26,7 @@ class Network:
     keys: list[str]
     payload: list[str]
     pieces: Column | None
+    copies: Column | None
 
     def send(self, state: DataFrame, when: str = "true", *, keep: bool = True) -> DataFrame:
         """Copy the rows of ``state`` that satisfy ``when`` along their links; ``id`` becomes the receiver.
@@ -36,26 +37,33 @@ class Network:
         carried = [name for name in state.columns if name != "id"]
         keys, is_first_list = self.keys, "coalesce(_chunk, 0) = 0"
         if self.pieces is not None:
-            state = replicate(state, self.pieces, "_piece")
+            state = replicate(state, F.when(F.expr(when), self.pieces).otherwise(1), "_piece")
             keys, is_first_list = [*keys, "_piece"], f"{is_first_list} AND _piece = 0"
+        if self.copies is not None:
+            # A row that sends nothing needs no links and may go to any task.
+            copies = F.when(F.expr(when), _link_copies(self.copies, self.pieces)).otherwise(self.copies)
+            state, keys = scatter(state, copies, "_copy"), [*keys, "_copy"]
         receivers, own_rows = f"IF(({when}) AND _to IS NOT NULL, _to, array())", "0"
         if keep:
             receivers = f"concat(IF({is_first_list}, array(id), array()), {receivers})"
             own_rows = f"int({is_first_list})"
-        copies = state.join(self.lists, keys, "left" if keep else "inner").selectExpr(
+        messages = state.join(self.lists, keys, "left" if keep else "inner").selectExpr(
             f"posexplode({receivers}) AS (_slot, id)", f"{own_rows} AS _own_rows", *carried, *self.payload
         )
         payload = [f"get({name}, _slot - _own_rows) AS {name}" for name in self.payload]
-        return copies.selectExpr("id", *carried, *payload, "_slot < _own_rows AS own")
+        return messages.selectExpr("id", *carried, *payload, "_slot < _own_rows AS own")
 
 
 @contextmanager
-def network(links: DataFrame, lanes: Sequence[str] = ()) -> Iterator[Network]:
+def network(links: DataFrame, lanes: Sequence[str] = (), crowded: HotKeys | None = None) -> Iterator[Network]:
     """Lay out ``links`` ``(id, to, ...)`` for many steps. They are read thrice, so pass a written table.
 
     A state row uses only the links that equal it in the ``lanes`` columns. Any further link columns arrive
-    with the messages. Inside the block, the session keeps one partitioning for all shuffles, so that each
-    step's output is already placed for the next step's join. Results must be written before it ends.
+    with the messages. The links of a hot sender are dealt over several tasks. Those of a ``crowded`` id, at
+    which very many state rows are expected, are copied to several tasks.
+
+    Inside the block, the session keeps one partitioning for all shuffles, so that each step's output is
+    already placed for the next step's join. Results must be written before it ends.
     """
     spark, keys = links.sparkSession, ["id", *lanes]
     payload = [name for name in links.columns if name not in (*keys, "to")]
@@ -64,6 +72,9 @@ def network(links: DataFrame, lanes: Sequence[str] = ()) -> Iterator[Network]:
     placement = keys
     if pieces is not None:
         links, placement = scatter(links, pieces, "_piece", ["to"]), [*keys, "_piece"]
+    copies = piece_count("id", crowded or {}, session.rows_per_piece(spark))
+    if copies is not None:
+        links, placement = replicate(links, _link_copies(copies, pieces), "_copy"), [*placement, "_copy"]
 
     place = F.row_number().over(Window.partitionBy(*placement).orderBy("to")) - 1
     lists = (
@@ -84,11 +95,16 @@ def network(links: DataFrame, lanes: Sequence[str] = ()) -> Iterator[Network]:
     with session.temporary_settings(spark, fixed_layout):
         lists = checkpoint(lists).persist()
         try:
-            yield Network(lists, keys, payload, pieces)
+            yield Network(lists, keys, payload, pieces, copies)
         finally:
             lists.unpersist()
 
 
+def _link_copies(copies: Column, pieces: Column | None) -> Column:
+    """Links that are already dealt over several tasks are not copied as well."""
+    return copies if pieces is None else F.when(pieces > 1, 1).otherwise(copies)
+
+
 def settle(state: DataFrame, step: Step, unsettled: str, steps_per_save: int = STEPS_PER_SAVE) -> DataFrame:
     """Repeat ``step`` until no row satisfies ``unsettled``, however long that takes; returns the written state."""
     saved = None

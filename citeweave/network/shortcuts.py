@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citeweave.network.messaging import network
 from citeweave.operators.closure import flag_edges
 from citeweave.operators.graph import CitationGraph
-from citeweave.operators.skew import fan_out_join, lookup_join
+from citeweave.operators.skew import fan_out_join, find_hot_keys, lookup_join
 from citeweave.sources.scratch import materialize
 
 _LONGEST_DETOUR = 4
@@ -61,7 +61,8 @@ def shortest_detours(graph: CitationGraph) -> DataFrame:
     for length in range(2, _LONGEST_DETOUR + 1):
         going_on = walks[-1].where("src_is_landmark OR NOT dst_is_landmark")
         going_on = going_on.selectExpr("src", "dst AS via", "src_is_landmark", "min_second", "max_second")
-        longer = fan_out_join(going_on, onward, "via", graph.hot["dst"], graph.hot["src"]).where("src != dst")
+        [crowded] = find_hot_keys(going_on, "via")
+        longer = fan_out_join(going_on, onward, "via", crowded, graph.hot["src"]).where("src != dst")
         merged = longer.groupBy("src", "dst", "src_is_landmark", "dst_is_landmark").agg(
             F.lit(length).alias("length"),
             F.min("min_second").alias("min_second"),
@@ -108,7 +109,7 @@ def transitive_reduction(graph: CitationGraph, papers: DataFrame) -> DataFrame:
     graph = CitationGraph(graph.backward_in_time(papers), distinct=True).materialized()
     unclosed = flag_edges(graph).where("NOT is_closed").drop("is_closed")
     dated = materialize(graph.join_at("dst", unclosed, papers.selectExpr("paper_id", "pub_year AS year")))
-    graph = CitationGraph(dated, distinct=True)
+    crowded, graph = graph.hot["dst"], CitationGraph(dated, distinct=True)
     edges = _mark_landmarks(graph, dated)
 
     def step(reached: DataFrame) -> DataFrame:
@@ -123,7 +124,8 @@ def transitive_reduction(graph: CitationGraph, papers: DataFrame) -> DataFrame:
 
     kept, searched = edges, []
     frontier = edges.selectExpr("src", "dst AS id", "src_is_landmark", "dst_is_landmark AS at_landmark")
-    with network(edges.selectExpr("src AS id", "dst AS to", "year", "dst_is_landmark AS to_landmark")) as references:
+    links = edges.selectExpr("src AS id", "dst AS to", "year", "dst_is_landmark AS to_landmark")
+    with network(links, crowded=crowded) as references:
         while not frontier.isEmpty():
             horizons = kept.groupBy("src").agg(F.min("year").alias("oldest"))
             reached = lookup_join(frontier, horizons, "src", hot=graph.hot["src"])

@@ -12,16 +12,15 @@ from citeweave.operators.skew import fan_out_join
 from citeweave.operators.triplets import triplets
 
 
-def co_reference_pairs(graph: CitationGraph, edges: DataFrame | None = None) -> DataFrame:
-    """``(a, b, c)`` where ``a`` cites two different papers, in both orders; among ``edges`` if given."""
-    edges = (graph.edges if edges is None else edges).select("src", "dst")
+def co_reference_pairs(graph: CitationGraph) -> DataFrame:
+    """``(a, b, c)`` where ``a`` cites two different papers, in both orders."""
     hot = graph.hot["src"]
-    return fan_out_join(edges.toDF("a", "b"), edges.toDF("a", "c"), "a", hot, hot).where("b != c")
+    return fan_out_join(graph.edges.toDF("a", "b"), graph.edges.toDF("a", "c"), "a", hot, hot).where("b != c")
 
 
-def count_co_citers(graph: CitationGraph, edges: DataFrame | None = None) -> DataFrame:
-    """``(b, c, co_citers)`` with ``b < c``: the number of papers that cite both; among ``edges`` if given."""
-    return co_reference_pairs(graph, edges).where("b < c").groupBy("b", "c").agg(F.count("*").alias("co_citers"))
+def count_co_citers(graph: CitationGraph) -> DataFrame:
+    """``(b, c, co_citers)`` with ``b < c``: the number of papers that cite both."""
+    return co_reference_pairs(graph).where("b < c").groupBy("b", "c").agg(F.count("*").alias("co_citers"))
 
 
 def in_both_orders(pairs: DataFrame) -> DataFrame:

@@ -75,18 +75,23 @@ def lookup_join(
     how: str = "inner",
     *,
     hot: HotKeys | None = None,
+    hot_in_all: bool = False,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``table`` with few rows per key: inner, left, left_semi or left_anti.
 
     ``hot`` gives the frequent values of the first join column in ``facts``; without it, they are counted.
+    With ``hot_in_all``, a key is frequent only if all its columns hold such values.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
         [hot] = find_hot_keys(facts, keys[0])
-    pieces = piece_count(keys[0], hot, session.rows_per_piece(facts.sparkSession))
+    piece_rows = session.rows_per_piece(facts.sparkSession)
+    pieces = piece_count(keys[0], hot, piece_rows)
     if pieces is None:
         return facts.join(table, keys, how)
+    if hot_in_all:
+        pieces = F.least(*(piece_count(key, hot, piece_rows) for key in keys))
     salted = scatter(facts, pieces, "_piece", spread_by)
     return salted.join(replicate(table, pieces, "_piece"), [*keys, "_piece"], how).drop("_piece")
 
@@ -95,7 +100,8 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys,
     """Inner join in which a key may have many rows on both sides.
 
     The rectangle of a hot key's matches is cut into tiles with about the list limit of rows along each
-    side, and the tiles are spread over tasks by their output, which far exceeds their input.
+    side, and the tiles are spread over tasks by their output, which far exceeds their input. Each side is
+    copied once per piece of the other, so the counts must not be far above the truth.
     """
     spark = left.sparkSession
     side = session.list_limit(spark)

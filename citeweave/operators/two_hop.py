@@ -9,16 +9,11 @@ from citeweave.operators.skew import fan_out_join, lookup_join
 from citeweave.sources.scratch import materialize
 
 
-def extend(graph: CitationGraph, hops: DataFrame) -> DataFrame:
-    """``(a, b, c)`` for each of the graph's edges a→b given in ``hops`` and every edge b→c."""
-    first = hops.selectExpr("src AS a", "dst AS b")
-    paths = fan_out_join(first, graph.edges.toDF("b", "c"), "b", graph.hot["dst"], graph.hot["src"])
-    return paths.select("a", "b", "c")
-
-
-def two_hop_paths(graph: CitationGraph) -> DataFrame:
-    """Every ``(a, b, c)`` with edges a→b and b→c. The three ids need not differ."""
-    return extend(graph, graph.edges)
+def two_hop_paths(graph: CitationGraph, first_hops: CitationGraph | None = None) -> DataFrame:
+    """Every ``(a, b, c)`` with edges a→b, taken from ``first_hops`` if given, and b→c. The ids need not differ."""
+    first = first_hops or graph
+    arriving, leaving = first.edges.toDF("a", "b"), graph.edges.toDF("b", "c")
+    return fan_out_join(arriving, leaving, "b", first.hot["dst"], graph.hot["src"]).select("a", "b", "c")
 
 
 def two_hop_pairs(graph: CitationGraph) -> DataFrame:
@@ -61,20 +56,21 @@ def count_routes(graph: CitationGraph, anchored: DataFrame | None, also: DataFra
     There is a row for every edge, every pair in ``also`` and every two-hop pair, except for the pairs
     whose one and only route passes the anchor of ``src`` as given in ``anchored``.
     """
-    hops = graph.edges
+    hops = graph
     if anchored is not None:
-        hops = graph.join_at("src", hops, anchored, "left").where("NOT (dst <=> anchor)")
-    rows = extend(graph, hops).selectExpr("a AS src", "c AS dst", "1 AS routes", "false AS is_edge")
+        hops = CitationGraph(graph.join_at("src", graph.mentions, anchored, "left").where("NOT (dst <=> anchor)"))
+    rows = two_hop_paths(graph, hops).selectExpr("a AS src", "c AS dst", "1 AS routes", "false AS is_edge")
     rows = rows.union(graph.edges.selectExpr("src", "dst", "0", "true"))
     if also is not None:
         rows = rows.union(also.selectExpr("src", "dst", "0", "false"))
     pairs = rows.groupBy("src", "dst").agg(F.sum("routes").alias("path_count"), F.max("is_edge").alias("is_edge"))
     if anchored is None:
         return pairs.withColumn("via_anchor", F.lit(False))
-    listed = graph.long_list_edges.selectExpr("src AS anchor", "dst", "true AS listed")
-    pairs = graph.join_at("src", pairs, anchored, "left")
-    pairs = lookup_join(pairs, listed, ["dst", "anchor"], "left", hot=graph.hot["dst"], spread_by=["src"])
-    via_anchor = F.col("listed").isNotNull()
+    listed = graph.long_list_edges.selectExpr("src AS owner", "dst", "true AS listed")
+    # Pairs without an anchor look up their own src instead of null, which would gather them in few tasks.
+    pairs = graph.join_at("src", pairs, anchored, "left").withColumn("owner", F.coalesce("anchor", "src"))
+    pairs = lookup_join(pairs, listed, ["dst", "owner"], "left", hot=graph.hot["dst"], spread_by=["src"])
+    via_anchor = F.expr("listed IS NOT NULL AND anchor IS NOT NULL")
     path_count = F.col("path_count") + via_anchor.cast("int")
     return pairs.select("src", "dst", path_count.alias("path_count"), "is_edge", via_anchor.alias("via_anchor"))
 

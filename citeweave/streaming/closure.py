@@ -100,8 +100,8 @@ def _first_routes(edges: DataFrame, sources: DataFrame | None) -> DataFrame:
     graph = CitationGraph(edges, distinct=True)
     first = edges.selectExpr("src AS a", "dst AS b", "first_seen AS first_hop")
     second = edges.selectExpr("src AS b", "dst AS c", "first_seen AS second_hop")
-    routes = lookup_join(triplets(graph, sources), first, ["b", "a"], hot=graph.hot["src"], spread_by=["c"])
-    routes = lookup_join(routes, second, ["b", "c"], hot=graph.hot["dst"], spread_by=["a"])
+    routes = lookup_join(triplets(graph, sources), first, ["a", "b"], hot=graph.hot["src"], hot_in_all=True)
+    routes = lookup_join(routes, second, ["b", "c"], hot=graph.hot["dst"], hot_in_all=True)
     return routes.groupBy(F.col("a").alias("src"), F.col("c").alias("dst")).agg(
         F.min(F.greatest("first_hop", "second_hop")).alias("route_at")
     )

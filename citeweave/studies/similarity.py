@@ -50,7 +50,8 @@ def _co_cited_pairs(graph: CitationGraph) -> DataFrame:
     in_long_lists = graph.join_at("src", graph.long_list_edges, graph.long_lists)
     longest = materialize(in_long_lists.groupBy("dst").agg(F.max(F.struct("list_length", "src")).alias("longest")))
     others = graph.join_at("dst", graph.edges, longest, "left").where("NOT (src <=> longest.src)")
-    pairs = _describe_cited(graph, count_co_citers(graph, materialize(others.drop("longest"))), longest).selectExpr(
+    counted = count_co_citers(CitationGraph(others, distinct=True).materialized())
+    pairs = _describe_cited(graph, counted, longest).selectExpr(
         "b",
         "c",
         "co_citers",

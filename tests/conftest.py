@@ -6,6 +6,7 @@ import pytest
 
 from citeweave import session
 from tests import awkward_tables
+from tests.support import TINY_LIMITS
 
 
 @pytest.fixture(scope="session")
@@ -26,8 +27,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def tiny_limits(spark):
-    """Limits so low that a few rows take the plans meant for hot keys and long lists."""
-    with session.temporary_settings(spark, {session.LIST_LIMIT: "6", session.ROWS_PER_PIECE: "8"}):
+    with session.temporary_settings(spark, TINY_LIMITS):
         yield
 
 

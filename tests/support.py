@@ -9,9 +9,12 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from citeweave import CitationGraph
+from citeweave import CitationGraph, session
 from citeweave.sources import tables
 
+# Limits so low that a few rows take the plans meant for hot keys and long lists.
+TINY_LIMITS = {session.LIST_LIMIT: "6", session.ROWS_PER_PIECE: "8"}
+
 
 def graph_of(spark, edges):
     """A graph from pairs, or from text in which ``1>2`` means that paper 1 cites paper 2."""

@@ -13,6 +13,7 @@ from citeweave.models.closure_effects import closure_year_trend
 from citeweave.models.holdout import is_test_paper
 from citeweave.queries import models as queries
 from citeweave.queries.inputs import CATALOG_CTES, CITATION_CTES, catalog, citation_graph
+from citeweave.sources import tables
 from tests import brute_force
 from tests.support import assert_rows, fetch, frame_of, graph_of, proper_edges, rows
 
@@ -152,6 +153,20 @@ def test_topics_separate_vocabularies_and_their_closure(spark):
         assert sum(row.paper_count for row in found if row.grain == grain) == 61
 
 
+def test_citations_stay_within_learned_topics_far_more_than_by_chance(spark, medium_dir):
+    topic = dict(rows(topics.assign_topics(catalog(spark, medium_dir)).drop("words")))
+    inside = mean(topic[src] == topic[dst] for src, dst in proper_edges(medium_dir) if src in topic and dst in topic)
+    by_chance = sum((size / len(topic)) ** 2 for size in Counter(topic.values()).values())
+    assert inside > 2 * by_chance
+
+
+def test_models_cope_with_almost_no_data(spark):
+    records = [(1, "aa", ["x"], 2003, "v", None), (2, None, None, 2002, None, None), (5, "bb", [], None, "w", "")]
+    graph, papers = graph_of(spark, "1>2 1>5 2>5"), frame_of(spark, records, tables.SCHEMAS["papers"])
+    assert 1936 <= catalog_gaps.infer_pub_year(graph, papers).first().predicted_year <= 2011
+    assert_rows(topics.assign_topics(papers).drop("words"), [(1, 0), (5, 0)])
+
+
 def test_rewiring_keeps_degrees_and_cited_strata(spark, awkward_dir):
     edges = {(src, dst, dst % 3) for src, dst in proper_edges(awkward_dir)}
     rewired = rows(chance.rewire(frame_of(spark, edges, "src BIGINT, dst BIGINT, stratum BIGINT")))
