@@ -18,8 +18,8 @@ class _Level:
     """A weighted graph whose nodes are communities. Links go both ways; a loop holds the weight inside."""
 
     def __init__(self, links: DataFrame, total_weight: int):
-        # In order of src, a task sees all links of its nodes, and the sweeps aggregate before shuffling.
         partitions = session.partitions_for(links.sparkSession, total_weight, MIN_LINKS_PER_TASK)
+        # With a node's links side by side, the sweeps can add them up before shuffling.
         links = materialize(links.repartitionByRange(partitions, "src", "dst"))
         self.links, self.total_weight = links, total_weight
         self.graph = CitationGraph(links, distinct=True)

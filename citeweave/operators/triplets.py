@@ -63,14 +63,13 @@ def _common_references(
 
 
 def _probe_long_lists(graph: CitationGraph, paired: CitationGraph, pairs: DataFrame) -> DataFrame:
-    pairs = paired.with_both_ends(pairs, graph.long_lists.toDF("id", "length"))
-    src_is_shorter = F.expr("coalesce(src_length, 0) <= coalesce(dst_length, 0)")
-    pairs = pairs.where("src_length IS NOT NULL OR dst_length IS NOT NULL").select(
+    sized = paired.with_both_ends(pairs, graph.long_lists.toDF("id", "length")).fillna(0, ["src_length", "dst_length"])
+    pairs = sized.where("src_length > 0 OR dst_length > 0").distinct().selectExpr(
         "src",
         "dst",
-        F.when(src_is_shorter, F.col("src")).otherwise(F.col("dst")).alias("shorter"),
-        F.when(src_is_shorter, F.col("dst")).otherwise(F.col("src")).alias("longer"),
-    ).distinct()
+        "IF(src_length <= dst_length, src, dst) AS shorter",
+        "IF(src_length <= dst_length, dst, src) AS longer",
+    )
     with_arrays = pairs.join(graph.short_lists.toDF("shorter", "refs"), "shorter")
     from_arrays = with_arrays.select(*pairs.columns, F.explode("refs").alias("cited"))
     from_rows = fan_out_join(pairs, graph.long_list_edges.toDF("shorter", "cited"), "shorter", {}, graph.hot["src"])

@@ -9,7 +9,7 @@ from citeweave.sources import records, snapshots
 from citeweave.sources.scratch import materialize
 from citeweave.sources.text_records import BLANK_LINE, Paths, read_blocks, scan_records
 
-FORMATS = ("tagged", "json")
+FORMATS = {"tagged": records.parse_tagged, "json": records.parse_json}
 
 logger = logging.getLogger(__name__)
 
@@ -43,18 +43,21 @@ def read_papers(
         strict: raise ``RejectedInputError`` on the first rejected record, before any output is written.
         quarantine: a table that receives ``(file, verdict, text)`` of the rejected records.
         separator: what lies between tagged records.
-        repeats_merge: the caller merges records by id, which saves the extra pass of ``read_blocks``.
+        repeats_merge: the caller merges records by id, so the copies that ``read_blocks`` removes may stay.
     """
-    if dump_format == "json":
-        parsed = records.parse_json(scan_records(spark, paths), id_type, metadata=metadata)
-        is_rejected = F.col("verdict") != records.OK
-    elif dump_format == "tagged":
-        blocks = (scan_records if repeats_merge else read_blocks)(spark, paths, separator)
-        parsed = records.parse_tagged(blocks, id_type, metadata=metadata)
-        is_rejected = ~F.col("verdict").isin(records.OK, records.NO_ID)
-    else:
+    if dump_format not in FORMATS:
         raise ValueError(f"Unknown dump format {dump_format!r}; choose one of {', '.join(FORMATS)}.")
-    parsed = materialize(parsed.withColumn("text", F.when(is_rejected, F.col("text"))))
+    is_tagged = dump_format == "tagged"
+    is_rejected = ~F.col("verdict").isin([records.OK, records.NO_ID] if is_tagged else [records.OK])
+
+    def parse(texts: DataFrame) -> DataFrame:
+        checked = FORMATS[dump_format](texts, id_type, metadata=metadata)
+        return checked.withColumn("text", F.when(is_rejected, F.col("text")))
+
+    if is_tagged and not repeats_merge:
+        parsed = read_blocks(spark, paths, separator, parse)
+    else:
+        parsed = materialize(parse(scan_records(spark, paths, separator if is_tagged else None)))
     # With text ids, a tagged record can lack its id but cannot be malformed.
     if (dump_format, id_type) != ("tagged", "string"):
         _handle_rejected(parsed.where(is_rejected), strict, quarantine)

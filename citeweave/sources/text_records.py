@@ -4,13 +4,14 @@ A position is a struct that sorts records as they stand in the files, taken in n
 job tell which of two records came last without relying on the order of rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeweave.sources import filesystem
+from citeweave.sources.scratch import materialize
 
 Paths = str | Sequence[str]
 BLANK_LINE = "\n\n"
@@ -31,33 +32,35 @@ def scan_records(spark: SparkSession, paths: Paths, separator: str | None = None
     return records.select(position.alias("position"), F.col("value").alias("text"))
 
 
-def read_blocks(spark: SparkSession, paths: Paths, separator: str = BLANK_LINE) -> DataFrame:
-    """``(position, text)`` of blank-line-separated records, each exactly once.
+def read_blocks(
+    spark: SparkSession,
+    paths: Paths,
+    separator: str = BLANK_LINE,
+    parse: Callable[[DataFrame], DataFrame] = lambda blocks: blocks,
+) -> DataFrame:
+    """``(position, text)`` of blank-line-separated records, each exactly once, from a working table.
 
     In a run of three line ends the separator matches in two places. If a split falls right after the
     first of them, the tasks on either side disagree about where the next record starts and both read it.
-    An extra pass over the files finds these copies. For CRLF files, pass two CRLFs as the separator.
+    Another scan might split the files elsewhere, so the records are written once and the copies are then
+    found among them. ``parse`` may add columns and shrink ``text`` before that, but must keep all rows.
+    For CRLF files, pass two CRLFs as the separator.
     """
-    blocks = scan_records(spark, paths, separator)
-    line_end = separator[: len(separator) // 2]
-    if line_end * 2 != separator:
-        return blocks
-    copies = [row.serial for row in _suspected_copies(blocks, line_end) if _splits_a_run(spark, row, line_end)]
-    return blocks.where(~F.col("position.serial").isin(copies)) if copies else blocks
+    line_end, text = separator[: len(separator) // 2], F.col("text")
+    rest = F.substr(text, F.lit(len(line_end) + 1))
+    hashes = {"_whole": F.xxhash64(text), "_rest": F.when(text.startswith(line_end), F.xxhash64(rest))}
+    blocks = materialize(parse(scan_records(spark, paths, separator).withColumns(hashes)))
+    suspects = _suspected_copies(blocks) if line_end * 2 == separator else []
+    copies = [row.serial for row in suspects if _splits_a_run(spark, row, line_end)]
+    return blocks.where(~F.col("position.serial").isin(copies)).drop(*hashes)
 
 
-def _suspected_copies(blocks: DataFrame, line_end: str) -> list[Row]:
+def _suspected_copies(blocks: DataFrame) -> list[Row]:
     """Splits whose last record, less its leading line end, also opens the next split. At most one row each."""
-    text = F.col("text")
-    marks = blocks.select(
-        "position.*",
-        F.xxhash64(text).alias("whole"),
-        F.when(text.startswith(line_end), F.xxhash64(F.substr(text, F.lit(len(line_end) + 1)))).alias("rest"),
-    )
-    splits = marks.groupBy("file", "split").agg(
-        F.min_by("whole", "serial").alias("opening"),
-        F.max_by("rest", "serial").alias("closing"),
-        F.max("serial").alias("serial"),
+    splits = blocks.groupBy("position.file", "position.split").agg(
+        F.min_by("_whole", "position.serial").alias("opening"),
+        F.max_by("_rest", "position.serial").alias("closing"),
+        F.max("position.serial").alias("serial"),
     )
     following = F.lead(F.struct("split", "opening")).over(Window.partitionBy("file").orderBy("split"))
     suspects = splits.withColumn("following", following).where("closing = following.opening")

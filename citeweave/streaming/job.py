@@ -10,8 +10,13 @@ from citeweave import session
 from citeweave.sources import filesystem
 from citeweave.streaming.merged_table import MergedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamingJob(ABC):
@@ -45,7 +50,8 @@ class StreamingJob(ABC):
         writer = self.prepare(feed).writeStream.foreachBatch(self.process)
         writer = writer.option("checkpointLocation", filesystem.join(self.folder, "progress"))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with session.temporary_settings(self.spark, {_STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB)}):
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        with session.temporary_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from citeweave.network import cohesion, communities, components, ranking
+from citeweave.network.messaging import network, settle
 from citeweave.queries import network as queries
 from tests import brute_force
 from tests.support import assert_rows, fetch, frame_of, graph_of, proper_edges, rows
@@ -34,6 +35,15 @@ def test_iteration_leaves_the_session_as_it_found_it(spark, tiny_limits):
     assert spark.conf.getAll == settings
 
 
+def test_iteration_survives_the_loss_of_its_cached_lists(spark):
+    def step(state):
+        spark.catalog.clearCache()
+        return chain.send(state, keep=False).select("id")
+
+    with network(spark.range(6).selectExpr("id", "id + 1 AS to")) as chain:
+        assert_rows(settle(spark.range(1), step, "id < 6", steps_per_save=2), [(6,)])
+
+
 def test_reading_list_rank(spark, awkward_dir):
     links = brute_force.neighbours(proper_edges(awkward_dir))
     scores = rows(queries.reading_list_rank(spark, awkward_dir))
