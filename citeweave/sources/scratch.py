@@ -72,12 +72,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables() -> Iterator[None]:
-    """Free all working tables written inside the block when it ends. Its results must be saved by then."""
+def temporary_tables() -> Iterator[list[WorkingTable]]:
+    """Free all working tables written inside the block when it ends, except those taken off the yielded list."""
     tables: list[WorkingTable] = []
     token = _temporary.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _temporary.reset(token)
         for table in tables:

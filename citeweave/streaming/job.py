@@ -26,6 +26,8 @@ class StreamingJob(ABC):
     job drops a row for being late, so results do not depend on arrival order or batch boundaries.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -47,7 +49,7 @@ class StreamingJob(ABC):
 
         State is never evicted, so it is kept in RocksDB unless the session names another store.
         """
-        writer = self.prepare(feed).writeStream.foreachBatch(self.process)
+        writer = self.prepare(feed).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         writer = writer.option("checkpointLocation", filesystem.join(self.folder, "progress"))
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
@@ -59,6 +61,6 @@ class StreamingJob(ABC):
         self.start(feed).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> MergedTable:
-        """One of the job's tables."""
+    def table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> MergedTable:
+        """One of the job's tables. Without ``merge``, it only collects rows."""
         return MergedTable(self.spark, filesystem.join(self.folder, name), schema, merge)

@@ -14,13 +14,13 @@ class MergedTable:
 
     ``merge`` maps rows of ``schema`` to fewer rows of ``schema``, and must not care how they were split into
     batches. Every ``compact_every``-th batch writes the merged whole instead, which bounds what a reader
-    has to combine.
+    has to combine. Without ``merge``, rows are only appended and never written again.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] | None
     compact_every: int = 16
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -30,7 +30,7 @@ class MergedTable:
         """
         if self._holds_everything(batch_id):
             rows = self.unmerged(before=batch_id).unionByName(rows)
-        snapshots.write_table(self.merge(rows), filesystem.join(self.path, f"batch-{batch_id:010d}"))
+        snapshots.write_table(self._merged(rows), filesystem.join(self.path, f"batch-{batch_id:010d}"))
 
     def exists(self) -> bool:
         """Whether any batch has been finished."""
@@ -40,14 +40,17 @@ class MergedTable:
         """The table as of the last finished batch."""
         folders = self._folders(None)
         rows = self._read(folders)
-        return self.merge(rows) if len(folders) > 1 else rows
+        return self._merged(rows) if len(folders) > 1 else rows
 
     def unmerged(self, before: int) -> DataFrame:
         """The rows of all batches before the given one, for a caller that filters them before merging."""
         return self._read(self._folders(before))
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.merge(rows) if self.merge else rows
+
     def _holds_everything(self, batch_id: int) -> bool:
-        return batch_id % self.compact_every == 0
+        return self.merge is not None and batch_id % self.compact_every == 0
 
     def _folders(self, before: int | None) -> list[str]:
         folders = []
