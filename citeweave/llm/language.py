@@ -21,7 +21,7 @@ def train(
     labelled: DataFrame,
     *,
     max_documents: int = 4000,
-    precision: float = 0.99,
+    error_cost: float = 2.0,
     dimensions: int = 16,
     epochs: int = 3,
     rate: float = 2.0,
@@ -30,7 +30,9 @@ def train(
     """Learn from the ``text`` and ``lang`` of at most ``max_documents`` rows, shared evenly among languages.
 
     Allow about a thousand documents per language. The sample depends only on the texts and ``seed``. A fifth
-    of it is held back to calibrate the scores and to set the rejection threshold for the wanted ``precision``.
+    of it is held back to calibrate the scores and the rejection threshold; ``error_cost`` says how many right
+    answers one would give up to avoid a wrong one.
+
     Rows without a label or a letter are not used, and repeated texts count once.
     """
     labelled = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
@@ -52,7 +54,7 @@ def train(
         texts += row.excerpts
         labels += [row.lang] * len(row.excerpts)
     model = fit(pa.array(fitting[0], pa.string()), fitting[1], dimensions, epochs, rate, seed)
-    return calibrate(model, pa.array(held_back[0], pa.string()), held_back[1], precision)
+    return calibrate(model, pa.array(held_back[0], pa.string()), held_back[1], error_cost)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -87,14 +89,15 @@ def _best_guess(docs: DataFrame, model: LanguageModel) -> Column:
     result = "struct<language: string, score: double>"
     if not model.languages:
         return F.lit(None).cast(result)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf(result)
     def best_guess(texts: pa.Array) -> pa.Array:
+        classifier = LanguageModel(**shared.value)
         best, scores = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         for part in slices(texts, _SLICE_BYTES):
-            probabilities = shared.value.probabilities(*shared.value.logits(texts[part]))
+            probabilities = classifier.probabilities(*classifier.logits(texts[part]))
             best[part], scores[part] = probabilities.argmax(axis=1), probabilities.max(axis=1)
-        return pa.StructArray.from_arrays([pa.array(shared.value.languages).take(best), scores], ["language", "score"])
+        return pa.StructArray.from_arrays([pa.array(classifier.languages).take(best), scores], ["language", "score"])
 
     return best_guess("text")

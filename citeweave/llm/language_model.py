@@ -121,11 +121,11 @@ def fit(texts: pa.Array, labels: list[str], dimensions: int, epochs: int, rate:
     return LanguageModel(languages, buckets, embeddings, output)
 
 
-def calibrate(model: LanguageModel, texts: pa.Array, labels: list[str], precision: float) -> LanguageModel:
+def calibrate(model: LanguageModel, texts: pa.Array, labels: list[str], error_cost: float) -> LanguageModel:
     """Fit the softmax temperature to unseen examples, then the score below which a text is rejected.
 
-    That threshold is the lowest, from 0.5 up, at which the accepted examples reach ``precision``. If the
-    labels are too noisy for any to reach it, it is 0.5.
+    That threshold, at least 0.5, has the least cost on the examples if accepting a wrong answer costs
+    ``error_cost`` times as much as rejecting a right one.
     """
     truth = _numbers(labels, model.languages)
     logits, lengths = model.logits(texts)
@@ -142,12 +142,12 @@ def calibrate(model: LanguageModel, texts: pa.Array, labels: list[str], precisio
     model = replace(model, full_length=int(lengths.max()))
     model = min((replace(model, scale=s, length_power=p) for s, p in product(_SCALES, _LENGTH_POWERS)), key=loss)
     scores = model.probabilities(logits, lengths).max(axis=1)
-    order = np.argsort(-scores, kind="stable")
-    right = np.cumsum((logits.argmax(axis=1) == truth)[order])
-    precise = np.flatnonzero(right >= precision * np.arange(1, len(order) + 1))
-    if not len(precise) or precise[-1] == len(order) - 1:
+    order = np.argsort(scores, kind="stable")
+    savings = np.where(logits.argmax(axis=1) == truth, -1, error_cost)[order]
+    first_accepted = order[np.argmax(np.cumsum(savings) - savings)]
+    if first_accepted == order[0]:
         return model
-    return replace(model, threshold=max(model.threshold, float(scores[order[precise[-1]]])))
+    return replace(model, threshold=max(model.threshold, float(scores[first_accepted])))
 
 
 def _numbers(labels: list[str], languages: tuple[str, ...]) -> np.ndarray:

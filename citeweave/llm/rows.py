@@ -1,6 +1,9 @@
 """DataFrame helpers that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from citeweave import session
@@ -33,6 +36,15 @@ def uncarry(frame: DataFrame, *results: str) -> DataFrame:
     return frame.select(*carried, *(name for name in results if name not in map(str.lower, names)))
 
 
+def apply_to_groups(groups: GroupedData, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``applyInArrow`` for a callable that has no type hints of its own, such as a ``partial``."""
+
+    def apply(table: pa.Table) -> pa.Table:
+        return function(table)
+
+    return groups.applyInArrow(apply, schema)
+
+
 def with_salt(members: DataFrame, *spread_by: Column | str) -> DataFrame:
     """Add a ``salt`` that deals the members of any group over all tasks.
 
