@@ -42,7 +42,7 @@ class Tokenizer:
         def count_tokens(texts: pa.Array) -> pa.Array:
             counts = np.zeros(len(texts), np.int64)
             for part in slices(texts, _SLICE_BYTES):
-                counts[part] = _count_by_words(encoding.value, texts[part])
+                counts[part] = count_by_words(encoding.value, texts[part])
             return pa.array(counts)
 
         return count_tokens(text)
@@ -59,7 +59,7 @@ class Tokenizer:
         return encode_texts(text)
 
 
-def _count_by_words(encoding: tiktoken.Encoding, texts: pa.Array) -> np.ndarray:
+def count_by_words(encoding: tiktoken.Encoding, texts: pa.Array) -> np.ndarray:
     """The pattern always splits before the space that leads a word, so each distinct word is encoded once."""
     data, offsets = utf8(texts)
     raw = np.frombuffer(data, np.uint8)
