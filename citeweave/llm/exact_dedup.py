@@ -9,7 +9,7 @@ ever kept in the state.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm.rows import join_groups, used_salts, with_salt
+from citeweave.llm.rows import fetch, join_groups, used_salts, with_salt
 from citeweave.sources.scratch import materialize, temporary_tables
 from citeweave.streaming.feeds import read_feed
 from citeweave.streaming.job import StreamingJob
@@ -80,21 +80,23 @@ class ExactDeduplication(StreamingJob):
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """``(locator, colliding_text)`` for the hits whose bytes differ from those that their entry points to."""
-        firsts = hits.groupBy("first_locator").agg(used_salts())
-        wanted = materialize(
-            hits.select("locator", "first_locator", "salt").unionByName(
-                firsts.withColumn("locator", F.col("first_locator")), allowMissingColumns=True
-            )
-        )
-        files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-        stored = self.spark.read.schema(_DOCUMENTS).parquet(self.source).where(F.col("_metadata.file_path").isin(files))
-        texts = materialize(stored.select(_locator(), "text").join(wanted, "locator").withColumn("text", normalised("text")))
-        if texts.count() != wanted.count():
-            raise FileNotFoundError(f"Documents that were seen in {self.source} are no longer there.")
+        firsts = hits.groupBy("first_locator").agg(used_salts()).withColumn("locator", F.col("first_locator"))
+        later = hits.select("locator", "first_locator", "salt")
+        texts = self._with_texts(materialize(later.unionByName(firsts, allowMissingColumns=True)))
         originals = texts.where("salt IS NULL").selectExpr("first_locator", "salts", "text AS first_text")
         compared = join_groups(texts.where("salt IS NOT NULL").drop("salts"), originals, "first_locator")
         return compared.where("text != first_text").selectExpr("locator", "text AS colliding_text")
 
+    def _with_texts(self, located: DataFrame) -> DataFrame:
+        """Add the normalised ``text`` at each ``locator``, opening only the files that the locators name."""
+        files = [row.file for row in located.select("locator.file").distinct().collect()]
+        stored = self.spark.read.schema(_DOCUMENTS).parquet(self.source)
+        stored = stored.where(F.col("_metadata.file_path").isin(files)).select(_locator(), "text")
+        texts = materialize(fetch(stored, located, "locator").withColumn("text", normalised("text")))
+        if texts.count() != located.count():
+            raise FileNotFoundError(f"Documents that were seen in {self.source} are no longer there.")
+        return texts
+
 
 def _locator() -> Column:
     return F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS row) AS locator")

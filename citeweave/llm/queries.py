@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from citeweave.llm import embedding_dedup, importance, jaccard_join, language, mixing, packing, secrets, warc
 from citeweave.llm.exact_dedup import ExactDeduplication
 from citeweave.llm.line_dedup import remove_repeated_lines
+from citeweave.llm.rows import fetch
 from citeweave.llm.tokens import Tokenizer
-from citeweave.sources.scratch import new_folder
+from citeweave.sources.scratch import materialize, new_folder
 from citeweave.sources.tables import table_path
 
-MAX_TARGET_DOCUMENTS = 200_000
 SEQUENCE_COSTS = packing.training_costs([512, 1024, 2048, 4096, 8192])
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_TOTAL = 1.5
@@ -28,13 +28,10 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample the documents towards those labelled good and not toxic, keeping the share labelled good.
-
-    The target model is fitted to at most ``MAX_TARGET_DOCUMENTS`` labelled documents, the raw one to all.
-    """
+    """Resample the documents towards all those labelled good and not toxic, keeping the share labelled good."""
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
-    good = labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id").distinct()
-    target = docs.join(F.broadcast(good.orderBy(F.xxhash64("doc_id")).limit(MAX_TARGET_DOCUMENTS)), "doc_id", "left_semi")
+    good = labels.where("quality = 1 AND NOT toxic <=> 1").selectExpr("bigint(doc_id)").distinct()
+    target = fetch(docs.selectExpr("bigint(doc_id)", "text"), materialize(good), "doc_id")
     [share] = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()
     return importance.resample(docs, target, share)
 

@@ -3,12 +3,15 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from citeweave import session
 
 _SALTS_PER_PARTITION = 4
+# The Bloom filter of ``fetch`` is a table of 64-bit words, of which it broadcasts at most this many.
+_MAX_FILTER_WORDS = 1 << 20
+_KEYS_PER_FILTER_WORD = 6
 
 
 def uniform(seed: int, *columns: Column | str) -> Column:
@@ -62,3 +65,25 @@ def used_salts() -> Column:
 def join_groups(members: DataFrame, groups: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Give each salted member its group's row, which is copied only to the salts that the group uses."""
     return members.join(groups.withColumn("salt", F.explode("salts")).drop("salts"), [*keys, "salt"], how)
+
+
+def one_row_per(frame: DataFrame, *keys: str, order: Column | None = None) -> DataFrame:
+    """The first row of each key in the given ``order``. Every task drops its own repeats before the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(keys[0] if order is None else order))
+    return frame.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def fetch(heavy: DataFrame, wanted: DataFrame, *keys: str, once: bool = False) -> DataFrame:
+    """Join ``heavy`` rows, such as texts, to a written table of ``wanted`` keys of the same types.
+
+    A Bloom filter of bounded size keeps most unwanted rows out of the shuffle. With more than some ten million
+    wanted keys it lets ever more of them through, which the join then drops. With ``once``, rows of equal keys
+    are taken to be alike, and only one of them is fetched.
+    """
+    words = min(wanted.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 18) % {words}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
+    sieve = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    likely = heavy.join(sieve, (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
+    return (one_row_per(likely, *keys) if once else likely).join(wanted.hint("shuffle_hash"), list(keys))

@@ -14,10 +14,10 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm.rows import carry, join_groups, uncarry, used_salts, with_salt
+from citeweave.llm.rows import carry, fetch, join_groups, uncarry, used_salts, with_salt
 from citeweave.sources import filesystem
 from citeweave.sources.scratch import WorkingTable, materialize
 
@@ -94,7 +94,7 @@ class BlobLedger:
         """
         text = F.coalesce(versions[content].cast("string"), F.lit(""))
         addressed = carry(versions, text.alias("text"), F.unhex(F.sha2(text, 256)).alias("blob"))
-        addressed = addressed.withColumn("row", F.col("row").dropFields(f"`{content}`"))
+        addressed = addressed.withColumn("row", F.col("row").withField(f"`{content}`", F.lit("")))
         addressed = addressed.withColumn("place", F.xxhash64(F.col("row").cast("string")))
         places = materialize(with_salt(addressed.drop("text"), "place"))
         blobs = places.groupBy("blob").agg(F.min("place").alias("place"), used_salts())
@@ -103,12 +103,14 @@ class BlobLedger:
         missing = F.coalesce(F.array_except(wanted, "rules"), wanted).alias("rules")
         unseen = WorkingTable(self._with_history(blobs).select("blob", "place", missing).where("size(rules) > 0"))
         if not unseen.frame.isEmpty():
-            self._record(_contents(addressed, unseen.frame).mapInArrow(partial(_run_rules, rules), _LEDGER_SCHEMA))
+            # Fetching a blob from one of its places keeps its copies apart in the shuffle.
+            contents = fetch(addressed.select("blob", "place", "text"), unseen.frame, "blob", "place", once=True)
+            self._record(contents.mapInArrow(partial(_run_rules, rules), _LEDGER_SCHEMA))
         unseen.discard()
 
         found = self._with_history(blobs).select("blob", "salts", _reported(rules).alias("findings"))
         reported = join_groups(places, found, "blob").withColumn("blob", F.lower(F.hex("blob")))
-        return uncarry(reported, "blob", "findings")
+        return uncarry(reported, "blob", "findings").drop(content)
 
     def _with_history(self, blobs: DataFrame) -> DataFrame:
         merged = (F.flatten(F.collect_list(name)).alias(name) for name in ("rules", "findings"))
@@ -120,13 +122,6 @@ class BlobLedger:
         filesystem.write_text(self.spark, filesystem.join(folder, "_COMPLETE"), "")
 
 
-def _contents(addressed: DataFrame, unseen: DataFrame) -> DataFrame:
-    """The text of each unseen blob, once. Fetching it from one place keeps its copies apart in the shuffle."""
-    fetched = addressed.select("blob", "place", "text").join(unseen, ["blob", "place"])
-    repeat = F.row_number().over(Window.partitionBy("blob", "place").orderBy("place"))
-    return fetched.withColumn("repeat", repeat).where("repeat = 1").select("blob", "rules", "text")
-
-
 def _run_rules(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """RE2 picks the few texts that match at all, in linear time; Python then locates their matches."""
     for batch in batches:
