@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from citeweave.llm.rows import join_groups, used_salts, with_salt
 from citeweave.network.components import follow_labels
-from citeweave.sources.scratch import WorkingTable, materialize
+from citeweave.sources.scratch import materialize
+
+_LINKS_PER_SLAB = 1 << 20
 
 
 def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
@@ -22,26 +24,22 @@ def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def component_labels(links: DataFrame) -> DataFrame:
-    """``(node, label)`` for both ends of all ``links (a, b)``. A label is some node of the same component.
+    """``(node, label)`` for both ends of all ``links (a, b)``; a label is the smallest node of its component.
 
-    Each round merges every node into its first neighbour and relabels the links. Rounds order the nodes in
-    turn by value, which collapses a star at once, and by a fresh hash, which shortens chains by a constant
-    factor. Between rounds, each batch of links is thinned to stars that connect the same nodes.
+    Each round sorts the links by either end, which spreads a hub over tasks, and finds the components within
+    slabs of bounded size. A node that gets different roots in different slabs links those roots for the next
+    round. Nodes should be numbered by a hash: chains then shrink by a constant factor in every round.
     """
     levels = []
-    edges = WorkingTable(_as_stars(links))
-    while not edges.frame.isEmpty():
-        salted = with_salt(edges.frame, "a", "b")
-        order = f"xxhash64({len(levels)}, {{}})" if len(levels) % 2 else "{}"
-        first = F.expr(f"IF({order.format('a')} < {order.format('b')}, a, b) AS first")
-        ends = salted.select(F.explode(F.array("a", "b")).alias("id"), first, "salt")
-        labels = ends.groupBy("id").agg(F.expr(f"min_by(first, {order.format('first')}) AS label"), used_salts())
-        labels = materialize(labels)
-        levels.append(labels.select("id", "label"))
-        for end in ("a", "b"):
-            salted = join_groups(salted, labels.toDF(end, f"new_{end}", "salts"), end)
-        edges = edges.replaced_by(_as_stars(salted.selectExpr("new_a AS a", "new_b AS b")))
-    return (follow_labels(levels) if levels else edges.frame).toDF("node", "label")
+    while not levels or not links.isEmpty():
+        ends = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+        in_order = ends.repartitionByRange("a", "b").sortWithinPartitions("a")
+        rooted = in_order.mapInArrow(_roots_in_slabs, "id long, root long")
+        # A node has at most one root per slab.
+        level = materialize(rooted.groupBy("id").agg(F.min("root").alias("label"), F.collect_set("root").alias("roots")))
+        levels.append(level.select("id", "label"))
+        links = level.selectExpr("label AS a", "explode(roots) AS b").where("a != b")
+    return follow_labels(levels).toDF("node", "label")
 
 
 def smallest_per_component(labelled: DataFrame, column: str) -> DataFrame:
@@ -50,14 +48,19 @@ def smallest_per_component(labelled: DataFrame, column: str) -> DataFrame:
     return join_groups(members, members.groupBy("label").agg(F.min(column).alias("smallest"), used_salts()), "label")
 
 
-def _as_stars(links: DataFrame) -> DataFrame:
-    return links.select("a", "b").where("a != b").mapInArrow(_stars_of_batches, "a long, b long")
+def _roots_in_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slab = []
+    for batch in batches:
+        slab.append(batch)
+        if sum(map(len, slab)) >= _LINKS_PER_SLAB:
+            yield _roots(pa.concat_batches(slab))
+            slab = []
+    if slab:
+        yield _roots(pa.concat_batches(slab))
 
 
-def _stars_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        nodes, ends = np.unique(np.concatenate([batch["a"], batch["b"]]), return_inverse=True)
-        roots = np.arange(len(nodes))
-        join_trees(roots, ends[: len(batch)], ends[len(batch) :])
-        leaves = np.flatnonzero(roots != np.arange(len(nodes)))
-        yield pa.record_batch({"a": nodes[roots[leaves]], "b": nodes[leaves]})
+def _roots(links: pa.RecordBatch) -> pa.RecordBatch:
+    nodes, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    join_trees(roots, ends[: len(links)], ends[len(links) :])
+    return pa.record_batch({"id": nodes, "root": nodes[roots]})

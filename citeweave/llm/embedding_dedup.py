@@ -58,7 +58,8 @@ def near_duplicates(vectors: DataFrame, threshold: float, block_rows: int = 2048
     distinct = members.groupBy("label", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), used_salts()
     )
-    distinct = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    # The hash is one-to-one on integers.
+    distinct = materialize(distinct.withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
 
     suspects = _screen(distinct, threshold, block_rows).join(distinct.select("node", "embedding", "copies"), "node")
     found = materialize(apply_to_groups(_by_tile(suspects), partial(_link_tile, threshold), "a long, b long, links long"))
