@@ -1,10 +1,11 @@
 """Strictly typed access to JSON objects.
 
-Spark's JSON reader turns any value into text when the schema asks for a string. Declaring the fields
-as VARIANT keeps their JSON types, so that ``7``, ``7.0`` and ``"7"`` can be told apart.
+Spark's JSON reader turns any value into text when the schema asks for a string, so ``7`` and ``"7"`` would
+look the same. Every string of a line therefore gets a mark before the line is parsed. A *value* here is such
+a text: a marked string, or the JSON spelling of anything else. JSON null is null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,64 +15,74 @@ from citeweave.functions.reference_lists import without_empty
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "malformed",
 }
-# An integer too long for 64 bits is read as a decimal of 19 or more digits without a fraction.
-_TEXT_OR_INTEGER = ("STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
-_ARRAYS_OF_TEXT = ("ARRAY<STRING>", "ARRAY<VOID>")
+_MARK = "s"
+_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_INTEGER = r"\A-?[0-9]+\z"
 
 
 def parse_object(line: Column, fields: Sequence[str]) -> Column:
-    """The named top-level fields as a struct of variants; null unless the line is one JSON object.
+    """The named top-level fields as a struct of values; null unless the line is one JSON object.
 
-    The parser stops after the first value and would overlook what follows it. The line is therefore
-    read as the first item of an array, whose second item must be the end mark added here.
+    The parser stops after the first value and would overlook what follows it. The line is therefore read as
+    the first item of an array, whose second item must be the end mark added here. The keys around the line
+    are the only unmarked ones, so the line cannot forge them.
     """
-    declared = ", ".join(f"`{name}` VARIANT" for name in fields)
+    marked = F.regexp_replace(line, _STRING, f'"{_MARK}$1')
+    declared = ", ".join(f"`{_MARK}{name}` STRING" for name in fields)
     parsed = F.from_json(
-        F.concat(F.lit('{"items":['), line, F.lit(',{"_end_of_line":true}]}')),
-        f"items ARRAY<STRUCT<{declared}, _end_of_line VARIANT>>, malformed STRING",
+        F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}')),
+        f"items ARRAY<STRUCT<{declared}, end BOOLEAN>>, malformed STRING",
         _STRICT_JSON,
     )
 
     def only_item(result: Column) -> Column:
-        ended = F.get(result["items"], 1)["_end_of_line"].isNotNull()
-        return F.when(result["malformed"].isNull() & ended, F.get(result["items"], 0))
+        item = F.struct(*(F.get(result["items"], 0)[_MARK + name].alias(name) for name in fields))
+        is_object = F.get(result["items"], 0).isNotNull() & F.get(result["items"], 1)["end"]
+        return F.when(result["malformed"].isNull() & is_object, item)
 
-    # Binding the result to a lambda variable parses the line once, however often the result is used.
-    return F.get(F.transform(F.array(parsed), only_item), 0)
-
-
-def is_absent(value: Column) -> Column:
-    """Whether a field is missing or JSON null."""
-    return value.isNull() | F.is_variant_null(value)
+    return _with_value(parsed, only_item)
 
 
 def as_text(value: Column) -> Column:
     """A JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
 
 
 def as_int(value: Column) -> Column:
     """A JSON integer within 32 bits; null for anything else."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    return F.when(value.rlike(_INTEGER), value.try_cast("int"))
 
 
-def as_text_array(value: Column) -> Column:
-    """A JSON array of strings and nulls; null for anything else."""
-    return F.when(F.schema_of_variant(value).isin(*_ARRAYS_OF_TEXT), value.cast("array<string>"))
+def as_id(value: Column) -> Column:
+    """A JSON string, or a JSON integer of any length as text; null for any other type."""
+    return F.coalesce(as_text(value), F.when(value.rlike(_INTEGER), value))
 
 
-def as_id(value: Column) -> Column:
-    """A JSON string, or a JSON integer as text; null for any other type."""
-    return F.when(F.schema_of_variant(value).isin(*_TEXT_OR_INTEGER), value.cast("string"))
+def as_text_array(value: Column) -> Column:
+    """A JSON array of strings and nulls; null for anything else."""
+    return _as_array(value, as_text)
 
 
 def as_id_array(value: Column) -> Column:
-    """The non-empty strings and the integers of a JSON array, as text; empty if the field is absent.
+    """The non-empty strings and the integers of a JSON array, as text; empty if the value is null.
 
     Null unless the value is an array of nothing but strings, integers and nulls.
     """
-    all_text = F.schema_of_variant(value).isin(*_ARRAYS_OF_TEXT)
-    all_ids = F.forall(value.try_cast("array<variant>"), lambda item: is_absent(item) | as_id(item).isNotNull())
-    return F.when(is_absent(value) | all_text | all_ids, without_empty(value.try_cast("array<string>")))
+    ids = _as_array(F.coalesce(value, F.lit("[]")), as_id)
+    return _with_value(ids, lambda found: F.when(found.isNotNull(), without_empty(found)))
+
+
+def _as_array(value: Column, convert: Callable[[Column], Column]) -> Column:
+    def converted(items: Column) -> Column:
+        all_convert = F.forall(items, lambda item: item.isNull() | convert(item).isNotNull())
+        return F.when(all_convert, F.transform(items, convert))
+
+    return _with_value(F.when(value.startswith("["), F.from_json(value, "ARRAY<STRING>", _STRICT_JSON)), converted)
+
+
+def _with_value(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """Binding an expression to a lambda variable evaluates it once, however often it is used."""
+    return F.get(F.transform(F.array(costly), use), 0)

@@ -5,12 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave.functions import tags
 from citeweave.sources import records, snapshots
 from citeweave.sources.scratch import materialize
 from citeweave.sources.text_records import BLANK_LINE, Paths, read_blocks, scan_records
 
-FORMATS = {"tagged": records.parse_tagged, "json": records.parse_json}
-
 logger = logging.getLogger(__name__)
 
 
@@ -18,6 +17,32 @@ class RejectedInputError(ValueError):
     """A dump that was read in strict mode holds a record that cannot be used."""
 
 
+def parse_tagged_blocks(blocks: DataFrame, id_type: str = "string", *, metadata: bool = False) -> DataFrame:
+    """``parse_tagged`` for ``(position, text)`` cut from files, in which lines may end with CRLF.
+
+    A final CR is half of a line end whose LF went to the separator. A block with several ids is cut further at
+    its blank CRLF lines; that reads a CRLF file rightly, though in one task, if its separator was not named.
+    """
+    text = F.col("text")
+    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    holds_several = text.contains("\n\r\n") & (F.size(tags.values(text, tags.ID)) > 1)
+    pieces = F.when(holds_several, F.split(text, "\r?\n\r\n")).otherwise(F.array(text))
+    cut = blocks.select(*blocks.drop("text").columns, F.posexplode(pieces).alias("_piece", "text"))
+    cut = cut.withColumn("position", F.col("position").withField("piece", F.col("_piece"))).drop("_piece")
+    return records.parse_tagged(cut, id_type, metadata=metadata)
+
+
+FORMATS = {"tagged": parse_tagged_blocks, "json": records.parse_json}
+
+
+def scan_tagged(spark: SparkSession, paths: Paths, separator: str = BLANK_LINE) -> DataFrame:
+    """All fields of a tagged dump with text ids, for a job that merges the records by id in one pass.
+
+    No such record can be malformed, so nothing is checked or written beforehand.
+    """
+    return records.accepted(parse_tagged_blocks(scan_records(spark, paths, separator), metadata=True))
+
+
 def read_papers(
     spark: SparkSession,
     paths: Paths,

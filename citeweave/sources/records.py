@@ -60,7 +60,7 @@ def parse_json(lines: DataFrame, id_type: str = "string", *, metadata: bool = Fa
         "id": json_values.as_id(record["id"]),
         "refs": json_values.as_id_array(record["references"]),
         "_is_object": record.isNotNull(),
-        "_has_id": ~json_values.is_absent(record["id"]),
+        "_has_id": record["id"].isNotNull(),
     }
     if metadata:
         columns |= {

@@ -1,10 +1,12 @@
 """Reading dump files. All records, the corrupted ones too, are made up for the tests."""
 
 import gzip
+import json
 
 import pytest
 
 from citeweave import session
+from citeweave.plans import closure_reports, loads
 from citeweave.sources import records, snapshots
 from citeweave.sources.dumps import RejectedInputError, read_papers
 from citeweave.sources.text_records import read_blocks
@@ -35,7 +37,21 @@ def test_json_records_with_text_ids(spark):
         '{"id":7,"references":[8,null,"","a"]}': ("ok", "7", ["8", "a"]),
         '{"id":123456789012345678901234}': ("ok", "123456789012345678901234", []),
         ' {"id":"a","references":null,"extra":{"id":1,"id":2}} ': ("ok", "a", []),
+        f'{{"id":{10**39},"references":[-{10**2000}]}}': ("ok", str(10**39), [f"-{10**2000}"]),
+        r'{"id":"7.0","references":["[\"\\","\u00e9\ud83d\ude00"]}': ("ok", "7.0", ['["\\', "é\U0001f600"]),
+        '{"id":"a","id":"b","references":[]}': ("ok", "b", []),
         '{"id":7.0}': ("bad_id", None, None),
+        '{"id":1000000000000000000000.0}': ("bad_id", None, None),
+        '{"id":1e999}': ("bad_id", None, None),
+        '{"id":true}': ("bad_id", None, None),
+        '{"id":{"x":1,"x":2}}': ("bad_id", None, None),
+        '{"id":"a","references":"[]"}': ("bad_ref", None, None),
+        '{"id":"a","references":[["b"]]}': ("bad_ref", None, None),
+        '{"id":"a"},{"end":true}]} junk': ("bad_json", None, None),
+        '{"id":"a"},{"_end_of_line":true}]} junk': ("bad_json", None, None),
+        '{"id":"a"}],"items":[{"id":"b"}': ("bad_json", None, None),
+        '{"id":"a","references":[01]}': ("bad_json", None, None),
+        "null": ("bad_json", None, None),
         '{"id":null}': ("no_id", None, None),
         '{"id":"a","references":"b"}': ("bad_ref", None, None),
         '{"id":"a","references":[1.0]}': ("bad_ref", None, None),
@@ -47,6 +63,32 @@ def test_json_records_with_text_ids(spark):
     assert parsed(spark, records.parse_json, expected, "string") == expected
 
 
+def test_a_metadata_field_of_the_wrong_type_nulls_only_itself(spark):
+    long = 'a "quoted" line\n' * 50_000
+    expected = {
+        '{"id":1,"title":"T","authors":["A",null],"year":2003,"venue":""}': ("T", ["A", None], 2003, "", None),
+        '{"id":2,"title":7,"authors":["A",1],"year":"2003","venue":{"x":1,"x":2}}': (None,) * 5,
+        '{"id":3,"title":"7","authors":"A","year":2003.0,"abstract":["x"]}': ("7", None, None, None, None),
+        json.dumps({"id": 4, "authors": [], "year": 2**31, "abstract": long}): (None, [], None, None, long),
+    }
+    found = records.parse_json(frame_of(spark, zip(expected), "text STRING"), metadata=True).where("verdict = 'ok'")
+    assert {row[0]: row[1:] for row in found.select("text", *records.METADATA_COLUMNS).collect()} == expected
+
+
+@pytest.mark.parametrize("separator", ["\r\n\n\n", "\r\n\r\n"])
+def test_crlf_line_ends_need_no_option(spark, tmp_path, separator):
+    dump = tmp_path / "dump.txt"
+    dump.write_bytes(f"#index1\r\n#%2\r\n#%3{separator}#index2\r\n#%3\r\n".encode())
+    assert closure_reports.closure_from_dump(spark, "int", str(dump)).first().summary_line == "(1,3)"
+    assert_rows(loads.load_dump(spark, str(dump), "tagged", str(tmp_path / "table")), [("1", "2,3"), ("2", "3")])
+    assert_rows(read_papers(spark, str(dump), "tagged", "int").drop("position"), [(1, [2, 3]), (2, [3])])
+
+
+def test_a_blank_crlf_line_inside_a_record_does_not_end_it(spark, tmp_path):
+    (tmp_path / "dump.txt").write_bytes(b"#index1\r\n\r\n#%2\n\n#index2")
+    assert_rows(read_papers(spark, str(tmp_path), "tagged").drop("position"), [("1", ["2"]), ("2", [])])
+
+
 def test_uuids_compare_in_lower_case(spark):
     one, two = uuid_of(1), uuid_of(2)
     expected = {
