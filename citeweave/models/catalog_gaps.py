@@ -55,7 +55,7 @@ def infer_pub_year(
 
 def _career_years(catalog: DataFrame) -> DataFrame:
     """``(paper_id, year)`` per author of a paper: the mean known year of that author's other papers."""
-    credits = catalog.select("paper_id", "label", F.explode("authors").alias("author"))
+    credits = materialize(catalog.select("paper_id", "label", F.explode("authors").alias("author")))
     careers = credits.groupBy("author").agg(F.sum("label").alias("year_sum"), F.count("label").alias("dated"))
     mean_of_others = "(year_sum - coalesce(label, 0)) DIV nullif(dated - int(label IS NOT NULL), 0)"
     return lookup_join(credits, careers, "author").selectExpr("paper_id", mean_of_others)
@@ -93,7 +93,7 @@ def _clues(graph: CitationGraph, catalog: DataFrame) -> DataFrame:
         return rows.select("paper_id", "label", clue, F.lit(_CLUE_WEIGHTS[kind]).alias("weight"))
 
     text = F.array_distinct(words(F.col("title"), F.col("abstract")))
-    links = both_ways(graph.undirected().materialized().edges).selectExpr("id AS paper_id", "string(to) AS value")
+    links = materialize(both_ways(graph.undirected().edges).selectExpr("id AS paper_id", "string(to) AS value"))
     return (
         of_kind("word", catalog.withColumn("value", F.explode(text)))
         .union(of_kind("author", catalog.withColumn("value", F.explode("authors"))))

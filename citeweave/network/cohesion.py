@@ -111,7 +111,7 @@ def _peel_band(links: CitationGraph, degrees: DataFrame, base: int) -> DataFrame
             ]
             for _ in range(STEPS_PER_SAVE):
                 state = neighbours.send(state, " OR ".join(leaves.values())).groupBy("id").agg(*counters)
-            state = materialize(state.dropna("all", subset=state.columns[1:]))
+            state = neighbours.save(state.dropna("all", subset=state.columns[1:])).frame
             leaving = state.selectExpr(*(f"any({test})" for test in leaves.values())).first()
             unsettled = [k for k, any_leaves in zip(leaves, leaving) if any_leaves]
             if settled := [f"int(links{k} IS NOT NULL)" for k in leaves if k not in unsettled]:

@@ -11,7 +11,7 @@ from citeweave.operators.skew import lookup_join
 from citeweave.sources.scratch import materialize
 
 _SWEEPS_PER_LEVEL = 4
-_MAX_SETBACKS = 12
+_NO_GAIN = 1e-12
 
 
 class _Level:
@@ -24,9 +24,12 @@ class _Level:
         self.links, self.total_weight = links, total_weight
         self.graph = CitationGraph(links, distinct=True)
         self.degrees = links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
-        nodes = self.graph.with_both_ends(links, self.degrees, "inner").groupBy("src").agg(
+        self.gains = self.graph.with_both_ends(links, self.degrees, "inner").selectExpr(
+            "*", f"IF(src = dst, 0, greatest(0, weight - double(src_degree) * dst_degree / {total_weight})) AS gain"
+        )
+        nodes = self.gains.groupBy("src").agg(
             F.expr(f"sum(IF(src = dst, weight, 0)) - pow(max(src_degree), 2) / {total_weight} AS inside"),
-            F.expr(f"max(IF(src = dst, 0, greatest(0, weight - src_degree / {total_weight} * dst_degree))) AS gain"),
+            F.max("gain").alias("gain"),
         )
         inside, gain = nodes.agg(F.sum("inside"), F.sum("gain")).first()
         self.modularity = inside / total_weight
@@ -38,8 +41,18 @@ class _Level:
         merged = ends.groupBy(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
         return _Level(merged.agg(F.sum("weight").alias("weight")), self.total_weight)
 
-    def regroup(self, seed: int, caution: int) -> DataFrame:
-        """``(id, label)`` after a few sweeps in which one node in ``caution`` may change its community."""
+    def pair_up(self) -> DataFrame:
+        """``(id, label)`` that merges the nodes that are each other's best choice, as the best pair of all is.
+
+        The pairs are disjoint, so their gains add up and modularity is certain to rise.
+        """
+        preference = F.struct("gain", F.xxhash64(F.least("src", "dst"), F.greatest("src", "dst")))
+        choices = materialize(self.gains.where("gain > 0").groupBy("src").agg(F.max_by("dst", preference).alias("dst")))
+        mutual = choices.join(choices.toDF("dst", "src"), ["src", "dst"]).toDF("id", "partner")
+        return materialize(self.degrees.join(mutual, "id", "left").selectExpr("id", "least(id, partner) AS label"))
+
+    def regroup(self, seed: int) -> DataFrame:
+        """``(id, label)`` after a few sweeps in which all nodes may change their community at once."""
         members = self.degrees.selectExpr("id", "degree", "id AS label", "degree AS volume")
         for sweep in range(_SWEEPS_PER_LEVEL):
             if sweep:
@@ -47,9 +60,8 @@ class _Level:
                 members = lookup_join(members, volumes, "label").select("id", "degree", "label", "volume")
             # Moves go only to heavier communities, or by lot between equal ones, so none can swap places.
             is_upward = f"struct(best_volume, xxhash64({seed}, best_label)) > struct(volume, xxhash64({seed}, label))"
-            may_move = f"{is_upward} AND pmod(xxhash64({seed}, {sweep}, id), {caution}) = 0"
             options = self._best_communities(members)
-            members = materialize(options.selectExpr("id", "degree", f"IF({may_move}, best_label, label) AS label"))
+            members = materialize(options.selectExpr("id", "degree", f"IF({is_upward}, best_label, label) AS label"))
         return members.select("id", "label")
 
     def _best_communities(self, members: DataFrame) -> DataFrame:
@@ -72,20 +84,20 @@ def research_communities(graph: CitationGraph, min_gain: float = 0.1) -> DataFra
 
     Nodes move to the neighbouring community that raises modularity most, then communities contract to
     nodes. That repeats until further merging promises less than ``min_gain`` of the modularity reached.
-    Moves made at the same time can spoil each other, so a level that gains nothing is tried again with
-    fewer nodes moving at once.
+    Moves made at the same time can spoil each other, so a level that gains nothing by them merges pairs
+    instead, which always gains.
     """
     links = both_ways(graph.undirected().materialized().edges).selectExpr("id AS src", "to AS dst", "1L AS weight")
     levels = []
     if total_weight := links.count():
-        level, setbacks = _Level(links, total_weight), 0
-        while setbacks <= _MAX_SETBACKS and level.possible_gain > max(min_gain * level.modularity, 1e-12):
-            labels = level.regroup(seed=len(levels) + setbacks, caution=setbacks + 1)
+        level = _Level(links, total_weight)
+        while level.possible_gain > max(min_gain * level.modularity, _NO_GAIN):
+            labels = level.regroup(seed=len(levels))
             coarser = level.contracted(labels)
-            if coarser.modularity > level.modularity + 1e-12:
-                level = coarser
-                levels.append(labels)
-            else:
-                setbacks += 1
+            if coarser.modularity <= level.modularity + _NO_GAIN:
+                labels = level.pair_up()
+                coarser = level.contracted(labels)
+            level = coarser
+            levels.append(labels)
     singletons = links.selectExpr("src AS id", "src AS label").distinct()
     return name_groups(follow_labels(levels or [singletons]), "community")

@@ -5,22 +5,17 @@ at random along a chain, so that progress does not depend on how the ids happen
 """
 
 from functools import partial, reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from citeweave import session
-from citeweave.network.messaging import Network, both_ways, network, settle
+from citeweave.network.messaging import Network, both_ways, network
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.skew import lookup_join
-from citeweave.operators.two_hop import two_hop_paths
 from citeweave.sources.scratch import materialize
 
 _STEPS_PER_CONTRACTION = 6
-# A join this many times the size of a piece counts as cheap, however small the graph.
-_PIECES_OF_PATHS = 40
 
 
 def weak_components(graph: CitationGraph, papers: DataFrame) -> DataFrame:
@@ -51,32 +46,25 @@ def weak_components(graph: CitationGraph, papers: DataFrame) -> DataFrame:
 def citation_cycles(graph: CitationGraph) -> DataFrame:
     """``(paper_id, component_id, component_size)`` for the strongly connected groups of two or more papers.
 
-    Each paper learns the winning label among all that reach it and among all that it reaches. Where the
-    two are the same, the paper shares a circle with that label. Papers that differ in either label cannot
-    share a circle, so the edges between them go, and the search repeats on the small pieces that are left.
-    While that is cheap, edges are first added along two-hop paths. Each such doubling halves the chains,
-    and once it adds nothing the circles are simply the mutual edges.
+    Papers without a citer or a reference are trimmed. Each other paper learns the winning label among all that
+    reach it and among all that it reaches. Where the two are the same, the paper shares a circle with that
+    label, and its group leaves the graph. Papers that differ in either label cannot share a circle, so the
+    edges between them go too, and the search repeats on the small pieces that are left.
     """
-    graph = graph.without_self_citations().materialized()
-    path_budget = max(graph.edges.count(), _PIECES_OF_PATHS * session.rows_per_piece(graph.spark))
-    found = []
-    for seed in count():
-        graph, is_transitive = _with_shortcuts(_without_dead_ends(graph).materialized(), path_budget)
-        if is_transitive:
-            break
+    graph = _without_dead_ends(graph.without_self_citations().materialized()).materialized()
+    found = [graph.edges.limit(0)]
+    while not graph.edges.isEmpty():
         links = both_ways(graph.edges)
         with network(links, lanes=["forward"]) as neighbours:
             start = _own_labels(links.select("id", "forward"))
-            labels = settle(start, partial(_spread_labels, neighbours, seed), "changed")
+            labels = neighbours.settle(start, partial(_spread_labels, neighbours, len(found)), "changed")
         colours = labels.groupBy("id").agg(
             F.expr("max(IF(forward, label, NULL)) AS above"), F.expr("max(IF(forward, NULL, label)) AS below")
         )
         found.append(colours.where("above = below").select("id", "above"))
         coloured = graph.with_both_ends(graph.edges, colours.where("above != below"), "inner")
         alike = coloured.where("src_above = dst_above AND src_below = dst_below")
-        graph = CitationGraph(alike, distinct=True).materialized()
-    mutual = graph.edges.join(graph.edges.toDF("dst", "src"), ["src", "dst"])
-    found.append(mutual.groupBy("src").agg(F.min(F.least("src", "dst"))))
+        graph = _without_dead_ends(CitationGraph(alike, distinct=True).materialized()).materialized()
     members = materialize(reduce(DataFrame.union, found).toDF("id", "label"))
     return name_groups(members, "component").where("component_size > 1")
 
@@ -86,19 +74,6 @@ def _without_dead_ends(graph: CitationGraph) -> CitationGraph:
     return CitationGraph(graph.with_both_ends(graph.edges, inner, "left_semi"), distinct=True)
 
 
-def _with_shortcuts(graph: CitationGraph, path_budget: int) -> tuple[CitationGraph, bool]:
-    """Add the ends of two-hop paths as edges while the paths fit the budget; tells whether none is left to add."""
-    earlier_size = 0
-    while True:
-        size, paths = graph.degrees().selectExpr("sum(out_degree)", "sum(double(in_degree) * out_degree)").first()
-        if not size or size == earlier_size:
-            return graph, True
-        if paths > path_budget:
-            return graph, False
-        shortcuts = two_hop_paths(graph).where("a != c").select("a", "c")
-        graph, earlier_size = CitationGraph(graph.edges.union(shortcuts)).materialized(), size
-
-
 def _own_labels(senders: DataFrame) -> DataFrame:
     return senders.distinct().selectExpr("*", "id AS label", "true AS changed")
 

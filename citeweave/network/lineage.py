@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.network.messaging import both_ways, network, settle
+from citeweave.network.messaging import Network, both_ways, network
 from citeweave.network.ranking import pass_on
 from citeweave.operators.graph import CitationGraph
 from citeweave.sources.scratch import materialize
@@ -25,26 +25,31 @@ def reading_list_influence(graph: CitationGraph, reading_lists: DataFrame) -> Da
         )
 
     with network(graph.materialized().edges.toDF("to", "id")) as citers:
-        reached = settle(seeds.selectExpr("*", "0 AS hops", "id AS nearest_id", "true AS is_new"), step, "is_new")
+        start = seeds.selectExpr("*", "0 AS hops", "id AS nearest_id", "true AS is_new")
+        reached = citers.settle(start, step, "is_new")
     return reached.selectExpr("list_name", "id AS paper_id", "hops", "nearest_id")
 
 
+def longest_chains(links: Network, receivers: DataFrame) -> DataFrame:
+    """For all ``receivers`` of links that form no circle: the ``depth``, in links, of the longest chain to each."""
+
+    def step(depths: DataFrame) -> DataFrame:
+        deepest = links.send(depths, "grew").groupBy(*links.keys).agg(
+            F.expr("max(IF(own, depth, depth + 1)) AS depth"), F.expr("max(IF(own, depth, -1)) AS earlier")
+        )
+        return deepest.selectExpr(*links.keys, "depth", "depth > earlier AS grew")
+
+    return links.settle(receivers.distinct().selectExpr("*", "1 AS depth", "true AS grew"), step, "grew").drop("grew")
+
+
 def citation_depth(graph: CitationGraph, papers: DataFrame) -> DataFrame:
     """``(paper_id, chain_length, next_id)``: each paper's longest chain of citations to ever earlier years.
 
     ``next_id`` is the smallest id that comes second on such a chain, and null for a chain of length 0.
     """
     graph = CitationGraph(graph.backward_in_time(papers), distinct=True).materialized()
-
-    def step(depths: DataFrame) -> DataFrame:
-        deepest = citers.send(depths, "grew").groupBy("id").agg(
-            F.expr("max(IF(own, depth, depth + 1)) AS depth"), F.expr("max(IF(own, depth, -1)) AS earlier")
-        )
-        return deepest.selectExpr("id", "depth", "depth > earlier AS grew")
-
     with network(graph.edges.toDF("to", "id")) as citers:
-        start = graph.edges.selectExpr("src AS id").distinct().selectExpr("id", "1 AS depth", "true AS grew")
-        depths = settle(start, step, "grew").drop("grew")
+        depths = longest_chains(citers, graph.edges.selectExpr("src AS id"))
     options = graph.join_at("dst", graph.edges, depths, "left").fillna(0, ["depth"])
     best = options.groupBy(F.col("src").alias("paper_id")).agg(
         (F.max("depth") + 1).alias("chain_length"), F.min_by("dst", F.struct(-F.col("depth"), "dst")).alias("next_id")
@@ -64,7 +69,7 @@ def main_path_weights(graph: CitationGraph, papers: DataFrame) -> DataFrame:
     chain_ends = materialize(chain_ends)
     with network(both_ways(graph.edges).withColumn("share", F.lit(1.0)), lanes=["forward"]) as links:
         start = chain_ends.selectExpr("*", "1D AS total", "1D AS unsent")
-        chains = settle(start, lambda state: pass_on(links, state, "unsent > 0"), "unsent > 0", steps_per_save=1)
+        chains = links.settle(start, lambda state: pass_on(links, state, "unsent > 0"), "unsent > 0", steps_per_save=1)
     leading_in, leading_on = (chains.where(lane).select("id", "total") for lane in ("forward", "NOT forward"))
     all_chains = leading_on.join(chain_ends.where("forward"), "id").agg(F.sum("total")).first()[0]
 

@@ -16,6 +16,14 @@ Step = Callable[[DataFrame], DataFrame]
 # Steps run as one job; after them the state is written, which bounds both plan size and lost work.
 STEPS_PER_SAVE = 8
 MIN_LINKS_PER_TASK = 50_000
+_FIXED_LAYOUT = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.constraintPropagation.enabled": "false",
+    # Equal steps then share one compiled class, also between sessions, instead of each starting cold.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -53,6 +61,24 @@ class Network:
         payload = [f"get({name}, _slot - _own_rows) AS {name}" for name in self.payload]
         return messages.selectExpr("id", *carried, *payload, "_slot < _own_rows AS own")
 
+    def save(self, state: DataFrame, replacing: WorkingTable | None = None) -> WorkingTable:
+        """Run the steps that lead to ``state`` and write it; then free the state that they started from."""
+        saved = WorkingTable(state, runner=self.lists.sparkSession)
+        if replacing:
+            replacing.discard()
+        return saved
+
+    def settle(self, state: DataFrame, step: Step, unsettled: str, steps_per_save: int = STEPS_PER_SAVE) -> DataFrame:
+        """Repeat ``step`` until no row satisfies ``unsettled``, however long that takes; returns the written state."""
+        saved = None
+        while True:
+            for _ in range(steps_per_save):
+                state = step(state)
+            saved = self.save(state, replacing=saved)
+            state = saved.frame
+            if state.where(unsettled).isEmpty():
+                return state
+
 
 @contextmanager
 def network(links: DataFrame, lanes: Sequence[str] = (), crowded: HotKeys | None = None) -> Iterator[Network]:
@@ -62,8 +88,8 @@ def network(links: DataFrame, lanes: Sequence[str] = (), crowded: HotKeys | None
     with the messages. The links of a hot sender are dealt over several tasks. Those of a ``crowded`` id, at
     which very many state rows are expected, are copied to several tasks.
 
-    Inside the block, the session keeps one partitioning for all shuffles, so that each step's output is
-    already placed for the next step's join. Results must be written before it ends.
+    ``save`` runs the steps in a private session that keeps one partitioning for all shuffles, so that each
+    step's output is already placed for the next step's join. Results must be saved before the block ends.
     """
     spark, keys = links.sparkSession, ["id", *lanes]
     payload = [name for name in links.columns if name not in (*keys, "to")]
@@ -72,7 +98,7 @@ def network(links: DataFrame, lanes: Sequence[str] = (), crowded: HotKeys | None
     placement = keys
     if pieces is not None:
         links, placement = scatter(links, pieces, "_piece", ["to"]), [*keys, "_piece"]
-    copies = piece_count("id", crowded or {}, session.rows_per_piece(spark))
+    copies = piece_count("id", crowded, session.rows_per_piece(spark)) if crowded else None
     if copies is not None:
         links, placement = replicate(links, _link_copies(copies, pieces), "_copy"), [*placement, "_copy"]
 
@@ -84,20 +110,12 @@ def network(links: DataFrame, lanes: Sequence[str] = (), crowded: HotKeys | None
         .select(*placement, "_chunk", F.col("_links.to").alias("_to"), *(f"_links.{name}" for name in payload))
         .sortWithinPartitions(*placement)
     )
-    fixed_layout = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.constraintPropagation.enabled": "false",
-        # Equal steps then share one compiled class instead of each starting cold.
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    with session.temporary_settings(spark, fixed_layout):
-        lists = checkpoint(lists).persist()
-        try:
-            yield Network(lists, keys, payload, pieces, copies)
-        finally:
-            lists.unpersist()
+    runner = session.private_session(spark, {**_FIXED_LAYOUT, "spark.sql.shuffle.partitions": str(partitions)})
+    lists = checkpoint(session.hand_over(lists, runner)).persist()
+    try:
+        yield Network(lists, keys, payload, pieces, copies)
+    finally:
+        lists.unpersist()
 
 
 def _link_copies(copies: Column, pieces: Column | None) -> Column:
@@ -105,18 +123,6 @@ def _link_copies(copies: Column, pieces: Column | None) -> Column:
     return copies if pieces is None else F.when(pieces > 1, 1).otherwise(copies)
 
 
-def settle(state: DataFrame, step: Step, unsettled: str, steps_per_save: int = STEPS_PER_SAVE) -> DataFrame:
-    """Repeat ``step`` until no row satisfies ``unsettled``, however long that takes; returns the written state."""
-    saved = None
-    while True:
-        for _ in range(steps_per_save):
-            state = step(state)
-        saved = saved.replaced_by(state) if saved else WorkingTable(state)
-        state = saved.frame
-        if state.where(unsettled).isEmpty():
-            return state
-
-
 def both_ways(edges: DataFrame) -> DataFrame:
     """Links ``(id, to, forward, ...)`` along and against each edge, with the edge's other columns."""
     others = [name for name in edges.columns if name not in ("src", "dst")]

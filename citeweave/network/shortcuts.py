@@ -1,148 +1,152 @@
-"""Closure beyond triplets: citations that a longer chain of citations implies.
-
-Both algorithms search outward from every paper at once. A search stops at a paper with a long reference
-list, since copying that list to all who reach it would be quadratic. Such a *landmark* does one complete
-search of its own, in which the others then look up just the papers that they cite.
-"""
-
-from functools import reduce
+"""Closure beyond triplets: citations that a longer chain of citations implies."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.network.messaging import network
+from citeweave.network.lineage import longest_chains
+from citeweave.network.messaging import Network, both_ways, network
 from citeweave.operators.closure import flag_edges
 from citeweave.operators.graph import CitationGraph
-from citeweave.operators.skew import fan_out_join, find_hot_keys, lookup_join
-from citeweave.sources.scratch import materialize
-
-_LONGEST_DETOUR = 4
-_STEPS_PER_PRUNING = 5
-
-
-def _mark_landmarks(graph: CitationGraph, edges: DataFrame) -> DataFrame:
-    """Add ``src_is_landmark`` and ``dst_is_landmark``."""
-    flags = ["src_is_landmark", "dst_is_landmark"]
-    if graph.long_lists is None:
-        return edges.withColumns(dict.fromkeys(flags, F.lit(False)))
-    marked = graph.with_both_ends(edges, graph.long_lists.selectExpr("id", "true AS is_landmark"))
-    return materialize(marked.fillna(False, flags))
+from citeweave.operators.skew import fan_out_join, lookup_join
+from citeweave.sources.scratch import WorkingTable, materialize, temporary_tables
 
+_STEPS_PER_PRUNING = 4
+# Three measures of a paper that all fall along every edge: its year, the longest chain from it, and the negated
+# longest chain to it.
+_LEVELS = ("year", "depth", "rise")
 
-def _with_each_reference(graph: CitationGraph, searches: DataFrame) -> DataFrame:
-    """One row per reference ``dst`` of each search's ``src``, which is no landmark."""
-    listed = searches.join(graph.short_lists.toDF("src", "refs"), "src")
-    return listed.select(*searches.columns, F.explode("refs").alias("dst"))
 
+def shortest_detours(graph: CitationGraph, longest: int = 4) -> DataFrame:
+    """``(src, dst, detour_length)``: the shortest other way from ``src`` to ``dst``, if of at most ``longest`` edges.
 
-def shortest_detours(graph: CitationGraph) -> DataFrame:
-    """``(src, dst, detour_length)``: the shortest other way from ``src`` to ``dst``, if of 2, 3 or 4 edges.
-
-    Self-citations are ignored. A walk this short can use the edge itself only as its first or last step.
-    It is therefore enough to know, per pair of ends, the least and greatest paper that a walk can have in
-    second and in next-to-last place.
+    Self-citations are ignored. Each length is tried only for the edges that the shorter ones left open, and
+    only walks that start and end at such an edge are followed.
     """
+    if not 2 <= longest <= 4:
+        raise ValueError(f"longest must be 2, 3 or 4, not {longest}.")
     graph = graph.without_self_citations().materialized()
-    edges = _mark_landmarks(graph, graph.edges)
-    onward = edges.selectExpr("src AS via", "dst", "dst_is_landmark")
-    walks = [
-        edges.selectExpr(
-            "src",
-            "dst",
-            "src_is_landmark",
-            "dst_is_landmark",
-            "1 AS length",
-            "dst AS min_second",
-            "dst AS max_second",
-            "src AS min_last",
-            "src AS max_last",
-        )
-    ]
-    for length in range(2, _LONGEST_DETOUR + 1):
-        going_on = walks[-1].where("src_is_landmark OR NOT dst_is_landmark")
-        going_on = going_on.selectExpr("src", "dst AS via", "src_is_landmark", "min_second", "max_second")
-        [crowded] = find_hot_keys(going_on, "via")
-        longer = fan_out_join(going_on, onward, "via", crowded, graph.hot["src"]).where("src != dst")
-        merged = longer.groupBy("src", "dst", "src_is_landmark", "dst_is_landmark").agg(
-            F.lit(length).alias("length"),
-            F.min("min_second").alias("min_second"),
-            F.max("max_second").alias("max_second"),
-            F.min("via").alias("min_last"),
-            F.max("via").alias("max_last"),
+    degrees = materialize(graph.degrees())
+    lengths = WorkingTable(flag_edges(graph).selectExpr("src", "dst", "IF(is_closed, 2, NULL) AS detour_length"))
+    for length in range(3, longest + 1):
+        with temporary_tables() as to_free:
+            walks = _walks(graph, degrees, lengths.frame.where("detour_length IS NULL"), length)
+            # A walk this short can use the edge itself only as its first or its last step.
+            detours = walks.where("NOT (sole_second <=> dst OR sole_last <=> src)").withColumn("found", F.lit(length))
+            updated = lengths.frame.join(detours, ["src", "dst"], "left")
+            updated = updated.selectExpr("src", "dst", "nvl(detour_length, found) AS detour_length")
+            lengths = lengths.replaced_by(updated)
+            to_free.remove(lengths)
+    return lengths.frame
+
+
+def _walks(graph: CitationGraph, degrees: DataFrame, pairs: DataFrame, length: int) -> DataFrame:
+    """``(src, dst, sole_second, sole_last)`` for the distinct ``pairs`` that a walk of ``length`` edges connects.
+
+    The last two name the second and the next-to-last paper if all such walks agree in it. Each pair takes a step
+    from whichever end has fewer edges, so the ends meet in the middle and neither a long list nor a classic's
+    citers are expanded if that can be avoided. Pairs that arrive at the same question share its answer.
+    """
+    asked = CitationGraph(pairs, distinct=True)
+    sized = materialize(
+        asked.with_both_ends(asked.edges, degrees, "inner").selectExpr(
+            "src", "dst", "src_out_degree <= dst_in_degree AS is_forward"
         )
-        walks.append(materialize(merged) if length < _LONGEST_DETOUR else merged)
-
-    detours = reduce(DataFrame.union, walks[1:]).where("min_second != dst OR max_second != dst")
-    detours = detours.select("src", "dst", "length")
-    if graph.long_lists is not None:
-        detours = detours.union(_detours_via_landmarks(graph, reduce(DataFrame.union, walks[:-1])))
-    rows = graph.edges.withColumn("length", F.lit(1)).union(detours)
-    pairs = rows.groupBy("src", "dst").agg(
-        F.min("length").alias("distance"), F.expr("min(nullif(length, 1)) AS detour_length")
-    )
-    return pairs.where("distance = 1").drop("distance")
-
-
-def _detours_via_landmarks(graph: CitationGraph, walks: DataFrame) -> DataFrame:
-    stopped = walks.where("dst_is_landmark AND NOT src_is_landmark").selectExpr(
-        "src", "dst AS landmark", "length", "min_second", "max_second"
-    )
-    beyond = walks.where("src_is_landmark").selectExpr(
-        "src AS landmark", "dst", "length AS rest", "min_last", "max_last"
-    )
-    wanted = _with_each_reference(graph, stopped)
-    return (
-        lookup_join(wanted, beyond, ["dst", "landmark"], hot=graph.hot["dst"], spread_by=["src"])
-        .where("(min_second != dst OR max_second != dst) AND (min_last != src OR max_last != src)")
-        .selectExpr("src", "dst", "length + rest AS length")
-        .where(F.col("length") <= _LONGEST_DETOUR)
     )
+    forward, backward = (CitationGraph(sized.where(side), distinct=True) for side in ("is_forward", "NOT is_forward"))
+    onward = fan_out_join(forward.edges, graph.edges.toDF("src", "a"), "src", forward.hot["src"], graph.hot["src"])
+    back = fan_out_join(backward.edges, graph.edges.toDF("b", "dst"), "dst", backward.hot["dst"], graph.hot["dst"])
+    steps = onward.withColumn("b", F.col("dst")).unionByName(back.withColumn("a", F.col("src"))).where("a != b")
+
+    if length == 2:
+        rests = graph.edges.selectExpr("src", "dst", "dst", "src")
+    else:
+        steps = materialize(steps)
+        rests = _walks(graph, degrees, materialize(steps.selectExpr("a AS src", "b AS dst").distinct()), length - 1)
+    # Many pairs arrive at one question if many papers cite both its ends.
+    rests = rests.toDF("a", "b", "second", "last")
+    connected = lookup_join(steps, rests, ["a", "b"], hot=graph.hot["dst"], hot_in_all=True)
+    ends = connected.selectExpr("src", "dst", "IF(a = src, second, a) AS second", "IF(b = dst, last, b) AS last")
+    sole = "IF(min({0}) = max({0}) AND count({0}) = count(*), min({0}), NULL) AS sole_{0}"
+    return ends.groupBy("src", "dst").agg(F.expr(sole.format("second")), F.expr(sole.format("last")))
 
 
 def transitive_reduction(graph: CitationGraph, papers: DataFrame) -> DataFrame:
     """``(src, dst)``: the citations to earlier years that no longer chain of such citations implies.
 
-    Removing an implied edge never changes what reaches what. Closed edges, most of the implied ones, go
-    first. Then each paper searches for its remaining references, but only among papers at least as new
-    as the oldest one not found yet, which keeps the search far smaller than the transitive closure.
+    Removing an implied edge never changes what reaches what. Closed edges, most of the implied ones, go first.
+    Then each paper searches for its remaining references. It visits no paper twice, and none that lies below
+    all of them in year or in chain depth. Only the searches that are still running are kept.
+
+    A search stops at a paper with a long reference list, since copying that list to all who reach it would be
+    quadratic. Such a *landmark* does one complete search, in which the others look up the papers that they cite.
     """
     graph = CitationGraph(graph.backward_in_time(papers), distinct=True).materialized()
-    unclosed = flag_edges(graph).where("NOT is_closed").drop("is_closed")
-    dated = materialize(graph.join_at("dst", unclosed, papers.selectExpr("paper_id", "pub_year AS year")))
-    crowded, graph = graph.hot["dst"], CitationGraph(dated, distinct=True)
-    edges = _mark_landmarks(graph, dated)
-
-    def step(reached: DataFrame) -> DataFrame:
-        arrivals = references.send(reached, "is_new AND (src_is_landmark OR NOT at_landmark)")
-        return arrivals.where("own OR year >= oldest OR src_is_landmark").groupBy("src", "id").agg(
-            F.expr("max(oldest) AS oldest"),
-            F.expr("max(src_is_landmark) AS src_is_landmark"),
-            F.expr("max(IF(own, at_landmark, to_landmark)) AS at_landmark"),
-            F.expr("max(is_indirect OR NOT own) AS is_indirect"),
-            F.expr("NOT max(own) AS is_new"),
-        )
-
-    kept, searched = edges, []
-    frontier = edges.selectExpr("src", "dst AS id", "src_is_landmark", "dst_is_landmark AS at_landmark")
-    links = edges.selectExpr("src AS id", "dst AS to", "year", "dst_is_landmark AS to_landmark")
+    crowded = graph.hot["dst"]
+    graph = CitationGraph(flag_edges(graph).where("NOT is_closed"), distinct=True).materialized()
+    edges = materialize(_with_levels(graph, papers))
+
+    kept = WorkingTable(edges.select("src", "dst", *_LEVELS))
+    starts = edges.withColumnRenamed("dst", "id").selectExpr("*", "false AS is_indirect", "true AS is_new")
+    reached = WorkingTable(starts)
+    carried = (f"{name} AS next_{name}" for name in (*_LEVELS, "at_landmark"))
+    links = edges.selectExpr("src AS id", "dst AS to", *carried)
     with network(links, crowded=crowded) as references:
-        while not frontier.isEmpty():
-            horizons = kept.groupBy("src").agg(F.min("year").alias("oldest"))
-            reached = lookup_join(frontier, horizons, "src", hot=graph.hot["src"])
-            reached = reached.selectExpr("*", "false AS is_indirect", "true AS is_new")
+        while not reached.frame.where("is_new").isEmpty():
+            state = _with_floors(graph, reached.frame, kept.frame)
             for _ in range(_STEPS_PER_PRUNING):
-                reached = step(reached)
-            searched.append(materialize(reached))
-            implied = searched[-1].where("is_indirect").selectExpr("src", "id AS dst")
-            kept = materialize(kept.join(implied, ["src", "dst"], "left_anti"))
-            frontier = searched[-1].where("is_new").select(*frontier.columns)
-    if graph.long_lists is not None and searched:
-        kept = kept.join(_implied_via_landmarks(graph, reduce(DataFrame.union, searched)), ["src", "dst"], "left_anti")
-    return kept.select("src", "dst")
+                state = _search_step(references, state)
+            reached = references.save(state.select(*reached.frame.columns), replacing=reached)
+            implied = reached.frame.where("is_indirect").selectExpr("src", "id AS dst")
+            kept = kept.replaced_by(kept.frame.join(implied, ["src", "dst"], "left_anti"))
+    backbone = kept.frame.select("src", "dst")
+    if graph.long_lists is None:
+        return backbone
+    return backbone.join(_implied_via_landmarks(graph, reached.frame), ["src", "dst"], "left_anti")
+
+
+def _with_levels(graph: CitationGraph, papers: DataFrame) -> DataFrame:
+    """``(src, dst, from_landmark, at_landmark)`` with the levels of ``dst``."""
+    links = both_ways(graph.edges)
+    with network(links, lanes=["forward"]) as neighbours:
+        chains = longest_chains(neighbours, links.selectExpr("to AS id", "forward"))
+    levels = chains.groupBy("id").agg(
+        F.expr("max(IF(forward, 0, depth)) AS depth"), F.expr("-max(IF(forward, depth, 0)) AS rise")
+    )
+    years = papers.selectExpr("paper_id AS id", "pub_year AS year")
+    edges = graph.join_at("dst", graph.edges, levels.join(years, "id"))
+    if graph.long_lists is None:
+        return edges.selectExpr("*", "false AS from_landmark", "false AS at_landmark")
+    return graph.with_both_ends(edges, graph.long_lists).selectExpr(
+        *edges.columns, "src_list_length IS NOT NULL AS from_landmark", "dst_list_length IS NOT NULL AS at_landmark"
+    )
+
+
+def _compared_with_floors(comparison: str, prefix: str = "") -> str:
+    return " AND ".join(f"{prefix}{level} {comparison} floor_{level}" for level in _LEVELS)
+
+
+def _with_floors(graph: CitationGraph, reached: DataFrame, kept: DataFrame) -> DataFrame:
+    """Add each running search's lowest levels among the references not found yet, and drop the rows below them."""
+    floors = kept.groupBy("src").agg(*(F.min(level).alias(f"floor_{level}") for level in _LEVELS))
+    running = floors.join(reached.where("is_new").select("src").distinct(), "src")
+    state = lookup_join(reached, running, "src", "left", hot=graph.hot["src"])
+    return state.where(f"from_landmark OR at_landmark OR {_compared_with_floors('>=')}")
+
+
+def _search_step(references: Network, state: DataFrame) -> DataFrame:
+    goes_on = f"is_new AND (from_landmark OR NOT at_landmark AND {_compared_with_floors('>')})"
+    arrivals = references.send(state, goes_on).where(f"own OR from_landmark OR {_compared_with_floors('>=', 'next_')}")
+    return arrivals.groupBy("src", "id").agg(
+        *(F.max(name).alias(name) for name in ("from_landmark", *(f"floor_{level}" for level in _LEVELS))),
+        *(F.expr(f"max(IF(own, {name}, next_{name})) AS {name}") for name in (*_LEVELS, "at_landmark")),
+        F.expr("max(is_indirect OR NOT own) AS is_indirect"),
+        F.expr("NOT max(own) AS is_new"),
+    )
 
 
 def _implied_via_landmarks(graph: CitationGraph, reached: DataFrame) -> DataFrame:
-    stopped = reached.where("at_landmark AND NOT src_is_landmark").selectExpr("src", "id AS landmark").distinct()
-    beyond = reached.where("src_is_landmark").selectExpr("src AS landmark", "id AS dst")
-    wanted = _with_each_reference(graph, stopped)
-    return lookup_join(wanted, beyond, ["dst", "landmark"], "left_semi", hot=graph.hot["dst"], spread_by=["src"])
+    stopped = reached.where("at_landmark AND NOT from_landmark").selectExpr("src", "id AS landmark")
+    wanted = stopped.join(graph.short_lists.toDF("src", "refs"), "src").selectExpr("*", "explode(refs) AS dst")
+    beyond = reached.where("from_landmark").selectExpr("src AS landmark", "id AS dst")
+    keys = ["dst", "landmark"]
+    return lookup_join(wanted.drop("refs"), beyond, keys, "left_semi", hot=graph.hot["dst"], spread_by=["src"])

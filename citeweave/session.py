@@ -1,12 +1,14 @@
 """Spark sessions and the settings that the library reads from them."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LIST_LIMIT = "spark.citeweave.listLimit"
 ROWS_PER_PIECE = "spark.citeweave.rowsPerPiece"
+TABLE_BUCKETS = "spark.citeweave.tableBuckets"
 
 
 def list_limit(spark: SparkSession) -> int:
@@ -19,6 +21,11 @@ def rows_per_piece(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_PIECE, "50000"))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new table that batches update is divided."""
+    return int(spark.conf.get(TABLE_BUCKETS, "16"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which the session starts a shuffle."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -48,6 +55,28 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session that has ``settings`` on top of the first one's, and leaves the first as it is."""
+    private = spark.newSession()
+    inherited = private.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            private.conf.set(name, value)
+    return private
+
+
+def hand_over(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan as a frame of the given session, whose settings then decide how it runs."""
+    if frame.sparkSession is spark:
+        return frame
+    view = f"citeweave_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and restore the earlier ones after it."""

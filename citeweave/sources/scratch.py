@@ -13,6 +13,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citeweave import session
 from citeweave.sources import filesystem
 
 _temporary: ContextVar[list["WorkingTable"] | None] = ContextVar("temporary_tables", default=None)
@@ -36,12 +37,15 @@ def new_folder(spark: SparkSession, purpose: str = "work") -> str:
 
 
 class WorkingTable:
-    """A frame computed once into a folder of its own; ``frame`` reads it back."""
+    """A frame computed once into a folder of its own; ``frame`` reads it back.
 
-    def __init__(self, frame: DataFrame):
-        self._spark = frame.sparkSession
+    With a ``runner``, that session's settings apply to the computing, and to nothing after it.
+    """
+
+    def __init__(self, frame: DataFrame, runner: SparkSession | None = None):
+        self._spark, self._runner = frame.sparkSession, runner
         self._folder = new_folder(self._spark)
-        frame.write.parquet(self._folder)
+        session.hand_over(frame, runner or self._spark).write.parquet(self._folder)
         self.frame = self._spark.read.schema(frame.schema).parquet(self._folder)
         if (scope := _temporary.get()) is not None:
             scope.append(self)
@@ -53,7 +57,7 @@ class WorkingTable:
 
     def replaced_by(self, frame: DataFrame) -> "WorkingTable":
         """Write the next state of a loop, then free this one."""
-        successor = WorkingTable(frame)
+        successor = WorkingTable(frame, self._runner)
         self.discard()
         return successor
 

@@ -5,8 +5,8 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from citeweave.network import cohesion, communities, components, ranking
-from citeweave.network.messaging import network, settle
+from citeweave.network import cohesion, communities, components, ranking, shortcuts
+from citeweave.network.messaging import network
 from citeweave.queries import network as queries
 from tests import brute_force
 from tests.support import assert_rows, fetch, frame_of, graph_of, proper_edges, rows
@@ -35,13 +35,20 @@ def test_iteration_leaves_the_session_as_it_found_it(spark, tiny_limits):
     assert spark.conf.getAll == settings
 
 
+def test_other_work_keeps_its_settings_while_an_iteration_runs(spark):
+    settings = spark.conf.getAll
+    with network(spark.range(3).selectExpr("id", "id + 1 AS to")) as chain:
+        assert spark.conf.getAll == settings
+        assert chain.save(chain.send(spark.range(1))).frame.sparkSession is spark
+
+
 def test_iteration_survives_the_loss_of_its_cached_lists(spark):
     def step(state):
         spark.catalog.clearCache()
         return chain.send(state, keep=False).select("id")
 
     with network(spark.range(6).selectExpr("id", "id + 1 AS to")) as chain:
-        assert_rows(settle(spark.range(1), step, "id < 6", steps_per_save=2), [(6,)])
+        assert_rows(chain.settle(spark.range(1), step, "id < 6", steps_per_save=2), [(6,)])
 
 
 def test_reading_list_rank(spark, awkward_dir):
@@ -67,6 +74,36 @@ def test_a_long_chain_is_one_component(spark):
     assert_rows(found, [(paper, 0, 2000) for paper in range(2000)])
 
 
+def test_cycles_that_cite_each_other_one_way_stay_apart(spark):
+    ring = [*pairwise(range(20, 40)), (39, 20)]
+    others = [(1, 2), (2, 1), (2, 3), (3, 4), (4, 5), (5, 6), (6, 4), (6, 7), (7, 20), (8, 8), (8, 1)]
+    expected = [(1, 1, 2), (2, 1, 2), (4, 4, 3), (5, 4, 3), (6, 4, 3), *((paper, 20, 20) for paper in range(20, 40))]
+    assert_rows(components.citation_cycles(graph_of(spark, ring + others)), expected)
+
+
+def test_detours_of_each_length_and_none_through_the_edge_itself(spark):
+    graph = graph_of(spark, "1>2 2>3 3>4 4>5 5>6 1>3 3>6 10>11 11>12 12>13 13>14 10>14 20>21 21>20 21>22 22>20 20>20")
+    found = {(src, dst): length for src, dst, length in rows(shortcuts.shortest_detours(graph))}
+    assert len(found) == 16
+    expected = {(1, 3): 2, (3, 6): 3, (10, 14): 4, (21, 20): 2}
+    assert {edge: length for edge, length in found.items() if length} == expected
+
+
+def test_detours_against_a_search_without_each_edge(spark, tiny_limits):
+    rng = random.Random(0)
+    edges = {tuple(rng.sample(range(70), 2)) for _ in range(130)} | {(n, 0) for n in range(1, 70, 4)}
+    edges |= {(dst, src) for src, dst in rng.sample(sorted(edges), 30)}
+    expected = [(a, c, brute_force.distances(brute_force.successors(edges - {(a, c)}), a, 4).get(c)) for a, c in edges]
+    assert_rows(shortcuts.shortest_detours(graph_of(spark, edges)), expected)
+
+
+def test_reduction_removes_what_a_chain_of_any_length_implies(spark):
+    papers = frame_of(spark, [(paper, 2000 - paper % 50) for paper in range(60)], "paper_id BIGINT, pub_year INT")
+    backbone = [*pairwise(range(14)), (0, 55), (55, 20), (3, 20)]
+    implied, not_backward = [(0, 13), (2, 4), (5, 9), (0, 20)], [(4, 54), (9, 1), (0, 99)]
+    assert_rows(shortcuts.transitive_reduction(graph_of(spark, backbone + implied + not_backward), papers), backbone)
+
+
 def test_main_path_weights(spark, awkward_dir, tiny_limits):
     years = dict(fetch(awkward_dir, "SELECT paper_id, pub_year FROM papers WHERE pub_year IS NOT NULL"))
     edges = {(a, b) for a, b in proper_edges(awkward_dir) if a in years and b in years and years[a] > years[b]}
@@ -107,3 +144,14 @@ def test_communities_come_close_to_planted_ones(spark, tiny_limits):
 def test_two_linked_triangles_are_two_communities(spark):
     found = communities.research_communities(graph_of(spark, "1>2 2>3 1>3 3>4 4>5 5>6 4>6"))
     assert_rows(found, [(paper, 1 if paper < 4 else 4, 3) for paper in range(1, 7)])
+
+
+def test_communities_are_found_even_if_no_sweep_ever_gains(spark, monkeypatch):
+    monkeypatch.setattr(communities, "_SWEEPS_PER_LEVEL", 0)
+    found = communities.research_communities(graph_of(spark, "1>2 2>3 1>3 3>4 4>5 5>6 4>6"))
+    assert_rows(found, [(paper, 1 if paper < 4 else 4, 3) for paper in range(1, 7)])
+
+
+def test_communities_reach_six_tenths_of_any_possible_modularity(spark, medium_dir):
+    community = {paper: group for paper, group, _ in rows(queries.research_communities(spark, medium_dir))}
+    assert brute_force.modularity(proper_edges(medium_dir), community) >= 0.6
