@@ -1,16 +1,20 @@
 """What makes citations closed: regressions on year, list length, popularity and age."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.catalog import PLAUSIBLE_YEARS
-from citeweave.models.fitting import logistic_coefficients
+from citeweave.models.fitting import NotConvergedError, logistic_coefficients
 from citeweave.operators.closure import closure_by_source, closure_rate, flag_edges
 from citeweave.operators.graph import CitationGraph
 
 BASE_YEAR = 2000
 _COLLINEAR = 1e-12
 
+logger = logging.getLogger(__name__)
+
 
 def _plausibly_dated(papers: DataFrame, years: tuple[int, int]) -> DataFrame:
     return papers.where(F.col("pub_year").between(*years)).select("paper_id", "pub_year")
@@ -58,7 +62,8 @@ def closed_edge_model(graph: CitationGraph, papers: DataFrame, years: tuple[int,
 
     Terms are the logarithms of the citing paper's references and of the cited paper's citers, the citing
     year in decades from ``BASE_YEAR``, and the citation's age in decades. Examples are the edges with a
-    plausible year at both ends. The ratios are null unless both open and closed examples exist.
+    plausible year at both ends. The ratios are null if the fit finds no finite optimum, as when only one kind
+    of example exists.
     """
     described = _plausibly_dated(papers, years).join(graph.degrees().withColumnRenamed("id", "paper_id"), "paper_id")
     terms = {
@@ -71,9 +76,13 @@ def closed_edge_model(graph: CitationGraph, papers: DataFrame, years: tuple[int,
         "double(is_closed) AS label", *(f"{value} AS {name}" for name, value in terms.items())
     )
     names = ["intercept", *terms]
-    coefficients = logistic_coefficients(examples, list(terms)) or [None] * len(names)
+    try:
+        coefficients = logistic_coefficients(examples, list(terms))
+    except NotConvergedError as error:
+        logger.warning("%s The terms seem to separate open edges from closed ones.", error)
+        coefficients = None
     rows = [
         F.struct(F.lit(name).alias("term"), F.exp(F.lit(value).cast("double")).alias("odds_ratio"))
-        for name, value in zip(names, coefficients)
+        for name, value in zip(names, coefficients or [None] * len(names))
     ]
     return graph.spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))

@@ -1,16 +1,23 @@
-"""Thin helpers around MLlib that cope with empty input and give the same model in every run."""
+"""Model fits that cope with empty input and give the same model in every run."""
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave import session
 from citeweave.sources.scratch import materialize
 
 _MIN_EXAMPLES_PER_TASK = 5_000
+_SETTLED_STEP = 1e-8
+_LOSS_ROUNDING = 1e-12
+
+
+class NotConvergedError(ArithmeticError):
+    """A fit used up its steps while its parameters were still moving."""
 
 
 def in_fixed_order(frame: DataFrame, key: str) -> DataFrame:
@@ -24,17 +31,49 @@ def _assembled(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(frame)
 
 
-def logistic_coefficients(examples: DataFrame, features: Sequence[str], ridge: float = 0.0) -> list[float] | None:
+def logistic_coefficients(
+    examples: DataFrame, features: Sequence[str], ridge: float = 0.0, max_steps: int = 100
+) -> list[float] | None:
     """The intercept and one coefficient per feature for a 0/1 ``label``; None unless both labels occur.
 
-    Equal examples are counted first, so that each Newton step reads only the distinct ones.
+    Equal examples are counted first, so that each Newton step is one aggregation of the distinct ones. A step
+    that raises the loss is halved; without that, heavily repeated examples can make the method diverge. A finite
+    optimum takes about ten steps, and ``NotConvergedError`` is raised if ``max_steps`` find none.
     """
     weighted = materialize(examples.groupBy("label", *features).count())
     if weighted.select("label").distinct().count() < 2:
         return None
-    newton = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=ridge)
-    model = newton.fit(_assembled(weighted, features))
-    return [model.intercept, *model.coefficients.toArray().tolist()]
+    penalty = np.diag([0.0] + [ridge] * len(features))
+    best, least_loss, step = np.zeros(len(penalty)), np.inf, np.zeros(len(penalty))
+    for _ in range(max_steps):
+        trial = best - step
+        loss, gradient, curvature = _mean_log_loss(weighted, features, trial)
+        loss += trial @ penalty @ trial / 2
+        if loss > least_loss + _LOSS_ROUNDING:
+            step /= 2
+            continue
+        best, least_loss = trial, loss
+        step, *_ = np.linalg.lstsq(curvature + penalty, gradient + penalty @ trial, rcond=None)
+        if np.abs(step).max() < _SETTLED_STEP:
+            return (best - step).tolist()
+    raise NotConvergedError(f"The logistic model has not converged after {max_steps} steps.")
+
+
+def _mean_log_loss(weighted: DataFrame, features: Sequence[str], coefficients: np.ndarray) -> list[np.ndarray]:
+    """The loss with its first and second derivatives."""
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * F.col("count")) / F.sum("count")
+
+    terms = [F.lit(1.0), *map(F.col, features)]
+    scored = weighted.withColumn("logit", sum(term * weight for term, weight in zip(terms, coefficients.tolist())))
+    chance, label = 1 / (1 + F.exp(-F.col("logit"))), F.col("label")
+    moments = scored.agg(
+        mean(F.expr("greatest(logit, 0) + log1p(exp(-abs(logit))) - label * logit")),
+        F.array(*(mean((chance - label) * term) for term in terms)),
+        F.array(*(F.array(*(mean(chance * (1 - chance) * term * other) for other in terms)) for term in terms)),
+    )
+    return [np.array(moment) for moment in moments.first()]
 
 
 def forest_predictions(examples: DataFrame, cases: DataFrame, features: Sequence[str], default: float) -> DataFrame:

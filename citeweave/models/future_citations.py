@@ -7,32 +7,40 @@ from citeweave.functions.catalog import PLAUSIBLE_YEARS
 from citeweave.models.fitting import forest_predictions, logistic_coefficients
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.ordering import join_slot_ranges, number_rows, top_per_group
+from citeweave.operators.routes import uncited_candidates
 from citeweave.operators.skew import lookup_join
-from citeweave.operators.two_hop import uncited_candidates
 from citeweave.sources.scratch import materialize
 
 _LINK_FEATURES = {"log_routes": "ln(1 + path_count)", "log_citers": "ln(citers)"}
 _MIN_WEIGHT = 0.01
+# The last digits of a fit depend on the order in which tasks add up.
+_WEIGHT_DECIMALS = 6
 
 
-def predict_citations(graph: CitationGraph, count: int = 10) -> DataFrame:
+def predict_citations(graph: CitationGraph, count: int = 10, examples_per_feature: int = 20) -> DataFrame:
     """``(src, place, dst, score)``: for each citing paper, the cited papers most likely missing from its list.
 
     The score is a logistic model's log-odds, up to a constant, from the number of two-hop routes and the
-    candidate's popularity. The model is trained on recovering a tenth of the edges from the rest. Its
-    weights are kept positive, which makes the ranking exact over all cited papers although only a few
-    of those without a route are ever scored.
+    candidate's popularity. The model is trained on recovering a tenth of the edges from the rest; each paper
+    gives it its ``examples_per_feature`` best candidates by either feature. The weights are kept positive,
+    which makes the ranking exact over all cited papers although few of those without a route are ever scored.
     """
     graph = graph.without_self_citations().materialized()
+    weights = _link_weights(graph, examples_per_feature)
+    score = sum(F.col(name) * weight for name, weight in zip(_LINK_FEATURES, weights))
+    scored = _link_candidates(graph, count).select("src", "dst", score.alias("score"))
+    return top_per_group(scored, "src", [F.desc("score"), "dst"], count).select("src", "place", "dst", "score")
+
+
+def _link_weights(graph: CitationGraph, count: int) -> list[float]:
     is_withheld = F.pmod(F.xxhash64("src", "dst"), F.lit(10)) == 0
     withheld = graph.edges.where(is_withheld).withColumn("label", F.lit(1.0))
     practice = _link_candidates(CitationGraph(graph.edges.where(~is_withheld), distinct=True), count)
-    examples = practice.join(withheld, ["src", "dst"], "left").fillna(0.0, ["label"])
-    _, *weights = logistic_coefficients(examples, list(_LINK_FEATURES), ridge=1e-4) or [0.0, 1.0, 1.0]
-
-    score = sum(F.col(name) * max(weight, _MIN_WEIGHT) for name, weight in zip(_LINK_FEATURES, weights))
-    scored = _link_candidates(graph, count).select("src", "dst", score.alias("score"))
-    return top_per_group(scored, "src", [F.desc("score"), "dst"], count).select("src", "place", "dst", "score")
+    by_routes = top_per_group(practice, "src", [F.desc("log_routes"), F.desc("log_citers"), "dst"], count)
+    by_citers = top_per_group(practice, "src", [F.desc("log_citers"), "dst"], count)
+    examples = by_routes.union(by_citers).drop("place").distinct().join(withheld, ["src", "dst"], "left")
+    _, *weights = logistic_coefficients(examples.fillna(0.0), list(_LINK_FEATURES), ridge=1e-4) or [0.0, 1.0, 1.0]
+    return [max(round(weight, _WEIGHT_DECIMALS), _MIN_WEIGHT) for weight in weights]
 
 
 def _link_candidates(graph: CitationGraph, count: int) -> DataFrame:
@@ -43,8 +51,8 @@ def _link_candidates(graph: CitationGraph, count: int) -> DataFrame:
     depths = graph.edge_counts("src", "listed").selectExpr(
         "id AS src", "0L AS first_slot", f"listed + {count} AS last_slot"
     )
-    popular = join_slot_ranges(depths, popularity.selectExpr("slot", "id AS dst"))
-    candidates = materialize(uncited_candidates(graph, count, priority=citers, also=popular))
+    popular = join_slot_ranges(materialize(depths), popularity.selectExpr("slot", "id AS dst"))
+    candidates = materialize(uncited_candidates(graph, count, priority=citers, also=[popular]))
     described = lookup_join(candidates, citers.toDF("dst", "citers"), "dst")
     return described.selectExpr("src", "dst", *(f"{value} AS {name}" for name, value in _LINK_FEATURES.items()))
 

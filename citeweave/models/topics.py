@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.functions.catalog import decade, words
-from citeweave.models.fitting import in_fixed_order
+from citeweave.models.fitting import NotConvergedError, in_fixed_order
 from citeweave.operators.closure import closure_by_paper, closure_rate
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.ordering import top_per_group
@@ -17,10 +17,11 @@ _HASH_BUCKETS = 1 << 14
 _WORDS_PER_TOPIC = 5
 
 
-def assign_topics(papers: DataFrame, topics: int = 12, seed: int = 1) -> DataFrame:
+def assign_topics(papers: DataFrame, topics: int = 12, seed: int = 1, max_steps: int = 1000) -> DataFrame:
     """``(paper_id, words, topic_id)`` for every paper with any text, by spherical k-means on TF-IDF vectors.
 
-    Words are hashed, so the model has a fixed size whatever the vocabulary.
+    Words are hashed, so the model has a fixed size whatever the vocabulary. It runs until the centres are at
+    rest, and raises ``NotConvergedError`` if that takes ``max_steps``.
     """
     texts = papers.select("paper_id", F.array_distinct(words(F.col("title"), F.col("abstract"))).alias("words"))
     texts = in_fixed_order(texts, "paper_id").where(F.size("words") > 0)
@@ -35,8 +36,10 @@ def assign_topics(papers: DataFrame, topics: int = 12, seed: int = 1) -> DataFra
     # Cosines are undefined for the zero vector, so every vector gets one small constant component.
     weighted = rarity.transform(counted).withColumn("constant", F.lit(0.01))
     vectors = VectorAssembler(inputCols=["weights", "constant"], outputCol="features").transform(weighted)
-    model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", predictionCol="topic_id").fit(vectors)
-    return materialize(model.transform(vectors).select("paper_id", "words", "topic_id"))
+    model = KMeans(k=topics, seed=seed, distanceMeasure="cosine", maxIter=max_steps).fit(vectors)
+    if model.summary.numIter >= max_steps:
+        raise NotConvergedError(f"The topics have not settled after {max_steps} steps.")
+    return materialize(model.transform(vectors).selectExpr("paper_id", "words", "prediction AS topic_id"))
 
 
 def describe_topics(assigned: DataFrame) -> DataFrame:

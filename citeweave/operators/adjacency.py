@@ -48,7 +48,7 @@ def whole_lists(graph: CitationGraph, end: str, name: str) -> DataFrame:
         return mentions.groupBy(F.col(end).alias("id")).agg(ordered.alias(name))
 
     piece_rows = session.rows_per_piece(graph.spark)
-    hot = [paper for paper, rows in graph.hot[end].items() if rows > piece_rows]
+    hot = [paper for paper, rows in graph.hot[end].heaviest.items() if rows > piece_rows]
     if not hot:
         return gather(graph.mentions)
     is_hot = F.col(end).isin(hot)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave import session
-from citeweave.operators.skew import MAX_HOT_KEYS, HotKeys, find_hot_keys, lookup_join
+from citeweave.operators.skew import HotKeys, find_hot_keys, lookup_join
 from citeweave.sources.scratch import materialize
 
 
@@ -32,6 +32,10 @@ class CitationGraph:
         """The same graph without the citations of a paper to itself."""
         return CitationGraph(self.mentions.where("src != dst"), distinct=self.edges is self.mentions)
 
+    def reversed(self) -> "CitationGraph":
+        """The graph in which each paper points at its citers."""
+        return CitationGraph(self.mentions.toDF("dst", "src"), distinct=self.edges is self.mentions)
+
     def undirected(self) -> "CitationGraph":
         """One edge, from the smaller id to the greater, for two different papers linked either way."""
         links = self.mentions.where("src != dst")
@@ -77,7 +81,7 @@ class CitationGraph:
     @cached_property
     def long_list_edges(self) -> DataFrame | None:
         """The edges of the papers with more mentions than the list limit, written once; None if there are none."""
-        if not self.hot["src"] and len(self.hot["dst"]) < MAX_HOT_KEYS:
+        if not self.hot["src"].most_rows:
             return None
         frequent = self.mentions.groupBy("src").count().where(F.col("count") > session.list_limit(self.spark))
         owners = materialize(frequent.select("src").hint("rebalance"))

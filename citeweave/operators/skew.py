@@ -7,44 +7,69 @@ salt is a hash of the row, so a task that runs again sends every row to the same
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave import session
+from citeweave.sources.scratch import materialize
 
-# Estimated row counts of the most frequent keys of a column. They steer plans and never change a result.
-HotKeys = Mapping[Any, int]
-
-MAX_HOT_KEYS = 8192
+_FETCHED_KEYS = 8192
 _SAMPLED_ROWS_AT_LIMIT = 64
 _TILES_PER_TASK = 16
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """Estimated row counts of the frequent keys of a column. They steer plans and never change a result.
+
+    ``counts`` has ``(key, rows)`` for all of them, however many. ``heaviest`` holds the first few thousand as
+    constants. No other key has even a thousandth of the rows, so these are all that can unbalance work that
+    is linear in a key's rows.
+    """
+
+    counts: DataFrame
+    heaviest: Mapping[Any, int]
+
+    @property
+    def most_rows(self) -> int:
+        """The rows of the most frequent key; 0 if none is hot."""
+        return max(self.heaviest.values(), default=0)
+
+
 def find_hot_keys(frame: DataFrame, *columns: str) -> list[HotKeys]:
     """For each column, the keys with more rows than about the list limit. The columns must share a type.
 
-    Counts come from a sample in which a key at the limit has 64 rows, so the chance of missing one with
-    twice the limit is below one in a billion. Only the ``MAX_HOT_KEYS`` most frequent keys are fetched.
+    This runs ``frame``, so pass a scan or a written table. Counts come from a sample in which a key at the
+    limit has 64 rows, so the chance of missing one with twice the limit is below one in a billion.
     """
     limit = session.list_limit(frame.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     keys = frame.sample(fraction, seed=0).select(F.posexplode(F.array(*columns)).alias("column", "key"))
-    frequent = keys.groupBy("column", "key").count().where(F.col("count") > limit * fraction)
-    rows = frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    estimated = keys.groupBy("column", "key").agg((F.count("*") / fraction).cast("long").alias("rows"))
+    frequent = estimated.where(F.col("rows") > limit)
+    fetched = frequent.orderBy(F.desc("rows")).limit(_FETCHED_KEYS).collect()
+    if len(fetched) == _FETCHED_KEYS and len(columns) > 1:
+        # One column's keys may have crowded out another's.
+        return [hot for column in columns for hot in find_hot_keys(frame, column)]
     return [
-        {key: int(count / fraction) for column, key, count in rows if column == index} for index in range(len(columns))
+        HotKeys(
+            frequent.where(F.col("column") == index).drop("column"),
+            {key: rows for column, key, rows in fetched if column == index},
+        )
+        for index in range(len(columns))
     ]
 
 
 def piece_count(key: str, hot: HotKeys, piece_rows: int) -> Column | None:
-    """Into how many pieces each key's rows are cut; None if no key needs cutting.
+    """Into how many pieces to cut each key's rows for linear work; None if no key needs cutting.
 
     Counts are powers of two, which makes the expression a few set lookups however many keys are hot.
     """
     tiers = defaultdict(list)
-    for value, rows in hot.items():
+    for value, rows in hot.heaviest.items():
         if rows > piece_rows:
             tiers[1 << ((rows - 1) // piece_rows).bit_length()].append(value)
     if not tiers:
@@ -80,8 +105,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``table`` with few rows per key: inner, left, left_semi or left_anti.
 
-    ``hot`` gives the frequent values of the first join column in ``facts``; without it, they are counted.
-    With ``hot_in_all``, a key is frequent only if all its columns hold such values.
+    ``hot`` gives the frequent values of the first join column in ``facts``. Without it they are counted in an
+    extra pass, and ``facts`` should be a scan or a written table. With ``hot_in_all``, a key is frequent only if
+    all its columns hold such values.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if hot is None:
@@ -96,25 +122,31 @@ def lookup_join(
     return salted.join(replicate(table, pieces, "_piece"), [*keys, "_piece"], how).drop("_piece")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys, hot_right: HotKeys) -> DataFrame:
-    """Inner join in which a key may have many rows on both sides.
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, hot_left: HotKeys | None, hot_right: HotKeys
+) -> DataFrame:
+    """Inner join in which a key may have many rows on both sides; ``hot_left`` is None if the left has few.
 
     The rectangle of a hot key's matches is cut into tiles with about the list limit of rows along each
-    side, and the tiles are spread over tasks by their output, which far exceeds their input. Each side is
-    copied once per piece of the other, so the counts must not be far above the truth.
+    side, and the tiles are spread over as many tasks as their output calls for. Each side is copied once per
+    piece of the other, so the counts must not be far above the truth.
     """
     spark = left.sparkSession
     side = session.list_limit(spark)
-    keys = [key]
-    if (rows := piece_count(key, hot_left, side)) is not None:
-        left, right = scatter(left, rows, "_row"), replicate(right, rows, "_row")
-        keys.append("_row")
-    if (columns := piece_count(key, hot_right, side)) is not None:
-        left, right = replicate(left, columns, "_column"), scatter(right, columns, "_column")
-        keys.append("_column")
-    full_tiles = sum(count * hot_right.get(value, 0) for value, count in hot_left.items()) // side**2
-    if full_tiles:
-        usual = session.shuffle_partitions(spark)
-        tasks = min(max(usual, full_tiles // _TILES_PER_TASK), 8 * usual)
-        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys).hint("merge")
-    return left.join(right, keys).drop(*keys[1:])
+    hot_left = hot_left or HotKeys(hot_right.counts.limit(0), {})
+    if max(hot_left.most_rows, side) * max(hot_right.most_rows, side) <= _TILES_PER_TASK * side**2:
+        return left.join(right, key)
+
+    heights = hot_left.counts.select(F.col("key").alias(key), F.ceil(F.col("rows") / side).alias("_height"))
+    widths = hot_right.counts.select(F.col("key").alias(key), F.ceil(F.col("rows") / side).alias("_width"))
+    grids = materialize(heights.join(widths, key, "full"))
+    [full_tiles] = grids.selectExpr("nvl(sum(_height * _width), 0)").first()
+    tasks = max(session.shuffle_partitions(spark), full_tiles // _TILES_PER_TASK)
+
+    height, width = (F.coalesce(F.col(name).cast("int"), F.lit(1)) for name in ("_height", "_width"))
+    left = lookup_join(left, grids, key, "left", hot=hot_left)
+    right = lookup_join(right, grids, key, "left", hot=hot_right)
+    left = replicate(scatter(left, height, "_row"), width, "_column").drop("_height", "_width")
+    right = replicate(scatter(right, width, "_column"), height, "_row").drop("_height", "_width")
+    tile = [key, "_row", "_column"]
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile).drop(*tile[1:])

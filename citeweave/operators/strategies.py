@@ -8,19 +8,32 @@ come from elsewhere, or when the reference lists are already stored bucketed by
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave import session
 from citeweave.operators.adjacency import paged_lists
 from citeweave.operators.graph import CitationGraph
-from citeweave.operators.skew import lookup_join
+from citeweave.operators.skew import HotKeys, fan_out_join, find_hot_keys
 from citeweave.operators.triplets import triplets
 from citeweave.operators.two_hop import two_hop_paths
 from citeweave.sources.scratch import materialize
 
 
+def _in_pages(lists: DataFrame, name: str) -> tuple[DataFrame, HotKeys]:
+    """Cut the arrays ``name`` into pages of the list limit, and count the items of each hot ``id``.
+
+    A page is as long as the side of a tile, so a tiled join on these counts gives a tile about one page.
+    """
+    size = session.list_limit(lists.sparkSession)
+    starts = F.sequence(F.lit(1), F.greatest(F.size(name), F.lit(1)), F.lit(size))
+    pages = F.transform(starts, lambda start: F.slice(name, start, size))
+    [hot] = find_hot_keys(lists.select("id", F.explode(name)), "id")
+    return lists.select("id", F.explode(pages).alias(name)), hot
+
+
 def two_hop_lookup(graph: CitationGraph, papers: DataFrame) -> DataFrame:
     """``(src, dst)``: each mention followed by every reference that ``papers`` lists for the cited id."""
-    return graph.join_at("dst", graph.mentions, papers.select("id", "refs")).select(
-        "src", F.explode("refs").alias("dst")
-    )
+    references, long_lists = _in_pages(papers, "refs")
+    found = fan_out_join(graph.mentions.toDF("src", "id"), references, "id", graph.hot["dst"], long_lists)
+    return found.select("src", F.explode("refs").alias("dst"))
 
 
 def two_hop_merge(graph: CitationGraph, papers: DataFrame) -> DataFrame:
@@ -30,7 +43,9 @@ def two_hop_merge(graph: CitationGraph, papers: DataFrame) -> DataFrame:
 
 def two_hop_grouped(cited_by: DataFrame, papers: DataFrame) -> DataFrame:
     """``two_hop_lookup`` from pages ``(id, citers)``, with one lookup per page instead of per mention."""
-    pages = lookup_join(cited_by.select("id", "citers"), papers.select("id", "refs"), "id")
+    citers, much_cited = _in_pages(cited_by, "citers")
+    references, long_lists = _in_pages(papers, "refs")
+    pages = fan_out_join(citers, references, "id", much_cited, long_lists)
     return pages.select(F.explode("citers").alias("src"), "refs").select("src", F.explode("refs").alias("dst"))
 
 

@@ -72,6 +72,6 @@ def _probe_long_lists(graph: CitationGraph, paired: CitationGraph, pairs: DataFr
     )
     with_arrays = pairs.join(graph.short_lists.toDF("shorter", "refs"), "shorter")
     from_arrays = with_arrays.select(*pairs.columns, F.explode("refs").alias("cited"))
-    from_rows = fan_out_join(pairs, graph.long_list_edges.toDF("shorter", "cited"), "shorter", {}, graph.hot["src"])
+    from_rows = fan_out_join(pairs, graph.long_list_edges.toDF("shorter", "cited"), "shorter", None, graph.hot["src"])
     listed = graph.long_list_edges.toDF("longer", "cited")
     return from_arrays.unionByName(from_rows).join(listed, ["longer", "cited"]).select("src", "dst", "cited")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave.operators.adjacency import whole_lists
 from citeweave.operators.graph import CitationGraph
-from citeweave.operators.ordering import join_slot_ranges, number_rows
-from citeweave.operators.skew import fan_out_join, lookup_join
+from citeweave.operators.skew import fan_out_join
 from citeweave.sources.scratch import materialize
 
 
@@ -27,81 +27,10 @@ def two_hop_sets(graph: CitationGraph) -> DataFrame:
 
     Each set is one array. ``two_hop_pairs`` holds the same facts without a limit on their number.
     """
-    pairs = two_hop_pairs(graph)
-    return pairs.groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_list("dst")).alias("reach"))
+    return whole_lists(CitationGraph(two_hop_pairs(graph), distinct=True).materialized(), "src", "reach")
 
 
 def two_hop_mentions(graph: CitationGraph) -> DataFrame:
     """``(src, dst)`` once for every way of following two mentions, so repeated references multiply rows."""
     first, second = graph.mentions.toDF("src", "via"), graph.mentions.toDF("via", "dst")
     return fan_out_join(first, second, "via", graph.hot["dst"], graph.hot["src"]).select("src", "dst")
-
-
-def anchors(graph: CitationGraph) -> DataFrame | None:
-    """``(id, anchor, anchor_length)``: of the long lists that a paper cites, the longest.
-
-    Everything on such a list is two hops from each of its citers. Jobs that need only totals or the best
-    few pairs avoid copying the list to every citer. None if the graph has no long lists.
-    """
-    if graph.long_lists is None:
-        return None
-    cited_lists = graph.join_at("dst", graph.edges, graph.long_lists)
-    longest = cited_lists.groupBy("src").agg(F.max(F.struct("list_length", "dst")).alias("longest"))
-    return materialize(longest.selectExpr("src AS id", "longest.dst AS anchor", "longest.list_length AS anchor_length"))
-
-
-def count_routes(graph: CitationGraph, anchored: DataFrame | None, also: DataFrame | None = None) -> DataFrame:
-    """``(src, dst, path_count, is_edge, via_anchor)`` with exact counts of two-hop routes.
-
-    There is a row for every edge, every pair in ``also`` and every two-hop pair, except for the pairs
-    whose one and only route passes the anchor of ``src`` as given in ``anchored``.
-    """
-    hops = graph
-    if anchored is not None:
-        hops = CitationGraph(graph.join_at("src", graph.mentions, anchored, "left").where("NOT (dst <=> anchor)"))
-    rows = two_hop_paths(graph, hops).selectExpr("a AS src", "c AS dst", "1 AS routes", "false AS is_edge")
-    rows = rows.union(graph.edges.selectExpr("src", "dst", "0", "true"))
-    if also is not None:
-        rows = rows.union(also.selectExpr("src", "dst", "0", "false"))
-    pairs = rows.groupBy("src", "dst").agg(F.sum("routes").alias("path_count"), F.max("is_edge").alias("is_edge"))
-    if anchored is None:
-        return pairs.withColumn("via_anchor", F.lit(False))
-    listed = graph.long_list_edges.selectExpr("src AS owner", "dst", "true AS listed")
-    # Pairs without an anchor look up their own src instead of null, which would gather them in few tasks.
-    pairs = graph.join_at("src", pairs, anchored, "left").withColumn("owner", F.coalesce("anchor", "src"))
-    pairs = lookup_join(pairs, listed, ["dst", "owner"], "left", hot=graph.hot["dst"], spread_by=["src"])
-    via_anchor = F.expr("listed IS NOT NULL AND anchor IS NOT NULL")
-    path_count = F.col("path_count") + via_anchor.cast("int")
-    return pairs.select("src", "dst", path_count.alias("path_count"), "is_edge", via_anchor.alias("via_anchor"))
-
-
-def uncited_candidates(
-    graph: CitationGraph, count: int, priority: DataFrame | None = None, also: DataFrame | None = None
-) -> DataFrame:
-    """``(src, dst, path_count)`` for other papers that ``src`` reaches in two hops but does not cite.
-
-    The rows include each paper's best ``count`` by routes, then by the ``priority`` given as
-    ``(id, priority)``, highest first, then by smallest id. Only pairs that are provably outranked by
-    ``count`` others are missing. The uncited pairs in ``also`` get a row even without a route.
-    """
-    anchored = anchors(graph)
-    if anchored is not None:
-        heads = _anchor_heads(graph, anchored, count, priority)
-        also = heads if also is None else heads.union(also.select("src", "dst"))
-    routes = count_routes(graph, anchored, also)
-    return routes.where("NOT is_edge AND src != dst").select("src", "dst", "path_count")
-
-
-def _anchor_heads(graph: CitationGraph, anchored: DataFrame, count: int, priority: DataFrame | None) -> DataFrame:
-    """Enough of each anchor's best references that ``count`` are left after the citer's own and itself."""
-    listed, order = graph.long_list_edges, ["src", "dst"]
-    if priority is not None:
-        listed = graph.join_at("dst", listed, priority.toDF("id", "priority"), "left")
-        order = ["src", F.desc("priority"), "dst"]
-    listed = number_rows(listed, order, "slot")
-    starts = listed.groupBy(F.col("src").alias("anchor")).agg(F.min("slot").alias("first_slot"))
-    citers = lookup_join(anchored, starts, "anchor", hot=graph.hot["dst"])
-    citers = citers.join(graph.edge_counts("src", "list_length"), "id").selectExpr(
-        "id AS src", "first_slot", f"first_slot + least(list_length + {count}, anchor_length - 1) AS last_slot"
-    )
-    return join_slot_ranges(citers, listed.select("slot", "dst")).select("src", "dst")

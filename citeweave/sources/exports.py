@@ -19,7 +19,8 @@ def export_range_sorted(frame: DataFrame, order: Sequence[str], folder: str, fil
     Ranges are cut on all ``order`` columns, so a hot leading key spans several files. Returns the rows as
     read back, with ``row_no``, their position from 1 across all files, and ``file_no``.
     """
-    ranges = frame.repartitionByRange(files or _default_files(frame), *order)
+    files = files or min(DEFAULT_MAX_FILES, session.shuffle_partitions(frame.sparkSession))
+    ranges = frame.repartitionByRange(files, *order)
     rows = _write_and_read_back(ranges.sortWithinPartitions(*order), folder)
     row_no = total_before_part(rows, "file_no", F.lit(1)) + F.col("row_in_file") + 1
     return rows.select(*frame.columns, row_no.alias("row_no"), "file_no")
@@ -29,20 +30,16 @@ def export_clustered(frame: DataFrame, key: str, order: str, folder: str, files:
     """Write at most ``files`` files in which all rows of a ``key`` lie together, sorted by ``order``.
 
     This layout gives each key to one task, which sorts on disk and streams the rows out. Where one key may
-    outgrow a file, use ``export_range_sorted``. Returns the rows as read back, with ``place``, their position
-    from 1 among the rows of their key, and ``file_no``.
+    outgrow a file, use ``export_range_sorted``. Without ``files``, adaptive execution sizes them by the data.
+    Returns the rows as read back, with ``place``, their position from 1 among their key's rows, and ``file_no``.
     """
-    clusters = frame.repartition(files or _default_files(frame), key)
+    clusters = frame.repartition(files, key) if files else frame.repartition(key)
     rows = _write_and_read_back(clusters.sortWithinPartitions(key, order), folder)
     starts = rows.groupBy(key).agg(F.min("row_in_file").alias("first_row"))
     place = F.col("row_in_file") - F.col("first_row") + 1
     return lookup_join(rows, starts, key).select(*frame.columns, place.alias("place"), "file_no")
 
 
-def _default_files(frame: DataFrame) -> int:
-    return min(DEFAULT_MAX_FILES, session.shuffle_partitions(frame.sparkSession))
-
-
 def _write_and_read_back(arranged: DataFrame, folder: str) -> DataFrame:
     spark = arranged.sparkSession
     one_file_per_partition = arranged.write.option("maxRecordsPerFile", 0)

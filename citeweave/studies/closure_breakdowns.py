@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from citeweave.functions.catalog import author_set, decade, normal_name
 from citeweave.operators.closure import closure_by_paper, closure_by_source, closure_rate, edge_tallies, flag_edges
 from citeweave.operators.graph import CitationGraph
+from citeweave.operators.routes import Routes
 from citeweave.operators.triplets import triplets
-from citeweave.operators.two_hop import anchors, count_routes
 from citeweave.sources.scratch import materialize
 
 
@@ -112,20 +112,19 @@ def venue_citation_flows(graph: CitationGraph, papers: DataFrame) -> DataFrame:
 
 def closing_probability(graph: CitationGraph) -> DataFrame:
     """How likely a direct citation is, given the number of two-hop routes between two different papers."""
-    graph = graph.without_self_citations()
-    anchored = anchors(graph)
-    to_themselves = None if anchored is None else anchored.selectExpr("id AS src", "id AS dst")
-    routes = count_routes(graph, anchored, also=to_themselves).groupBy("path_count", "via_anchor").agg(
+    routes = Routes(graph.without_self_citations())
+    to_themselves = [] if routes.members is None else [routes.members.selectExpr("id AS src", "id AS dst")]
+    tallies = routes.count(to_themselves).groupBy("path_count", "bundled").agg(
         F.count_if(F.expr("src != dst")).alias("pair_count"),
         F.count_if("is_edge").alias("cited_pairs"),
         F.count("*").alias("listed"),
     )
-    if anchored is not None:
-        # What an anchor cites, less the pairs listed above, has exactly one route and is not cited.
-        routes = materialize(routes)
-        unlisted = anchored.select("anchor_length").union(routes.where("via_anchor").selectExpr("-listed"))
-        routes = routes.drop("via_anchor", "listed").union(unlisted.selectExpr("1", "anchor_length", "0"))
-    totals = routes.groupBy("path_count").agg(
+    if routes.members is not None:
+        # The bundles' pairs, less those listed above, have no further routes and are not cited.
+        tallies = materialize(tallies)
+        unlisted = routes.bundled_pairs().union(tallies.selectExpr("bundled", "-listed"))
+        tallies = tallies.drop("bundled", "listed").union(unlisted.selectExpr("bundled", "pair_count", "0"))
+    totals = tallies.groupBy("path_count").agg(
         F.sum("pair_count").alias("pair_count"), F.sum("cited_pairs").alias("cited_pairs")
     )
     return totals.where("path_count > 0 AND pair_count > 0").selectExpr("*", "cited_pairs / pair_count AS probability")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from citeweave.operators.cocitation import count_co_citers, in_both_orders
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.ordering import number_rows, top_per_group
+from citeweave.operators.routes import Routes, uncited_candidates
 from citeweave.operators.skew import fan_out_join, find_hot_keys, lookup_join
 from citeweave.operators.triplets import shared_references
-from citeweave.operators.two_hop import uncited_candidates
 from citeweave.sources.scratch import materialize
 
 
@@ -22,45 +22,27 @@ def suggest_missing_citations(graph: CitationGraph, count: int = 5) -> DataFrame
 def related_papers(graph: CitationGraph, count: int = 10) -> DataFrame:
     """Each paper's closest partners by the Jaccard similarity of their citers, given two or more in common."""
     graph = graph.without_self_citations()
-    pairs = _co_cited_pairs(graph).where("co_citers >= 2")
-    scored = _describe_cited(graph, pairs, graph.edge_counts("dst", "citers")).selectExpr(
-        "b", "c", "co_citers", "co_citers / (b_citers + c_citers - co_citers) AS similarity"
-    )
-    best = top_per_group(in_both_orders(scored), "b", [F.desc("similarity"), "c"], count)
-    return best.selectExpr("b AS paper_id", "place", "c AS related_id", "co_citers", "similarity")
-
-
-def _describe_cited(graph: CitationGraph, pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Attach ``(id, x)`` to pairs of cited papers as ``b_x`` and ``c_x``."""
+    citers = graph.edge_counts("dst", "citers")
+    pairs = _co_cited_pairs(graph, citers, count).where("co_citers >= 2")
     for side in ("b", "c"):
-        renamed = values.toDF(side, f"{side}_{values.columns[1]}")
-        pairs = lookup_join(pairs, renamed, side, "left", hot=graph.hot["dst"], spread_by=["b", "c"])
-    return pairs
+        described = citers.toDF(side, f"{side}_citers")
+        pairs = lookup_join(pairs, described, side, hot=graph.hot["dst"], spread_by=["b", "c"])
+    scored = pairs.withColumn("similarity", F.expr("co_citers / (b_citers + c_citers - co_citers)"))
+    best = top_per_group(scored, "b", [F.desc("similarity"), "c"], count)
+    return best.selectExpr("b AS paper_id", "place", "c AS related_id", "co_citers", "similarity")
 
 
-def _co_cited_pairs(graph: CitationGraph) -> DataFrame:
-    """``count_co_citers``, exact for all pairs with two or more co-citers but lacking some with one.
+def _co_cited_pairs(graph: CitationGraph, citers: DataFrame, count: int) -> DataFrame:
+    """``(b, c, co_citers)`` with exact counts, for at least the ``count`` most similar ``c`` of each ``b``.
 
-    Such a pair is still found when each paper's longest citing list is left out, so a huge bibliography
-    need not be paired with itself. Of a pair's co-citers, only the shorter of the two left-out lists can
-    be missing from the count, and one lookup settles whether it cites both.
+    A co-citer is a route back along one citation and on along another. Of the partners that ``b`` meets in the
+    same number of long lists and nowhere else, the least cited are the most similar, so only those are listed.
     """
     if graph.long_lists is None:
-        return count_co_citers(graph)
-    in_long_lists = graph.join_at("src", graph.long_list_edges, graph.long_lists)
-    longest = materialize(in_long_lists.groupBy("dst").agg(F.max(F.struct("list_length", "src")).alias("longest")))
-    others = graph.join_at("dst", graph.edges, longest, "left").where("NOT (src <=> longest.src)")
-    counted = count_co_citers(CitationGraph(others, distinct=True).materialized())
-    pairs = _describe_cited(graph, counted, longest).selectExpr(
-        "b",
-        "c",
-        "co_citers",
-        "CASE WHEN b_longest <= c_longest THEN b_longest.src WHEN b_longest > c_longest THEN c_longest.src END AS src",
-        "IF(b_longest <= c_longest, c, b) AS dst",
-    )
-    listed = graph.long_list_edges.withColumn("left_out", F.lit(1))
-    settled = lookup_join(pairs, listed, ["dst", "src"], "left", hot=graph.hot["dst"], spread_by=["b", "c"])
-    return settled.selectExpr("b", "c", "co_citers + coalesce(left_out, 0) AS co_citers")
+        return in_both_orders(count_co_citers(graph))
+    routes = Routes(graph, first_hops=graph.reversed())
+    heads = routes.heads(citers.select("id", F.lit(count + 1)), priority=citers.selectExpr("id", "-citers"))
+    return routes.count([heads]).where("src != dst").selectExpr("src AS b", "dst AS c", "path_count AS co_citers")
 
 
 def bibliographic_coupling(graph: CitationGraph, min_shared: int = 5, min_similarity: float = 0.5) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -85,6 +86,12 @@ def proper_edges(data_dir):
     return set(fetch(data_dir, "SELECT src, dst FROM citations WHERE src <> dst"))
 
 
+def largest_partition_share(frame):
+    """The share of a frame's rows that its busiest task emits."""
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def plan_of(frame):
     """The text of a frame's physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from citeweave import CitationGraph
+from citeweave.models.future_citations import predict_citations
 from citeweave.operators import closure, strategies
 from citeweave.operators.triplets import shared_references, triplets
 from citeweave.queries.inputs import citation_graph
@@ -85,6 +86,22 @@ def test_a_paper_with_very_many_citers_and_references_costs_linear_work(spark):
     assert similarity.related_papers(graph).isEmpty()
 
 
+def test_several_hubs_that_share_their_references_cost_linear_work(spark):
+    """Hubs 1 and 2 list the same papers and hub 3 every other one; listing the pairs would take billions of rows."""
+    size = 30_000
+    cited = spark.range(-size, 0).selectExpr("explode(sequence(1L, IF(id % 2 = 0, 3L, 2L))) AS src", "id AS dst")
+    graph = CitationGraph(cited.union(spark.range(10, 10 + size).selectExpr("id", "explode(array(1L, 2L, 3L))")))
+    half = size * size // 2
+    assert_rows(closure_breakdowns.closing_probability(graph), [(2, half, 0, 0.0), (3, half, 0, 0.0)])
+
+    suggested = similarity.suggest_missing_citations(graph, count=2).groupBy("place", "dst", "path_count").count()
+    assert_rows(suggested, [(1, -size, 3, size), (2, 2 - size, 3, size)])
+    related = similarity.related_papers(graph, count=1).where("paper_id < 0").groupBy("related_id", "co_citers").count()
+    assert_rows(related, [(-size, 3, size // 2 - 1), (1 - size, 2, size // 2 - 1), (2 - size, 3, 1), (3 - size, 2, 1)])
+    predicted = predict_citations(graph, count=1, examples_per_feature=2).where("src >= 10")
+    assert_rows(predicted.groupBy("dst").count(), [(-size, size)])
+
+
 def test_closure_reads_only_the_two_id_columns(spark, small_dir):
     plan = plan_of(closure.closure_summary(citation_graph(spark, small_dir)))
     assert plan.count("FileScan") == plan.count("ReadSchema: struct<src:bigint,dst:bigint>")

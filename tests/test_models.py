@@ -8,14 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citeweave.models import catalog_gaps, chance, topics
+from citeweave import session
+from citeweave.models import catalog_gaps, chance, fitting, topics
 from citeweave.models.closure_effects import closure_year_trend
 from citeweave.models.holdout import is_test_paper
 from citeweave.queries import models as queries
 from citeweave.queries.inputs import CATALOG_CTES, CITATION_CTES, catalog, citation_graph
 from citeweave.sources import tables
 from tests import brute_force
-from tests.support import assert_rows, fetch, frame_of, graph_of, proper_edges, rows
+from tests.support import TINY_LIMITS, assert_rows, fetch, frame_of, graph_of, proper_edges, rows
 
 
 def plausible_years(data_dir):
@@ -89,6 +90,41 @@ def test_predicted_citations_are_the_best_of_all_cited_papers(spark, awkward_dir
         assert [score for paper, _, _, score in found if paper == src] == pytest.approx(scores[:10])
 
 
+def test_predicted_citations_do_not_depend_on_the_list_limit(spark, awkward_dir):
+    usual = rows(queries.predict_citations(spark, awkward_dir))
+    with session.temporary_settings(spark, TINY_LIMITS):
+        assert rows(queries.predict_citations(spark, awkward_dir)) == usual
+
+
+@pytest.mark.parametrize(
+    ("query", "unseen"),
+    [
+        (queries.predict_citations, "(src + dst) % 10 = 0"),
+        (queries.paper_embeddings, "(src + dst) % 10 = 0"),
+        (queries.forecast_citations, "pub_year > 2006"),
+    ],
+)
+def test_held_out_citations_do_not_affect_the_result(spark, awkward_dir, tmp_path, query, unseen):
+    citations, papers = tables.load(spark, awkward_dir, "citations"), catalog(spark, awkward_dir)
+    dated = citations.join(papers.selectExpr("paper_id AS src", "pub_year"), "src", "left")
+    assert not dated.where(unseen).isEmpty()
+    dated.where(f"({unseen}) IS NOT TRUE").write.parquet(tables.table_path(str(tmp_path), "citations"))
+    papers.write.parquet(tables.table_path(str(tmp_path), "papers"))
+
+    def numbers(data_dir):
+        return np.array([np.hstack(row) for row in sorted(query(spark, data_dir).collect())])
+
+    assert numbers(str(tmp_path)) == pytest.approx(numbers(awkward_dir), abs=1e-6, rel=0)
+
+
+def test_fits_that_run_out_of_steps_say_so(spark, small_dir):
+    examples = spark.range(100).selectExpr("double(id % 7 < id / 15) AS label", "double(id) AS x")
+    with pytest.raises(fitting.NotConvergedError):
+        fitting.logistic_coefficients(examples, ["x"], max_steps=2)
+    with pytest.raises(fitting.NotConvergedError):
+        topics.assign_topics(catalog(spark, small_dir), max_steps=1)
+
+
 def test_embeddings_place_hidden_citations_close(spark, medium_dir):
     known, hidden = known_and_hidden(medium_dir)
     vectors = {paper: np.array(vector) for paper, vector in queries.paper_embeddings(spark, medium_dir).collect()}

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from citeweave import session
-from citeweave.operators import ordering, skew
-from tests.support import assert_rows, frame_of, plan_of, rows
+from citeweave import CitationGraph, session
+from citeweave.operators import adjacency, cocitation, ordering, skew, strategies, two_hop
+from tests.support import assert_rows, frame_of, graph_of, largest_partition_share, plan_of, rows
 
 
 @pytest.fixture
@@ -16,9 +16,11 @@ def plain_shuffles(spark):
         yield
 
 
-def largest_partition_share(frame):
-    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+@pytest.fixture
+def short_lists(spark):
+    """Small tiles, while lookups keep their usual pieces."""
+    with session.temporary_settings(spark, {session.LIST_LIMIT: "6"}):
+        yield
 
 
 def skewed_facts(spark):
@@ -26,7 +28,42 @@ def skewed_facts(spark):
 
 
 def test_hot_keys_are_counted_per_column(spark, tiny_limits):
-    assert skew.find_hot_keys(skewed_facts(spark), "key", "id") == [{7: 301, None: 300}, {}]
+    keys, ids = skew.find_hot_keys(skewed_facts(spark), "key", "id")
+    assert (keys.heaviest, ids.heaviest) == ({7: 301, None: 300}, {})
+    assert_rows(keys.counts.union(ids.counts), keys.heaviest.items())
+
+
+def test_thousands_of_much_cited_papers_do_not_hide_a_long_list(spark, short_lists):
+    much_cited = spark.range(9000 * 70).selectExpr("id + 1 AS src", "id % 9000 AS dst")
+    graph = CitationGraph(much_cited.union(spark.range(60).selectExpr("0L", "-id")), distinct=True)
+    pairs = cocitation.co_reference_pairs(graph)
+    assert pairs.count() == 60 * 59
+    assert largest_partition_share(pairs) < 0.25
+
+
+def test_a_key_is_tiled_however_many_are_hotter(spark, short_lists):
+    hotter = spark.range(8200 * 100).selectExpr("id % 8200 AS key", "id AS a")
+    left = hotter.union(spark.range(60).selectExpr("-1L", "id"))
+    right = frame_of(spark, [(-1, b) for b in range(6)], "key BIGINT, b BIGINT")
+    [hot_left], [hot_right] = skew.find_hot_keys(left, "key"), skew.find_hot_keys(right, "key")
+    assert -1 not in hot_left.heaviest
+    assert largest_partition_share(skew.fan_out_join(left, right, "key", hot_left, hot_right)) < 0.5
+
+
+@pytest.mark.parametrize("join", [strategies.two_hop_lookup, strategies.two_hop_merge, strategies.two_hop_grouped])
+def test_lookups_tile_a_paper_that_is_hot_in_both_directions(spark, short_lists, join):
+    lists = [(0, list(range(-90, 0))), *((citer, [0]) for citer in range(1, 81))]
+    papers = frame_of(spark, lists, "id BIGINT, refs ARRAY<BIGINT>")
+    graph = CitationGraph.from_papers(papers)
+    pairs = join(adjacency.paged_lists(graph, "dst", "citers") if join is strategies.two_hop_grouped else graph, papers)
+    assert_rows(pairs, [(citer, cited) for citer in range(1, 81) for cited in range(-90, 0)])
+    assert largest_partition_share(pairs) < 0.25
+
+
+def test_a_large_reach_is_sorted_in_pages(spark, tiny_limits):
+    sets = two_hop.two_hop_sets(graph_of(spark, [(0, -1), (0, -2), *((-1 - n % 2, n) for n in range(1, 40))]))
+    assert "page" in plan_of(sets)
+    assert_rows(sets, [(0, list(range(1, 40)))])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
