@@ -1,6 +1,7 @@
 """Jobs from dump files or the keyed table to closure reports."""
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,10 @@ from citeweave.operators.papers import latest_per_id
 from citeweave.operators.strategies import close_pairs_lookup
 from citeweave.operators.two_hop import two_hop_mentions
 from citeweave.plans.loads import load_dump, quarantine_of
-from citeweave.sources import filesystem, keyed_table, pair_files, records, scratch, snapshots
-from citeweave.sources.dumps import read_papers
+from citeweave.sources import filesystem, keyed_table, pair_files, scratch, snapshots
+from citeweave.sources.dumps import read_papers, scan_tagged
 from citeweave.sources.reports import write_summary
-from citeweave.sources.text_records import BLANK_LINE, Paths, scan_records
+from citeweave.sources.text_records import BLANK_LINE, Paths
 from citeweave.studies.closure_breakdowns import summarize_years
 
 logger = logging.getLogger(__name__)
@@ -88,8 +89,8 @@ def closure_via_pair_files(spark: SparkSession, table: str, pairs_folder: str) -
     files for the present state goes straight to the second stage.
     Returns ``(lines_written, distinct_pairs, closed_edges, total_edges)``.
     """
-    source = snapshots.resolve(spark, table)
-    graph, state = _stored_graph(spark, source), _fingerprint(spark, source)
+    rows = keyed_table.read_rows(spark, table)
+    graph, state = CitationGraph.from_papers(keyed_table.unpack_refs(rows)), _fingerprint(rows)
     if snapshots.latest_label(spark, pairs_folder) == state:
         logger.info("Resuming from the pair files in %s", pairs_folder)
     else:
@@ -106,9 +107,9 @@ def closure_via_pair_files(spark: SparkSession, table: str, pairs_folder: str) -
     )
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when a file at ``path`` is added, removed or rewritten. No content is read."""
-    files = spark.read.format("binaryFile").load(path)
+def _fingerprint(rows: DataFrame) -> str:
+    """A text that changes when a file behind ``rows`` is added, removed or rewritten. No content is read."""
+    files = rows.sparkSession.read.format("binaryFile").load([unquote(uri) for uri in rows.inputFiles()])
     return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
@@ -123,7 +124,7 @@ def closure_study(spark: SparkSession, paths: Paths, output: str, *, separator:
 
     Of records that share an id, the last in the dump is the paper.
     """
-    parsed = records.accepted(records.parse_tagged(scan_records(spark, paths, separator), metadata=True))
+    parsed = scan_tagged(spark, paths, separator)
     latest = latest_per_id(parsed.select("id", "position", "refs", "pub_year"), "position")
     papers = scratch.materialize(latest.drop("position"))
     rates = closure_by_paper(CitationGraph.from_papers(papers), papers.selectExpr("id AS paper_id", "pub_year"))

@@ -1,25 +1,34 @@
-"""A saved table of open and closed citations, kept up to date without recounting the whole graph.
-
-Whether a→c is closed depends only on the list of ``a`` and on the lists of the papers that ``a`` cites.
-When some lists change, only those papers and their citers need another look.
-"""
+"""A saved table of open and closed citations, kept up to date without recounting or rewriting the whole graph."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.operators.closure import flag_edges
 from citeweave.operators.graph import CitationGraph
+from citeweave.operators.neighbourhood import edges_of, with_their_citers
 from citeweave.plans.loads import apply_puts
-from citeweave.sources import keyed_table, snapshots
+from citeweave.sources import filesystem, keyed_table
+from citeweave.sources.merged_table import MergedTable
 from citeweave.sources.scratch import materialize
 
-SCHEMA = "src STRING, dst STRING, is_closed BOOLEAN"
+_STATE = "IF(is_closed, 'closed', 'open')"
 
 
 def save_edge_states(spark: SparkSession, table: str, states: str) -> DataFrame:
     """Write ``(src, dst, is_closed)`` for every edge of the keyed table to the table ``states``."""
+    saved, citers = _tables(spark, states)
+    version = (saved.last_batch() or 0) + 1
     graph = CitationGraph.from_papers(keyed_table.scan_papers(spark, table))
-    return snapshots.write_table(flag_edges(graph), states)
+    citers.upsert(graph.mentions, version, replace=True)
+    flagged = flag_edges(graph).selectExpr("src", "dst", f"{_STATE} AS state", f"{version}L AS version")
+    saved.upsert(flagged, version, replace=True)
+    return read_edge_states(spark, states)
+
+
+def read_edge_states(spark: SparkSession, states: str) -> DataFrame:
+    """The saved ``(src, dst, is_closed)`` of every edge."""
+    saved, _ = _tables(spark, states, must_exist=True)
+    return saved.read().where("state != 'absent'").selectExpr("src", "dst", "state = 'closed' AS is_closed")
 
 
 def update_edge_states(
@@ -27,28 +36,37 @@ def update_edge_states(
 ) -> DataFrame:
     """Apply ``puts`` to the keyed table, bring the saved ``states`` up to date and report what changed.
 
-    Returns ``(src, dst, state_before, state_after)``, a state being ``closed``, ``open`` or ``absent``.
+    Returns ``(src, dst, state_before, state_after)``, a state being ``closed``, ``open`` or ``absent``. Of the
+    saved states, only the buckets of the affected papers are read, and only the changes are written.
     Changes are measured against the saved states, so a run that stopped between the two tables can be
     repeated, and repeating a finished run changes nothing. ``initial`` is as in ``apply_puts``.
     """
-    before = snapshots.read_table(spark, states, SCHEMA)
-    earlier = CitationGraph(before, distinct=True)
+    saved, citers = _tables(spark, states, must_exist=True)
+    version = saved.last_batch() + 1
     papers = keyed_table.unpack_refs(apply_puts(spark, table, puts, initial))
 
-    written = puts.select(F.col("row_key").alias("id")).distinct()
-    citers = earlier.join_at("dst", earlier.edges, written, "left_semi").select("src")
-    affected = materialize(written.union(citers).distinct())
+    affected = with_their_citers(citers, puts.select("row_key"), before=version)
     needed = papers.join(affected, "id", "left_semi").select(F.explode(F.array_append("refs", F.col("id"))).alias("id"))
     nearby = CitationGraph.from_papers(papers.join(needed.distinct(), "id", "left_semi")).materialized()
 
-    untouched = earlier.join_at("src", before, affected, "left_anti")
-    after = snapshots.write_table(untouched.unionByName(flag_edges(nearby, affected)), states)
-    return _differences(*(earlier.join_at("src", edges, affected, "left_semi") for edges in (before, after)))
+    before = _newest(edges_of(saved, affected)).selectExpr("src", "dst", "state AS state_before")
+    after = flag_edges(nearby, affected).selectExpr("src", "dst", f"{_STATE} AS state_after")
+    both = before.join(after, ["src", "dst"], "full").fillna("absent", ["state_before", "state_after"])
+    changes = materialize(both.where("state_before != state_after"))
+    citers.upsert(changes.where("state_before = 'absent'").select("src", "dst"), version)
+    saved.upsert(changes.selectExpr("src", "dst", "state_after AS state", f"{version}L AS version"), version)
+    return changes
+
 
+def _tables(spark: SparkSession, states: str, must_exist: bool = False) -> tuple[MergedTable, MergedTable]:
+    """The states by citing paper, and an index by cited paper. A version counts once the former is written."""
+    saved = MergedTable(spark, states, "src STRING, dst STRING, state STRING, version BIGINT", _newest, key="src")
+    if must_exist and saved.last_batch() is None:
+        raise FileNotFoundError(f"No states have been saved in {states}.")
+    index = filesystem.join(states, "citers")
+    return saved, MergedTable(spark, index, "src STRING, dst STRING", lambda edges: edges.distinct(), key="dst")
 
-def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    def with_state(edges: DataFrame, name: str) -> DataFrame:
-        return edges.selectExpr("src", "dst", f"IF(is_closed, 'closed', 'open') AS {name}")
 
-    both = with_state(before, "state_before").join(with_state(after, "state_after"), ["src", "dst"], "full")
-    return both.fillna("absent", ["state_before", "state_after"]).where("state_before != state_after")
+def _newest(states: DataFrame) -> DataFrame:
+    newest = F.max_by("state", "version").alias("state")
+    return states.groupBy("src", "dst").agg(newest, F.max("version").alias("version"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citeweave.operators.keyed_reads import sample_with_references
 from citeweave.operators.keyed_writes import upsert
 from citeweave.sources import filesystem, keyed_table, snapshots
-from citeweave.sources.dumps import read_papers
+from citeweave.sources.dumps import read_papers, scan_tagged
 from citeweave.sources.text_records import BLANK_LINE, Paths
 
 
@@ -29,10 +29,10 @@ def load_dump(
     Of records that share an id, the last in the dump is stored. Readers see the old rows until the load
     has finished and only the new ones after it.
     """
-    quarantine = quarantine_of(table)
-    papers = read_papers(
-        spark, paths, dump_format, strict=strict, quarantine=quarantine, separator=separator, repeats_merge=True
-    )
+    if dump_format == "tagged":
+        papers = scan_tagged(spark, paths, separator)
+    else:
+        papers = read_papers(spark, paths, dump_format, strict=strict, quarantine=quarantine_of(table))
     return keyed_table.replace_papers(papers, table, order_by="position")
 
 
@@ -60,7 +60,7 @@ def apply_puts(spark: SparkSession, table: str, puts: DataFrame, initial: str |
     and times as they are.
     """
     current = initial if initial and not snapshots.latest(spark, table) else table
-    return snapshots.write_table(upsert(keyed_table.read_rows(spark, current), puts), table)
+    return keyed_table.write_rows(upsert(keyed_table.read_rows(spark, current), puts), table)
 
 
 def unpack_table(spark: SparkSession, table: str, target: str) -> DataFrame:
@@ -71,4 +71,4 @@ def unpack_table(spark: SparkSession, table: str, target: str) -> DataFrame:
 
 def cut_trial_table(spark: SparkSession, table: str, target: str, fraction: float = 0.1, seed: int = 0) -> DataFrame:
     """Write a small keyed table in which the drawn papers keep their true closure rates, and return it."""
-    return snapshots.write_table(sample_with_references(keyed_table.read_rows(spark, table), fraction, seed), target)
+    return keyed_table.write_rows(sample_with_references(keyed_table.read_rows(spark, table), fraction, seed), target)

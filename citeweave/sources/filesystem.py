@@ -45,6 +45,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Add a small file that is never seen half written."""
+    folder, _, name = path.rpartition("/")
+    draft = join(folder, f"_draft{name}")
+    write_text(spark, draft, text)
+    system, location = locate(spark, path)
+    if not system.rename(locate(spark, draft)[1], location):
+        raise FileExistsError(f"Cannot create {path}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    return read_bytes(spark, path, limit=2**31 - 1).decode()
+
+
 def read_bytes(spark: SparkSession, path: str, limit: int, offset: int = 0) -> bytes:
     """Up to ``limit`` bytes of a file, from ``offset`` on."""
     system, location = locate(spark, path)

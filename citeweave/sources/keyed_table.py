@@ -1,7 +1,8 @@
 """The keyed paper table: one row per ``row_key``, with the references comma-joined in ``refs_csv``.
 
 Rows that came from keyed writes also have ``written_at`` and ``put_id``. Rows loaded from a dump have
-neither, and any write replaces them.
+neither, and any write replaces them. Batch jobs write the table in key order, so that a read of some keys skips
+the other files. Streaming jobs write it in batches, and every reader takes either layout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.reference_lists import pack, unpack
 from citeweave.operators.papers import latest_per_id
 from citeweave.sources import snapshots
+from citeweave.sources.merged_table import MergedTable
 
 SCHEMA = "row_key STRING, refs_csv STRING, written_at TIMESTAMP_NTZ, put_id BIGINT"
 
@@ -33,8 +35,28 @@ def pack_refs(papers: DataFrame, *, reject_commas: bool = False) -> DataFrame:
 
 
 def read_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The table's current rows."""
-    return snapshots.read_table(spark, table, SCHEMA)
+    """The table's current rows. A folder that holds something else is refused."""
+    streamed = _streamed(spark, table)
+    if streamed.last_batch() is None:
+        return snapshots.read_table(spark, table, SCHEMA)
+    return streamed.read().drop("line_no")
+
+
+def write_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Make the table hold exactly ``rows``, in files whose ranges of keys do not overlap; returns them as read back."""
+    if _streamed(rows.sparkSession, table).last_batch() is not None:
+        raise FileExistsError(f"The table {table} belongs to a streaming job, which alone may write it.")
+    return snapshots.write_table(rows.orderBy("row_key"), table)
+
+
+def _streamed(spark: SparkSession, table: str) -> MergedTable:
+    """Streamed writes are ordered by time and put, and streamed dump lines by their number."""
+
+    def newest(versions: DataFrame) -> DataFrame:
+        winners = versions.groupBy("row_key").agg(F.max(F.struct("written_at", "put_id", "line_no", "refs_csv")))
+        return winners.toDF("row_key", "winner").select("row_key", "winner.*").select(*versions.columns)
+
+    return MergedTable(spark, table, f"{SCHEMA}, line_no BIGINT", newest, key="row_key")
 
 
 def scan_papers(spark: SparkSession, table: str) -> DataFrame:
@@ -50,7 +72,7 @@ def replace_papers(papers: DataFrame, table: str, order_by: str | None = None) -
     """
     if order_by:
         papers = latest_per_id(papers.select("id", "refs", order_by), order_by)
-    return snapshots.write_table(pack_refs(papers), table)
+    return write_rows(pack_refs(papers), table)
 
 
 def write_papers(papers: DataFrame, table: str, order_by: str | None = None) -> DataFrame:

@@ -14,7 +14,6 @@ from citeweave.sources import filesystem
 _PREFIX = "snapshot-"
 _DIGITS = 8
 _MARKER = "_COMMITTED"
-_LABEL_BYTES = 1024
 
 
 def _snapshot_names(spark: SparkSession, output: str) -> list[str]:
@@ -27,7 +26,7 @@ def publish(spark: SparkSession, output: str, write: Callable[[str], None], labe
     number = int(names[-1].removeprefix(_PREFIX)) + 1 if names else 1
     folder = filesystem.join(output, f"{_PREFIX}{number:0{_DIGITS}d}")
     write(folder)
-    filesystem.write_text(spark, filesystem.join(folder, _MARKER), label)
+    filesystem.create_text(spark, filesystem.join(folder, _MARKER), label)
     return folder
 
 
@@ -42,7 +41,7 @@ def latest(spark: SparkSession, output: str) -> str | None:
 def latest_label(spark: SparkSession, output: str) -> str | None:
     """The label with which the newest snapshot was committed, if there is one."""
     folder = latest(spark, output)
-    return folder and filesystem.read_bytes(spark, filesystem.join(folder, _MARKER), _LABEL_BYTES).decode()
+    return folder and filesystem.read_text(spark, filesystem.join(folder, _MARKER))
 
 
 def resolve(spark: SparkSession, path: str) -> str:
@@ -60,6 +59,9 @@ def write_table(frame: DataFrame, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """Read a table written by ``write_table``, or any plain Parquet file or folder."""
-    reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(resolve(spark, table))
+    """Read a table written by ``write_table``, or any plain Parquet file or folder. Other layouts are refused."""
+    folder = resolve(spark, table)
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(folder)
+    if folder == table and not rows.inputFiles() and filesystem.list_names(spark, table, "[!._]*"):
+        raise FileNotFoundError(f"The folder {table} holds neither snapshots nor Parquet files.")
+    return rows

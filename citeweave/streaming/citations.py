@@ -1,6 +1,6 @@
 """Streaming summaries of a citation feed ``(citation_id, src, dst, seen_at)``."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeweave.operators.ordering import top_per_group
@@ -21,7 +21,7 @@ class DistinctEdgesJob(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "src BIGINT, dst BIGINT, first_seen TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, sighting_count BIGINT"
-        self.edges = self.table("edges", schema, _merge_sightings)
+        self.edges = self.table("edges", schema, _merge_sightings, key="src")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         sightings = feed.where("src IS NOT NULL AND dst IS NOT NULL").dropDuplicates(["citation_id"])
@@ -47,19 +47,28 @@ def _merge_sightings(rows: DataFrame) -> DataFrame:
 class MostCitedJob(StreamingJob):
     """Counts each paper's different citers, itself aside, in windows of ``days`` days that start every day.
 
-    The result is the top ``count`` per window: ``(window_start, place, paper_id, citer_count)``.
+    The result is the top ``count`` per window: ``(window_start, place, paper_id, citer_count)``. The state has one
+    row per citation, with the days on which it was seen; a batch counts it in the windows that it newly enters.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, count: int = 10):
         super().__init__(spark, folder)
         self.days, self.count = days, count
         self.counts = self.table("counts", "window_start DATE, paper_id BIGINT, citer_count BIGINT", _add_citers)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        windows = F.window("seen_at", f"{self.days} days", "1 day")
-        windowed = timed_citations(feed).where("src != dst").select("*", windows)
-        citers = windowed.selectExpr("date(window.start) AS window_start", "dst AS paper_id", "src").dropDuplicates()
-        return citers.selectExpr("window_start", "paper_id", "1L AS citer_count")
+        def windows_of(sightings: Column) -> Column:
+            return F.flatten(F.transform(sightings["day"], lambda day: F.sequence(F.date_sub(day, self.days - 1), day)))
+
+        # Within a micro-batch, the current time is a constant that tells it from all others.
+        sighting = F.struct(F.to_date("seen_at").alias("day"), F.current_timestamp().alias("batch"))
+        sighted = timed_citations(feed).where("src != dst").withColumn("sighting", sighting)
+        state = sighted.groupBy("dst", "src").agg(F.collect_set("sighting").alias("sightings"))
+        earlier = F.filter("sightings", lambda seen: seen["batch"] != F.current_timestamp())
+        entered = F.explode(F.array_except(windows_of(F.col("sightings")), windows_of(earlier)))
+        return state.select(entered, "dst", F.lit(1)).toDF("window_start", "paper_id", "citer_count")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.upsert(batch, batch_id)
@@ -85,7 +94,7 @@ class ReferenceListsJob(StreamingJob):
         super().__init__(spark, folder)
         self.gap = f"{gap_minutes} minutes"
         schema = "src BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, refs ARRAY<BIGINT>"
-        self.sittings = self.table("sittings", schema, self._merge_sittings)
+        self.sittings = self.table("sittings", schema, self._merge_sittings, key="src")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return timed_citations(feed).selectExpr(

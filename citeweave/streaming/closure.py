@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from citeweave.operators.closure import closure_rate
 from citeweave.operators.graph import CitationGraph
+from citeweave.operators.neighbourhood import edges_of, with_their_citers
 from citeweave.operators.skew import lookup_join
 from citeweave.operators.triplets import triplets
 from citeweave.sources.scratch import materialize, temporary_tables
@@ -17,13 +18,15 @@ class ClosureJob(StreamingJob):
 
     An edge's time is its least ``seen_at``. A witness closes it at the latest of the triplet's three times,
     and the earliest witness counts. New rows can only move these times back, so a batch need only revisit
-    the papers whose edges it changes and the papers that cite those.
+    the papers whose edges it changes and the papers that cite those. The edges are filed by either end, and a
+    batch reads only those papers' buckets.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         edge_schema = "src BIGINT, dst BIGINT, first_seen TIMESTAMP_NTZ, closed_at TIMESTAMP_NTZ"
-        self.edges = self.table("edges", edge_schema, _earliest)
+        self.edges = self.table("edges", edge_schema, _earliest, key="src")
+        self.citers = self.table("citers", "src BIGINT, dst BIGINT", lambda edges: edges.distinct(), key="dst")
         self.days = self.table("days", "seen_day DATE, new_edges BIGINT, newly_closed BIGINT", _add_days)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -32,8 +35,9 @@ class ClosureJob(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         sighted = batch.selectExpr("src", "dst", "seen_at AS first_seen", "CAST(NULL AS TIMESTAMP_NTZ) AS closed_at")
         with temporary_tables():
-            changes = materialize(_changes(sighted, self.edges.unmerged(before=batch_id)))
+            changes = materialize(_changes(sighted, *self._neighbourhood(sighted, batch_id)))
             self.edges.upsert(changes.drop("old_first_seen", "old_closed_at"), batch_id)
+            self.citers.upsert(changes.where("old_first_seen IS NULL").select("src", "dst"), batch_id)
             # A day on which nothing new was seen still gets its row.
             self.days.upsert(_day_changes(changes).union(batch.selectExpr("date(seen_at)", "0", "0")), batch_id)
 
@@ -52,6 +56,14 @@ class ClosureJob(StreamingJob):
         )
         return totals.withColumn("closure_rate", closure_rate())
 
+    def _neighbourhood(self, sighted: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
+        """The known edges that it takes to work out a batch, and the papers whose closure may change (None: all)."""
+        if self.edges.last_batch(before=batch_id) is None:
+            return self.edges.unmerged(before=batch_id), None
+        affected = with_their_citers(self.citers, sighted.select("src"), batch_id)
+        cited = edges_of(self.edges, affected, batch_id).select("dst").union(sighted.select("dst"))
+        return edges_of(self.edges, materialize(affected.union(cited).distinct()), batch_id), affected
+
 
 def _earliest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(*(F.min(name).alias(name) for name in ("first_seen", "closed_at")))
@@ -61,11 +73,8 @@ def _add_days(days: DataFrame) -> DataFrame:
     return days.groupBy("seen_day").agg(*(F.sum(name).alias(name) for name in ("new_edges", "newly_closed")))
 
 
-def _changes(sighted: DataFrame, known: DataFrame) -> DataFrame:
+def _changes(sighted: DataFrame, known: DataFrame, affected: DataFrame | None) -> DataFrame:
     """The edges whose times a batch moves, with their new times and their old ones."""
-    affected = None
-    if not known.isEmpty():
-        affected, known = _neighbourhood(sighted, known)
     rows = sighted.withColumn("is_known", F.lit(False)).union(known.select(*sighted.columns, F.lit(True)))
     edges = materialize(
         rows.groupBy("src", "dst").agg(
@@ -85,16 +94,6 @@ def _changes(sighted: DataFrame, known: DataFrame) -> DataFrame:
     return timed.where("NOT (first_seen <=> old_first_seen AND closed_at <=> old_closed_at)")
 
 
-def _neighbourhood(sighted: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The papers whose closure may change, and the known edges that it takes to work it out."""
-    graph = CitationGraph(known)
-    citing = sighted.selectExpr("src AS id").distinct()
-    their_citers = graph.join_at("dst", graph.mentions, citing, "left_semi").select("src")
-    affected = materialize(citing.union(their_citers).distinct())
-    cited = graph.join_at("src", graph.mentions, affected, "left_semi").select("dst").union(sighted.select("dst"))
-    return affected, graph.join_at("src", known, affected.union(cited).distinct(), "left_semi")
-
-
 def _first_routes(edges: DataFrame, sources: DataFrame | None) -> DataFrame:
     """``(src, dst, route_at)``: when the first two-hop route beside each edge was complete."""
     graph = CitationGraph(edges, distinct=True)

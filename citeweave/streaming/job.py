@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citeweave import session
 from citeweave.sources import filesystem
-from citeweave.streaming.merged_table import MergedTable
+from citeweave.sources.merged_table import MergedTable
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,6 +61,8 @@ class StreamingJob(ABC):
         self.start(feed).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> MergedTable:
+    def table(
+        self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None, key: str | None = None
+    ) -> MergedTable:
         """One of the job's tables. Without ``merge``, it only collects rows."""
-        return MergedTable(self.spark, filesystem.join(self.folder, name), schema, merge)
+        return MergedTable(self.spark, filesystem.join(self.folder, name), schema, merge, key)

@@ -1,4 +1,4 @@
-"""Streaming jobs that keep the keyed paper table current."""
+"""Streaming jobs that keep the keyed paper table current. Batch jobs read it at ``papers`` in the job's folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ class JsonLoadJob(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "row_key STRING, line_no BIGINT, refs_csv STRING, record_count BIGINT"
-        self.papers = self.table("papers", schema, _last_records)
-        self.rejected = self.table("rejected", "line_no BIGINT, verdict STRING, text STRING", lambda rows: rows)
+        self.papers = self.table("papers", schema, _last_records, key="row_key")
+        self.rejected = self.table("rejected", "line_no BIGINT, verdict STRING, text STRING")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         parsed = records.parse_json(feed.withColumnRenamed("line_text", "text"))
@@ -79,12 +79,12 @@ class UpsertJob(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, initial: str | None = None):
         super().__init__(spark, folder)
-        self.papers = self.table("papers", keyed_table.SCHEMA, latest_rows)
+        self.papers = self.table("papers", keyed_table.SCHEMA, latest_rows, key="row_key")
         self.initial = initial
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         # The initial rows take the place of batch 0, so that they are there even if no write ever comes.
-        if self.initial and not self.papers.exists():
+        if self.initial and self.papers.last_batch() is None:
             self.papers.upsert(keyed_table.read_rows(self.spark, self.initial), 0)
         return super().start(feed, interval)
 

@@ -7,7 +7,7 @@ import pytest
 
 from citeweave import cli
 from citeweave.plans import closure_reports, edge_states, loads
-from citeweave.sources import keyed_table, snapshots, tables
+from citeweave.sources import keyed_table, scratch, snapshots, tables
 from citeweave.sources.dumps import RejectedInputError
 from tests.awkward_tables import uuid_of
 from tests.support import assert_rows, frame_of, rows
@@ -63,6 +63,12 @@ def test_load_keeps_the_last_record_in_file_order_and_no_old_row(spark, tmp_path
     assert_rows(keyed_table.scan_papers(spark, table), [("x", ["3"]), ("y", [])])
 
 
+def test_a_tagged_load_writes_its_data_once(spark, tagged_dump, tmp_path):
+    with scratch.temporary_tables() as working_tables:
+        assert loads.load_dump(spark, tagged_dump, "tagged", str(tmp_path / "table")).count() == 3
+        assert not working_tables
+
+
 def test_a_strict_load_that_fails_leaves_the_table_as_it_was(spark, json_dump, tmp_path):
     table = stored(spark, tmp_path / "table", {"old": ["x"]})
     with pytest.raises(RejectedInputError):
@@ -140,7 +146,9 @@ def test_edge_states_follow_puts_even_after_a_stop_between_the_tables(spark, tmp
     assert_rows(edge_states.update_edge_states(spark, table, puts, states), expected)
     assert edge_states.update_edge_states(spark, table, puts, states).isEmpty()
     recounted = edge_states.save_edge_states(spark, table, str(tmp_path / "recounted"))
-    assert rows(snapshots.read_table(spark, states)) == rows(recounted)
+    assert rows(edge_states.read_edge_states(spark, states)) == rows(recounted)
+    written = spark.read.option("recursiveFileLookup", True).parquet(f"{states}/rows-*")
+    assert written.where("version > 1").count() == len(expected)
 
 
 def test_command_line_runs_jobs_and_reports_bad_input(spark, tmp_path, json_dump, small_dir, capsys):

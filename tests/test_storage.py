@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from citeweave import session
 from citeweave.queries import reports, store_writes
 from citeweave.sources import exports, keyed_table, pair_files, scratch, snapshots
 from tests.support import assert_rows, fetch, frame_of, rows
@@ -74,6 +75,20 @@ def files_of(folder):
     return [list(zip(*pq.read_table(file).to_pydict().values())) for file in sorted(Path(folder).glob("*/part-*"))]
 
 
+def test_the_files_of_a_keyed_table_hold_separate_ranges_of_keys(spark, tmp_path):
+    papers = spark.range(2000).selectExpr("md5(string(id % 1500)) AS id", "array(id) AS refs", "id AS position")
+    with session.temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        keyed_table.replace_papers(papers, str(tmp_path), order_by="position")
+    files = files_of(tmp_path)
+    assert len(files) == 8 and sum(files, []) == sorted(sum(files, []))
+
+
+def test_a_folder_of_unknown_layout_is_not_read_as_an_empty_table(spark, tmp_path):
+    spark.range(1).selectExpr("'a' AS row_key", "'b' AS refs_csv").write.parquet(str(tmp_path / "nested" / "rows"))
+    with pytest.raises(FileNotFoundError, match="neither snapshots nor Parquet"):
+        keyed_table.read_rows(spark, str(tmp_path))
+
+
 def test_range_export_splits_a_hot_key_over_files_in_one_order(spark, tmp_path):
     edges = spark.range(3000).selectExpr("IF(id % 2 = 0, 50, id % 101) AS cited", "id AS citing")
     read_back = exports.export_range_sorted(edges, ["cited", "citing"], str(tmp_path), files=6)

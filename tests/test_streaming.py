@@ -1,23 +1,25 @@
 """Streaming jobs give the batch answer however the feed is cut, ordered, stopped and replayed."""
 
+import json
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from citeweave.plans import closure_reports, loads
 from citeweave.queries import streams
 from citeweave.queries.inputs import store_path
-from citeweave.sources import tables
+from citeweave.sources import keyed_table, tables
+from citeweave.sources.merged_table import MergedTable
 from citeweave.streaming.citations import DistinctEdgesJob, MostCitedJob, ReferenceListsJob
 from citeweave.streaming.closure import ClosureJob
 from citeweave.streaming.feeds import read_feed, read_text_feed
 from citeweave.streaming.keyed_table import JsonFilesJob, JsonLoadJob, UpsertJob
-from citeweave.streaming.merged_table import MergedTable
 from tests import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_rows
+from tests.support import arrow_table, assert_matches_sql, assert_rows, rows
 
 
 class Feed:
@@ -77,9 +79,26 @@ def test_plain_json_files_load_in_order_of_arrival(spark, tmp_path):
     assert_rows(job.rejected.read(), [(3, "bad_json", "{cut")])
 
 
+def test_batch_jobs_read_a_streamed_table(spark, tmp_path):
+    arrivals, job = tmp_path / "arrivals", JsonFilesJob(spark, str(tmp_path / "a job"))
+    arrivals.mkdir()
+    # The records are made up for the test.
+    for number, lists in enumerate([{"a": [2], 2: [3]}, {"a": [2, 3, 3]}]):
+        lines = (json.dumps({"id": paper, "references": refs}) for paper, refs in lists.items())
+        (arrivals / f"{number}.json").write_text("\n".join(lines))
+        job.catch_up(read_text_feed(spark, str(arrivals)))
+    loads.load_dump(spark, str(arrivals), "json", str(tmp_path / "loaded"))
+    for table in (job.papers.path, str(tmp_path / "loaded")):
+        assert closure_reports.closure_from_table(spark, table).first().summary_line == "Count: 1, Total: 4"
+        assert_rows(closure_reports.closure_via_pair_files(spark, table, str(tmp_path / "pairs")), [(1, 1, 1, 4)])
+    with pytest.raises(FileExistsError, match="streaming job"):
+        loads.load_dump(spark, str(arrivals), "json", job.papers.path)
+
+
 def test_upserts(spark, tmp_path, awkward_dir):
     job = run_with_a_crash(spark, tmp_path, "paper_puts", UpsertJob, initial=store_path(awkward_dir))
     assert_matches_sql(job.result(), awkward_dir, streams.STREAM_UPSERT_STORE_SQL)
+    assert rows(keyed_table.read_rows(spark, job.papers.path)) == rows(job.result())
 
 
 def test_distinct_edges(spark, tmp_path, awkward_dir):
@@ -92,6 +111,16 @@ def test_most_cited(spark, tmp_path, awkward_dir):
     assert_matches_sql(job.result(), awkward_dir, f"SELECT * EXCLUDE (title) FROM ({streams.STREAM_MOST_CITED_SQL})")
 
 
+def test_most_cited_keeps_one_state_row_per_citation(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path / "feed", "citations"), MostCitedJob(spark, str(tmp_path / "job"))
+    feed.deliver([(1, 7, 3, datetime(2024, 1, 10)), (2, 7, 3, datetime(2024, 1, 12))])
+    feed.deliver([(3, 7, 3, datetime(2024, 1, 9)), (1, 7, 3, datetime(2024, 1, 10))])
+    query = job.start(feed.stream())
+    query.awaitTermination()
+    assert [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress] == [1, 1]
+    assert_rows(job.result(), [(date(2024, 1, day), 1, 3, 1) for day in range(3, 13)])
+
+
 def test_reference_lists(spark, tmp_path, awkward_dir):
     job = run_with_a_crash(spark, tmp_path, "citations", ReferenceListsJob)
     assert_matches_sql(job.result(), awkward_dir, streams.STREAM_REFERENCE_LISTS_SQL)
@@ -118,8 +147,27 @@ def test_merged_table_compacts_and_counts_replays_once(spark, tmp_path):
         return rows.selectExpr("sum(id) AS id")
 
     table = MergedTable(spark, str(tmp_path), "id BIGINT", add_up, compact_every=3)
-    for batch_id in (0, 1, 1, 2, 3, 3, 4):
+    for batch_id in (0, 1, 1, 2, 3, 3):
         table.upsert(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
-    assert_rows(table.read(), [(11111,)])
     assert_rows(table.unmerged(before=3), [(1,), (10,), (100,)])
+    table.upsert(spark.range(10000, 10001), 4)
+    assert_rows(table.read(), [(11111,)])
     assert_rows(table.unmerged(before=5), [(1111,), (10000,)])
+
+
+def test_small_batches_read_and_rewrite_only_their_buckets(spark, tmp_path):
+    def add_up(counts):
+        return counts.groupBy("key").agg(F.sum("n").alias("n"))
+
+    table = MergedTable(spark, str(tmp_path), "key BIGINT, n BIGINT", add_up, key="key")
+    table.upsert(spark.range(1000).selectExpr("id AS key", "1L AS n"), 0)
+    loaded, seven = set(table.read().inputFiles()), spark.range(7, 8)
+    [own_file] = table.unmerged(seven).inputFiles()
+    for batch_id in range(1, 19):
+        table.upsert(seven.selectExpr("id AS key", "1L AS n"), batch_id)
+
+    assert_rows(table.read(), [(key, 19 if key == 7 else 1) for key in range(1000)])
+    current = set(table.read().inputFiles())
+    assert len(loaded) == 16 and loaded - current == {own_file}
+    assert current - loaded == set(table.unmerged(seven).inputFiles())
+    assert len(list(tmp_path.rglob("*.parquet"))) == len(current) == 18
