@@ -44,11 +44,17 @@ FROM key_requests LEFT JOIN stored ON id = row_key WHERE request_kind = 'get'
 
 
 def scan_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first page of the keyed table in key order."""
-    return keyed_reads.scan_range(stored_papers(spark, data_dir), start="")
+    """One page of the keyed table in key order, from the key of the first ``scan`` request that names one."""
+    keyed = _requests(spark, data_dir, "scan").where("row_key != ''")
+    [start] = keyed.agg(F.min_by("row_key", "request_id")).first()
+    return keyed_reads.scan_range(stored_papers(spark, data_dir), start or "")
 
 
-SCAN_RANGE_SQL = f"WITH {STORED_CTES} SELECT id, refs FROM stored ORDER BY id LIMIT 50"
+SCAN_RANGE_SQL = f"""
+WITH {STORED_CTES},
+request AS (SELECT min_by(row_key, request_id) AS start FROM key_requests WHERE request_kind = 'scan' AND row_key <> '')
+SELECT id, refs FROM stored, request WHERE id >= coalesce(start, '') ORDER BY id LIMIT 50
+"""
 
 
 def scan_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
