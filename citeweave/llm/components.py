@@ -33,10 +33,11 @@ def component_labels(links: DataFrame) -> DataFrame:
     levels = []
     while not levels or not links.isEmpty():
         ends = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        in_order = ends.repartitionByRange("a", "b").sortWithinPartitions("a")
+        in_order = ends.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
         rooted = in_order.mapInArrow(_roots_in_slabs, "id long, root long")
         # A node has at most one root per slab.
-        level = materialize(rooted.groupBy("id").agg(F.min("root").alias("label"), F.collect_set("root").alias("roots")))
+        roots = rooted.groupBy("id").agg(F.collect_set("root").alias("roots"))
+        level = materialize(roots.withColumn("label", F.array_min("roots")))
         levels.append(level.select("id", "label"))
         links = level.selectExpr("label AS a", "explode(roots) AS b").where("a != b")
     return follow_labels(levels).toDF("node", "label")

@@ -1,44 +1,33 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-The join rests on the segments of ``citeweave.llm.pigeonhole`` throughout:
-
-1. Equal sets are reduced to one, and a screen over all segment subsets drops the sets that can have no partner.
-2. The rest are laid out in blocks by their smallest hash, which puts most partners in the same block.
-3. Each set probes its cheapest segments, by their counts in all blocks, and visits the blocks that share them.
-4. A block indexes its subsets and their one-deletion neighbourhoods, allocates each visitor's allowances by
-   cost, and verifies the candidates on the whole sets.
-
-Sets visit the first block of each probed list in one round, and the other blocks in a second. A pair that links
-already connect is never verified, so a large group of near copies costs work in proportion to its size.
+Equal sets are reduced to one. The rest takes two passes, both on the segments of ``citeweave.llm.pigeonhole``:
+``jaccard_screen`` drops the sets that can have no partner, and ``jaccard_blocks`` indexes, probes and verifies
+the others. These are laid out in blocks by their smallest hash, which puts most partners in the same block.
 """
 
-from collections.abc import Iterator
-from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citeweave import session
-from citeweave.llm.arrays import from_lists, row_numbers, to_lists
-from citeweave.llm.components import component_labels, smallest_per_component
+from citeweave.llm.components import smallest_per_component
+from citeweave.llm.jaccard_blocks import BlockTasks, connect
 from citeweave.llm.jaccard_screen import contested_texts, screening_key
-from citeweave.llm.pigeonhole import Scheme, SegmentIndex
-from citeweave.llm.rows import apply_to_groups, carry, document_key, join_groups, uncarry, used_salts, with_salt
+from citeweave.llm.pigeonhole import Scheme
+from citeweave.llm.rows import carry, document_key, fetch, join_groups, one_row_per, uncarry, used_salts, with_salt
 from citeweave.llm.shingles import shingle_sets
 from citeweave.llm.words import slices
 from citeweave.operators.ordering import running_total
-from citeweave.operators.skew import lookup_join
 from citeweave.sources.scratch import materialize
 
 # A set weighs its shingles and this much more, which bounds the number of tiny sets in a block.
 _SET_OVERHEAD = 64
-_VISITORS_PER_MEMBER = 4
-_SETS_AT_ONCE = 256
+# Every step ends in a written table, after which its shuffle files are of no more use.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -60,6 +49,7 @@ def near_duplicates(
 
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks the document that has it. Shingles
     are compared by 64-bit hashes. A block holds about ``block_weight`` of them, or one set of any size.
+    ``docs`` is read three times, so it should be a table rather than a plan with shuffles.
 
     A text with fewer than ``width`` words is one shingle. Null and blank texts have none, link with nothing and
     are kept. Null ids count as the largest, and equal ids are ordered by a hash of the text. Rows that agree in
@@ -68,39 +58,40 @@ def near_duplicates(
     scheme = Scheme(threshold)
     with session.temporary_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
         rows = docs.select(document_key(), _profile(width).alias("set")).select("key", "set.*")
-        rows = materialize(with_salt(rows, "key"))
-        distinct = rows.where("size > 0").groupBy("digest", "size", "smallest_hash")
+        rows = materialize(with_salt(rows, "key").withColumn("weight", F.col("size") + _SET_OVERHEAD))
+        distinct = rows.where("size > 0").groupBy("digest", "weight", "smallest_hash")
         distinct = materialize(distinct.agg(F.min("key").alias("first"), used_salts()))
-        [weight] = rows.agg(F.sum(_weight())).first()
 
-        contested = materialize(contested_texts(docs, scheme, width, weight or 0))
-        nodes = distinct.select("digest", "size", "smallest_hash", "first", screening_key(F.col("first.text_hash")))
-        nodes = nodes.join(contested, "screening_key", "left_semi")
-        nodes = materialize(running_total(nodes, ["smallest_hash", "digest"], _weight(), "node"))
-        sets = materialize(_sets(docs, nodes, width).withColumn("block", F.expr(f"node DIV {block_weight}")))
-        links, labels = _connect(sets, scheme, block_weight)
+        [weight] = rows.selectExpr("nvl(sum(weight), 0)").first()
+        nodes = _lay_out(distinct, materialize(contested_texts(docs, scheme, width, weight)), block_weight)
+        # Sets travel as their texts, which take half the space.
+        sets = fetch(docs.select(document_key().alias("first"), "text"), nodes, "first", once=True)
+        sets = materialize(sets.select("node", "block", "weight", "text"))
+        links, labels = connect(sets, BlockTasks(scheme, width), block_weight)
 
     leaders = smallest_per_component(labels.join(nodes, "node"), "first").select("digest", "smallest")
     leaders = distinct.join(leaders, "digest", "left").selectExpr("digest", "salts", "nvl(smallest, first) AS leader")
     documents = join_groups(rows, leaders, "digest", how="left").withColumn("leader", F.coalesce("leader", "key"))
+    columns = ["key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "key = leader AS kept", "key"]
     for end, name in (("a", "doc_id"), ("b", "other_id")):
         links = links.join(nodes.select("node", "first.doc_id").toDF(end, name), end)
-    return NearDuplicates(
-        documents.selectExpr("key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "key = leader AS kept", "key"),
-        links.select("doc_id", "other_id", "jaccard"),
-    )
+    return NearDuplicates(documents.selectExpr(*columns), links.select("doc_id", "other_id", "jaccard"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps. Of rows that agree in id and text, one stays."""
     kept = near_duplicates(docs, threshold, width).documents.where("kept").select("key")
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    survivors = carry(docs, document_key()).join(kept, "key", "left_semi")
-    return uncarry(survivors.withColumn("repeat", repeat).where("repeat = 1"))
+    documents = one_row_per(carry(docs, document_key()), "key", order=F.xxhash64(F.col("row").cast("string")))
+    return uncarry(documents.join(kept.distinct(), "key"))
 
 
-def _weight() -> Column:
-    return F.col("size") + _SET_OVERHEAD
+def _lay_out(distinct: DataFrame, contested: DataFrame, block_weight: int) -> DataFrame:
+    """``(node, block, weight, digest, first)`` for the contested sets. Their numbers are a one-to-one hash."""
+    keyed = distinct.drop("salts").select("*", screening_key(F.col("first.text_hash")))
+    chosen = keyed.join(contested, "screening_key", "left_semi")
+    placed = running_total(chosen, ["smallest_hash", "digest"], F.col("weight"), "before")
+    numbered = placed.withColumns({"node": F.xxhash64("before"), "block": F.expr(f"before DIV {block_weight}")})
+    return materialize(numbered.select("node", "block", "weight", "digest", "first"))
 
 
 def _profile(width: int) -> Column:
@@ -115,108 +106,3 @@ def _profile(width: int) -> Column:
         return pa.array(profiles, pa.struct({"size": pa.int64(), "smallest_hash": pa.int64(), "digest": pa.binary()}))
 
     return profile("text")
-
-
-def _sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """``(node, size, tokens)``, made anew from the texts, which are smaller than the sets of all documents."""
-
-    @F.arrow_udf("array<long>")
-    def tokens_of(texts: pa.Array) -> pa.Array:
-        parts = (shingle_sets(texts[part], width) for part in slices(texts))
-        return pa.concat_arrays([to_lists(tokens.view(np.int64), offsets) for tokens, offsets in parts])
-
-    texts = docs.select(document_key(), "text").join(nodes.selectExpr("first AS key", "node", "size"), "key")
-    once = texts.withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key"))).where("repeat = 1")
-    return once.select("node", "size", tokens_of("text").alias("tokens"))
-
-
-def _connect(sets: DataFrame, scheme: Scheme, block_weight: int) -> tuple[DataFrame, DataFrame]:
-    """The verified links of both rounds, and ``(node, label)`` for all sets."""
-    postings = materialize(_shared_postings(sets, scheme))
-    verify = partial(_verify, scheme=scheme, block_weight=block_weight)
-    visits = postings.where("probed AND first_block != block").selectExpr("node", "size", "first_block AS block")
-    links = verify(sets.selectExpr("*", "node AS label"), visits, at_home=True)
-    labels = sets.select("node").join(component_labels(links), "node", "left")
-    labels = materialize(labels.withColumn("label", F.coalesce("label", "node")))
-
-    more_links = verify(sets.join(labels, "node"), _remaining_visits(postings.join(labels, "node")), at_home=False)
-    merged = component_labels(more_links.selectExpr("label_a AS a", "label_b AS b")).toDF("label", "merged")
-    labels = lookup_join(labels, merged, "label", "left").selectExpr("node", "nvl(merged, label) AS label")
-    return links.union(more_links), labels
-
-
-def _shared_postings(sets: DataFrame, scheme: Scheme) -> DataFrame:
-    """The segments that occur in several blocks. A set at home has ``probed`` all but its costliest spare ones."""
-    postings = sets.mapInArrow(partial(_postings, scheme), "node long, size long, block long, signature long, spare long")
-    postings = with_salt(postings, "block")
-    lists = postings.groupBy("signature").agg(
-        F.min("block").alias("first_block"), F.max("block").alias("last_block"), F.count("*").alias("cost"), used_salts()
-    )
-    shared = join_groups(postings, lists.where("first_block < last_block"), "signature")
-    place = F.row_number().over(Window.partitionBy("node", "spare").orderBy(F.desc("cost"), "signature"))
-    probed = (place > F.col("spare")).eqNullSafe(True)
-    return shared.select("signature", "node", "size", "block", "first_block", probed.alias("probed"))
-
-
-def _postings(scheme: Scheme, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (whole[first : first + _SETS_AT_ONCE] for whole in batches for first in range(0, len(whole), _SETS_AT_ONCE)):
-        tokens, offsets = from_lists(batch["tokens"])
-        segments = scheme.cut(tokens.view(np.uint64), offsets)
-        sizes, entries = np.diff(offsets)[segments.sets], row_numbers(segments.offsets)
-        spare = np.diff(segments.offsets) - scheme.max_distance(sizes, sizes) - 1
-        postings = batch.select(["node", "size", "block"]).take(segments.sets[entries])
-        postings = postings.append_column("signature", pa.array(segments.signatures.view(np.int64)))
-        yield postings.append_column("spare", pa.array(spare[entries], mask=segments.is_guest[entries] == 1))
-
-
-def _remaining_visits(postings: DataFrame) -> DataFrame:
-    """Each probe's other blocks, except those in which its list holds only sets of its own component."""
-    needed = postings.join(postings.where("probed").select("signature").distinct(), "signature", "left_semi")
-    parts = needed.where("block != first_block").groupBy("signature", "block")
-    parts = parts.agg(F.expr("IF(min(label) = max(label), min(label), NULL) AS sole_label"))
-    pages = parts.groupBy("signature", "sole_label", F.expr("block DIV 65536")).agg(F.collect_list("block").alias("blocks"))
-    open_lists = postings.where("probed").join(pages, "signature").where("NOT label <=> sole_label")
-    visits = open_lists.selectExpr("node", "size", "block AS home", "explode(blocks) AS block")
-    return visits.where("block != home").drop("home")
-
-
-def _verify(sets: DataFrame, visits: DataFrame, *, at_home: bool, scheme: Scheme, block_weight: int) -> DataFrame:
-    """Probe blocks with their ``visits`` and, if ``at_home``, their own sets. A much visited block is copied."""
-    visits = materialize(with_salt(visits.distinct(), "node"))
-    shifts = F.ceil(F.sum(_weight()) / (_VISITORS_PER_MEMBER * block_weight)).alias("shifts")
-    demand = visits.groupBy("block").agg(shifts, used_salts())
-    visitors = join_groups(visits, demand, "block").join(sets.select("node", "label", "tokens"), "node")
-    visitors = visitors.selectExpr(
-        "block", "node", "label", "tokens", "pmod(xxhash64(1, node), shifts) AS shift", "false AS indexed", "true AS probes"
-    )
-    members = sets.join(demand.select("block", "shifts"), "block", "left" if at_home else "inner").selectExpr(
-        "block", "node", "label", "tokens", "explode(sequence(0, nvl(shifts, 1) - 1)) AS shift", "true AS indexed"
-    )
-    meetings = visitors.union(members.withColumn("probes", (F.col("shift") == 0) & F.lit(at_home)))
-    schema = "a long, b long, label_a long, label_b long, jaccard double"
-    return materialize(apply_to_groups(meetings.groupBy("block", "shift"), partial(_link_block, scheme), schema))
-
-
-def _link_block(scheme: Scheme, table: pa.Table) -> pa.Table:
-    """Verify each probe's candidates in doubling portions, passing over those that it has become connected to."""
-    table = table.sort_by([("indexed", "descending"), ("node", "ascending")])
-    nodes, labels, indexed, probes = (table[name].to_numpy() for name in ("node", "label", "indexed", "probes"))
-    tokens, offsets = from_lists(table["tokens"])
-    tokens, members = tokens.view(np.uint64), indexed.sum()
-    index = SegmentIndex(scheme, tokens[: offsets[members]], offsets[: members + 1])
-
-    groups, pairs, similarities = labels.copy(), [], []
-    for probe in np.flatnonzero(probes):
-        own = tokens[offsets[probe] : offsets[probe + 1]]
-        waiting, portion = index.candidates(own), 4
-        while len(waiting := waiting[groups[waiting] != groups[probe]]):
-            tried, waiting, portion = waiting[:portion], waiting[portion:], 2 * portion
-            overlaps = index.overlaps(own, tried)
-            similar = scheme.are_similar(overlaps, len(own), index.sizes[tried])
-            for partner, overlap in zip(tried[similar], overlaps[similar]):
-                if groups[partner] != groups[probe]:
-                    groups[groups == groups[probe]] = groups[partner]
-                    pairs.append((probe, partner))
-                    similarities.append(overlap / (len(own) + index.sizes[partner] - overlap))
-    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-    return pa.table({"a": nodes[a], "b": nodes[b], "label_a": labels[a], "label_b": labels[b], "jaccard": np.array(similarities)})

@@ -57,14 +57,11 @@ def _segments(scheme: Scheme, width: int, batch: pa.RecordBatch) -> tuple[np.nda
     """Each entry's owner and greatest distance to a partner, and each non-empty segment's entry and signature."""
     parts, known = [], 0
     for part in slices(batch["text"]):
-        tokens, offsets = shingle_sets(batch["text"][part], width)
-        segments = scheme.cut(tokens, offsets)
-        sizes, filled = np.diff(offsets)[segments.sets], np.diff(segments.token_offsets) > 0
+        segments = scheme.cut(*shingle_sets(batch["text"][part], width))
         owners = batch["screening_key"][part].to_numpy()[segments.sets] + segments.is_guest
-        home_tops = scheme.tops[np.searchsorted(scheme.tops, sizes)]
-        distances = scheme.max_distance(sizes, np.where(segments.is_guest, scheme.largest_partner(sizes), home_tops))
+        filled = np.diff(segments.token_offsets) > 0
         entries = known + row_numbers(segments.offsets)[filled]
-        parts.append((owners, distances, entries, scramble(segments.signatures[filled])))
+        parts.append((owners, segments.distances, entries, scramble(segments.signatures[filled])))
         known += len(owners)
     return tuple(map(np.concatenate, zip(*parts)))
 
@@ -78,7 +75,9 @@ def _occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return is_first, is_alone
 
 
-def _packed(hashes: np.ndarray, buckets: int, is_margin: bool, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+def _packed(
+    hashes: np.ndarray, buckets: int, is_margin: bool, owners: np.ndarray, values: np.ndarray
+) -> pa.RecordBatch:
     """One row per bucket, chosen by the high half of the hashes, with the low half of the values."""
     targets = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")

@@ -8,6 +8,8 @@ one is the other with a token deleted. Any allocation is exact, so each probe ta
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,10 +22,15 @@ _SPARE_SEGMENTS = 8
 
 @dataclass(frozen=True)
 class Segments:
-    """Sets cut into segments. An entry is a set in one band: at home in its own, or as a guest in the next."""
+    """Sets cut into segments. An entry is a set in one band: at home in its own, or as a guest in the next.
+
+    ``sets``, ``is_guest`` and ``distances``, the most by which a partner met in that band can differ, describe
+    the entries. ``offsets`` divides the ``signatures`` among them, and ``token_offsets`` the ``tokens`` among those.
+    """
 
     sets: np.ndarray
     is_guest: np.ndarray
+    distances: np.ndarray
     offsets: np.ndarray
     signatures: np.ndarray
     token_offsets: np.ndarray
@@ -74,7 +81,28 @@ class Scheme:
         token_offsets = offsets_of(np.bincount(cells, minlength=entry_offsets[-1]))
         subset_sums = np.diff(np.insert(np.cumsum(tokens), 0, 0)[token_offsets])
         signatures = scramble(ranges(bands + 1 << 32, counts)) + subset_sums
-        return Segments(sets, is_guest, entry_offsets, signatures, token_offsets, tokens)
+        distances = self.max_distance(sizes, np.minimum(self.largest_partner(sizes), self.tops[bands]))
+        return Segments(sets, is_guest, distances, entry_offsets, signatures, token_offsets, tokens)
+
+
+def allocate(equal_costs: np.ndarray, neighbour_costs: np.ndarray, total: int) -> np.ndarray:
+    """An allowance of 0, 1 or 2 per segment, ``total`` in all, made of the cheapest units.
+
+    A segment's first unit costs the sets with an equal subset, and its second those that are one deletion away.
+    """
+    costs = np.concatenate([equal_costs, np.maximum(equal_costs, neighbour_costs)])
+    return np.bincount(np.argsort(costs, kind="stable")[:total] % len(equal_costs), minlength=len(equal_costs))
+
+
+class _Lists(NamedTuple):
+    """One inverted list for each signature that was looked up."""
+
+    postings: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+
+    def sets(self, chosen: np.ndarray) -> np.ndarray:
+        return self.postings[ranges(self.starts[chosen], self.counts[chosen])]
 
 
 class _Postings:
@@ -84,9 +112,9 @@ class _Postings:
         order = np.argsort(signatures)
         self.signatures, self.sets = signatures[order], sets[order]
 
-    def find(self, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def find(self, signatures: np.ndarray) -> _Lists:
         starts = np.searchsorted(self.signatures, signatures)
-        return starts, np.searchsorted(self.signatures, signatures, "right") - starts
+        return _Lists(self.sets, starts, np.searchsorted(self.signatures, signatures, "right") - starts)
 
 
 class SegmentIndex:
@@ -100,28 +128,27 @@ class SegmentIndex:
         self._deletions = _Postings(segments.deletions(), np.repeat(owners, np.diff(segments.token_offsets)))
         self._vocabulary, self._token_numbers = np.unique(tokens, return_inverse=True)
 
-    def candidates(self, tokens: np.ndarray) -> np.ndarray:
-        """Indexed sets, among them all that are similar to the given one and not larger."""
+    def candidates(self, tokens: np.ndarray, larger_too: bool = True) -> np.ndarray:
+        """Indexed sets, among them all that are similar to the given one; or only those that are not larger."""
         size = len(tokens)
-        probe = self.scheme.cut(tokens, np.array([0, size]), guests=False)
+        probe = self.scheme.cut(tokens, np.array([0, size]), guests=larger_too)
         equal = self._subsets.find(probe.signatures)
         one_more = self._deletions.find(probe.signatures)
         one_less = self._subsets.find(probe.deletions())
 
-        # A segment's second unit of allowance never ranks before its first, so the cheapest units are an allocation.
-        second_costs = np.maximum(equal[1], one_more[1] + row_sums(one_less[1], probe.token_offsets))
-        units = np.argsort(np.concatenate([equal[1], second_costs]), kind="stable")
-        units = units[: self.scheme.max_distance(size, size) + 1]
-        allowances = np.bincount(units % len(second_costs), minlength=len(second_costs))
-
+        neighbours = one_more.counts + row_sums(one_less.counts, probe.token_offsets)
+        allowances = np.concatenate(
+            [
+                allocate(equal.counts[first:end], neighbours[first:end], distance + 1)
+                for (first, end), distance in zip(pairwise(probe.offsets), probe.distances)
+            ]
+        )
         found = np.zeros(len(self.sizes), bool)
-        for postings, (starts, counts), chosen in (
-            (self._subsets, equal, allowances > 0),
-            (self._deletions, one_more, allowances > 1),
-            (self._subsets, one_less, np.repeat(allowances > 1, np.diff(probe.token_offsets))),
-        ):
-            found[postings.sets[ranges(starts[chosen], counts[chosen])]] = True
-        return np.flatnonzero(found & (self.sizes <= size) & (self.scheme.largest_partner(self.sizes) >= size))
+        found[equal.sets(allowances > 0)] = True
+        found[one_more.sets(allowances > 1)] = True
+        found[one_less.sets(np.repeat(allowances > 1, np.diff(probe.token_offsets)))] = True
+        largest = self.scheme.largest_partner(size) if larger_too else size
+        return np.flatnonzero(found & (self.sizes <= largest) & (self.scheme.largest_partner(self.sizes) >= size))
 
     def overlaps(self, tokens: np.ndarray, sets: np.ndarray) -> np.ndarray:
         """The exact number of tokens that the given set shares with each of some indexed ``sets``."""

@@ -27,7 +27,8 @@ def expected_rows(texts, percent=80, width=5):
         for (a, x), (b, y) in combinations(sets.items(), 2)
         if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)) > 0 and 100 * len(x & y) >= percent * len(x | y)
     ]
-    return [(number, len(sets[number]), root, root == number) for number, root in smallest_reachable(sets, links).items()]
+    roots = smallest_reachable(sets, links)
+    return [(number, len(sets[number]), root, root == number) for number, root in roots.items()]
 
 
 def edited(rng, text, edits):
@@ -49,7 +50,8 @@ def test_the_index_finds_pairs_exactly_at_the_threshold(threshold):
         # Decoys make the lists of some segments long, so that the allocation prefers deletions elsewhere.
         sets = [partner, *[probe[: size // 2 + 1]] * 9]
         index = SegmentIndex(scheme, np.concatenate(sets), offsets_of(list(map(len, sets))))
-        assert 0 in index.candidates(probe)
+        assert 0 in index.candidates(probe, larger_too=False)
+        assert 0 in SegmentIndex(scheme, probe, offsets_of([size])).candidates(partner)
         assert index.overlaps(probe, np.array([0])) == shared and scheme.are_similar(shared, size, len(partner))
 
 
@@ -57,7 +59,8 @@ def test_the_index_finds_pairs_exactly_at_the_threshold(threshold):
 def test_against_all_pairs(spark, percent, width, block_weight):
     rng = random.Random(block_weight)
     passage, popular = prose(rng, 60), prose(rng, 120)
-    originals = [prose(rng, rng.choice([1, 4, 9, 25, 70, 300])) + f" {passage}" * (rng.random() < 0.3) for _ in range(90)]
+    lengths = (rng.choice([1, 4, 9, 25, 70, 300]) for _ in range(90))
+    originals = [prose(rng, length) + f" {passage}" * (rng.random() < 0.3) for length in lengths]
     texts = [edited(rng, text, rng.randint(0, 1 + len(text) // 400)) for text in rng.choices(originals, k=260)]
     texts += [edited(rng, popular, rng.randint(1, 4)) for _ in range(130)]
     chain = prose(rng, 400).split()
