@@ -23,6 +23,7 @@ from citeweave.llm.rows import apply_to_groups, join_groups, used_salts, with_sa
 from citeweave.sources.scratch import materialize
 
 _TILE = ("pool", "low", "high")
+_LINKS = "a long, b long, links long"
 _ROWS_AT_ONCE = 256
 _COMPONENTS_AT_ONCE = 1 << 21
 # Sums of this many products of int8 codes stay below 2**24, where float32 arithmetic on integers is exact.
@@ -62,13 +63,13 @@ def near_duplicates(vectors: DataFrame, threshold: float, block_rows: int = 2048
     distinct = materialize(distinct.withColumn("node", F.xxhash64(F.monotonically_increasing_id())))
 
     suspects = _screen(distinct, threshold, block_rows).join(distinct.select("node", "embedding", "copies"), "node")
-    found = materialize(apply_to_groups(_by_tile(suspects), partial(_link_tile, threshold), "a long, b long, links long"))
+    found = materialize(apply_to_groups(_by_tile(suspects), partial(_link_tile, threshold), _LINKS))
     labels = component_labels(found).join(distinct.select("node", "first_id"), "node")
     names = smallest_per_component(labels, "first_id").select("node", "smallest")
     counts = found.groupBy(F.col("b").alias("node")).agg(F.sum("links").alias("links"))
-    outcomes = distinct.join(names.join(counts, "node"), "node", "left").selectExpr(
-        "label", "embedding", "salts", "copies - 1 + nvl(links, 0) AS n_links", "nvl(smallest, first_id) AS component_id"
-    )
+    totals = ["copies - 1 + nvl(links, 0) AS n_links", "nvl(smallest, first_id) AS component_id"]
+    outcomes = distinct.join(names.join(counts, "node"), "node", "left")
+    outcomes = outcomes.selectExpr("label", "embedding", "salts", *totals)
     compared = join_groups(members, outcomes, "label", "embedding").select("vec_id", "n_links", "component_id")
     result = compared.union(rows.where("NOT usable").selectExpr("vec_id", "0L", "vec_id"))
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))

@@ -49,7 +49,9 @@ class ExactDeduplication(StreamingJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         """Each batch's documents, and beside them the state entries that they created or hit."""
         sha256 = F.unhex(F.sha2(normalised("text"), 256)).alias("sha256")
-        arrivals = feed.select("doc_id", _locator(), sha256).withColumn("digest", F.substring("sha256", 1, self.key_bytes))
+        digest = F.substring("sha256", 1, self.key_bytes)
+        arrivals = feed.select("doc_id", _locator(), sha256).withColumn("digest", digest)
+        # The time is that of the micro-batch, so a later document never displaces an entry.
         first = F.min(F.struct("batch_time", "doc_id", "locator")).alias("first")
         state = arrivals.withColumn("batch_time", F.current_timestamp()).groupBy("digest").agg(first)
         return arrivals.unionByName(state, allowMissingColumns=True)
@@ -69,7 +71,8 @@ class ExactDeduplication(StreamingJob):
             F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "locator").alias("document"),
         )
         members = with_salt(members, "document")
-        groups = members.groupBy("content").agg(F.min("document").alias("keeper"), F.count("*").alias("size"), used_salts())
+        keeper = F.min("document").alias("keeper")
+        groups = members.groupBy("content").agg(keeper, F.count("*").alias("size"), used_salts())
         return join_groups(members, groups, "content").selectExpr(
             "document.doc_id",
             "keeper.doc_id AS keep_id",

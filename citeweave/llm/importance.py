@@ -48,9 +48,8 @@ def resample(
     weighed = raw.select("doc_id", noise.alias("noise"), _weigh(raw, ratios).alias("sums"))
     tokens, log_weight = F.col("sums.n_tokens"), F.col("sums.log_ratio")
     log_weight = F.when(tokens > 0, log_weight * common_length / tokens if common_length else log_weight)
-    keys = WorkingTable(
-        weighed.select("doc_id", tokens, log_weight.alias("log_weight"), (log_weight + F.col("noise")).alias("gumbel_key"))
-    )
+    gumbel_key = (log_weight + F.col("noise")).alias("gumbel_key")
+    keys = WorkingTable(weighed.select("doc_id", tokens, log_weight.alias("log_weight"), gumbel_key))
     wanted = round(share * keys.frame.count())
     ranked = number_rows(keys.frame, [F.desc_nulls_last("gumbel_key"), F.asc_nulls_last("doc_id")], "rank")
     keys.discard()

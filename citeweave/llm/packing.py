@@ -103,12 +103,10 @@ def assemble(docs: DataFrame, pieces: DataFrame, tokenizer: Tokenizer, padding:
     ``input_ids`` is padded to the sequence's length; ``offsets`` says where each of ``doc_ids`` begins in it.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["doc_id", "text_hash"])
-    tokens = texts.select(
-        F.struct("doc_id", "text_hash").alias("document"),
-        F.array_append(tokenizer.encode("text"), tokenizer.end_of_text).alias("ids"),
-    )
+    document = F.struct("doc_id", "text_hash").alias("document")
+    tokens = texts.select(document, F.array_append(tokenizer.encode("text"), tokenizer.end_of_text).alias("ids"))
     place = F.struct("sequence_id", "sequence_length", "offset", "doc_id", "token_start", "n_tokens")
-    places = pieces.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(F.collect_list(place).alias("places"))
+    places = pieces.groupBy(document).agg(F.collect_list(place).alias("places"))
     filled = places.join(tokens, "document").selectExpr(
         "inline(transform(places, p -> struct(p.sequence_id, p.sequence_length, p.offset, p.doc_id,"
         " slice(ids, int(p.token_start) + 1, int(p.n_tokens)) AS ids)))"

@@ -78,7 +78,8 @@ class BlobLedger:
 
     def entries(self) -> DataFrame:
         """``(blob, rules, findings)``: one row for each time that some rule versions were run on a blob."""
-        scans = [filesystem.join(self.folder, name) for name in filesystem.list_names(self.spark, self.folder, "scan-*")]
+        names = filesystem.list_names(self.spark, self.folder, "scan-*")
+        scans = [filesystem.join(self.folder, name) for name in names]
         complete = [scan for scan in scans if filesystem.exists(self.spark, filesystem.join(scan, "_COMPLETE"))]
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(*complete)
 

@@ -5,6 +5,7 @@ length and the SHA-1 of the payload up to its end, so the last chunk describes t
 the files through ``pyarrow.fs``, which reaches local, HDFS, S3 and GCS paths.
 """
 
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -88,7 +89,8 @@ def write_pages(
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.regexp_replace(F.coalesce(F.nullif(F.col("url"), F.lit("")), F.lit("about:blank")), r"[\x00-\x20]", "%20")
-    captures = pages.select("page_id", url.alias("url"), payload.alias("payload"), F.sha2(payload, 256).alias("content"))
+    captures = pages.select("page_id", url.alias("url"), payload.alias("payload"))
+    captures = captures.withColumn("content", F.sha2("payload", 256))
     captures = captures.withColumn("capture", F.md5(F.to_json(F.struct("page_id", "url", "content"))))
 
     candidates = with_salt(captures.where(F.length("payload") >= min_revisit_bytes).drop("payload"), "capture")
@@ -97,7 +99,8 @@ def write_pages(
         F.max(F.struct("page_id", "capture", "url")).alias("original"), F.count("*").alias("copies"), used_salts()
     )
     repeated = join_groups(candidates.frame, originals.where("copies > 1"), "content")
-    repeated = candidates.replaced_by(repeated.dropDuplicates(["content", "salt", "capture"]).select("capture", "original"))
+    repeated = repeated.dropDuplicates(["content", "salt", "capture"]).select("capture", "original")
+    repeated = candidates.replaced_by(repeated)
 
     repeat = F.row_number().over(Window.partitionBy("capture").orderBy("capture"))
     records = captures.join(repeated.frame, "capture", "left").withColumn("repeat", repeat)
@@ -166,7 +169,7 @@ def _as_chunks(records: DataFrame, captured_at: str, chunk_bytes: int) -> DataFr
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
     starts = F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes))
     pieces = F.transform(starts, lambda start: F.substring("payload", start, chunk_bytes))
-    headed = records.select("record_id", F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines).alias("headers"), "http_head", "payload")
+    headed = records.withColumn("headers", F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines))
     return headed.select("record_id", "headers", "http_head", F.posexplode(pieces).alias("chunk_no", "data"))
 
 
@@ -195,7 +198,8 @@ def _publish(ordered_chunks: DataFrame, output: str, file_bytes: int) -> str:
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path, safe="/:@"))
+    """Hadoop has several names for S3, and Arrow one."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
 def _write_files(folder: str, file_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

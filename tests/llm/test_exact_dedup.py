@@ -22,7 +22,8 @@ def test_batches_a_crash_and_colliding_digests(spark, tmp_path):
     rng, source, folder = random.Random(0), str(tmp_path / "source"), str(tmp_path / "job")
 
     def arrive(ids):
-        texts = [f"text{rng.choice([' ', '  ', chr(10), ' ' + chr(9)])}{rng.choice([0, rng.randrange(300)])}" for _ in ids]
+        gaps = rng.choices([" ", "  ", "\n", " \t"], k=len(ids))
+        texts = [f"text{gap}{rng.choice([0, rng.randrange(300)])}" for gap in gaps]
         documents(spark, zip(ids, texts)).coalesce(1).write.mode("append").parquet(source)
 
     class Crashing(ExactDeduplication):

@@ -38,7 +38,8 @@ def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     kept = Counter(row.doc_id % 2 for row in found.where("kept").collect())
     assert kept.total() == 800
     assert kept[0] / 800 == pytest.approx(0.8, abs=0.05)
-    assert rows(found) == rows(importance.resample(docs.repartition(3), target, 0.02, smoothing=1e-6, common_length=None))
+    again = importance.resample(docs.repartition(3), target, 0.02, smoothing=1e-6, common_length=None)
+    assert rows(found) == rows(again)
 
 
 def test_held_out_labels_are_predicted(spark, medium_dir):

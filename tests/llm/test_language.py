@@ -13,7 +13,10 @@ from tests.support import plan_of, rows
 def labelled(rng, count, words, wrong=0.0):
     languages = ["en", "en", "en", "de", "fr"]
     spoken = rng.choices(languages, k=count)
-    return [(n, prose(rng, words, lang), rng.choice(languages) if rng.random() < wrong else lang) for n, lang in enumerate(spoken)]
+    return [
+        (number, prose(rng, words, lang), rng.choice(languages) if rng.random() < wrong else lang)
+        for number, lang in enumerate(spoken)
+    ]
 
 
 @pytest.fixture(scope="module")

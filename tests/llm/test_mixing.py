@@ -34,7 +34,8 @@ def assert_on_target(mixed, records):
     for _, text, source in records:
         sizes[source] += len(words_of(text))
     found = mixed.select("doc_id", "source", "size", "source_size", "target", "copies", "taken").collect()
-    assert Counter((row.doc_id, row.size) for row in found) == Counter((n, len(words_of(text))) for n, text, _ in records)
+    word_counts = Counter((number, len(words_of(text))) for number, text, _ in records)
+    assert Counter((row.doc_id, row.size) for row in found) == word_counts
     assert all(row.copies in (0, 1, 2) and row.taken == row.copies * row.size for row in found)
     for source, target in expected_targets(sizes).items():
         own = [row for row in found if row.source == source]

@@ -32,7 +32,8 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
 
 
 def test_a_run_packs_tightly(spark, small_dir):
-    sequences = corpus_pipeline.run(spark, small_dir).groupBy("sequence_id", "sequence_length").sum("n_tokens").collect()
+    pieces = corpus_pipeline.run(spark, small_dir)
+    sequences = pieces.groupBy("sequence_id", "sequence_length").sum("n_tokens").collect()
     assert 0.98 < sum(tokens for *_, tokens in sequences) / sum(length for _, length, _ in sequences) <= 1
 
 

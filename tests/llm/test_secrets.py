@@ -42,7 +42,8 @@ def test_the_query_against_plain_python(spark, medium_dir, odd_docs, tmp_path):
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     ledger = secrets.BlobLedger(spark, str(tmp_path))
     assign, access, _ = secrets.BASE_RULES
-    history = [("a", 1, "token=abcdef"), ("a", 2, "cleaned"), ("copy of a", 1, "token=abcdef"), ("a", 1, "token=abcdef")]
+    leaky = "token=abcdef"
+    history = [("a", 1, leaky), ("a", 2, "cleaned"), ("copy of a", 1, leaky), ("a", 1, leaky)]
 
     def scan(*rules):
         found = ledger.scan(frame_of(spark, history, VERSIONS), rules).selectExpr("path", "inline(findings)")

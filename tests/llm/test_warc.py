@@ -25,7 +25,8 @@ def digest(data):
 
 def record(number, block, content_type="application/octet-stream"):
     """A record as another writer might make it; all of it is made up for the tests."""
-    head = f"WARC/1.0\r\nwarc-record-id: <urn:x:{number}>\r\nContent-Type: {content_type}\r\nContent-Length: {len(block)}"
+    fields = [f"warc-record-id: <urn:x:{number}>", f"Content-Type: {content_type}", f"Content-Length: {len(block)}"]
+    head = "\r\n".join(["WARC/1.0", *fields])
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -76,7 +77,8 @@ def test_chunks_carry_running_digests_and_survive_a_rewrite(spark, tmp_path):
 
 
 def test_archives_of_other_writers_are_read(spark, tmp_path):
-    content = record(1, b"\x00\r\n\r\nbytes") + record(2, b"HTTP/1.1 200 OK\r\n\r\nbody", "application/http") + record(3, b"")
+    response = record(2, b"HTTP/1.1 200 OK\r\n\r\nbody", "application/http")
+    content = record(1, b"\x00\r\n\r\nbytes") + response + record(3, b"")
     (tmp_path / "plain.warc").write_bytes(content)
     (tmp_path / "one member.warc.gz").write_bytes(gzip.compress(content))
     expected = [("<urn:x:1>", b"\x00\r\n\r\nbytes"), ("<urn:x:2>", b"body"), ("<urn:x:3>", b"")]
