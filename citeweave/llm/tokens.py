@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from citeweave.llm.arrays import offsets_of, row_sums, to_lists
 from citeweave.llm.words import cut, slices, utf8
 
-# The pattern by which byte-level BPE splits a text before it merges bytes.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern by which byte-level BPE splits a text before it merges bytes. White space is taken in pieces of
+# bounded length, because an endless run of it would overflow the stack of the matcher.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
 # Whether a byte can be the first of a white space character in UTF-8.
 _MAY_START_SPACE = np.array([byte <= 0x20 or byte in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 _SLICE_BYTES = 1 << 23

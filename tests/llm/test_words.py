@@ -49,6 +49,11 @@ def test_counting_tokens_by_words_is_exact(texts):
     assert tokens.count_by_words(ENCODING, sliced(texts)).tolist() == expected
 
 
+def test_millions_of_blanks_are_encoded_whole():
+    text = "a" + " " * 1_500_000 + "b" + "\n" * 1_500_000
+    assert ENCODING.decode(ENCODING.encode_ordinary(text)) == text
+
+
 @examples
 @given(TEXTS, st.integers(1, 50))
 def test_slices_cover_every_text_once(texts, size):
