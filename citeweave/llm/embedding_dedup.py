@@ -49,7 +49,7 @@ def near_duplicates(vectors: DataFrame, threshold: float, block_rows: int = 2048
 
     A row links with nothing if its label is null, or its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths never link. Repeated rows link with each other, and a
-    null id names a component only if that has no other.
+    null id names a component only if that has no other. Other columns are ignored; an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")

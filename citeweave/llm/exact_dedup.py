@@ -28,7 +28,8 @@ class ExactDeduplication(StreamingJob):
 
     Texts are equal if they are identical once ``normalised``, so null and empty texts are equal. Of equal
     texts the smallest id stays, whenever it arrives. A null id counts as the largest, and among repeated rows
-    the first by file and position stays. Other columns are not read.
+    the first by file and position stays. Texts of any length are compared whole, other columns are not read, and
+    an empty source gives no rows.
 
     ``key_bytes`` of the SHA-256 key the state. Fewer make it smaller and cause more collisions, which cost
     space in the table of sightings and never change the result.

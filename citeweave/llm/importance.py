@@ -39,7 +39,8 @@ def resample(
     borrows from the raw one. With an empty target all weights are therefore 1, and the sample is uniform.
 
     Null and blank texts have no weight, rank last and are never kept. Ties go to the smaller id, null last.
-    Repeated rows count every time and take consecutive ranks.
+    Repeated rows count every time and take consecutive ranks. Texts of any length count whole, other columns
+    are ignored, and an empty corpus gives no rows.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"share must be from 0 to 1, not {share}")

@@ -53,7 +53,8 @@ def near_duplicates(
 
     A text with fewer than ``width`` words is one shingle. Null and blank texts have none, link with nothing and
     are kept. Null ids count as the largest, and equal ids are ordered by a hash of the text. Rows that agree in
-    id and text are one document, and each gets the same result.
+    id and text are one document, and each gets the same result. Texts of any length are compared whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     scheme = Scheme(threshold)
     with session.temporary_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):

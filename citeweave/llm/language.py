@@ -63,7 +63,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text is rejected if its score is below the model's threshold; ``lang_pred`` is still the best guess. A
     null text or one without a letter is ``und`` with score 0, and rejected. A model that had no labels to
     learn from calls every text ``und`` and rejects no others. Ties go to the language that sorts first.
-    Rows are judged one by one, so repeats agree, and nothing is shuffled.
+    Rows are judged one by one, so repeats agree, and nothing is shuffled. Other columns pass through unless a
+    result has their name, and an empty table gives no rows.
     """
     scored = carry(docs, _has_letter().alias("has_letter"), _best_guess(docs, model).alias("guess"))
     known = F.col("has_letter") & F.lit(bool(model.languages))

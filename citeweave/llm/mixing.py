@@ -45,6 +45,8 @@ def mix(
 
     The null source is a source like any other, and one without a weight gets nothing. Documents of size 0,
     such as null texts, get no copy. Rows with the same id and text share one draw and are taken together.
+    A text is taken whole or not at all, however long. Other columns pass through unless a result has their name,
+    and an empty table gives no rows.
     """
     measure = F.greatest((word_count("text") if size is None else size).cast("long"), F.lit(0))
     measured = carry(

@@ -37,7 +37,8 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float], shar
     about ``shard_pieces``, which are packed independently; the result does not depend on the partitioning.
 
     Null and empty texts have no piece. Ids may be null or repeated: ``text_hash`` tells such documents apart,
-    and a repeated row is packed every time, as ``copy`` 0, 1 and so on. Ties are broken by hash.
+    and a repeated row is packed every time, as ``copy`` 0, 1 and so on. Ties are broken by hash. A long text
+    fills as many sequences as it needs, other columns are ignored, and an empty table gives no rows.
     """
     if not costs or min(costs) < 1:
         raise ValueError("costs must name at least one length, and only positive ones")

@@ -91,7 +91,8 @@ class BlobLedger:
         The other columns, such as a path and a revision, say where each version lies; they may be null, and
         a repeated row is reported every time. Findings are ``(kind, start, end)``, ordered by start and then as
         the ``rules`` are. Those of other rules or older versions stay in the ledger and are not reported.
-        Null content is the empty blob, and texts of any length are scanned whole.
+        Null content is the empty blob, and texts of any length are scanned whole. The two results replace columns
+        of their names, and an empty table gives no rows and no entry.
         """
         text = F.coalesce(versions[content].cast("string"), F.lit(""))
         addressed = carry(versions, text.alias("text"), F.unhex(F.sha2(text, 256)).alias("blob"))

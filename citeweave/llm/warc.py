@@ -85,7 +85,8 @@ def write_pages(
 
     Null html is an empty payload. A null id is left out of the record and counts as the smallest. A null or
     empty URL becomes ``about:blank``, and spaces and control characters in one become ``%20``. A repeated row
-    gets a record each time; where ids tie, a hash of the row picks the one response.
+    gets a record each time; where ids tie, a hash of the row picks the one response. Long payloads are written
+    in chunks, other columns are ignored, and an empty table gives a snapshot without files.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.regexp_replace(F.coalesce(F.nullif(F.col("url"), F.lit("")), F.lit("about:blank")), r"[\x00-\x20]", "%20")

@@ -4,7 +4,9 @@ import duckdb
 import pytest
 
 from citeweave.llm import queries
+from citeweave.llm.__main__ import main
 from citeweave.llm.tokens import load_encoding
+from citeweave.sources import snapshots
 from citeweave.sources.tables import table_path
 from tests.support import assert_rows
 
@@ -32,3 +34,8 @@ def test_packing_places_every_token(spark, small_dir):
     encoding, docs = load_encoding(), queries.read(spark, small_dir, "documents").collect()
     placed = queries.best_fit_packing(spark, small_dir).groupBy("doc_id").sum("n_tokens")
     assert_rows(placed, [(row.doc_id, len(encoding.encode_ordinary(row.text)) + 1) for row in docs])
+
+
+def test_the_command_line_writes_a_whole_result(spark, small_dir, tmp_path):
+    main(["secret_scan", small_dir, str(tmp_path)])
+    assert snapshots.read_table(spark, str(tmp_path)).count() == queries.read(spark, small_dir, "documents").count()
