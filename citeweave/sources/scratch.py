@@ -4,7 +4,9 @@ Writing an intermediate result there cuts its lineage and lets it outlive any ex
 the optimizer the true size of the result, which an RDD checkpoint would not.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -26,7 +28,9 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="citeweave-"))
+    own_folder = tempfile.mkdtemp(prefix="citeweave-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
