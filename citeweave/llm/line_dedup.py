@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.rows import carry, document_key, uncarry
-from citeweave.llm.suffix_array import SuffixArray
+from citeweave.llm.suffix_array import previous_matches
 from citeweave.sources.scratch import materialize
 
 _CLEANED = "text string, removed_lines long, removed_runs array<struct<first_line: long, end_line: long>>"
@@ -31,15 +31,15 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     Returns every row, with ``text`` cleaned, the number of ``removed_lines``, and ``removed_runs (first_line,
     end_line)``, counted from 0 in the old text with the end exclusive. A text that loses all its lines is
     empty; null and blank texts stay as they are. Null ids come last, and equal ids are ordered by a hash of the
-    text. Rows that agree in id and text are one document and get the same result.
+    text. Rows that agree in id and text are one document and get the same result. Runs may be of any length.
+    Other columns pass through unless a result has their name, and an empty table gives no rows.
     """
     lines = docs.select(document_key(), F.arrow_udf(_line_ids, "array<binary>")("text").alias("lines"))
     ordered = lines.dropDuplicates(["key"]).orderBy("key").withColumn("sequence", F.monotonically_increasing_id())
     corpus = materialize(ordered)
-    suffixes = SuffixArray.build(corpus.select("sequence", F.posexplode("lines").alias("offset", "symbol")))
 
     # Of the matches that end at the same line, only the longest is maximal.
-    matches = suffixes.previous_matches().repartition("sequence")
+    matches = previous_matches(corpus.selectExpr("sequence", "lines AS symbols")).repartition("sequence")
     maximal = matches.groupBy("sequence", F.expr("offset + length AS end")).agg(F.min("offset").alias("first"))
     runs = maximal.groupBy("sequence").agg(F.sort_array(F.collect_list(F.array("first", "end"))).alias("runs"))
     runs = materialize(runs.join(corpus.select("sequence", "key"), "sequence").select("key", "runs"))
@@ -49,8 +49,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
         cleaned = (_without_runs(text.as_py(), own.as_py(), min_lines, min_chars) for text, own in zip(texts, found))
         return pa.array(cleaned, _CLEANED_TYPE, size=len(texts))
 
-    marked = carry(docs, document_key()).join(runs, "key", "left").select("row", clean("row.text", "runs").alias("new"))
-    return uncarry(marked.select("row", "new.*"), "text", "removed_lines", "removed_runs")
+    marked = carry(docs, document_key()).join(runs, "key", "left")
+    cleaned = marked.select("row", clean("row.text", "runs").alias("new")).select("row", "new.*")
+    return uncarry(cleaned, "text", "removed_lines", "removed_runs")
 
 
 def _line_ids(texts: pa.Array) -> pa.Array:

@@ -1,159 +1,151 @@
 """A distributed suffix array over many sequences of symbols, and the repeats that it reveals.
 
-Suffixes are ranked by prefix doubling with discarding (Dementiev et al., 2008): a round sorts each group of
-suffixes that agree in k symbols by the rank of the suffix k further on, and those that can no longer matter
-drop out. A symbol that occurs only once is in no repeat, so it ends a suffix as the end of a sequence does.
+Suffixes are sorted by prefix doubling with discarding (Dementiev et al., 2008). A suffix's *name* stands for its
+first k symbols, and names sort as these do. Naming the pairs of names that lie k apart doubles k, and a suffix
+drops out once its name is unique. A symbol that occurs only once is in no repeat, so it starts no suffix, and it
+ends one as the end of a sequence does: with a mark that equals no other.
+
+All functions take ``sequences (sequence, symbols)``, a written table with distinct integer ids.
 """
 
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeweave.llm.rows import join_groups, used_salts, with_salt
-from citeweave.operators.ordering import running_total
+from citeweave.operators.ordering import number_rows
+from citeweave.operators.skew import lookup_join
 from citeweave.sources.scratch import materialize
 
-_STATE = ("sequence", "offset", "length", "first_symbol", "rank", "ties", "active")
 _UNBOUNDED = 1 << 62
 
 
-@dataclass(frozen=True)
-class SuffixArray:
-    """``suffixes`` has a row ``(sequence, offset, length, first_symbol, rank, ties)`` for each of ``size`` suffixes.
+def sort_suffixes(sequences: DataFrame) -> DataFrame:
+    """The suffix array ``(rank, sequence, offset, names)``, with a suffix's names for 1, 2, 4, ... symbols."""
+    places = sequences.selectExpr("sequence", "posexplode(symbols) AS (offset, symbol)")
+    state = _named(places, ["symbol"], min_ties=2).selectExpr(
+        "sequence", "bigint(offset)", "new_name AS name", "array(new_name) AS names", "true AS is_tied"
+    )
+    finished = []
+    while True:
+        state = materialize(_look_around(state, width=1 << len(finished)))
+        finished.append(state.where("names IS NOT NULL AND NOT is_tied").select("sequence", "offset", "names"))
+        if state.where("is_tied").isEmpty():
+            return number_rows(reduce(DataFrame.union, finished), ["names"], "rank")
+        state = _named(state.where("is_needed"), ["name", "onward"]).selectExpr(
+            "sequence",
+            "offset",
+            "new_name AS name",
+            "IF(is_tied, array_append(names, new_name), NULL) AS names",
+            "ties > 1 AS is_tied",
+        )
+
+
+def _named(rows: DataFrame, keys: list[str], min_ties: int = 1) -> DataFrame:
+    """Add a ``new_name`` that sorts as the ``keys`` do, and its ``ties``. Equal keys are counted before the sort."""
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("ties")).where(F.col("ties") >= min_ties)
+    names = groups.orderBy(*keys).withColumn("new_name", F.monotonically_increasing_id())
+    return lookup_join(rows, names, keys, spread_by=["sequence", "offset"])
+
+
+def _look_around(state: DataFrame, width: int) -> DataFrame:
+    """Add the name ``width`` places further on, and whether a later round may still ask for the row's own."""
+    along = Window.partitionBy("sequence").orderBy("offset")
+    end_mark = -1 - F.monotonically_increasing_id()
+    onward = F.max("name").over(along.rangeBetween(width, width))
+    follows_tie = F.max("is_tied").over(along.rangeBetween(-width, -width)).eqNullSafe(True)
+    around = state.withColumns({"onward": onward, "is_needed": F.col("is_tied") | follows_tie})
+    return around.withColumn("onward", F.coalesce("onward", end_mark))
+
 
-    A rank is the number of smaller suffixes, and ``ties`` equal suffixes share it. ``levels[k]`` ranks the runs of
-    ``2**k`` symbols that occur more than once.
+def common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
+    """``(rank, sequence, offset, lcp)``: each suffix's longest common prefix with the one ranked before it.
+
+    The names that two neighbours share give that length to within a factor of two, and their symbols are then
+    compared. Pairs that lie side by side within that ``width`` end at the same mismatch, and share one comparison.
     """
+    before = suffixes.selectExpr("rank + 1 AS rank", "struct(sequence, offset, names) AS before")
+    pairs = suffixes.join(before, "rank", "left").withColumn("shared", _matching_length("names", "before.names"))
+    pairs = materialize(pairs.withColumn("before", F.col("before").dropFields("names")).drop("names"))
 
-    suffixes: DataFrame
-    levels: list[DataFrame]
-    size: int
-
-    @classmethod
-    def build(cls, symbols: DataFrame, hot_ties: int = 256) -> "SuffixArray":
-        """Sort the suffixes of ``symbols (sequence, offset, symbol)``, whose offsets count up in each sequence.
-
-        Groups of more than ``hot_ties`` suffixes are counted before they are sorted, and sorted across tasks.
-        """
-        rounds, state = [], _rank_symbols(symbols)
-        while True:
-            width = 1 << len(rounds)
-            rounds.append(materialize(_look_around(state, width)))
-            active = rounds[-1].where("active")
-            [largest] = active.agg(F.max("ties")).first()
-            if largest is None:
-                break
-            refined = _refine_in_place(active.where(F.col("ties") <= hot_ties))
-            if largest > hot_ties:
-                refined = refined.union(_refine_across_tasks(active.where(F.col("ties") > hot_ties)))
-            refined = refined.withColumn("active", (F.col("ties") > 1) & (F.col("length") >= 2 * width))
-            state = refined.union(rounds[-1].where("needed AND NOT active").select(*_STATE))
-        suffixes = reduce(DataFrame.union, (table.where("NOT needed").select(*_STATE[:-1]) for table in rounds))
-        levels = [table.where("active").select("sequence", "offset", "rank") for table in rounds[:-1]]
-        return cls(suffixes, levels, rounds[0].count())
-
-    def entries(self) -> DataFrame:
-        """``(rank, sequence, offset, lcp)`` for the earliest of each group of equal suffixes.
-
-        ``lcp`` is the longest common prefix with the entry before, found by descending through the levels.
-        """
-        earliest = F.min(F.struct("sequence", "offset")).alias("own")
-        heads = materialize(self.suffixes.groupBy("rank", "ties", "first_symbol").agg(earliest))
-        before = heads.selectExpr("rank + ties AS rank", "first_symbol", "own AS other")
-        pairs = heads.join(before, ["rank", "first_symbol"]).selectExpr("rank", "own", "other", "0L AS lcp")
-        for level, runs in reversed(list(enumerate(self.levels))):
-            for side in ("own", "other"):
-                at = {"sequence": F.col(f"{side}.sequence"), "offset": F.col(f"{side}.offset") + F.col("lcp")}
-                pairs = pairs.withColumns(at).join(runs.toDF(*at, f"{side}_run"), list(at), "left")
-            pairs = pairs.selectExpr("rank", "own", "other", f"lcp + IF(own_run = other_run, {1 << level}, 0) AS lcp")
-        openers = heads.where("rank = first_symbol").selectExpr("rank", "own.*", "0L AS lcp")
-        return pairs.select("rank", "own.*", "lcp").union(openers)
-
-    def previous_matches(self, block_ranks: int = 1 << 12) -> DataFrame:
-        """``(sequence, offset, length)``: the longest run from each place on that also starts at an earlier one.
-
-        That is the depth of the innermost interval of common prefixes in which the suffix is not the earliest.
-        Blocks of ``block_ranks`` settle their inner intervals; the few entries whose intervals reach the edge
-        of a block meet again in blocks that many times as wide.
-        """
-        tied = with_salt(self.suffixes.where("ties > 1"), "sequence", "offset")
-        earliest = tied.groupBy("rank").agg(F.min(F.struct("sequence", "offset")).alias("earliest"), used_salts())
-        copies = join_groups(tied, earliest, "rank").where("struct(sequence, offset) != earliest")
-        matches = [copies.select("sequence", "offset", "length")]
-
-        unsettled, width = self.entries().selectExpr("*", "0L AS length", "true AS at_edge"), 1
-        while width < self.size:
-            width *= block_ranks
-            blocks = unsettled.groupBy(F.expr(f"rank DIV {width}"))
-            scanned = materialize(blocks.applyInArrow(_scan_block, unsettled.schema.toNullable()))
-            matches.append(scanned.where("NOT at_edge").select("sequence", "offset", "length"))
-            unsettled = scanned.where("at_edge")
-        matches.append(unsettled.select("sequence", "offset", "length"))
-        return reduce(DataFrame.union, matches).where("length > 0")
-
-
-def _rank_symbols(symbols: DataFrame) -> DataFrame:
-    places = with_salt(symbols.selectExpr("bigint(sequence)", "bigint(offset)", "symbol"), "sequence", "offset")
-    repeated = places.groupBy("symbol").agg(F.count("*").alias("ties"), used_salts()).where("ties > 1")
-    ranked = join_groups(places, running_total(repeated, ["symbol"], F.col("ties"), "rank"), "symbol")
-    stretch = F.col("offset") - F.row_number().over(Window.partitionBy("sequence").orderBy("offset"))
-    length = F.max("offset").over(Window.partitionBy("sequence", "stretch")) + 1 - F.col("offset")
-    ranked = ranked.withColumn("stretch", stretch)
-    return ranked.withColumns({"length": length, "first_symbol": F.col("rank"), "active": F.lit(True)}).select(*_STATE)
+    aligned = pairs.where("shared > 0").selectExpr(
+        "*", "before.sequence AS other", "before.offset - offset AS shift", "shiftleft(1L, int(shared) - 1) AS width"
+    )
+    matches = aligned.groupBy("sequence", "other", "shift", "width", F.expr("offset DIV width").alias("window")).agg(
+        F.min("offset").alias("first"), F.collect_list(F.struct("rank", "offset")).alias("members")
+    )
+    matches = _with_symbols(matches, sequences, "other", F.col("first") + F.col("shift"), "theirs")
+    matches = _with_symbols(matches, sequences, "sequence", F.col("first"), "ours")
+    ends = matches.withColumn("end", F.col("first") + F.col("width") + _matching_length("ours", "theirs"))
+    found = ends.select("sequence", "end", F.inline("members")).withColumn("lcp", F.col("end") - F.col("offset"))
+    unmatched = pairs.where("shared IS NULL OR shared = 0").selectExpr("rank", "sequence", "offset", "0L AS lcp")
+    return unmatched.union(found.select(*unmatched.columns))
 
 
-def _look_around(state: DataFrame, width: int) -> DataFrame:
-    """Add the rank ``width`` places further on, and whether a later round may still ask for the row's own."""
-    along = Window.partitionBy("sequence").orderBy("offset")
-    follows_active = F.max("active").over(along.rangeBetween(-width, -width)).eqNullSafe(True)
-    onward = F.coalesce(F.max("rank").over(along.rangeBetween(width, width)), F.lit(-1))
-    return state.withColumns({"onward": onward, "needed": F.col("active") | follows_active})
+def _matching_length(left: str, right: str) -> Column:
+    """The length of the common prefix of two arrays."""
+    agree = F.zip_with(left, right, lambda ours, theirs: ours.eqNullSafe(theirs))
+    return F.array_position(F.array_append(agree, False), False) - 1
+
+
+def _with_symbols(matches: DataFrame, sequences: DataFrame, owner: str, start: Column, name: str) -> DataFrame:
+    """Add the second ``width`` symbols from ``start`` on, of the sequence ``owner``. Each sequence is read once."""
+
+    def answered(match: Column) -> Column:
+        first, length = (match["start"] + match["width"] + 1).cast("int"), match["width"].cast("int")
+        return match.withField(name, F.slice("symbols", first, length))
 
+    asked = matches.withColumn("start", start).groupBy(F.col(owner).alias("owner"))
+    asked = asked.agg(F.collect_list(F.struct("*")).alias("matches"))
+    return asked.join(sequences.toDF("owner", "symbols"), "owner").select(F.inline(F.transform("matches", answered)))
 
-def _refine_in_place(active: DataFrame) -> DataFrame:
-    group = Window.partitionBy("rank").orderBy("onward")
-    rank, ties = F.col("rank") + F.rank().over(group) - 1, F.count("*").over(group.rangeBetween(0, 0))
-    return active.withColumns({"rank": rank, "ties": ties}).select(*_STATE)
 
+def previous_matches(sequences: DataFrame, block_ranks: int = 1 << 12) -> DataFrame:
+    """``(sequence, offset, length)``: the longest run from each place on that also starts at an earlier one.
 
-def _refine_across_tasks(active: DataFrame) -> DataFrame:
-    """A closing row after each group takes the running count of smaller suffixes back to 0."""
-    members = with_salt(active, "sequence", "offset")
-    parts = members.groupBy("rank", "onward").agg(F.count("*").alias("new_ties"), used_salts())
-    closing = active.selectExpr("rank", f"{_UNBOUNDED} AS onward", "-ties AS new_ties").distinct()
-    parts = running_total(parts.unionByName(closing, True), ["rank", "onward"], F.col("new_ties"), "smaller")
-    refined = join_groups(members, parts, "rank", "onward")
-    return refined.withColumns({"rank": F.expr("rank + smaller"), "ties": F.col("new_ties")}).select(*_STATE)
+    That is the depth of the innermost interval of common prefixes in which the suffix is not the earliest.
+    Blocks of ``block_ranks`` settle their inner intervals. The few suffixes that might have a longer match beyond
+    the edge of their block meet again in blocks that many times as wide.
+    """
+    suffixes = sort_suffixes(sequences)
+    size, width, settled = suffixes.count(), 1, []
+    unsettled = common_prefixes(suffixes, sequences).selectExpr("*", "0L AS length", "true AS is_open")
+    while width < size:
+        width *= block_ranks
+        blocks = unsettled.groupBy(F.expr(f"rank DIV {width}"))
+        scanned = materialize(blocks.applyInArrow(_scan_block, unsettled.schema.toNullable()))
+        settled.append(scanned.where("NOT is_open"))
+        unsettled = scanned.where("is_open")
+    return reduce(DataFrame.union, settled, unsettled).where("length > 0").select("sequence", "offset", "length")
 
 
 def _scan_block(block: pa.Table) -> pa.Table:
-    """Match each entry with the nearest earlier suffix on both sides, and bridge ``lcp`` between edge entries."""
+    """Match each suffix with the nearest earlier one on both sides, and bridge ``lcp`` between those left open.
+
+    A settled suffix is of no use to other blocks either: its match is earlier, and shares as much with them.
+    """
     block = block.sort_by("rank")
     places, lcp = list(zip(block["sequence"].to_pylist(), block["offset"].to_pylist())), block["lcp"].to_pylist()
-    from_left, reaches_left = _nearest_earlier(places, [_UNBOUNDED, *lcp[1:]])
-    from_right, reaches_right = _nearest_earlier(places[::-1], [_UNBOUNDED, *lcp[:0:-1]])
-    at_edge = reaches_left | reaches_right[::-1]
-    edge, bridged = np.flatnonzero(at_edge), np.array(lcp)
-    bridged[edge] = np.minimum.reduceat(bridged, np.insert(edge[:-1] + 1, 0, 0))
-    length = np.maximum.reduce([block["length"].to_numpy(), from_left, from_right[::-1]])
+    left_match, left_reach = _nearest_earlier(places, lcp)
+    right_match, right_reach = _nearest_earlier(places[::-1], [_UNBOUNDED, *lcp[:0:-1]])
+    length = np.maximum.reduce([block["length"].to_numpy(), left_match, right_match[::-1]])
+    is_open = np.maximum(left_reach, right_reach[::-1]) > length
+
+    still_open, bridged = np.flatnonzero(is_open), np.array(lcp)
+    bridged[still_open] = np.minimum.reduceat(bridged, np.insert(still_open[:-1] + 1, 0, 0))
     unchanged = {name: block[name] for name in ("rank", "sequence", "offset")}
-    return pa.table(unchanged | {"lcp": bridged, "length": length, "at_edge": at_edge})
+    return pa.table(unchanged | {"lcp": bridged, "length": length, "is_open": is_open})
 
 
 def _nearest_earlier(places: list[tuple[int, int]], lcp: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Each entry's common prefix with the nearest earlier one before it, and whether that may lie off the block."""
-    matched, open_ended = np.zeros(len(places), np.int64), np.zeros(len(places), bool)
+    """Each suffix's common prefix with the nearest earlier one before it or, lacking that, with the block's edge."""
+    matches, reaches = np.zeros((2, len(places)), np.int64)
     stack = []
     for index, (place, common) in enumerate(zip(places, lcp)):
         while stack and stack[-1][0] > place:
             common = min(common, stack.pop()[1])
-        if stack:
-            matched[index] = common
-        else:
-            open_ended[index] = common > 0
+        (matches if stack else reaches)[index] = common
         stack.append((place, common))
-    return matched, open_ended
+    return matches, reaches

@@ -7,15 +7,16 @@ from os.path import commonprefix
 
 import pytest
 
+from citeweave.llm import suffix_array
 from citeweave.llm.line_dedup import remove_repeated_lines
-from citeweave.llm.suffix_array import SuffixArray
 from tests.llm.corpora import documents, odd_records
 from tests.support import assert_rows, frame_of
 
 
 def random_sequences(rng):
     """Few symbols, so that repeats overlap and nest, with some unique ones, copies and a periodic run."""
-    sequences = [[rng.choice([0, 0, 0, 1, 1, 2, 3, rng.randint(9, 999)]) for _ in range(rng.randint(0, 14))] for _ in range(50)]
+    lengths = (rng.randint(0, 14) for _ in range(50))
+    sequences = [[rng.choice([0, 0, 0, 1, 1, 2, 3, rng.randint(9, 999)]) for _ in range(length)] for length in lengths]
     return [*sequences, *sequences[:8], sequences[3] + sequences[4], [0] * 19]
 
 
@@ -29,42 +30,48 @@ def longest_previous(sequences):
     }
 
 
-def test_ranks_common_prefixes_and_previous_matches(spark):
+def sequences_of(spark, sequences):
+    return frame_of(spark, enumerate(sequences), "sequence long, symbols array<long>")
+
+
+def test_ranks_and_common_prefixes(spark):
     sequences = random_sequences(random.Random(0))
-    records = [(number, *item) for number, symbols in enumerate(sequences) for item in enumerate(symbols)]
-    counts = Counter(symbol for *_, symbol in records)
+    counts = Counter(symbol for symbols in sequences for symbol in symbols)
     suffixes = {
-        (number, offset): list(takewhile(lambda symbol: counts[symbol] > 1, sequences[number][offset:]))
-        for number, offset, symbol in records
-        if counts[symbol] > 1
+        (number, offset): list(takewhile(lambda symbol: counts[symbol] > 1, symbols[offset:]))
+        for number, symbols in enumerate(sequences)
+        for offset in range(len(symbols))
+        if counts[symbols[offset]] > 1
     }
-    order = sorted(suffixes, key=lambda place: (suffixes[place], place))
-    ranked = [suffixes[place] for place in order]
+    ranked = sorted(suffixes.values())
 
-    array = SuffixArray.build(frame_of(spark, records, "sequence long, offset long, symbol long"), hot_ties=40)
-    assert_rows(array.suffixes.select("sequence", "offset", "rank"), [(*place, ranked.index(suffixes[place])) for place in order])
-    assert_rows(
-        array.entries(),
-        [
-            (rank, *order[rank], len(commonprefix([before, own])))
-            for rank, (before, own) in enumerate(zip([[], *ranked], ranked))
-            if before != own
-        ],
-    )
+    table = sequences_of(spark, sequences)
+    found = sorted(suffix_array.common_prefixes(suffix_array.sort_suffixes(table), table).collect())
+    assert sorted((row.sequence, row.offset) for row in found) == sorted(suffixes)
+    assert [(row.rank, suffixes[row.sequence, row.offset]) for row in found] == list(enumerate(ranked))
+    assert [row.lcp for row in found] == [len(commonprefix(pair)) for pair in zip([[], *ranked], ranked)]
+
+
+def test_previous_matches_with_salted_names_and_small_blocks(spark, tiny_limits):
+    sequences = random_sequences(random.Random(0))
     expected = [(*place, length) for place, length in longest_previous(sequences).items() if length]
-    assert_rows(array.previous_matches(block_ranks=7), expected)
+    assert_rows(suffix_array.previous_matches(sequences_of(spark, sequences), block_ranks=7), expected)
 
 
 @pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 22), (3, 0)])
 def test_against_plain_python(spark, min_lines, min_chars):
-    texts = [[f"{symbol}" + "x" * (symbol % 4 * 7 + 3) for symbol in symbols] for symbols in random_sequences(random.Random(min_lines))]
+    sequences = random_sequences(random.Random(min_lines))
+    texts = [[f"{symbol}" + "x" * (symbol % 4 * 7 + 3) for symbol in symbols] for symbols in sequences]
     removed = {
         (number, line)
         for (number, offset), length in longest_previous(texts).items()
         if length >= min_lines and sum(map(len, texts[number][offset : offset + length])) >= min_chars
         for line in range(offset, offset + length)
     }
-    kept = [[line for offset, line in enumerate(lines) if (number, offset) not in removed] for number, lines in enumerate(texts)]
+    kept = [
+        [line for offset, line in enumerate(lines) if (number, offset) not in removed]
+        for number, lines in enumerate(texts)
+    ]
     found = remove_repeated_lines(documents(spark, map("\n".join, texts)), min_lines, min_chars)
     assert_rows(
         found.select("doc_id", "text", "removed_lines"),
