@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave import queries
 from citeweave.operators.strategies import STRATEGIES
-from citeweave.plans import closure_reports, edge_states, loads
+from citeweave.plans import closure_reports, edge_states, editions, live_study, loads, ordered_table
 from citeweave.session import build_session
 from citeweave.sources import snapshots, tables
 from citeweave.sources.dumps import FORMATS, RejectedInputError
@@ -38,6 +38,10 @@ _STREAMS = {
 _ARGUMENTS = {
     "id_type": {"choices": ID_TYPES, "help": "how ids are checked and compared"},
     "paths": {"metavar": "input", "help": "dump file, folder or quoted glob"},
+    "int_paths": {"help": "tagged dump with integer ids: file, folder or quoted glob"},
+    "string_paths": {"help": "tagged dump with text ids: file, folder or quoted glob"},
+    "ids": {"nargs": "+", "help": "keys of the papers"},
+    "start": {"help": "key at which the page begins"},
     "dump_format": {"choices": FORMATS, "help": "format of the dump"},
     "table": {"help": "path of the paper table"},
     "target": {"help": "path of the table to write"},
@@ -57,6 +61,8 @@ _ARGUMENTS = {
     "--crlf": {"dest": "separator", "action": "store_const", "const": "\r\n\r\n", "help": "blank lines are CRLF"},
     "--strategy": {"choices": STRATEGIES, "help": "how to find the closed citations"},
     "--initial": {"help": "keyed table to start from"},
+    "--files": {"type": int, "help": "the most files to write"},
+    "--limit": {"type": int, "help": "papers per page"},
     "--fraction": {"type": float, "help": "share of the rows to draw"},
     "--seed": {"type": int, "help": "selects another sample"},
     "--interval": {"help": "keep running, with a batch every such interval, for example '1 minute'"},
@@ -112,6 +118,12 @@ _COMMANDS = {
     "closure-via-pairs": (closure_reports.closure_via_pair_files, "table pairs_folder"),
     "load-then-closure": (closure_reports.load_then_closure, "paths dump_format table output --strict --crlf"),
     "study": (closure_reports.closure_study, "paths output --crlf"),
+    "live-study": (live_study.live_study, "paths feed table output --crlf --files-per-batch"),
+    "yearly-report": (live_study.yearly_report, "table output"),
+    "merge-editions": (editions.merge_editions, "int_paths string_paths output --crlf"),
+    "order": (ordered_table.order_table, "table target --files"),
+    "get": (ordered_table.get_papers, "table ids"),
+    "scan": (ordered_table.scan_range, "table start --limit"),
     "ingest": (loads.ingest_metadata, "paths dump_format table --strict --crlf"),
     "upsert": (_upsert, "table puts --initial"),
     "unpack": (loads.unpack_table, "table target"),

@@ -71,16 +71,21 @@ def repeated_id_conflicts(blocks: DataFrame) -> DataFrame:
 
 
 def match_editions(first: DataFrame, second: DataFrame) -> DataFrame:
-    """``(first_id, second_id, title_key, pub_year)``: papers that two editions of a dump share.
+    """``match_papers`` for the last record of each id in two editions of a dump."""
+    editions = (accepted(parse_tagged(blocks, metadata=True)) for blocks in (first, second))
+    described = (papers.select("id", "position", "title", "pub_year") for papers in editions)
+    return match_papers(*(latest_per_id(papers, "position") for papers in described))
+
+
+def match_papers(first: DataFrame, second: DataFrame) -> DataFrame:
+    """``(first_id, second_id, title_key, pub_year)``: what two sets of papers ``(id, title, pub_year)`` share.
 
     Papers match on their year and on their title in lower case, reduced to letters and numbers. A title and
-    year that several papers of one edition hold is ambiguous and matches nothing.
+    year that several papers of one set hold is ambiguous and matches nothing.
     """
 
-    def unambiguous(blocks: DataFrame, name: str) -> DataFrame:
-        papers = accepted(parse_tagged(blocks, metadata=True)).select("id", "position", "title", "pub_year")
-        title_key = F.regexp_replace(F.lower("title"), r"[^\p{L}\p{N}]+", "")
-        keyed = latest_per_id(papers, "position").withColumn("title_key", title_key)
+    def unambiguous(papers: DataFrame, name: str) -> DataFrame:
+        keyed = papers.withColumn("title_key", F.regexp_replace(F.lower("title"), r"[^\p{L}\p{N}]+", ""))
         holders = keyed.where("title_key != '' AND pub_year IS NOT NULL").groupBy("title_key", "pub_year")
         return holders.agg(F.min("id").alias(name), F.count("*").alias("holders")).where("holders = 1")
 

@@ -12,11 +12,14 @@ from citeweave.functions.ids import is_present
 from citeweave.functions.reference_lists import pack, unpack, without_empty
 from citeweave.operators.ordering import number_rows
 
+_WINNING_ROW = ("row_key", "winner.refs_csv", "winner.written_at", "winner.put_id", "pub_year")
+
 
 def puts_as_rows(puts: DataFrame) -> DataFrame:
     """Puts in the keyed table's form, without those that lack a key."""
     cell = pack(without_empty(F.col("refs"))).alias("refs_csv")
-    return puts.where(is_present(F.col("row_key"))).select("row_key", cell, "written_at", "put_id")
+    no_year = F.lit(None).cast("int").alias("pub_year")
+    return puts.where(is_present(F.col("row_key"))).select("row_key", cell, "written_at", "put_id", no_year)
 
 
 def _winner(*tie_breakers: str) -> Column:
@@ -24,19 +27,20 @@ def _winner(*tie_breakers: str) -> Column:
 
 
 def latest_rows(versions: DataFrame) -> DataFrame:
-    """The winning version of each key, from rows in the keyed table's form."""
-    latest = versions.groupBy("row_key").agg(_winner())
-    return latest.select("row_key", "winner.refs_csv", "winner.written_at", "winner.put_id")
+    """The winning version of each key, from rows in the keyed table's form. Only a loaded row has a year."""
+    latest = versions.groupBy("row_key").agg(_winner(), F.max("pub_year").alias("pub_year"))
+    return latest.select(*_WINNING_ROW)
 
 
 def upsert(stored: DataFrame, puts: DataFrame) -> DataFrame:
     """The keyed table after ``puts``, with each row's ``outcome``: ``inserted``, ``updated`` or ``kept``."""
-    versions = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        puts_as_rows(puts).withColumn("is_stored", F.lit(False))
+    written = puts_as_rows(puts).withColumn("is_stored", F.lit(False))
+    versions = written.unionByName(stored.withColumn("is_stored", F.lit(True)), allowMissingColumns=True)
+    merged = versions.groupBy("row_key").agg(
+        _winner("is_stored"), F.max("pub_year").alias("pub_year"), F.max("is_stored").alias("was_stored")
     )
-    merged = versions.groupBy("row_key").agg(_winner("is_stored"), F.max("is_stored").alias("was_stored"))
     outcome = F.when(F.col("winner.is_stored"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
-    return merged.select("row_key", "winner.refs_csv", "winner.written_at", "winner.put_id", outcome.alias("outcome"))
+    return merged.select(*_WINNING_ROW, outcome.alias("outcome"))
 
 
 def reference_history(stored: DataFrame, puts: DataFrame) -> DataFrame:
@@ -45,7 +49,7 @@ def reference_history(stored: DataFrame, puts: DataFrame) -> DataFrame:
     ``valid_to`` is null while the reference is still listed. One key may own most of the versions, so
     neighbours are found through global row numbers rather than a window per key.
     """
-    rows = stored.where(is_present(F.col("row_key"))).unionByName(puts_as_rows(puts))
+    rows = stored.where(is_present(F.col("row_key"))).unionByName(puts_as_rows(puts), allowMissingColumns=True)
     versions = rows.groupBy("row_key", "written_at").agg(_winner()).select("row_key", "written_at", "winner.refs_csv")
     versions = number_rows(versions, ["row_key", "written_at"], "version")
 

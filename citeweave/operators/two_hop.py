@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from citeweave.operators.adjacency import whole_lists
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.skew import fan_out_join
-from citeweave.sources.scratch import materialize
 
 
 def two_hop_paths(graph: CitationGraph, first_hops: CitationGraph | None = None) -> DataFrame:

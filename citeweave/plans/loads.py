@@ -60,7 +60,8 @@ def apply_puts(spark: SparkSession, table: str, puts: DataFrame, initial: str |
     and times as they are.
     """
     current = initial if initial and not snapshots.latest(spark, table) else table
-    return keyed_table.write_rows(upsert(keyed_table.read_rows(spark, current), puts), table)
+    merged = upsert(keyed_table.read_rows(spark, current, years=True), puts)
+    return keyed_table.write_rows(merged, table).drop("pub_year")
 
 
 def unpack_table(spark: SparkSession, table: str, target: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.operators import keyed_writes, papers
 from citeweave.operators.adjacency import reference_lists
-from citeweave.plans import edge_states, loads
+from citeweave.plans import edge_states, loads, ordered_table
 from citeweave.queries.inputs import CITATION_CTES, STORED_CTES, VERSION_CTES, catalog, citation_graph, store_path
 from citeweave.sources import filesystem, keyed_table, tables
 from citeweave.sources.scratch import new_folder
@@ -160,3 +160,9 @@ FROM papers FULL JOIN edges ON paper_id = src GROUP BY row_key
 def sample_trial_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the keyed table, with the rows it takes for those papers to keep their closure rates."""
     return loads.cut_trial_table(spark, store_path(data_dir), new_folder(spark, "trial"))
+
+
+def order_store_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed table rewritten as 16 files in key order, each row with its file's range of keys."""
+    ordered = ordered_table.order_table(spark, store_path(data_dir), new_folder(spark, "table"), files=16)
+    return ordered.drop("put_id", "pub_year")

@@ -1,8 +1,10 @@
 """The keyed paper table: one row per ``row_key``, with the references comma-joined in ``refs_csv``.
 
 Rows that came from keyed writes also have ``written_at`` and ``put_id``. Rows loaded from a dump have
-neither, and any write replaces them. Batch jobs write the table in key order, so that a read of some keys skips
-the other files. Streaming jobs write it in batches, and every reader takes either layout.
+neither, and any write replaces their list. They may have a ``pub_year``, which writes leave as it is.
+
+Batch jobs write the table in key order, so that a read of some keys skips the other files. Streaming jobs write
+it in batches, and every reader takes either layout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +12,11 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.reference_lists import pack, unpack
 from citeweave.operators.papers import latest_per_id
-from citeweave.sources import snapshots
+from citeweave.sources import filesystem, snapshots
 from citeweave.sources.merged_table import MergedTable
 
 SCHEMA = "row_key STRING, refs_csv STRING, written_at TIMESTAMP_NTZ, put_id BIGINT"
+SCHEMA_WITH_YEARS = f"{SCHEMA}, pub_year INT"
 
 
 def unpack_refs(rows: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def unpack_refs(rows: DataFrame) -> DataFrame:
 
 
 def pack_refs(papers: DataFrame, *, reject_commas: bool = False) -> DataFrame:
-    """Papers ``(id, refs)`` as stored rows.
+    """Papers ``(id, refs)`` as stored rows, with their ``pub_year`` if they have one.
 
     A reference that holds a comma reads back as several; ``reject_commas`` makes the job fail instead.
     """
@@ -31,32 +34,44 @@ def pack_refs(papers: DataFrame, *, reject_commas: bool = False) -> DataFrame:
         has_comma = F.exists(F.col("refs").cast("array<string>"), lambda ref: ref.contains(","))
         error = F.raise_error(F.concat(F.lit("A comma would split a reference of paper "), row_key))
         cell = F.when(has_comma, error).otherwise(cell)
-    return papers.select(row_key.alias("row_key"), cell.alias("refs_csv"))
+    return papers.select(row_key.alias("row_key"), cell.alias("refs_csv"), *{"pub_year"}.intersection(papers.columns))
 
 
-def read_rows(spark: SparkSession, table: str) -> DataFrame:
-    """The table's current rows. A folder that holds something else is refused."""
+def read_rows(spark: SparkSession, table: str, *, years: bool = False) -> DataFrame:
+    """The current rows of a table, or of a streaming job's folder. A folder that holds something else is refused."""
     streamed = _streamed(spark, table)
-    if streamed.last_batch() is None:
-        return snapshots.read_table(spark, table, SCHEMA)
-    return streamed.read().drop("line_no")
+    rows = snapshots.read_table(spark, table, SCHEMA_WITH_YEARS) if streamed is None else streamed.read()
+    return rows.drop("line_no") if years else rows.drop("line_no", "pub_year")
 
 
 def write_rows(rows: DataFrame, table: str) -> DataFrame:
     """Make the table hold exactly ``rows``, in files whose ranges of keys do not overlap; returns them as read back."""
-    if _streamed(rows.sparkSession, table).last_batch() is not None:
-        raise FileExistsError(f"The table {table} belongs to a streaming job, which alone may write it.")
+    check_writable(rows.sparkSession, table)
     return snapshots.write_table(rows.orderBy("row_key"), table)
 
 
-def _streamed(spark: SparkSession, table: str) -> MergedTable:
-    """Streamed writes are ordered by time and put, and streamed dump lines by their number."""
+def is_streamed(spark: SparkSession, table: str) -> bool:
+    """Whether a streaming job keeps the table."""
+    return _streamed(spark, table) is not None
+
+
+def check_writable(spark: SparkSession, table: str) -> None:
+    """Refuse a batch write that a stream's batches would hide."""
+    if is_streamed(spark, table):
+        raise FileExistsError(f"The table {table} belongs to a streaming job, which alone may write it.")
+
+
+def _streamed(spark: SparkSession, table: str) -> MergedTable | None:
+    """The table, if a stream keeps it. Writes are ordered by time and put, and dump lines by their number."""
 
     def newest(versions: DataFrame) -> DataFrame:
-        winners = versions.groupBy("row_key").agg(F.max(F.struct("written_at", "put_id", "line_no", "refs_csv")))
-        return winners.toDF("row_key", "winner").select("row_key", "winner.*").select(*versions.columns)
+        winner = F.max(F.struct("written_at", "put_id", "line_no", "refs_csv")).alias("winner")
+        winners = versions.groupBy("row_key").agg(winner, F.max("pub_year").alias("pub_year"))
+        return winners.select("row_key", "pub_year", "winner.*").select(*versions.columns)
 
-    return MergedTable(spark, table, f"{SCHEMA}, line_no BIGINT", newest, key="row_key")
+    path = filesystem.join(table, *filesystem.list_names(spark, table, "papers"))
+    streamed = MergedTable(spark, path, f"{SCHEMA_WITH_YEARS}, line_no BIGINT", newest, key="row_key")
+    return None if streamed.last_batch() is None else streamed
 
 
 def scan_papers(spark: SparkSession, table: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming jobs that keep the keyed paper table current. Batch jobs read it at ``papers`` in the job's folder."""
+"""Streaming jobs that keep the keyed paper table current. Batch jobs take the job's folder as the table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,13 +79,17 @@ class UpsertJob(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, initial: str | None = None):
         super().__init__(spark, folder)
-        self.papers = self.table("papers", keyed_table.SCHEMA, latest_rows, key="row_key")
+        self.papers = self.table("papers", keyed_table.SCHEMA_WITH_YEARS, latest_rows, key="row_key")
         self.initial = initial
 
+    def load(self, rows: DataFrame) -> None:
+        """Begin the table with ``rows``, unless it has begun already. They take the place of batch 0."""
+        if self.papers.last_batch() is None:
+            self.papers.upsert(self.papers.read().unionByName(rows, allowMissingColumns=True), 0)
+
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        # The initial rows take the place of batch 0, so that they are there even if no write ever comes.
         if self.initial and self.papers.last_batch() is None:
-            self.papers.upsert(keyed_table.read_rows(self.spark, self.initial), 0)
+            self.load(keyed_table.read_rows(self.spark, self.initial, years=True))
         return super().start(feed, interval)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -95,4 +99,4 @@ class UpsertJob(StreamingJob):
         self.papers.upsert(batch, batch_id + 1)
 
     def result(self) -> DataFrame:
-        return self.papers.read()
+        return self.papers.read().drop("pub_year")

@@ -1,12 +1,14 @@
 """Batch jobs from files to outputs, run again and after stops. All dump records are made up for the tests."""
 
 import json
+import math
 from datetime import datetime
+from itertools import groupby
 
 import pytest
 
 from citeweave import cli
-from citeweave.plans import closure_reports, edge_states, loads
+from citeweave.plans import closure_reports, edge_states, editions, live_study, loads, ordered_table
 from citeweave.sources import keyed_table, scratch, snapshots, tables
 from citeweave.sources.dumps import RejectedInputError
 from tests.awkward_tables import uuid_of
@@ -151,6 +153,55 @@ def test_edge_states_follow_puts_even_after_a_stop_between_the_tables(spark, tmp
     assert written.where("version > 1").count() == len(expected)
 
 
+def test_streamed_writes_keep_the_loaded_years(spark, tagged_dump, tmp_path):
+    feed, table, output = (str(tmp_path / name) for name in ("feed", "table", "report"))
+    puts_of(spark, (2, "1", ["2,3", None], 2), (3, "new", ["new"], 1)).write.parquet(feed)
+    expected = [(2003, 1, 1, 2, 0.5), (2002, 1, 0, 1, 0.0), (None, 2, 1, 1, 1.0)]
+    assert_rows(live_study.live_study(spark, tagged_dump, feed, table, output), expected)
+
+    puts_of(spark, (1, "1", ["late"], 1), (4, "2", None, 1)).write.mode("append").parquet(feed)
+    expected = [(2003, 1, 0, 2, 0.0), (2002, 1, 0, 0, None), expected[-1]]
+    assert_rows(live_study.live_study(spark, tagged_dump, feed, table, output), expected)
+    assert closure_reports.closure_from_table(spark, table).first().summary_line == "Count: 1, Total: 3"
+    loads.apply_puts(spark, str(tmp_path / "copy"), puts_of(spark, (4, "2", None, 3)), initial=table)
+    assert_rows(live_study.yearly_report(spark, str(tmp_path / "copy"), output), expected)
+
+
+def test_merged_editions_close_a_citation_that_neither_closes_alone(spark, tmp_path):
+    (tmp_path / "int.txt").write_text("#index1\n#*A\n#t2003\n#%2\n#%07\n\n#index2\n#*B\n#t2002")
+    (tmp_path / "text.txt").write_text("#indexa\n#*a.\n#t2003\n#%c\n#%a\n\n#indexb\n#*b\n#t2002\n#%c")
+    (tmp_path / "text2.txt").write_text("#indexa\n#*a.\n#t2003\n#%c")
+    merged = editions.merge_editions(spark, str(tmp_path / "int.txt"), str(tmp_path / "text*"), str(tmp_path / "out"))
+    expected = [("s:a", "s:b", "int", False), ("s:a", "i:07", "int", False), ("s:b", "s:c", "string", False)]
+    assert_rows(merged, [*expected, ("s:a", "s:c", "string", True)])
+
+
+@pytest.mark.parametrize("size", [3, 500])
+def test_an_ordered_table_has_even_files_with_separate_ranges(spark, tmp_path, size):
+    keys = sorted([*map(str, range(size - 2)), "\uff21", "\U0001d4b6"])
+    target = stored(spark, tmp_path / "target", {"old": []})
+    ordered = ordered_table.order_table(spark, stored(spark, tmp_path / "table", dict.fromkeys(keys, [])), target)
+    files = [list(file) for _, file in groupby(sorted(ordered.collect()), key=lambda row: row.file_no)]
+    assert [row.row_key for file in files for row in file] == keys
+    assert [file[0].file_no for file in files] == sorted({file[0].file_no for file in files})
+    assert len(files) <= 16 and max(map(len, files)) <= math.ceil(2 * size / 16)
+    assert all(row[-2:] == (file[0].row_key, file[-1].row_key) for file in files for row in file)
+
+
+def test_reads_of_an_ordered_table_open_only_the_files_they_need(spark, tmp_path):
+    lists = {f"{n:03d}": [str(n)] for n in range(320)}
+    plain, ordered = stored(spark, tmp_path / "plain", lists), str(tmp_path / "ordered")
+    ordered_table.order_table(spark, plain, ordered)
+    for table in (plain, ordered):
+        got = ordered_table.get_papers(spark, table, ["005", "007", "300", "unknown"])
+        assert_rows(got, [(key, lists[key]) for key in ("005", "007", "300")])
+        page = ordered_table.scan_range(spark, table, "118", limit=30)
+        assert_rows(page, list(lists.items())[118:148])
+        assert ordered_table.scan_range(spark, table, "z").isEmpty()
+    assert (len(got.inputFiles()), len(page.inputFiles())) == (2, 3)
+    assert rows(keyed_table.scan_papers(spark, ordered)) == rows(keyed_table.scan_papers(spark, plain))
+
+
 def test_command_line_runs_jobs_and_reports_bad_input(spark, tmp_path, json_dump, small_dir, capsys):
     (tmp_path / "crlf.txt").write_bytes(TAGGED.replace("\n", "\r\n").encode())
     assert cli.main(["closure-from-dump", "int", str(tmp_path / "crlf.txt"), "--crlf", "--strategy", "join"]) == 0
