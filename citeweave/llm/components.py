@@ -1,7 +1,5 @@
 """Connected components of similarity links, whose graphs are mostly dense clusters and stars."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,10 +7,9 @@ from pyspark.sql import functions as F
 
 from citeweave.llm.rows import join_groups, used_salts, with_salt
 from citeweave.network.components import follow_labels
+from citeweave.operators.ordering import number_rows
 from citeweave.sources.scratch import materialize
 
-_LINKS_PER_SLAB = 1 << 20
-
 
 def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Link each ``left`` to its ``right`` in ``roots``, which gives every index the smallest one connected to it."""
@@ -23,18 +20,18 @@ def join_trees(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             roots[:] = higher
 
 
-def component_labels(links: DataFrame) -> DataFrame:
+def component_labels(links: DataFrame, slab_links: int = 1 << 18) -> DataFrame:
     """``(node, label)`` for both ends of all ``links (a, b)``; a label is the smallest node of its component.
 
-    Each round sorts the links by either end, which spreads a hub over tasks, and finds the components within
-    slabs of bounded size. A node that gets different roots in different slabs links those roots for the next
-    round. Nodes should be numbered by a hash: chains then shrink by a constant factor in every round.
+    Each round sorts the links by either end and cuts them into slabs of ``slab_links``, so a hub may span many.
+    A node that gets different roots in different slabs links those roots for the next round. Nodes should be
+    numbered by a hash: chains then shrink by a constant factor in every round.
     """
     levels = []
     while not levels or not links.isEmpty():
-        ends = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        in_order = ends.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
-        rooted = in_order.mapInArrow(_roots_in_slabs, "id long, root long")
+        ends = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").distinct()
+        slabs = number_rows(ends, ["a", "b"], "place").groupBy(F.expr(f"place DIV {slab_links}"))
+        rooted = slabs.applyInArrow(_roots, "id long, root long")
         # A node has at most one root per slab.
         roots = rooted.groupBy("id").agg(F.collect_set("root").alias("roots"))
         level = materialize(roots.withColumn("label", F.array_min("roots")))
@@ -49,19 +46,8 @@ def smallest_per_component(labelled: DataFrame, column: str) -> DataFrame:
     return join_groups(members, members.groupBy("label").agg(F.min(column).alias("smallest"), used_salts()), "label")
 
 
-def _roots_in_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    slab = []
-    for batch in batches:
-        slab.append(batch)
-        if sum(map(len, slab)) >= _LINKS_PER_SLAB:
-            yield _roots(pa.concat_batches(slab))
-            slab = []
-    if slab:
-        yield _roots(pa.concat_batches(slab))
-
-
-def _roots(links: pa.RecordBatch) -> pa.RecordBatch:
-    nodes, ends = np.unique(np.concatenate([links["a"], links["b"]]), return_inverse=True)
+def _roots(slab: pa.Table) -> pa.Table:
+    nodes, ends = np.unique(np.concatenate([slab["a"], slab["b"]]), return_inverse=True)
     roots = np.arange(len(nodes))
-    join_trees(roots, ends[: len(links)], ends[len(links) :])
-    return pa.record_batch({"id": nodes, "root": nodes[roots]})
+    join_trees(roots, ends[: len(slab)], ends[len(slab) :])
+    return pa.table({"id": nodes, "root": nodes[roots]})

@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from citeweave import session
 from citeweave.llm import embedding_dedup
 from citeweave.llm.components import component_labels
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
@@ -66,7 +65,6 @@ def test_odd_vectors(spark):
 def test_components_of_long_chains_and_a_large_star(spark):
     chains = spark.range(30_000).selectExpr("id AS a", "id + 3 AS b")
     star = spark.range(40_000, 60_000).selectExpr("id AS a", "99999L AS b")
-    with session.temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        labels = component_labels(chains.union(star).selectExpr("xxhash64(a) AS a", "xxhash64(b) AS b"))
+    labels = component_labels(chains.union(star).selectExpr("xxhash64(a) AS a", "xxhash64(b) AS b"), slab_links=5000)
     groups = labels.groupBy("label").agg(F.count("*"), F.min("node") == F.col("label")).drop("label")
     assert_rows(groups, [(10_001, True)] * 3 + [(20_001, True)])
