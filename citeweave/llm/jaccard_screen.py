@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citeweave import session
 from citeweave.llm.arrays import from_lists, row_numbers, run_starts, scramble, to_lists
 from citeweave.llm.pigeonhole import Scheme
 from citeweave.llm.shingles import shingle_sets
@@ -20,7 +21,7 @@ from citeweave.llm.words import slices
 
 _WEIGHT_PER_BUCKET = 1 << 22
 _TEXT_BYTES_PER_PARCEL = 1 << 22
-_PARCELS = "bucket long, is_margin boolean, owners array<long>, values array<int>"
+_PARCELS = "bucket int, is_margin boolean, owners array<long>, values array<int>"
 
 
 def screening_key(text_hash: Column) -> Column:
@@ -31,7 +32,9 @@ def screening_key(text_hash: Column) -> Column:
 def contested_texts(docs: DataFrame, scheme: Scheme, width: int, weight: int) -> DataFrame:
     """The ``screening_key`` of every text that may have a partner. ``weight`` is about the number of shingles."""
     texts = docs.select(screening_key(F.xxhash64("text")), "text")
-    parcels = texts.mapInArrow(partial(_send, scheme, width, weight // _WEIGHT_PER_BUCKET + 1), _PARCELS)
+    tasks = session.shuffle_partitions(docs.sparkSession)
+    buckets = tasks * (weight // (tasks * _WEIGHT_PER_BUCKET) + 1)
+    parcels = texts.mapInArrow(partial(_send, scheme, width, buckets), _PARCELS).repartitionById(tasks, "bucket")
     margins = parcels.groupBy("bucket").applyInArrow(_tally, "owner long, margin long, entries long")
     totals = margins.groupBy("owner").agg(F.sum("margin").alias("margin"), F.sum("entries").alias("entries"))
     return totals.where("margin <= 0 OR entries > 1").select(screening_key(F.col("owner")))
@@ -84,7 +87,7 @@ def _packed(
     offsets = np.append(np.flatnonzero(run_starts(targets[order])), len(order))
     return pa.record_batch(
         {
-            "bucket": targets[order[offsets[:-1]]].astype(np.int64),
+            "bucket": targets[order[offsets[:-1]]].astype(np.int32),
             "is_margin": np.full(len(offsets) - 1, is_margin),
             "owners": to_lists(owners[order], offsets),
             "values": to_lists(values[order].astype(np.int32), offsets),

@@ -12,7 +12,7 @@ from citeweave.llm.arrays import offsets_of, scramble
 from citeweave.llm.jaccard_screen import contested_texts
 from citeweave.llm.pigeonhole import Scheme, SegmentIndex
 from tests.llm.corpora import documents, odd_records, prose, smallest_reachable, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def shingles(text, width=5):
@@ -84,7 +84,9 @@ def test_the_screen_settles_texts_that_share_only_a_passage(spark):
     passage = prose(rng, 40)
     texts = [f"{passage} {prose(rng, 120)}" for _ in range(300)]
     docs = documents(spark, [*texts, texts[0] + " more"]).repartition(4)
-    assert 2 <= contested_texts(docs, Scheme(0.8), 5, weight=1 << 25).distinct().count() <= 6
+    contested = contested_texts(docs, Scheme(0.8), 5, weight=1 << 25)
+    assert 2 <= contested.distinct().count() <= 6
+    assert "hashpartitioning(bucket" not in plan_of(contested)
 
 
 def test_odd_rows(spark, odd_docs, no_docs):
