@@ -33,8 +33,9 @@ _LINKS = "a long, b long, jaccard double"
 def connect(sets: DataFrame, tasks: "BlockTasks", block_weight: int) -> tuple[DataFrame, DataFrame]:
     """From ``sets (node, block, weight, text)``: the links ``(a, b, jaccard)``, and ``(node, label)`` of their ends."""
     probes = materialize(_probes(sets, tasks))
-    usual_block = F.mode("first_block", deterministic=True).alias("block")
-    visits = probes.where("first_block != block").groupBy("node").agg(usual_block)
+    # Choosing by lot keeps a whole group from staking its visits on one block that holds only an outlier.
+    drawn_block = F.min_by("first_block", F.xxhash64("node", "signature")).alias("block")
+    visits = probes.where("first_block != block").groupBy("node").agg(drawn_block)
     meetings = _meetings(sets.withColumn("label", F.col("node")), visits, block_weight, at_home=True)
     links = materialize(apply_to_groups(meetings, tasks.link, _LINKS))
     labels = component_labels(links)
