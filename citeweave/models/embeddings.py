@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from citeweave.network.messaging import both_ways, network
 from citeweave.operators.graph import CitationGraph
-from citeweave.sources.scratch import materialize
 
 
 def paper_embeddings(graph: CitationGraph, dimensions: int = 32, steps: int = 6, seed: int = 0) -> DataFrame:
@@ -35,4 +34,4 @@ def paper_embeddings(graph: CitationGraph, dimensions: int = 32, steps: int = 6,
         for _ in range(steps):
             vectors = step(vectors)
         embedding = f"array({', '.join(f'{x} / norm' for x in components)}) AS embedding"
-        return materialize(vectors.selectExpr("id AS paper_id", embedding))
+        return neighbours.save(vectors.selectExpr("id AS paper_id", embedding)).frame

@@ -32,7 +32,7 @@ def weak_components(graph: CitationGraph, papers: DataFrame) -> DataFrame:
             labels = _own_labels(links.select("id"))
             for _ in range(_STEPS_PER_CONTRACTION):
                 labels = _spread_labels(neighbours, len(levels), labels)
-            levels.append(materialize(labels.select("id", "label")))
+            levels.append(neighbours.save(labels.select("id", "label")).frame)
         contracted = graph.with_both_ends(graph.edges, levels[-1], "inner")
         graph = CitationGraph(contracted.selectExpr("src_label AS src", "dst_label AS dst")).undirected().materialized()
 
