@@ -4,6 +4,9 @@ A stage is a function of ``(spark, docs, sf_dir)``. It works on all that its pre
 last return the columns that they were given. Any stage accepts nulls, repeated rows and an empty table.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +15,33 @@ from citeweave.llm.rows import carry, uncarry
 from citeweave.llm.tokens import Tokenizer
 from citeweave.sources.scratch import WorkingTable, temporary_tables
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Send texts to Python 2 MB at a time, unless the session names a size; Spark's 64 MB cost 200 MB per core.
+
+    The setting stays, because a stage's result is computed only after the stage has returned.
+    """
+
+    @wraps(stage)
+    def configured(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "2m"))
+        return stage(spark, docs, sf_dir)
+
+    return configured
+
 
+@_in_small_batches
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on their own labels rejects, among them all without a letter."""
     judged = language.identify(carry(docs, "text"), language.train(docs))
     return uncarry(judged.where(~F.col("rejected")))
 
 
+@_in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of repeated runs of lines. Documents that this leaves blank go; ``n_chars`` follows."""
     carried = carry(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
@@ -28,11 +51,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return uncarry(kept.withColumn("n_chars", F.length("text").cast("long")), "text", *recounted)
 
 
+@_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Texts without words are in no group and stay."""
     return jaccard_join.drop_near_duplicates(docs, threshold=0.8, width=5)
 
 
+@_in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it: up to twice, and never if it has no words."""
     weights = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS)
@@ -41,6 +66,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return uncarry(mixed.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every row in a training sequence. Null and empty texts have no piece."""
     return packing.pack(docs, Tokenizer(spark), queries.SEQUENCE_COSTS)
