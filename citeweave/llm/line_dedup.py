@@ -1,6 +1,6 @@
 """Removal of repeated runs of lines, found with a suffix array over the corpus's sequences of line ids."""
 
-from itertools import accumulate
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 import xxhash
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.llm.rows import carry, document_key, uncarry
-from citeweave.llm.suffix_array import previous_matches
+from citeweave.llm.suffix_array import previous_matches, sort_suffixes, widespread_places
 from citeweave.sources.scratch import materialize
 
+# A run of this many characters is no chance repeat, even if it occurs only twice.
+_BEYOND_CHANCE_CHARS = 50
 _CLEANED = "text string, removed_lines long, removed_runs array<struct<first_line: long, end_line: long>>"
 _CLEANED_TYPE = pa.struct(
     {
@@ -21,12 +23,17 @@ _CLEANED_TYPE = pa.struct(
 )
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
-    """Delete the later copies of every maximal repeated run with ``min_lines`` lines and ``min_chars`` characters.
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 1, min_chars: int | None = None, min_documents: int = 5
+) -> DataFrame:
+    """Delete the later copies of every maximal repeated run with ``min_lines`` lines, except chance repeats.
 
-    Documents are ordered by id, and repeats within one count too. A short line therefore goes only as part of
-    a longer run, and the first occurrence of every line stays. Lines end at a line feed and are compared and
-    measured without surrounding white space. Blank lines are passed over, and go only from inside a run.
+    Lines that occur in ``min_documents`` documents are boilerplate and go however short they are. Rarer ones go
+    in runs of 50 characters or more. With ``min_chars``, length alone decides: exactly the runs that long go.
+
+    Documents are ordered by id, repeats within one count too, and the first occurrence of every line stays.
+    Lines end at a line feed and are compared and measured without surrounding white space. Blank lines are
+    passed over, and go only from inside a run.
 
     Returns every row, with ``text`` cleaned, the number of ``removed_lines``, and ``removed_runs (first_line,
     end_line)``, counted from 0 in the old text with the end exclusive. A text that loses all its lines is
@@ -37,20 +44,27 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
     lines = docs.select(document_key(), F.arrow_udf(_line_ids, "array<binary>")("text").alias("lines"))
     ordered = lines.dropDuplicates(["key"]).orderBy("key").withColumn("sequence", F.monotonically_increasing_id())
     corpus = materialize(ordered)
+    sequences = corpus.selectExpr("sequence", "lines AS symbols")
+    suffixes = sort_suffixes(sequences)
 
     # Of the matches that end at the same line, only the longest is maximal.
-    matches = previous_matches(corpus.selectExpr("sequence", "lines AS symbols")).repartition("sequence")
+    matches = previous_matches(sequences, suffixes=suffixes).repartition("sequence")
     maximal = matches.groupBy("sequence", F.expr("offset + length AS end")).agg(F.min("offset").alias("first"))
     runs = maximal.groupBy("sequence").agg(F.sort_array(F.collect_list(F.array("first", "end"))).alias("runs"))
-    runs = materialize(runs.join(corpus.select("sequence", "key"), "sequence").select("key", "runs"))
+    common = widespread_places(suffixes, min_documents).groupBy("sequence")
+    runs = runs.join(common.agg(F.collect_list("offset").alias("common")), "sequence", "left")
+    runs = materialize(runs.join(corpus.select("sequence", "key"), "sequence").select("key", "runs", "common"))
 
     @F.arrow_udf(_CLEANED)
-    def clean(texts: pa.Array, found: pa.Array) -> pa.Array:
-        cleaned = (_without_runs(text.as_py(), own.as_py(), min_lines, min_chars) for text, own in zip(texts, found))
+    def clean(texts: pa.Array, found: pa.Array, boilerplate: pa.Array) -> pa.Array:
+        cleaned = (
+            _without_runs(text.as_py(), own.as_py(), set(offsets.as_py() or ()), min_lines, min_chars)
+            for text, own, offsets in zip(texts, found, boilerplate)
+        )
         return pa.array(cleaned, _CLEANED_TYPE, size=len(texts))
 
     marked = carry(docs, document_key()).join(runs, "key", "left")
-    cleaned = marked.select("row", clean("row.text", "runs").alias("new")).select("row", "new.*")
+    cleaned = marked.select("row", clean("row.text", "runs", "common").alias("new")).select("row", "new.*")
     return uncarry(cleaned, "text", "removed_lines", "removed_runs")
 
 
@@ -61,20 +75,34 @@ def _line_ids(texts: pa.Array) -> pa.Array:
     return pa.array(ids, pa.list_(pa.binary()))
 
 
-def _without_runs(text: str | None, runs: list[list[int]] | None, min_lines: int, min_chars: int) -> tuple:
+def _without_runs(
+    text: str | None, runs: list[list[int]] | None, common: set[int], min_lines: int, min_chars: int | None
+) -> tuple:
     if not runs:
         return text, 0, []
     lines = text.split("\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]
     chars_before = list(accumulate((len(lines[number].strip()) for number in filled), initial=0))
-    removed = [
-        (filled[first], filled[end - 1] + 1)
-        for first, end in runs
-        if end - first >= min_lines and chars_before[end] - chars_before[first] >= min_chars
-    ]
-    kept, resume = [], 0
-    for first, end in removed:
-        kept += lines[resume:first]
-        resume = max(resume, end)
+    floor, repeats = _BEYOND_CHANCE_CHARS if min_chars is None else min_chars, []
+    for first, end in runs:
+        if chars_before[end] - chars_before[first] >= floor:
+            repeats.append((first, end))
+        elif min_chars is None:
+            repeats += _common_stretches(first, end, common)
+    spans = [(filled[first], filled[end - 1] + 1) for first, end in repeats if end - first >= min_lines]
+
+    # Runs overlap, so a stretch of one may lie wholly inside another.
+    kept, removed, resume = [], [], 0
+    for first, end in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if end > resume:
+            kept += lines[resume:first]
+            removed.append((first, end))
+            resume = end
     kept += lines[resume:]
     return "\n".join(kept), len(lines) - len(kept), removed
+
+
+def _common_stretches(first: int, end: int, common: set[int]) -> list[tuple[int, int]]:
+    """The longest parts of a run that consist only of ``common`` lines."""
+    stretches = (list(offsets) for is_common, offsets in groupby(range(first, end), common.__contains__) if is_common)
+    return [(offsets[0], offsets[-1] + 1) for offsets in stretches]

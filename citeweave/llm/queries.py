@@ -71,7 +71,7 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines, of 50 characters or more, that occur earlier in the corpus."""
+    """Every document without the runs of lines that occur earlier in the corpus, unless both short and rare."""
     return remove_repeated_lines(read(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -5,7 +5,7 @@ first k symbols, and names sort as these do. Naming the pairs of names that lie
 drops out once its name is unique. A symbol that occurs only once is in no repeat, so it starts no suffix, and it
 ends one as the end of a sequence does: with a mark that equals no other.
 
-All functions take ``sequences (sequence, symbols)``, a written table with distinct integer ids.
+The input is ``sequences (sequence, symbols)``, a written table with distinct integer ids.
 """
 
 from functools import reduce
@@ -60,6 +60,14 @@ def _look_around(state: DataFrame, width: int) -> DataFrame:
     return around.withColumn("onward", F.coalesce("onward", end_mark))
 
 
+def widespread_places(suffixes: DataFrame, min_sequences: int) -> DataFrame:
+    """``(sequence, offset)`` of every repeated symbol that occurs in ``min_sequences`` sequences or more."""
+    places = materialize(suffixes.selectExpr("sequence", "offset", "names[0] AS name"))
+    spread = places.groupBy("name").agg(F.count_distinct("sequence").alias("sequences"))
+    widespread = spread.where(F.col("sequences") >= min_sequences).select("name")
+    return lookup_join(places, widespread, "name", "left_semi").drop("name")
+
+
 def common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
     """``(rank, sequence, offset, lcp)``: each suffix's longest common prefix with the one ranked before it.
 
@@ -102,14 +110,14 @@ def _with_symbols(matches: DataFrame, sequences: DataFrame, owner: str, start: C
     return asked.join(sequences.toDF("owner", "symbols"), "owner").select(F.inline(F.transform("matches", answered)))
 
 
-def previous_matches(sequences: DataFrame, block_ranks: int = 1 << 12) -> DataFrame:
+def previous_matches(sequences: DataFrame, block_ranks: int = 1 << 12, suffixes: DataFrame | None = None) -> DataFrame:
     """``(sequence, offset, length)``: the longest run from each place on that also starts at an earlier one.
 
     That is the depth of the innermost interval of common prefixes in which the suffix is not the earliest.
     Blocks of ``block_ranks`` settle their inner intervals. The few suffixes that might have a longer match beyond
-    the edge of their block meet again in blocks that many times as wide.
+    the edge of their block meet again in blocks that many times as wide. Pass ``suffixes`` if already sorted.
     """
-    suffixes = sort_suffixes(sequences)
+    suffixes = sort_suffixes(sequences) if suffixes is None else suffixes
     size, width, settled = suffixes.count(), 1, []
     unsettled = common_prefixes(suffixes, sequences).selectExpr("*", "0L AS length", "true AS is_open")
     while width < size:

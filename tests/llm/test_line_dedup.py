@@ -79,6 +79,24 @@ def test_against_plain_python(spark, min_lines, min_chars):
     )
 
 
+def test_short_boilerplate_goes_and_chance_repeats_stay(spark):
+    footer = "Thanks for visiting this page."
+    pages = [f"top {number}\n{footer}\nend {number}" for number in range(300)]
+    cases = [(pages[0], pages[0], [])]
+    cases += [(page, page.replace(f"{footer}\n", ""), [(1, 2)]) for page in pages[1:]]
+    # "Menu" is in five documents, and "Yes." is twice in each of four.
+    cases += [("Menu", "Menu", [])]
+    cases += [(f"Yes.\nMenu\nown {number}\nYes.", f"Yes.\nown {number}\nYes.", [(1, 2)]) for number in range(4)]
+    # The footer ends one short run and starts another.
+    cases += [(f"top 1\n\n {footer}\r\nend 2", "top 1\n\nend 2", [(2, 3)])]
+
+    found = remove_repeated_lines(documents(spark, [text for text, *_ in cases]).repartition(3))
+    assert_rows(
+        found.select("doc_id", "text", "removed_lines", "removed_runs"),
+        [(number, cleaned, len(runs), runs) for number, (_, cleaned, runs) in enumerate(cases)],
+    )
+
+
 def test_odd_rows_and_blank_lines(spark, odd_docs, no_docs):
     long = "a line that is quite long enough to count as a repeated run"
     added = [(50, f"{long}\nshort\nown"), (51, f"short\n\n  {long}\r\n\nshort\n\nrest"), (None, long)]
