@@ -36,7 +36,8 @@ def train(
     Rows without a label or a letter are not used, and repeated texts count once.
     """
     labelled = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
-    counts = dict(labelled.groupBy("lang").count().limit(max_documents + 1).collect())
+    usable = labelled.where(_has_letter()).groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    counts = dict(usable.limit(max_documents + 1).collect())
     if len(counts) > max_documents:
         raise ValueError(f"There are more languages than max_documents ({max_documents}).")
     shares = F.map_from_arrays(

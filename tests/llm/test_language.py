@@ -57,6 +57,16 @@ def test_noisy_labels_do_not_make_it_reject_clean_texts(spark):
     assert sum(row.lang == row.lang_pred and not row.rejected for row in judged) >= 196
 
 
+def test_copies_and_letterless_rows_do_not_thin_the_sample_of_a_rare_language(spark):
+    rng = random.Random(3)
+    texts = [(prose(rng, 40, lang), lang) for lang in ["en"] * 300 + ["de"] * 300 + ["fr"] * 20]
+    padding = [texts[-1]] * 3000 + [(str(number), "fr") for number in range(3000)]
+    plain, padded = (documents(spark, [(n, *row) for n, row in enumerate(own)]) for own in (texts, texts + padding))
+    expected, judged = (language.identify(plain, language.train(docs, max_documents=300)) for docs in (plain, padded))
+    assert rows(judged.select("doc_id", "lang_pred", "score")) == rows(expected.select("doc_id", "lang_pred", "score"))
+    assert judged.where("lang = 'fr' AND lang_pred = 'fr' AND NOT rejected").count() == 20
+
+
 def test_odd_rows(odd_docs, no_docs, model):
     for classifier in (language.train(odd_docs), language.train(odd_docs.limit(1)), language.train(no_docs)):
         judged = language.identify(odd_docs, classifier).select("doc_id", "lang_pred", "score", "rejected").collect()
