@@ -9,6 +9,8 @@ A large group of near copies must not cost work for each of its pairs. Visits th
 1. Every set is verified against its own block and one other. This connects nearly all of such a group.
 2. A set visits every block in which a set of a component with a smaller label probes the same subset. Labels
    are the smallest of hashed numbers, so large components tend to stay at home and be visited.
+
+``connect_all`` is for callers who need every link, and does pay for each pair.
 """
 
 from dataclasses import dataclass
@@ -48,6 +50,15 @@ def connect(sets: DataFrame, tasks: "BlockTasks", block_weight: int) -> tuple[Da
     return links.union(more_links), component_labels(more_links.select("a", "b").union(labels))
 
 
+def connect_all(sets: DataFrame, tasks: "BlockTasks", block_weight: int) -> tuple[DataFrame, DataFrame]:
+    """As ``connect``, but with a link for each similar pair, which the set with the larger number finds."""
+    own_label = F.col("node").alias("label")
+    visits = _remaining_visits(_probes(sets, tasks).select("*", own_label))
+    meetings = _meetings(sets.select("*", own_label), visits, block_weight, at_home=True)
+    links = materialize(apply_to_groups(meetings, tasks.link_all, _LINKS))
+    return links, component_labels(links)
+
+
 def _probes(sets: DataFrame, tasks: "BlockTasks") -> DataFrame:
     """``(node, block, signature, first_block)`` for each set's probed subsets that occur in several blocks."""
     blocks = sets.select("node", "block", "text").groupBy("block")
@@ -147,3 +158,22 @@ class BlockTasks:
                         similarities.append(overlap / (len(own) + index.sizes[partner] - overlap))
         a, b = meeting["node"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2).T]
         return pa.table({"a": a, "b": b, "jaccard": np.array(similarities)})
+
+    def link_all(self, meeting: pa.Table) -> pa.Table:
+        """Verify all of each probe's candidates that have a smaller number than its own."""
+        meeting = meeting.sort_by([("is_member", "descending"), ("node", "ascending")])
+        tokens, offsets = self._sets(meeting)
+        members = meeting["is_member"].to_numpy().sum()
+        index = SegmentIndex(self.scheme, tokens[: offsets[members]], offsets[: members + 1])
+
+        nodes = meeting["node"].to_numpy()
+        links = [pa.table({"a": nodes[:0], "b": nodes[:0], "jaccard": np.zeros(0)})]
+        for probe in np.flatnonzero(meeting["probes"].to_numpy()):
+            own = tokens[offsets[probe] : offsets[probe + 1]]
+            candidates = index.candidates(own)
+            if len(tried := candidates[nodes[candidates] < nodes[probe]]):
+                overlaps, sizes = index.overlaps(own, tried), index.sizes[tried]
+                ends = {"a": np.full(len(tried), nodes[probe]), "b": nodes[tried]}
+                pairs = pa.table(ends | {"jaccard": overlaps / (len(own) + sizes - overlaps)})
+                links.append(pairs.filter(self.scheme.are_similar(overlaps, len(own), sizes)))
+        return pa.concat_tables(links)

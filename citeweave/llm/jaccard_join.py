@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from citeweave import session
 from citeweave.llm.components import smallest_per_component
-from citeweave.llm.jaccard_blocks import BlockTasks, connect
+from citeweave.llm.jaccard_blocks import BlockTasks, connect, connect_all
 from citeweave.llm.jaccard_screen import contested_texts, screening_key
 from citeweave.llm.pigeonhole import Scheme
 from citeweave.llm.rows import carry, document_key, fetch, join_groups, one_row_per, uncarry, used_salts, with_salt
 from citeweave.llm.shingles import shingle_sets
 from citeweave.llm.words import slices
 from citeweave.operators.ordering import running_total
+from citeweave.operators.skew import lookup_join
 from citeweave.sources.scratch import materialize
 
 # A set weighs its shingles and this much more, which bounds the number of tiny sets in a block.
@@ -36,6 +37,7 @@ class NearDuplicates(NamedTuple):
 
     ``documents`` has ``(doc_id, n_shingles, component_id, kept, key)`` for every input row. ``links`` has
     ``(doc_id, other_id, jaccard)``: verified pairs of different sets, enough of them to connect each component.
+    With ``all_links`` it has every such pair once. A set goes by the smallest id among the documents that have it.
     """
 
     documents: DataFrame
@@ -43,7 +45,7 @@ class NearDuplicates(NamedTuple):
 
 
 def near_duplicates(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, block_weight: int = 1 << 17
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, block_weight: int = 1 << 17, all_links: bool = False
 ) -> NearDuplicates:
     """Group the documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -51,6 +53,9 @@ def near_duplicates(
     are compared by 64-bit hashes. A block holds about ``block_weight`` of them, or one set of any size.
     ``docs`` is read three times, so it should be a table rather than a plan with shuffles.
 
+    ``all_links`` verifies every candidate and adds ``n_links``: how many other documents are similar, those with
+    an equal set included. The components are the same, but the work is quadratic in a group's different sets.
+
     A text with fewer than ``width`` words is one shingle. Null and blank texts have none, link with nothing and
     are kept. Null ids count as the largest, and equal ids are ordered by a hash of the text. Rows that agree in
     id and text are one document, and each gets the same result. Texts of any length are compared whole, other
@@ -68,12 +73,15 @@ def near_duplicates(
         # Sets travel as their texts, which take half the space.
         sets = fetch(docs.select(document_key().alias("first"), "text"), nodes, "first", once=True)
         sets = materialize(sets.select("node", "block", "weight", "text"))
-        links, labels = connect(sets, BlockTasks(scheme, width), block_weight)
+        links, labels = (connect_all if all_links else connect)(sets, BlockTasks(scheme, width), block_weight)
 
     leaders = smallest_per_component(labels.join(nodes, "node"), "first").select("digest", "smallest")
     leaders = distinct.join(leaders, "digest", "left").selectExpr("digest", "salts", "nvl(smallest, first) AS leader")
     documents = join_groups(rows, leaders, "digest", how="left").withColumn("leader", F.coalesce("leader", "key"))
     columns = ["key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "key = leader AS kept", "key"]
+    if all_links:
+        documents = join_groups(documents, _link_counts(rows, nodes, links), "digest", how="left")
+        columns.insert(2, "nvl(n_links, 0) AS n_links")
     for end, name in (("a", "doc_id"), ("b", "other_id")):
         links = links.join(nodes.select("node", "first.doc_id").toDF(end, name), end)
     return NearDuplicates(documents.selectExpr(*columns), links.select("doc_id", "other_id", "jaccard"))
@@ -95,6 +103,17 @@ def _lay_out(distinct: DataFrame, contested: DataFrame, block_weight: int) -> Da
     return materialize(numbered.select("node", "block", "weight", "digest", "first"))
 
 
+def _link_counts(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(digest, salts, n_links)``: to how many others a document with each set is similar."""
+    sets = rows.where("size > 0").groupBy("digest").agg(F.count_distinct("key").alias("copies"), used_salts())
+    sets, numbers = materialize(sets), nodes.select("node", "digest")
+    copies = numbers.join(sets, "digest").selectExpr("node AS other", "copies")
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    linked = lookup_join(ends, copies, "other").groupBy("node").agg(F.sum("copies").alias("linked"))
+    counted = sets.join(linked.join(numbers, "node"), "digest", "left")
+    return counted.selectExpr("digest", "salts", "copies - 1 + nvl(linked, 0) AS n_links")
+
+
 def _profile(width: int) -> Column:
     @F.arrow_udf("size long, smallest_hash long, digest binary")
     def profile(texts: pa.Array) -> pa.Array:

@@ -74,6 +74,29 @@ def test_against_all_pairs(spark, percent, width, block_weight):
         assert similarity == len(x & y) / len(x | y) >= percent / 100
 
 
+def test_all_links_and_their_counts_against_all_pairs(spark):
+    rng = random.Random(4)
+    originals = [prose(rng, length) for length in (4, 25, 70, 120, 300)]
+    texts = [edited(rng, text, rng.randint(0, 3)) for text in rng.choices(originals, k=150)]
+    texts += [texts[0].upper(), prose(rng, 50), "", None]
+    sets = [shingles(text) for text in texts]
+    links = [
+        (a, b, len(x & y) / len(x | y))
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if 5 * len(x & y) >= 4 * len(x | y) > 0
+    ]
+    counts, firsts = Counter(end for link in links for end in link[:2]), set(map(sets.index, sets))
+    expected = [(number, size, counts[number], *rest) for number, size, *rest in expected_rows(dict(enumerate(texts)))]
+
+    docs = documents(spark, [*texts, (0, texts[0])]).repartition(3)
+    found = jaccard_join.near_duplicates(docs, block_weight=900, all_links=True)
+    assert_rows(found.documents.drop("key"), [*expected, expected[0]])
+    assert_rows(
+        found.links.selectExpr("least(doc_id, other_id)", "greatest(doc_id, other_id)", "jaccard"),
+        [link for link in links if firsts.issuperset(link[:2])],
+    )
+
+
 def test_the_query_against_all_pairs(spark, medium_dir):
     texts = dict(queries.read(spark, medium_dir, "documents").select("doc_id", "text").collect())
     assert_rows(queries.ngram_jaccard_join(spark, medium_dir), expected_rows(texts))
