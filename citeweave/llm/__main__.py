@@ -19,6 +19,9 @@ QUERIES = (
     queries.exact_dedup,
     queries.source_mixing,
     queries.secret_scan,
+    queries.spelling_variants,
+    queries.top_k_search,
+    queries.embedding_whitening,
 )
 
 

@@ -19,7 +19,17 @@ from citeweave.llm.components import smallest_per_component
 from citeweave.llm.jaccard_blocks import BlockTasks, connect, connect_all
 from citeweave.llm.jaccard_screen import contested_texts, screening_key
 from citeweave.llm.pigeonhole import Scheme
-from citeweave.llm.rows import carry, document_key, fetch, join_groups, one_row_per, uncarry, used_salts, with_salt
+from citeweave.llm.rows import (
+    FREE_SHUFFLE_FILES,
+    carry,
+    document_key,
+    fetch,
+    join_groups,
+    one_row_per,
+    uncarry,
+    used_salts,
+    with_salt,
+)
 from citeweave.llm.shingles import shingle_sets
 from citeweave.llm.words import slices
 from citeweave.operators.ordering import running_total
@@ -28,8 +38,6 @@ from citeweave.sources.scratch import materialize
 
 # A set weighs its shingles and this much more, which bounds the number of tiny sets in a block.
 _SET_OVERHEAD = 64
-# Every step ends in a written table, after which its shuffle files are of no more use.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class NearDuplicates(NamedTuple):
@@ -62,7 +70,7 @@ def near_duplicates(
     columns are ignored, and an empty table gives no rows.
     """
     scheme = Scheme(threshold)
-    with session.temporary_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
+    with session.temporary_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
         rows = docs.select(document_key(), _profile(width).alias("set")).select("key", "set.*")
         rows = materialize(with_salt(rows, "key").withColumn("weight", F.col("size") + _SET_OVERHEAD))
         distinct = rows.where("size > 0").groupBy("digest", "weight", "smallest_hash")

@@ -8,11 +8,24 @@ constant ``<QUERY>_SQL`` in DuckDB's dialect stands beside the query, and the te
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm import embedding_dedup, importance, jaccard_join, language, mixing, packing, secrets, warc
+from citeweave.llm import (
+    embedding_dedup,
+    importance,
+    jaccard_join,
+    knn_join,
+    language,
+    mixing,
+    packing,
+    secrets,
+    spelling,
+    warc,
+    whitening,
+)
 from citeweave.llm.exact_dedup import ExactDeduplication
 from citeweave.llm.line_dedup import remove_repeated_lines
 from citeweave.llm.rows import fetch
 from citeweave.llm.tokens import Tokenizer
+from citeweave.llm.vectors import fixed_point
 from citeweave.sources.scratch import materialize, new_folder
 from citeweave.sources.tables import table_path
 
@@ -131,3 +144,32 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
     )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's repeated words of seven letters or more, each with the commoner spelling one edit away."""
+    words = spelling.extract_words(read(spark, data_dir, "documents"), min_length=7)
+    return spelling.group_variants(spelling.vocabulary(words, min_length=7, min_count=2), ratio=10)
+
+
+TOP_K_SEARCH_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(64 * x::DOUBLE) FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 20 = 0 AND q.vec_id IS DISTINCT FROM c.vec_id)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 20
+"""
+
+
+def top_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product, in fixed-point arithmetic."""
+    vectors = fixed_point(read(spark, data_dir, "embeddings"), 64)
+    return knn_join.top_k(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the eight leading principal components, each scaled to unit variance."""
+    return whitening.whiten(read(spark, data_dir, "embeddings"), components=8).vectors

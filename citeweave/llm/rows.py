@@ -1,14 +1,19 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from citeweave import session
+from citeweave.operators.skew import HotKeys, piece_count, replicate, scatter
+
+# For jobs in which every step ends in a written table, after which its shuffle files are of no more use.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _SALTS_PER_PARTITION = 4
+_SAMPLED_ROWS_PER_PIECE = 16
 # The Bloom filter of ``fetch`` is a table of 64-bit words, of which it broadcasts at most this many.
 _MAX_FILTER_WORDS = 1 << 20
 _KEYS_PER_FILTER_WORD = 6
@@ -67,6 +72,25 @@ def join_groups(members: DataFrame, groups: DataFrame, *keys: str, how: str = "i
     return members.join(groups.withColumn("salt", F.explode("salts")).drop("salts"), [*keys, "salt"], how)
 
 
+def balanced_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join skewed ``facts`` to a ``table`` with few rows per key: inner, left, left_semi or left_anti.
+
+    A key is cut into pieces of about a quarter of a task's fair share, whatever the size of the input. The shares
+    come from a sample of a few dozen rows per task, so ``facts`` should be a scan or a written table.
+    """
+    sampled = _SAMPLED_ROWS_PER_PIECE * _SALTS_PER_PARTITION * session.shuffle_partitions(facts.sparkSession)
+    facts, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (facts, table))
+    sample = facts.select("_hash").sample(sampled / max(facts.count(), sampled), seed=0)
+    crowded = sample.groupBy("_hash").count().where(F.col("count") > _SAMPLED_ROWS_PER_PIECE)
+    pieces = piece_count("_hash", HotKeys(crowded, dict(crowded.collect())), _SAMPLED_ROWS_PER_PIECE)
+    if pieces is not None:
+        facts, table = scatter(facts, pieces, "_piece", spread_by), replicate(table, pieces, "_piece")
+        keys = [*keys, "_piece"]
+    return facts.drop("_hash").join(table.drop("_hash"), list(keys), how).drop("_piece")
+
+
 def one_row_per(frame: DataFrame, *keys: str, order: Column | None = None) -> DataFrame:
     """The first row of each key in the given ``order``. Every task drops its own repeats before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(keys[0] if order is None else order))

@@ -13,12 +13,16 @@ from tests.support import assert_rows
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.warc_round_trip, queries.WARC_ROUND_TRIP_SQL), (queries.exact_dedup, queries.EXACT_DEDUP_SQL)],
-    ids=["warc_round_trip", "exact_dedup"],
+    [
+        (queries.warc_round_trip, queries.WARC_ROUND_TRIP_SQL),
+        (queries.exact_dedup, queries.EXACT_DEDUP_SQL),
+        (queries.top_k_search, queries.TOP_K_SEARCH_SQL),
+    ],
+    ids=["warc_round_trip", "exact_dedup", "top_k_search"],
 )
 def test_against_sql(spark, medium_dir, query, sql):
     connection = duckdb.connect()
-    for name in ("documents", "pages"):
+    for name in ("documents", "pages", "embeddings"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(medium_dir, name)}'")
     found, expected = query(spark, medium_dir), connection.sql(sql)
     assert found.columns == list(expected.columns)
