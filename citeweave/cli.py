@@ -17,6 +17,7 @@ from citeweave.sources import snapshots, tables
 from citeweave.sources.dumps import FORMATS, RejectedInputError
 from citeweave.sources.records import ID_TYPES
 from citeweave.sources.scratch import temporary_tables
+from citeweave.sources.separators import BLANK_CRLF_LINE
 from citeweave.streaming.citations import DistinctEdgesJob, MostCitedJob, ReferenceListsJob
 from citeweave.streaming.closure import ClosureJob
 from citeweave.streaming.feeds import read_feed, read_text_feed
@@ -58,7 +59,12 @@ _ARGUMENTS = {
     "--output": {"help": "folder for the report"},
     "--format": {"dest": "dump_format", "choices": FORMATS, "help": "format of the dump"},
     "--strict": {"action": "store_true", "help": "fail on a bad record instead of quarantining it"},
-    "--crlf": {"dest": "separator", "action": "store_const", "const": "\r\n\r\n", "help": "blank lines are CRLF"},
+    "--crlf": {
+        "dest": "separator",
+        "action": "store_const",
+        "const": BLANK_CRLF_LINE,
+        "help": "blank CRLF lines separate the records of all files; saves the pass that finds this out",
+    },
     "--strategy": {"choices": STRATEGIES, "help": "how to find the closed citations"},
     "--initial": {"help": "keyed table to start from"},
     "--files": {"type": int, "help": "the most files to write"},

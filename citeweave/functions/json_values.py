@@ -2,9 +2,13 @@
 
 Spark's JSON reader turns any value into text when the schema asks for a string, so ``7`` and ``"7"`` would
 look the same. Every string of a line therefore gets a mark before the line is parsed. A *value* here is such
-a text: a marked string, or the JSON spelling of anything else. JSON null is null.
+a text: a marked string, or the JSON spelling of anything else. JSON null is null. No function here accepts an
+object or an array of arrays, so such a value may be spelled ``false``.
+
+Keys, strings and numbers may be of any length, and values may be nested to any depth.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -15,11 +19,14 @@ from citeweave.functions.reference_lists import without_empty
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNumLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "malformed",
+    **dict.fromkeys(["maxNumLen", "maxStringLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 _MARK = "s"
-_STRING = r'"((?:[^"\\]++|\\.)*+")'
+# What follows an opening quote. A string that is cut off matches too, or each of its quotes would start a new search.
+_STRING_REST = r'(?s:[^"\\]++|\\.)*+"?+'
+# No line of up to this many bytes can reach one of the parser's fixed limits.
+_HARMLESS_BYTES = 2000
 _INTEGER = r"\A-?[0-9]+\z"
 
 
@@ -30,7 +37,8 @@ def parse_object(line: Column, fields: Sequence[str]) -> Column:
     the first item of an array, whose second item must be the end mark added here. The keys around the line
     are the only unmarked ones, so the line cannot forge them.
     """
-    marked = F.regexp_replace(line, _STRING, f'"{_MARK}$1')
+    marked = F.regexp_replace(line, f'"({_STRING_REST})', f'"{_MARK}$1')
+    marked = F.when(F.octet_length(line) > _HARMLESS_BYTES, _clear_of_limits(marked, fields)).otherwise(marked)
     declared = ", ".join(f"`{_MARK}{name}` STRING" for name in fields)
     parsed = F.from_json(
         F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}')),
@@ -46,6 +54,20 @@ def parse_object(line: Column, fields: Sequence[str]) -> Column:
     return _with_value(parsed, only_item)
 
 
+def _clear_of_limits(marked: Column, fields: Sequence[str]) -> Column:
+    """Rewrite a marked line so that the limits which no option lifts cannot apply. It stays as valid as it was.
+
+    Those limits concern the length and hash collisions of keys, and the depth of a value that is returned. The
+    parser checks the value of an unwanted key without any limit. So ``"other": x`` becomes ``"": "other", "": x``,
+    and ``"wanted": x`` becomes ``"wanted": false, "": x`` if x is nested.
+    """
+    names = ("".join(rf"(?:{re.escape(char)}|\\u(?i:{ord(char):04x}))" for char in name) for name in fields)
+    wanted, string = f'"{_MARK}(?:{"|".join(names)})"', f'"{_MARK}{_STRING_REST}'
+    nested = rf'(?:\[(?:[^"\[\]{{]++|{string})*+[\[{{]|\{{)'
+    plain_keys = F.regexp_replace(marked, rf"([{{,]\s*+)(?!{wanted})({string})(?=\s*+:)", '$1"":$2,""')
+    return F.regexp_replace(plain_keys, rf"({wanted}\s*+:)(?=\s*+{nested})", '$1false,"":')
+
+
 def as_text(value: Column) -> Column:
     """A JSON string; null for any other type."""
     return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))

@@ -15,7 +15,7 @@ from citeweave.plans.loads import load_dump, quarantine_of
 from citeweave.sources import filesystem, keyed_table, pair_files, scratch, snapshots
 from citeweave.sources.dumps import read_papers, scan_tagged
 from citeweave.sources.reports import write_summary
-from citeweave.sources.text_records import BLANK_LINE, Paths
+from citeweave.sources.text_records import Paths
 from citeweave.studies.closure_breakdowns import summarize_years
 
 logger = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def closure_from_dump(
     *,
     dump_format: str | None = None,
     strict: bool = False,
-    separator: str = BLANK_LINE,
+    separator: str | None = None,
     strategy: str = "intersect",
 ) -> DataFrame:
     """Count a dump's closed and distinct citations, and write ``(closed,total)`` to ``output`` if given.
@@ -74,7 +74,7 @@ def load_then_closure(
     output: str,
     *,
     strict: bool = False,
-    separator: str = BLANK_LINE,
+    separator: str | None = None,
 ) -> DataFrame:
     """Run ``load_dump`` and then ``closure_from_table``. After a stop, either can be run again alone."""
     loaded = load_dump(spark, paths, dump_format, table, strict=strict, separator=separator)
@@ -119,7 +119,7 @@ def check_pair_files(spark: SparkSession, pairs_path: str, table: str) -> DataFr
     return confirmed.withColumnRenamed("pair_count", "line_count")
 
 
-def closure_study(spark: SparkSession, paths: Paths, output: str, *, separator: str = BLANK_LINE) -> DataFrame:
+def closure_study(spark: SparkSession, paths: Paths, output: str, *, separator: str | None = None) -> DataFrame:
     """From a tagged dump to the tables ``by_paper`` and ``by_year`` below ``output``; returns the latter.
 
     Of records that share an id, the last in the dump is the paper.

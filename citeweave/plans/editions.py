@@ -10,11 +10,11 @@ from citeweave.operators.papers import latest_per_id
 from citeweave.sources import snapshots
 from citeweave.sources.dumps import scan_tagged
 from citeweave.sources.scratch import materialize
-from citeweave.sources.text_records import BLANK_LINE, Paths
+from citeweave.sources.text_records import Paths
 
 
 def merge_editions(
-    spark: SparkSession, int_paths: Paths, string_paths: Paths, output: str, *, separator: str = BLANK_LINE
+    spark: SparkSession, int_paths: Paths, string_paths: Paths, output: str, *, separator: str | None = None
 ) -> DataFrame:
     """Merge the citations of the integer and the text edition of a tagged dump into one table.
 

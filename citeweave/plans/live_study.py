@@ -7,7 +7,7 @@ from citeweave.operators.graph import CitationGraph
 from citeweave.operators.papers import latest_per_id
 from citeweave.sources import keyed_table, snapshots, tables
 from citeweave.sources.dumps import scan_tagged
-from citeweave.sources.text_records import BLANK_LINE, Paths
+from citeweave.sources.text_records import Paths
 from citeweave.streaming.feeds import read_feed
 from citeweave.streaming.keyed_table import UpsertJob
 from citeweave.studies.closure_breakdowns import paper_tallies
@@ -20,7 +20,7 @@ def live_study(
     table: str,
     output: str,
     *,
-    separator: str = BLANK_LINE,
+    separator: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Load a tagged dump with its years, apply the keyed writes of a feed, and write the yearly report.

@@ -7,7 +7,7 @@ from citeweave.operators.keyed_reads import sample_with_references
 from citeweave.operators.keyed_writes import upsert
 from citeweave.sources import filesystem, keyed_table, snapshots
 from citeweave.sources.dumps import read_papers, scan_tagged
-from citeweave.sources.text_records import BLANK_LINE, Paths
+from citeweave.sources.text_records import Paths
 
 
 def quarantine_of(output: str) -> str:
@@ -22,7 +22,7 @@ def load_dump(
     table: str,
     *,
     strict: bool = False,
-    separator: str = BLANK_LINE,
+    separator: str | None = None,
 ) -> DataFrame:
     """Replace the keyed table with the papers of a dump, and return its rows as read back.
 
@@ -43,7 +43,7 @@ def ingest_metadata(
     table: str,
     *,
     strict: bool = False,
-    separator: str = BLANK_LINE,
+    separator: str | None = None,
 ) -> DataFrame:
     """Write a typed table with all fields of a dump, one row per record, and return it as read back."""
     quarantine = quarantine_of(table)

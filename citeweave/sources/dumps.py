@@ -5,10 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.functions import tags
 from citeweave.sources import records, snapshots
 from citeweave.sources.scratch import materialize
-from citeweave.sources.text_records import BLANK_LINE, Paths, read_blocks, scan_records
+from citeweave.sources.text_records import Paths, read_blocks, scan_blocks, scan_lines
 
 logger = logging.getLogger(__name__)
 
@@ -20,27 +19,23 @@ class RejectedInputError(ValueError):
 def parse_tagged_blocks(blocks: DataFrame, id_type: str = "string", *, metadata: bool = False) -> DataFrame:
     """``parse_tagged`` for ``(position, text)`` cut from files, in which lines may end with CRLF.
 
-    A final CR is half of a line end whose LF went to the separator. A block with several ids is cut further at
-    its blank CRLF lines; that reads a CRLF file rightly, though in one task, if its separator was not named.
+    A final CR is half of a line end whose LF went to the separator.
     """
     text = F.col("text")
     text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    holds_several = text.contains("\n\r\n") & (F.size(tags.values(text, tags.ID)) > 1)
-    pieces = F.when(holds_several, F.split(text, "\r?\n\r\n")).otherwise(F.array(text))
-    cut = blocks.select(*blocks.drop("text").columns, F.posexplode(pieces).alias("_piece", "text"))
-    cut = cut.withColumn("position", F.col("position").withField("piece", F.col("_piece"))).drop("_piece")
-    return records.parse_tagged(cut, id_type, metadata=metadata)
+    return records.parse_tagged(blocks.withColumn("text", text), id_type, metadata=metadata)
 
 
 FORMATS = {"tagged": parse_tagged_blocks, "json": records.parse_json}
 
 
-def scan_tagged(spark: SparkSession, paths: Paths, separator: str = BLANK_LINE) -> DataFrame:
+def scan_tagged(spark: SparkSession, paths: Paths, separator: str | None = None) -> DataFrame:
     """All fields of a tagged dump with text ids, for a job that merges the records by id in one pass.
 
     No such record can be malformed, so nothing is checked or written beforehand.
     """
-    return records.accepted(parse_tagged_blocks(scan_records(spark, paths, separator), metadata=True))
+    blocks = scan_blocks(spark, paths, separator).drop("separator")
+    return records.accepted(parse_tagged_blocks(blocks, metadata=True))
 
 
 def read_papers(
@@ -52,7 +47,7 @@ def read_papers(
     metadata: bool = False,
     strict: bool = False,
     quarantine: str | None = None,
-    separator: str = BLANK_LINE,
+    separator: str | None = None,
     repeats_merge: bool = False,
 ) -> DataFrame:
     """Read the usable records of a dump, from files, folders or globs.
@@ -67,7 +62,7 @@ def read_papers(
         metadata: also return title, authors, year, venue and abstract.
         strict: raise ``RejectedInputError`` on the first rejected record, before any output is written.
         quarantine: a table that receives ``(file, verdict, text)`` of the rejected records.
-        separator: what lies between tagged records.
+        separator: what lies between tagged records; by default the blank line, LF or CRLF, that each file uses.
         repeats_merge: the caller merges records by id, so the copies that ``read_blocks`` removes may stay.
     """
     if dump_format not in FORMATS:
@@ -79,10 +74,12 @@ def read_papers(
         checked = FORMATS[dump_format](texts, id_type, metadata=metadata)
         return checked.withColumn("text", F.when(is_rejected, F.col("text")))
 
-    if is_tagged and not repeats_merge:
-        parsed = read_blocks(spark, paths, separator, parse)
+    if not is_tagged:
+        parsed = materialize(parse(scan_lines(spark, paths)))
+    elif repeats_merge:
+        parsed = materialize(parse(scan_blocks(spark, paths, separator).drop("separator")))
     else:
-        parsed = materialize(parse(scan_records(spark, paths, separator if is_tagged else None)))
+        parsed = read_blocks(spark, paths, separator, parse)
     # With text ids, a tagged record can lack its id but cannot be malformed.
     if (dump_format, id_type) != ("tagged", "string"):
         _handle_rejected(parsed.where(is_rejected), strict, quarantine)

@@ -1,7 +1,14 @@
 """Markers, listings and one-line files on any file system that Spark can reach."""
 
+import re
+from collections.abc import Callable
+from contextlib import closing
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
+_FIRST_READ_BYTES = 1 << 12
+
 
 def locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
@@ -14,6 +21,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def exact_path(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form in which a reader takes it for that file and not for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = locate(spark, path)
@@ -69,3 +81,20 @@ def read_bytes(spark: SparkSession, path: str, limit: int, offset: int = 0) -> b
         return bytes(stream.readNBytes(limit))
     finally:
         stream.close()
+
+
+def head_search(spark: SparkSession, wanted: bytes, limit: int) -> Callable[[str], bool]:
+    """A test of whether about the first ``limit`` bytes of a file, decompressed, hold ``wanted``. It takes a URI."""
+    settings, path_of = spark._jsparkSession.sessionState().newHadoopConf(), spark._jvm.org.apache.hadoop.fs.Path
+    open_file = spark._jvm.org.apache.spark.io.HadoopCodecStreams.createInputStream
+
+    def is_found(uri: str) -> bool:
+        head = b""
+        with closing(open_file(settings, path_of(unquote(uri)))) as stream:
+            while wanted not in head and len(head) < limit:
+                if not (more := stream.readNBytes(len(head) or _FIRST_READ_BYTES)):
+                    break
+                head += more
+        return wanted in head
+
+    return is_found

@@ -4,7 +4,8 @@ A position is a struct that sorts records as they stand in the files, taken in n
 job tell which of two records came last without relying on the order of rows.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
@@ -12,63 +13,79 @@ from pyspark.sql import functions as F
 
 from citeweave.sources import filesystem
 from citeweave.sources.scratch import materialize
+from citeweave.sources.separators import files_by_separator
 
 Paths = str | Sequence[str]
-BLANK_LINE = "\n\n"
 
 
-def scan_records(spark: SparkSession, paths: Paths, separator: str | None = None) -> DataFrame:
-    """``(position, text)`` from files, folders or globs; one record per line unless a separator is given.
+def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``(position, text)`` for each line of files, folders or globs. Large files are split across tasks."""
+    return _scan(spark, {None: _as_list(paths)}).drop("separator")
 
-    Large files are split across tasks. With a blank-line separator, a record next to a split may come
-    twice in a row (see ``read_blocks``), which is harmless wherever repeated records merge anyway.
+
+def scan_blocks(spark: SparkSession, paths: Paths, separator: str | None = None) -> DataFrame:
+    """``(position, text, separator)`` for each blank-line-separated record of files, folders or globs.
+
+    Without a ``separator``, each file has its own; see ``citeweave.sources.separators``. Large files are split
+    across tasks, and a record next to a split may come twice in a row (see ``read_blocks``), which is harmless
+    wherever repeated records merge anyway.
     """
-    position = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
-    records = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep=separator)
-    return records.select(position.alias("position"), F.col("value").alias("text"))
+    paths = _as_list(paths)
+    return _scan(spark, {separator: paths} if separator else files_by_separator(spark, paths))
 
 
 def read_blocks(
     spark: SparkSession,
     paths: Paths,
-    separator: str = BLANK_LINE,
+    separator: str | None = None,
     parse: Callable[[DataFrame], DataFrame] = lambda blocks: blocks,
 ) -> DataFrame:
-    """``(position, text)`` of blank-line-separated records, each exactly once, from a working table.
+    """``(position, text)`` of the records of ``scan_blocks``, each exactly once, from a working table.
 
     In a run of three line ends the separator matches in two places. If a split falls right after the
     first of them, the tasks on either side disagree about where the next record starts and both read it.
     Another scan might split the files elsewhere, so the records are written once and the copies are then
     found among them. ``parse`` may add columns and shrink ``text`` before that, but must keep all rows.
-    For CRLF files, pass two CRLFs as the separator.
     """
-    line_end, text = separator[: len(separator) // 2], F.col("text")
-    rest = F.substr(text, F.lit(len(line_end) + 1))
+    line_end, text = F.expr("left(separator, length(separator) DIV 2)"), F.col("text")
+    rest = F.substr(text, F.length(line_end) + 1)
     hashes = {"_whole": F.xxhash64(text), "_rest": F.when(text.startswith(line_end), F.xxhash64(rest))}
-    blocks = materialize(parse(scan_records(spark, paths, separator).withColumns(hashes)))
-    suspects = _suspected_copies(blocks) if line_end * 2 == separator else []
-    copies = [row.serial for row in suspects if _splits_a_run(spark, row, line_end)]
-    return blocks.where(~F.col("position.serial").isin(copies)).drop(*hashes)
+    blocks = materialize(parse(scan_blocks(spark, paths, separator).withColumns(hashes)))
+    copies = [row.serial for row in _suspected_copies(blocks) if _splits_a_run(spark, row)]
+    return blocks.where(~F.col("position.serial").isin(copies)).drop("separator", *hashes)
+
+
+def _as_list(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def _scan(spark: SparkSession, paths_by_separator: Mapping[str | None, list[str]]) -> DataFrame:
+    place = ["_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS text"]
+    scans = (
+        spark.read.text(paths, lineSep=separator).selectExpr(*place).withColumn("separator", F.lit(separator))
+        for separator, paths in paths_by_separator.items()
+    )
+    position = "struct(file, split, monotonically_increasing_id() AS serial) AS position"
+    return reduce(DataFrame.union, scans).selectExpr(position, "text", "separator")
 
 
 def _suspected_copies(blocks: DataFrame) -> list[Row]:
     """Splits whose last record, less its leading line end, also opens the next split. At most one row each."""
-    splits = blocks.groupBy("position.file", "position.split").agg(
+    splits = blocks.groupBy("position.file", "position.split", "separator").agg(
         F.min_by("_whole", "position.serial").alias("opening"),
         F.max_by("_rest", "position.serial").alias("closing"),
         F.max("position.serial").alias("serial"),
     )
     following = F.lead(F.struct("split", "opening")).over(Window.partitionBy("file").orderBy("split"))
     suspects = splits.withColumn("following", following).where("closing = following.opening")
-    return suspects.select("file", "serial", F.col("following.split").alias("boundary")).collect()
+    return suspects.select("file", "serial", "separator", F.col("following.split").alias("boundary")).collect()
 
 
-def _splits_a_run(spark: SparkSession, suspect: Row, line_end: str) -> bool:
+def _splits_a_run(spark: SparkSession, suspect: Row) -> bool:
     """Tell a record read twice from one that the file really repeats, by the bytes at the split."""
-    width = len(line_end.encode())
+    separator = suspect.separator.encode()
+    width = len(separator) // 2
+    if separator[:width] != separator[width:]:
+        return False
     around = filesystem.read_bytes(spark, unquote(suspect.file), 4 * width - 1, max(suspect.boundary - width, 0))
-    return line_end.encode() * 3 in around
+    return separator[:width] * 3 in around

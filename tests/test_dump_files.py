@@ -2,12 +2,15 @@
 
 import gzip
 import json
+import random
+from itertools import product
 
 import pytest
 
 from citeweave import session
+from citeweave.functions import json_values
 from citeweave.plans import closure_reports, loads
-from citeweave.sources import records, snapshots
+from citeweave.sources import records, separators, snapshots
 from citeweave.sources.dumps import RejectedInputError, read_papers
 from citeweave.sources.text_records import read_blocks
 from tests.awkward_tables import uuid_of
@@ -75,6 +78,95 @@ def test_a_metadata_field_of_the_wrong_type_nulls_only_itself(spark):
     assert {row[0]: row[1:] for row in found.select("text", *records.METADATA_COLUMNS).collect()} == expected
 
 
+def test_json_lines_of_any_size_and_depth_load(spark, tmp_path):
+    deep, colliding_keys = "[" * 50_000 + "]" * 50_000, map("".join, product(["Ab", "BA"], repeat=11))
+    extras = [
+        f'"abstract":"{"x" * 20_000_001}"',
+        f'"extra":{deep}',
+        f'"{"k" * 60_000}" : {{"{"n" * 60_000}":1}}',
+        f'"title":{deep},"\\u0061uthors":["]",{deep}],"year":' + '{"year":' * 1001 + "1" + "}" * 1001,
+        ",".join(f'"{key}":0' for key in colliding_keys),
+    ]
+    lines = [f'{{{extra},"id":"{uuid_of(n)}","references":["{uuid_of(9).upper()}"]}}' for n, extra in enumerate(extras)]
+    (tmp_path / "dump.json").write_text("\n".join(lines))
+    papers = read_papers(spark, str(tmp_path), "json", "uuid", metadata=True, strict=True)
+    expected = [(uuid_of(n), [uuid_of(9)], None, None, None, None if n else 20_000_001) for n in range(len(lines))]
+    assert_rows(papers.selectExpr("id", "refs", "title", "authors", "pub_year", "length(abstract)"), expected)
+
+
+def test_large_json_lines_get_the_verdicts_of_small_ones(spark):
+    deep = "[" * 5000 + "]" * 5000
+    expected = {
+        f'{{"id":{deep}}}': "bad_id",
+        f'{{"id":1,"references":["a",{deep}]}}': "bad_ref",
+        f'{{"id":1,"extra":{deep[:-1]}}}': "bad_json",
+        f'{{"id":1,"{"k" * 60_000}\\q":0}}': "bad_json",
+        '{"id":1,"abstract":"' + 'cut \\" ' * 300_000: "bad_json",
+    }
+    found = parsed(spark, records.parse_json, expected, "string")
+    assert [found[line][0] for line in expected] == list(expected.values())
+
+
+def loaded_by_python(line):
+    def is_id(value):
+        return type(value) in (str, int)
+
+    try:
+        record = json.loads(line)
+    except ValueError:
+        return None
+    if not isinstance(record, dict) or not is_id(record.get("id")) or record["id"] == "":
+        return None
+    refs = [] if record.get("references") is None else record["references"]
+    if not isinstance(refs, list) or not all(ref is None or is_id(ref) for ref in refs):
+        return None
+    return "ok", str(record["id"]), [str(ref) for ref in refs if ref not in (None, "")]
+
+
+@pytest.mark.parametrize("harmless_bytes", [0, 2000])
+def test_damaged_json_lines_are_judged_as_python_judges_them(spark, monkeypatch, harmless_bytes):
+    monkeypatch.setattr(json_values, "_HARMLESS_BYTES", harmless_bytes)
+    sound = r'{"x,":{"id":[[1]],"a\"id":{}},"\u0069d":"s:","references":["[",2,null],"y":["{\"k\":",{"id":3}]}'
+    rng, lines = random.Random(0), set()
+    for _ in range(4000):
+        line = sound
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(line))
+            line = line[:at] + rng.choice(['"', "", "\\", *'{}[],: s1']) + line[at + rng.randint(0, 1) :]
+        lines.add(line)
+    found = parsed(spark, records.parse_json, sorted(lines), "string")
+    expected = {line: record for line in lines if (record := loaded_by_python(line))}
+    assert len(expected) > 100 and {line: record for line, record in found.items() if record[0] == "ok"} == expected
+
+
+@pytest.mark.parametrize("head_bytes", [1, 1 << 17])
+def test_one_glob_reads_every_file_by_its_own_separator(spark, tmp_path, monkeypatch, head_bytes):
+    monkeypatch.setattr(separators, "_HEAD_BYTES", head_bytes)
+    files = {
+        "a lf [1].txt": b"#index1\r\n#%2\r\n\r\n#index3\r\n#!" + b"x" * 5000 + b"\r\n#%4\n\n#index5\n#%1",
+        "b crlf {%41}.txt": b"#index5\r\n#%6\r\n\r\n#*No id\r\n#%7\r\n",
+        "c.txt.gz": gzip.compress(b"#index8\r\n#!a stray\nline feed\r\n\r\n#index9\r\n#%8"),
+        "d.txt": b"#index10\n#*One record\n#@of few CRLF lines\r\n\r\n#%1\n",
+        "e.txt": b"",
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    papers = sorted(read_papers(spark, str(tmp_path / "*.txt*"), "tagged", "int").collect())
+    assert [row[1:] for row in papers] == [(3, [2, 4]), (5, [1]), (5, [6]), (8, []), (9, [8]), (10, [1])]
+    loaded = loads.load_dump(spark, str(tmp_path / "*.txt*"), "tagged", str(tmp_path / "table"))
+    assert_rows(loaded, [("3", "2,4"), ("5", "6"), ("8", ""), ("9", "8"), ("10", "1")])
+
+
+def test_large_files_of_both_kinds_are_split_across_tasks(spark, tmp_path):
+    for name, line_end in (("crlf.txt", "\r\n"), ("lf.txt", "\n")):
+        records_text = "".join(f"#index{n}" + line_end * (2 + n % 3) for n in range(200))
+        (tmp_path / name).write_bytes(records_text.encode())
+    with session.temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "101"}):
+        papers = sorted(read_papers(spark, str(tmp_path), "tagged", "int").collect())
+    assert [row.id for row in papers] == [*range(200)] * 2
+    assert len({row.position.split for row in papers[:200]}) > 20
+
+
 @pytest.mark.parametrize("separator", ["\r\n\n\n", "\r\n\r\n"])
 def test_crlf_line_ends_need_no_option(spark, tmp_path, separator):
     dump = tmp_path / "dump.txt"
