@@ -14,7 +14,7 @@ FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 _SALTS_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_PIECE = 16
-# The Bloom filter of ``fetch`` is a table of 64-bit words, of which it broadcasts at most this many.
+# The Bloom filter of ``sift`` is a table of 64-bit words, of which it broadcasts at most this many.
 _MAX_FILTER_WORDS = 1 << 20
 _KEYS_PER_FILTER_WORD = 6
 
@@ -97,17 +97,24 @@ def one_row_per(frame: DataFrame, *keys: str, order: Column | None = None) -> Da
     return frame.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def fetch(heavy: DataFrame, wanted: DataFrame, *keys: str, once: bool = False) -> DataFrame:
-    """Join ``heavy`` rows, such as texts, to a written table of ``wanted`` keys of the same types.
+def sift(heavy: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Without a shuffle, drop most ``heavy`` rows whose keys are not in the written table ``wanted``, and no other.
 
-    A Bloom filter of bounded size keeps most unwanted rows out of the shuffle. With more than some ten million
-    wanted keys it lets ever more of them through, which the join then drops. With ``once``, rows of equal keys
-    are taken to be alike, and only one of them is fetched.
+    The keys must have the same types. The sieve is a Bloom filter of bounded size, which lets ever more unwanted
+    rows through beyond some ten million keys.
     """
     words = min(wanted.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
     hashed = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"shiftrightunsigned({hashed}, 18) % {words}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12)))
     sieve = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    likely = heavy.join(sieve, (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
+    return heavy.join(sieve, (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits), "left_semi")
+
+
+def fetch(heavy: DataFrame, wanted: DataFrame, *keys: str, once: bool = False) -> DataFrame:
+    """Join ``heavy`` rows, such as texts, to a written table of ``wanted`` keys; ``sift`` spares most the shuffle.
+
+    With ``once``, rows of equal keys are taken to be alike, and only one of them is fetched.
+    """
+    likely = sift(heavy, wanted, *keys)
     return (one_row_per(likely, *keys) if once else likely).join(wanted.hint("shuffle_hash"), list(keys))

@@ -24,3 +24,14 @@ def test_fetching_is_exact_even_if_the_filter_is_full(spark, monkeypatch, filter
     heavy, wanted = spark.range(9000).selectExpr("id % 3000 AS id"), spark.range(0, 4000, 7)
     assert_rows(rows.fetch(heavy, wanted, "id"), [(n,) for n in range(0, 3000, 7)] * 3)
     assert_rows(rows.fetch(heavy, wanted, "id", once=True), [(n,) for n in range(0, 3000, 7)])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_balanced_join_cuts_a_hot_key_of_a_small_table(spark, how):
+    facts = spark.range(3000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS team")
+    teams = spark.range(0, 3000, 2).selectExpr("id AS team", "-id AS value")
+    plain_shuffles = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session.temporary_settings(spark, plain_shuffles):
+        joined = rows.balanced_join(facts, teams, ["team"], ["id"], how)
+        assert_rows(joined, map(tuple, facts.join(teams, "team", how).collect()))
+        assert largest_partition_share(joined) < 0.25
