@@ -6,7 +6,6 @@ joins the findings back to every path that holds the blob. The ledger stores pos
 """
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -23,13 +22,15 @@ from citeweave.sources.scratch import WorkingTable, materialize
 
 _LEDGER_SCHEMA = "blob binary, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
 _FINDINGS = pa.list_(pa.struct({"rule": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_MARK = "\uffff"
+_FOLDED_TO_ASCII = "\N{KELVIN SIGN}\N{LATIN SMALL LETTER LONG S}"
 
 
 @dataclass(frozen=True)
 class Rule:
     """Finds the leftmost non-overlapping matches of ``pattern`` whose ``group`` has ``min_length`` characters.
 
-    The pattern must be valid both for Python and for RE2. Character classes and case folding are ASCII.
+    The pattern is in RE2's syntax. No other letter counts as an ASCII one, in a class or by case folding.
     """
 
     kind: str
@@ -43,10 +44,20 @@ class Rule:
         definition = f"{self.group}:{self.min_length}:{self.pattern}"
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
-    def spans(self, text: str) -> list[tuple[int, int]]:
-        """The start and the exclusive end of each whole match, in code points."""
-        matches = re.finditer(self.pattern, text, re.ASCII)
-        return [match.span() for match in matches if len(match[self.group]) >= self.min_length]
+    def spans(self, texts: pa.Array) -> Iterator[list[tuple[int, int]]]:
+        """For each text, the start and the exclusive end of each whole match, in code points.
+
+        RE2 never backtracks, but Arrow has it report only a first match. So it marks the ends of every match, and
+        of a copy of its group, and the lengths between the marks give the spans.
+        """
+        plain = pc.replace_substring_regex(texts, f"[{_MARK}{_FOLDED_TO_ASCII}]", "\N{REPLACEMENT CHARACTER}")
+        for marked in pc.replace_substring_regex(plain, self.pattern, rf"{_MARK}\0{_MARK}\{self.group}{_MARK}"):
+            lengths, spans, end = list(map(len, marked.as_py().split(_MARK))), [], 0
+            for gap, whole, group in zip(lengths[::3], lengths[1::3], lengths[2::3]):
+                end += gap + whole
+                if group >= self.min_length:
+                    spans.append((end - whole, end))
+            yield spans
 
 
 # General signs of a secret: a value assigned to a telling name, a cloud access key id, a long hex string.
@@ -65,7 +76,7 @@ FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
     Rule("web_token", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("api_token", r"\b(?:gh[opsru]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,})"),
-    Rule("url_password", r"://[^\s:/@]+:[^\s:/@]{3,}@"),
+    Rule("url_password", r"://[^\s\v:/@]+:[^\s\v:/@]{3,}@"),
 )
 
 
@@ -125,7 +136,7 @@ class BlobLedger:
 
 
 def _run_rules(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """RE2 picks the few texts that match at all, in linear time; Python then locates their matches."""
+    """Matches are located only in the few texts that have one."""
     for batch in batches:
         findings = [[] for _ in range(len(batch))]
         owners, asked = pc.list_parent_indices(batch["rules"]), batch["rules"].flatten()
@@ -133,8 +144,9 @@ def _run_rules(rules: Sequence[Rule], batches: Iterator[pa.RecordBatch]) -> Iter
             version = rule.version
             due = owners.filter(pc.equal(asked, version))
             texts = batch["text"] if len(due) == len(batch) else batch["text"].take(due)
-            for row in due.filter(pc.match_substring_regex(texts, rule.pattern)).to_pylist():
-                findings[row] += [(version, *span) for span in rule.spans(batch["text"][row].as_py())]
+            matches = pc.match_substring_regex(texts, rule.pattern)
+            for row, spans in zip(due.filter(matches).to_pylist(), rule.spans(texts.filter(matches))):
+                findings[row] += [(version, *span) for span in spans]
         yield batch.select(["blob", "rules"]).append_column("findings", pa.array(findings, _FINDINGS))
 
 

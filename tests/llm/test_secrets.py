@@ -1,10 +1,15 @@
 """Secret scans with a ledger. Every credential here is made up for the tests."""
 
 import hashlib
+import random
 import re
+import time
 from collections import Counter
 from dataclasses import replace
 
+import pyarrow as pa
+import pytest
+
 from citeweave.llm import queries, secrets
 from tests.llm.corpora import documents
 from tests.support import assert_rows, frame_of
@@ -78,6 +83,32 @@ def test_credential_formats(spark, tmp_path):
     assert_rows(found, [(kind, kind, 4, 4 + len(text)) for kind, text in texts.items()])
 
 
+RULES = secrets.BASE_RULES + secrets.FORMAT_RULES
+FRAGMENTS = [
+    *("eyJ-", ".eyJ", "eyJabcdefgh.", "AKIA", "ABCD1234", "abcdef012345", "ghp_", "xoxb-", "://", "://a:", "@"),
+    *("-----BEGIN ", "PRIVATE KEY-----", "token", "to\N{KELVIN SIGN}en", "=", " ", "'", "é", "\uffff", "\v"),
+]
+
+
+@pytest.mark.parametrize("rule", RULES, ids=lambda rule: rule.kind)
+def test_spans_equal_those_of_a_backtracking_matcher(rule):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices(rng.sample(FRAGMENTS, 6), k=30)) for _ in range(3000)]
+    matches = (re.finditer(rule.pattern, text, re.ASCII) for text in texts)
+    expected = [[match.span() for match in own if len(match[rule.group]) >= rule.min_length] for own in matches]
+    assert any(expected) and list(rule.spans(pa.array(texts))) == expected
+
+
+@pytest.mark.parametrize("rule", RULES, ids=lambda rule: rule.kind)
+def test_a_megabyte_of_false_starts_takes_linear_time(rule):
+    token = ".".join(["eyJ" + "x" * 10, "eyJ" + "y" * 10, "z" * 10])
+    for fragment in FRAGMENTS:
+        text, started = f"{fragment * (1_000_000 // len(fragment))} {token}", time.process_time()
+        [spans] = rule.spans(pa.array([text]))
+        assert time.process_time() - started < 3
+        assert rule.kind != "web_token" or spans[-1] == (len(text) - len(token), len(text))
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     assert secrets.BlobLedger(spark, str(tmp_path)).scan(no_docs).isEmpty()
 
