@@ -1,4 +1,4 @@
-"""Web archives as a table of chunks, so that no task ever holds a whole record.
+"""Web archives as a table of chunks, so that no record is ever read, shuffled, sorted or written whole.
 
 A row of the table is one chunk of one record's payload, keyed by ``(record_id, chunk_no)``. It carries the
 length and the SHA-1 of the payload up to its end, so the last chunk describes the whole payload. Tasks stream
@@ -17,15 +17,15 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from citeweave.llm import warc_format
-from citeweave.llm.rows import join_groups, used_salts, with_salt
+from citeweave.llm.rows import join_groups, one_row_per, sift, used_salts, with_salt
 from citeweave.operators.skew import lookup_join
 from citeweave.sources import filesystem, snapshots
-from citeweave.sources.scratch import WorkingTable, materialize
+from citeweave.sources.scratch import materialize, temporary_tables
 
 CHUNK_BYTES = 1 << 20
 FILE_BYTES = 1 << 30
@@ -85,8 +85,11 @@ def write_pages(
 
     Null html is an empty payload. A null id is left out of the record and counts as the smallest. A null or
     empty URL becomes ``about:blank``, and spaces and control characters in one become ``%20``. A repeated row
-    gets a record each time; where ids tie, a hash of the row picks the one response. Long payloads are written
-    in chunks, other columns are ignored, and an empty table gives a snapshot without files.
+    gets a record each time; where ids tie, a hash of the row picks the one response. Other columns are ignored,
+    and an empty table gives a snapshot without files.
+
+    ``pages`` is read twice. Payloads and URLs may be of any length: a payload is cut into chunks by the task that
+    scans it, and those of revisits are dropped there.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.regexp_replace(F.coalesce(F.nullif(F.col("url"), F.lit("")), F.lit("about:blank")), r"[\x00-\x20]", "%20")
@@ -94,21 +97,16 @@ def write_pages(
     captures = captures.withColumn("content", F.sha2("payload", 256))
     captures = captures.withColumn("capture", F.md5(F.to_json(F.struct("page_id", "url", "content"))))
 
-    candidates = with_salt(captures.where(F.length("payload") >= min_revisit_bytes).drop("payload"), "capture")
-    candidates = WorkingTable(candidates)
-    originals = candidates.frame.groupBy("content").agg(
-        F.max(F.struct("page_id", "capture", "url")).alias("original"), F.count("*").alias("copies"), used_salts()
-    )
-    repeated = join_groups(candidates.frame, originals.where("copies > 1"), "content")
-    repeated = repeated.dropDuplicates(["content", "salt", "capture"]).select("capture", "original")
-    repeated = candidates.replaced_by(repeated)
-
-    repeat = F.row_number().over(Window.partitionBy("capture").orderBy("capture"))
-    records = captures.join(repeated.frame, "capture", "left").withColumn("repeat", repeat)
-    records = records.withColumn("original", F.expr("IF(capture != original.capture OR repeat > 1, original, NULL)"))
-    folder = _publish(_as_chunks(records, captured_at, chunk_bytes), output, file_bytes)
-    repeated.discard()
-    return folder
+    with temporary_tables():
+        described = captures.withColumns({"length": F.length("payload"), "sha1": F.sha1("payload")}).drop("payload")
+        records = materialize(described.withColumn("record_id", _record_id()))
+        heads = materialize(_heads(_with_originals(records, min_revisit_bytes), captured_at))
+        responses = heads.where("NOT is_revisit")
+        chunks = _cut(sift(captures, responses, "capture"), chunk_bytes).repartition("capture")
+        stored = one_row_per(chunks, "capture", "chunk_no").join(responses, "capture").select(*_WRITTEN_COLUMNS)
+        revisits = heads.where("is_revisit").withColumns({"chunk_no": F.lit(0), "data": F.lit(b"")})
+        both = stored.sortWithinPartitions("record_id", "chunk_no").union(revisits.select(*_WRITTEN_COLUMNS))
+        return _publish(both, output, file_bytes)
 
 
 def page_index(chunks: DataFrame) -> DataFrame:
@@ -142,17 +140,23 @@ def page_index(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _as_chunks(records: DataFrame, captured_at: str, chunk_bytes: int) -> DataFrame:
+def _with_originals(records: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Add the ``original`` that each record revisits; null for a response."""
+    members = with_salt(records, "record_id")
+    originals = members.where(F.col("length") >= min_revisit_bytes).groupBy("content").agg(
+        F.max(F.struct("page_id", "capture", "record_id", "url")).alias("original"),
+        F.count("*").alias("copies"),
+        used_salts(),
+    )
+    joined = join_groups(members, originals.where("copies > 1"), "content", how="left")
+    return joined.withColumn("original", F.expr("IF(record_id != original.record_id, original, NULL)"))
+
+
+def _heads(records: DataFrame, captured_at: str) -> DataFrame:
+    """``(capture, record_id, is_revisit, headers, http_head)``: all of each record but its payload."""
     is_revisit = F.col("original").isNotNull()
     status = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    records = records.withColumns(
-        {
-            "record_id": _record_id(F.col("capture"), F.col("repeat")),
-            "http_head": F.format_string(status, F.length("payload")).cast("binary"),
-            "sha1": F.sha1("payload"),
-            "payload": F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
-        }
-    )
+    records = records.withColumn("http_head", F.format_string(status, "length").cast("binary"))
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.col("record_id"),
@@ -160,23 +164,29 @@ def _as_chunks(records: DataFrame, captured_at: str, chunk_bytes: int) -> DataFr
         "WARC-Target-URI": F.col("url"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.col("sha1"))),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
-        "WARC-Refers-To": F.when(is_revisit, _record_id(F.col("original.capture"), F.lit(1))),
+        "WARC-Refers-To": F.col("original.record_id"),
         "WARC-Refers-To-Target-URI": F.col("original.url"),
         "WARC-Refers-To-Date": F.when(is_revisit, captured_at),
         "Page-ID": F.col("page_id"),
         "Content-Type": F.lit("application/http; msgtype=response"),
-        "Content-Length": F.length("http_head").cast("long") + F.length("payload"),
+        "Content-Length": F.length("http_head").cast("long") + F.when(is_revisit, 0).otherwise(F.col("length")),
     }
     lines = (F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items())
-    starts = F.sequence(F.lit(1), F.greatest(F.length("payload"), F.lit(1)), F.lit(chunk_bytes))
-    pieces = F.transform(starts, lambda start: F.substring("payload", start, chunk_bytes))
-    headed = records.withColumn("headers", F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines))
-    return headed.select("record_id", "headers", "http_head", F.posexplode(pieces).alias("chunk_no", "data"))
+    headers = F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines).alias("headers")
+    return records.select("capture", "record_id", is_revisit.alias("is_revisit"), headers, "http_head")
+
+
+def _cut(captures: DataFrame, chunk_bytes: int) -> DataFrame:
+    """``(capture, chunk_no, data)``. Only the numbers are listed; each chunk is cut when its row is passed on."""
+    last = f"greatest(length(payload) - 1, 0) DIV {chunk_bytes}"
+    numbered = captures.selectExpr("*", f"explode(sequence(0, {last})) AS chunk_no")
+    data = f"substring(payload, int(chunk_no * {chunk_bytes} + 1), {chunk_bytes}) AS data"
+    return numbered.selectExpr("capture", "chunk_no", data)
 
 
-def _record_id(capture: Column, repeat: Column) -> Column:
-    """A name-based UUID, so that a task that runs again writes the same records."""
-    digits = F.md5(F.concat_ws("/", capture, repeat))
+def _record_id() -> Column:
+    """A name-based UUID for each row. It is written down first, so a task that runs again writes the same records."""
+    digits = F.md5(F.concat_ws("/", "capture", F.monotonically_increasing_id()))
     return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-a$4-$5>")
 
 

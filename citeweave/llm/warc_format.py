@@ -5,12 +5,13 @@ import gzip
 import hashlib
 import io
 import re
+import sys
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import count
 from typing import BinaryIO
 
-_MAX_HEAD_BYTES = 1 << 20
+_MAGIC = b"WARC/"
 _GZIP_CONTAINER = 16 + zlib.MAX_WBITS
 
 
@@ -24,9 +25,12 @@ def read_chunks(raw: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     stream = io.BufferedReader(raw)
     if stream.peek(2).startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
-    while head := _read_head(stream, _MAX_HEAD_BYTES):
-        if not head.isspace():
-            yield from _read_block(stream, head.decode(errors="replace").rstrip("\r\n"), chunk_bytes)
+    while start := stream.readline(len(_MAGIC)):
+        if start == _MAGIC:
+            headers = (start + _read_head(stream)).decode(errors="replace").rstrip("\r\n")
+            yield from _read_block(stream, headers, chunk_bytes)
+        elif not start.isspace():
+            raise ValueError(f"Not the header of a WARC record: {start + stream.readline(80)!r}")
 
 
 def write_record(sink: BinaryIO, chunks: Iterable[dict]) -> None:
@@ -50,10 +54,10 @@ def _field(headers: str, name: str) -> str:
     return found[1].strip() if found else ""
 
 
-def _read_head(stream: BinaryIO, limit: int) -> bytes:
-    """Lines up to and including the first blank one, but no more than ``limit`` bytes."""
+def _read_head(stream: BinaryIO, block_bytes: int = sys.maxsize) -> bytes:
+    """Lines up to and including the first blank one, however long, or up to the end of the block that holds them."""
     head = bytearray()
-    while line := stream.readline(limit - len(head)):
+    while line := stream.readline(block_bytes - len(head)):
         head += line
         if line in (b"\r\n", b"\n"):
             break
@@ -62,10 +66,10 @@ def _read_head(stream: BinaryIO, limit: int) -> bytes:
 
 def _read_block(stream: BinaryIO, headers: str, chunk_bytes: int) -> Iterator[dict]:
     length, record_id = _field(headers, "Content-Length"), _field(headers, "WARC-Record-ID")
-    if not headers.startswith("WARC/") or not length.isdecimal():
-        raise ValueError(f"Not the header of a WARC record: {headers[:80]!r}")
+    if not length.isdecimal():
+        raise ValueError(f"Record {record_id} has no length.")
     is_http = _field(headers, "Content-Type").lower().startswith("application/http")
-    http_head = _read_head(stream, min(int(length), _MAX_HEAD_BYTES)) if is_http else b""
+    http_head = _read_head(stream, int(length)) if is_http else b""
     payload_bytes, digest = int(length) - len(http_head), hashlib.sha1()
     for number in count():
         offset = number * chunk_bytes

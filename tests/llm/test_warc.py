@@ -5,15 +5,16 @@ import gzip
 import hashlib
 import io
 import random
+import re
 import tracemalloc
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
-from citeweave.llm import warc, warc_format
+from citeweave.llm import queries, warc, warc_format
 from tests.llm.corpora import prose, with_clashing_columns
-from tests.support import assert_rows, frame_of, rows
+from tests.support import assert_rows, frame_of, plan_of, rows
 
 PAGES = "page_id long, url string, html string"
 DATE = "2024-01-01T00:00:00Z"
@@ -100,6 +101,54 @@ def test_a_record_is_never_held_whole():
     assert gzip.decompress(copy.getvalue()) == gzip.decompress(archive)
 
 
+def test_heads_of_any_length_are_read_whole(spark, tmp_path):
+    url = "http://a.example/" + "x" * 1_100_000
+    folder = warc.write_pages(frame_of(spark, [(1, url, "body"), (2, url, "body")], PAGES), str(tmp_path), DATE)
+    expected = [(1, 4, digest(b"body"), "revisit", 2, url, True), (2, 4, digest(b"body"), "response", None, url, True)]
+    assert_rows(warc.page_index(warc.read_chunks(spark, folder)), expected)
+
+    head = b"HTTP/1.1 200 OK\r\nLink: " + url.encode() + b"\r\n\r\n"
+    [chunk] = warc_format.read_chunks(io.BytesIO(record(1, head + b"body", "application/http")), 1000)
+    assert (chunk["http_head"], chunk["data"]) == (head, b"body")
+    with pytest.raises(ValueError, match="Not the header"):
+        next(warc_format.read_chunks(io.BytesIO(head), 1000))
+
+
+def plain_records(folder):
+    """The fields and the payload of every record in a folder, by a reader that shares no code with the library."""
+    for file in Path(folder).glob("*.warc.gz"):
+        rest = gzip.decompress(file.read_bytes())
+        while rest:
+            head, rest = rest.split(b"\r\n\r\n", 1)
+            version, *lines = head.decode().split("\r\n")
+            fields = dict(line.split(": ", 1) for line in lines)
+            length = int(fields["Content-Length"])
+            assert version == "WARC/1.1" and rest[length : length + 4] == b"\r\n\r\n"
+            yield fields, rest[:length].split(b"\r\n\r\n", 1)[1]
+            rest = rest[length + 4 :]
+
+
+def test_an_independent_reader_gets_all_pages_back(spark, small_dir, tmp_path):
+    pages = queries.read(spark, small_dir, "pages")
+    pages = pages.union(pages.where("page_id % 7 = 1").selectExpr("-page_id", "url", "html"))
+    records = list(plain_records(warc.write_pages(pages, str(tmp_path), DATE)))
+    stored, restored = {fields["WARC-Record-ID"]: payload for fields, payload in records}, []
+    for fields, own_payload in records:
+        payload = stored[fields.get("WARC-Refers-To", fields["WARC-Record-ID"])]
+        assert fields["WARC-Payload-Digest"] == f"sha1:{digest(payload)}"
+        assert own_payload == (b"" if fields["WARC-Type"] == "revisit" else payload)
+        restored.append((int(fields["Page-ID"]), payload.decode()))
+    assert len(stored) == len(records) > len(set(stored.values()))
+    assert_rows(pages.selectExpr("page_id", "nvl(html, '')"), restored)
+
+
+def test_payloads_are_cut_before_they_are_shuffled(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_publish", lambda chunks, *_: plan_of(chunks))
+    plan = warc.write_pages(queries.read(spark, small_dir, "pages"), str(tmp_path), DATE)
+    above, below = plan.split("Exchange hashpartitioning(capture", 1)
+    assert not re.search("payload|html", above) and re.search(r"Project \[capture\S+, chunk_no\S+, substring", below)
+
+
 def test_no_pages(spark, tmp_path):
     folder = warc.write_pages(frame_of(spark, [], PAGES), str(tmp_path), DATE)
     assert warc.page_index(warc.read_chunks(spark, folder)).isEmpty()
