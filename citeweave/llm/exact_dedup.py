@@ -1,21 +1,31 @@
 """Exact deduplication of a stream of documents, in DataFrame functions alone.
 
-The stream's state lies in RocksDB and never expires. For each digest it retains the id and the locator, a file
-and a row number, of the first document that had it. When a later document hits that entry, both texts are
-fetched by their locators and compared in full. Equality therefore never rests on the digest, and no text is
-ever kept in the state.
+The stream's state lies in RocksDB and never expires. For each digest it retains the *keeper*, which is the id and
+the locator, a file and a row number, of the document that stays, and how many documents had the digest. It also
+retains the locator of the first of them. When a later document hits that entry, both texts are fetched by their
+locators and compared in full. Only if they are equal does it join the entry's group. Equality therefore never rests
+on the digest, and no text is ever kept in the state.
+
+An entry cannot tell apart the texts of a digest that has collided. Their groups are counted beside it.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm.rows import fetch, join_groups, used_salts, with_salt
+from citeweave.llm.rows import balanced_join, fetch, join_groups, used_salts, with_salt
+from citeweave.sources import filesystem
 from citeweave.sources.scratch import materialize, temporary_tables
 from citeweave.streaming.feeds import read_feed
 from citeweave.streaming.job import StreamingJob
 
 _DOCUMENTS = "doc_id long, text string"
-_SIGHTINGS = "doc_id long, locator struct<file: string, row: long>, sha256 binary, colliding_text string"
+_DOCUMENT = "struct<no_id: boolean, doc_id: long, locator: struct<file: string, row: long>>"
+# A group goes by its digest and, unless it has the first text of that digest, by its own text.
+_GROUP = ("digest", "colliding_text")
+_GROUPS = f"digest binary, colliding_text string, keeper {_DOCUMENT}, size long"
+_FILES_AT_ONCE = 10_000
 
 
 def normalised(text: Column | str) -> Column:
@@ -32,7 +42,10 @@ class ExactDeduplication(StreamingJob):
     an empty source gives no rows.
 
     ``key_bytes`` of the SHA-256 key the state. Fewer make it smaller and cause more collisions, which cost
-    space in the table of sightings and never change the result.
+    space in the job's tables and never change the result.
+
+    Each batch appends its verdict on every new document to the table ``decisions``, for consumers that cannot wait
+    for later batches, and updates the ``groups`` that it touched.
     """
 
     output_mode = "update"
@@ -41,7 +54,8 @@ class ExactDeduplication(StreamingJob):
         super().__init__(spark, folder)
         self.source = source
         self.key_bytes = key_bytes
-        self.sightings = self.table("sightings", _SIGHTINGS)
+        self.groups = self.table("groups", _GROUPS, _latest, key="digest")
+        self.decisions = self.table("decisions", f"{_GROUPS}, document {_DOCUMENT}, sha256 binary, batch_id long")
 
     def feed(self, files_per_batch: int | None = None) -> DataFrame:
         """The stream of documents to hand to ``start`` or ``catch_up``."""
@@ -49,58 +63,95 @@ class ExactDeduplication(StreamingJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """Each batch's documents, and beside them the state entries that they created or hit."""
+        document = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", _locator()).alias("document")
         sha256 = F.unhex(F.sha2(normalised("text"), 256)).alias("sha256")
-        digest = F.substring("sha256", 1, self.key_bytes)
-        arrivals = feed.select("doc_id", _locator(), sha256).withColumn("digest", digest)
-        # The time is that of the micro-batch, so a later document never displaces an entry.
-        first = F.min(F.struct("batch_time", "doc_id", "locator")).alias("first")
-        state = arrivals.withColumn("batch_time", F.current_timestamp()).groupBy("digest").agg(first)
+        arrivals = feed.select(document, sha256).withColumn("digest", F.substring("sha256", 1, self.key_bytes))
+        # The time is that of the micro-batch, so a later document never displaces the first.
+        state = arrivals.withColumn("batch_time", F.current_timestamp()).groupBy("digest").agg(
+            F.min(F.struct("batch_time", "document.locator")).alias("first"),
+            F.min("document").alias("keeper"),
+            F.count("*").alias("size"),
+        )
         return arrivals.unionByName(state, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_tables():
-            rows = materialize(with_salt(batch, "locator"))
-            entries = rows.groupBy("digest").agg(F.max("first.locator").alias("first_locator"), used_salts())
-            arrivals = materialize(join_groups(rows.where("first IS NULL").drop("first"), entries, "digest"))
-            checked = arrivals.join(self._collisions(arrivals.where("locator != first_locator")), "locator", "left")
-            self.sightings.upsert(checked.select("doc_id", "locator", "sha256", "colliding_text"), batch_id)
+            rows = materialize(batch)
+            entries = rows.where("size > 0").selectExpr("digest", "first.locator AS first_locator", "keeper", "size")
+            arrivals = rows.where("size IS NULL").select("digest", "document", "sha256", "document.locator")
+            arrivals = materialize(balanced_join(arrivals, entries.drop("keeper", "size"), ["digest"], ["locator"]))
+            collisions = self._collisions(arrivals.where("locator != first_locator"))
+            checked = materialize(arrivals.join(collisions, "locator", "left").select(*_GROUP, "document", "sha256"))
+
+            groups = self._groups(entries, checked, batch_id)
+            self.groups.upsert(groups, batch_id)
+            decided = _with_groups(checked, groups).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            self.decisions.upsert(decided, batch_id)
+
+    def verdicts(self, batch_id: int) -> DataFrame:
+        """The rows of ``result`` for the documents of one batch, as they stood when it ended."""
+        return _as_verdicts(self.decisions.read().where(F.col("batch_id") == batch_id))
 
     def result(self) -> DataFrame:
         """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every document seen so far."""
-        members = self.sightings.read().select(
-            F.struct("sha256", "colliding_text").alias("content"),
-            F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "locator").alias("document"),
-        )
-        members = with_salt(members, "document")
-        keeper = F.min("document").alias("keeper")
-        groups = members.groupBy("content").agg(keeper, F.count("*").alias("size"), used_salts())
-        return join_groups(members, groups, "content").selectExpr(
-            "document.doc_id",
-            "keeper.doc_id AS keep_id",
-            "size AS group_size",
-            "document = keeper AS kept",
-            "lower(hex(content.sha256)) AS text_sha256",
-        )
+        return _as_verdicts(_with_groups(self.decisions.read().drop("keeper", "size"), self.groups.read()))
+
+    def _groups(self, entries: DataFrame, checked: DataFrame, batch_id: int) -> DataFrame:
+        """The keeper and size of a batch's groups: those of the state, unless the digest has ever collided."""
+        earlier = self.groups.unmerged(before=batch_id)
+        named = earlier.select(*_GROUP).union(checked.select(*_GROUP)).where("colliding_text IS NOT NULL")
+        collided = materialize(entries.join(named.select("digest").distinct(), "digest").select("digest"))
+        sound = entries.selectExpr("digest", "string(NULL) AS colliding_text", "keeper", "size")
+        if collided.isEmpty():
+            return sound
+        before = _latest(earlier.join(collided, "digest", "left_semi"))
+        added = checked.groupBy(*_GROUP).agg(F.min("document"), F.count("*")).join(collided, "digest", "left_semi")
+        recounted = before.union(added).groupBy(*_GROUP).agg(F.min("keeper"), F.sum("size"))
+        return materialize(sound.join(collided, "digest", "left_anti").union(recounted))
 
     def _collisions(self, hits: DataFrame) -> DataFrame:
         """``(locator, colliding_text)`` for the hits whose bytes differ from those that their entry points to."""
-        firsts = hits.groupBy("first_locator").agg(used_salts()).withColumn("locator", F.col("first_locator"))
-        later = hits.select("locator", "first_locator", "salt")
+        later = with_salt(hits.select("locator", "first_locator"), "locator")
+        firsts = later.groupBy("first_locator").agg(used_salts()).withColumn("locator", F.col("first_locator"))
         texts = self._with_texts(materialize(later.unionByName(firsts, allowMissingColumns=True)))
         originals = texts.where("salt IS NULL").selectExpr("first_locator", "salts", "text AS first_text")
         compared = join_groups(texts.where("salt IS NOT NULL").drop("salts"), originals, "first_locator")
         return compared.where("text != first_text").selectExpr("locator", "text AS colliding_text")
 
     def _with_texts(self, located: DataFrame) -> DataFrame:
-        """Add the normalised ``text`` at each ``locator``, opening only the files that the locators name."""
-        files = [row.file for row in located.select("locator.file").distinct().collect()]
-        stored = self.spark.read.schema(_DOCUMENTS).parquet(self.source)
-        stored = stored.where(F.col("_metadata.file_path").isin(files)).select(_locator(), "text")
-        texts = materialize(fetch(stored, located, "locator").withColumn("text", normalised("text")))
-        if texts.count() != located.count():
+        """Add the normalised ``text`` at each ``locator``. The files that they name are opened in bounded groups."""
+        rows, files = located.agg(F.count("*"), F.count_distinct("locator.file")).first()
+        groups, parts = files // _FILES_AT_ONCE + 1, []
+        for group in range(groups):
+            own = located.where(F.pmod(F.xxhash64("locator.file"), F.lit(groups)) == group)
+            if paths := [filesystem.exact_path(file) for [file] in own.select("locator.file").distinct().collect()]:
+                stored = self.spark.read.schema(_DOCUMENTS).parquet(*paths).select(_locator(), "text")
+                parts.append(materialize(fetch(stored, own, "locator").withColumn("text", normalised("text"))))
+        texts = reduce(DataFrame.unionByName, parts, located.withColumn("text", F.lit("")).limit(0))
+        if texts.count() != rows:
             raise FileNotFoundError(f"Documents that were seen in {self.source} are no longer there.")
         return texts
 
 
 def _locator() -> Column:
     return F.expr("struct(_metadata.file_path AS file, _metadata.row_index AS row) AS locator")
+
+
+def _latest(groups: DataFrame) -> DataFrame:
+    """From batch to batch, a group can only grow and its keeper only get smaller."""
+    return groups.groupBy(*_GROUP).agg(F.min("keeper").alias("keeper"), F.max("size").alias("size"))
+
+
+def _with_groups(documents: DataFrame, groups: DataFrame) -> DataFrame:
+    documents, groups = (side.withColumn("group", F.struct(*_GROUP)) for side in (documents, groups))
+    return balanced_join(documents, groups.drop(*_GROUP), ["group"], ["document"]).drop("group")
+
+
+def _as_verdicts(decided: DataFrame) -> DataFrame:
+    return decided.selectExpr(
+        "document.doc_id",
+        "keeper.doc_id AS keep_id",
+        "size AS group_size",
+        "document = keeper AS kept",
+        "lower(hex(sha256)) AS text_sha256",
+    )

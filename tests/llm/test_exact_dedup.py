@@ -1,11 +1,15 @@
 """Streaming exact deduplication."""
 
+import hashlib
 import random
+import re
+from collections import defaultdict
 
 import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from citeweave.llm import exact_dedup, queries
 from citeweave.llm.exact_dedup import ExactDeduplication
 from citeweave.llm.queries import EXACT_DEDUP_SQL
 from tests.llm.corpora import documents
@@ -43,10 +47,50 @@ def test_batches_a_crash_and_colliding_digests(spark, tmp_path):
     query = job.start(job.feed(files_per_batch=1))
     query.awaitTermination()
     assert_rows(job.result(), expected_rows(source))
-    assert job.sightings.read().where("colliding_text IS NOT NULL").count() > 20
+    assert job.decisions.read().where("colliding_text IS NOT NULL").count() > 20
     assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
 
 
+def plain_verdicts(records):
+    """The result for documents with distinct ids."""
+    groups = defaultdict(list)
+    for doc_id, text in records:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    return [
+        (doc_id, min(ids), len(ids), doc_id == min(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    ]
+
+
+def test_the_query_against_plain_python(spark, small_dir):
+    records = queries.read(spark, small_dir, "documents").select("doc_id", "text").collect()
+    assert_rows(queries.exact_dedup(spark, small_dir), plain_verdicts(records))
+
+
+def test_each_batch_decides_from_the_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_FILES_AT_ONCE", 1)
+    source, batches = str(tmp_path / "source"), [[(5, "a"), (6, "a"), (7, "b")], [(1, "a"), (8, "b"), (9, "c")]]
+    job = ExactDeduplication(spark, str(tmp_path / "job"), source)
+    for number, records in enumerate(batches):
+        # With a new table of groups for every batch, only the state knows of the earlier ones.
+        job.groups = job.table(f"groups {number}", job.groups.schema)
+        documents(spark, records).coalesce(1).write.mode("append").parquet(source)
+        job.start(job.feed()).awaitTermination()
+    assert_rows(job.verdicts(0), plain_verdicts(batches[0]))
+    assert_rows(job.verdicts(1), [row for row in plain_verdicts(sum(batches, [])) if row[0] in dict(batches[1])])
+
+
+def test_without_the_byte_check_colliding_texts_would_merge(spark, tmp_path):
+    class Trusting(ExactDeduplication):
+        def _collisions(self, hits):
+            return super()._collisions(hits.limit(0))
+
+    documents(spark, map(str, range(300))).write.parquet(str(tmp_path / "source"))
+    job = Trusting(spark, str(tmp_path / "job"), str(tmp_path / "source"), key_bytes=1)
+    assert job.catch_up(job.feed()).where("kept").count() <= 256
+
+
 def test_odd_rows(spark, odd_docs, tmp_path):
     source = str(tmp_path / "odd source")
     added = documents(spark, [(50, "a b"), (51, " a b"), (52, "A b"), (53, "a\xa0b"), (54, "a\v\fb"), (None, "a b")])
