@@ -1,17 +1,19 @@
 """Language identification: train on a bounded sample of labelled documents, then score every whole text."""
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.llm.language_model import LanguageModel, calibrate, fit
-from citeweave.llm.rows import carry, uncarry, uniform
+from citeweave.llm.language_model import Bag, LanguageModel, bags_of, calibrate, fit
+from citeweave.llm.rows import carry, one_row_per, uncarry, uniform
 from citeweave.llm.words import slices
 
 UNDETERMINED = "und"
 
-# Every sampled document gives one training example of each length, in characters, from anywhere in its text.
+# Beside its whole text, a sampled document gives an excerpt of each of these lengths, as examples of short texts.
 _EXCERPT_LENGTHS = (16, 32, 64, 128, 256)
 _CALIBRATE_ON_ONE_IN = 5
 _SLICE_BYTES = 1 << 23
@@ -33,7 +35,8 @@ def train(
     of it is held back to calibrate the scores and the rejection threshold; ``error_cost`` says how many right
     answers one would give up to avoid a wrong one.
 
-    Rows without a label or a letter are not used, and repeated texts count once.
+    Sampled texts count whole, however long: the executors reduce each to the counts of its subwords, and only
+    those come to the driver. Rows without a label or a letter are not used, and repeated texts count once.
     """
     labelled = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
     usable = labelled.where(_has_letter()).groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
@@ -46,16 +49,18 @@ def train(
     )
     drawn = labelled.withColumn("draw", uniform(seed, "text") / shares[F.col("lang")]).where("draw < 1")
     excerpts = F.array(*(_excerpt(length, seed) for length in _EXCERPT_LENGTHS)).alias("excerpts")
-    sample = drawn.where(_has_letter()).select("draw", "lang", excerpts).distinct()
+    sample = one_row_per(drawn.where(_has_letter()), "draw", "lang").select("draw", "lang", _whole_bag(), excerpts)
+    # About max_documents distinct texts draw a number below 1.
+    rows = sorted(sample.collect(), key=lambda row: (row.draw, row.lang))[:max_documents]
+    excerpt_bags = bags_of(pa.array([excerpt for row in rows for excerpt in row.excerpts], pa.string()))
 
     fitting, held_back, seen = ([], []), ([], []), dict.fromkeys(counts, 0)
-    for row in sample.orderBy("draw", "lang").limit(max_documents).collect():
+    for row in rows:
         seen[row.lang] += 1
-        texts, labels = fitting if seen[row.lang] % _CALIBRATE_ON_ONE_IN else held_back
-        texts += row.excerpts
-        labels += [row.lang] * len(row.excerpts)
-    model = fit(pa.array(fitting[0], pa.string()), fitting[1], dimensions, epochs, rate, seed)
-    return calibrate(model, pa.array(held_back[0], pa.string()), held_back[1], error_cost)
+        bags, labels = fitting if seen[row.lang] % _CALIBRATE_ON_ONE_IN else held_back
+        bags += [Bag.from_bytes(*row.whole), *islice(excerpt_bags, len(row.excerpts))]
+        labels += [row.lang] * (1 + len(row.excerpts))
+    return calibrate(fit(*fitting, dimensions, epochs, rate, seed), *held_back, error_cost)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -82,6 +87,15 @@ def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
 
+def _whole_bag() -> Column:
+    @F.arrow_udf("buckets binary, counts binary")
+    def count_subwords(texts: pa.Array) -> pa.Array:
+        packed = [bag.to_bytes() for bag in bags_of(texts)]
+        return pa.array(packed, pa.struct({"buckets": pa.binary(), "counts": pa.binary()}))
+
+    return count_subwords("text").alias("whole")
+
+
 def _excerpt(length: int, seed: int) -> Column:
     starts = F.greatest(F.length("text") - length + 1, F.lit(1))
     return F.substring("text", (uniform(seed + length, "text") * starts).cast("int") + 1, length)

@@ -5,24 +5,49 @@ The architecture is that of Joulin et al., "Bag of Tricks for Efficient Text Cla
 """
 
 import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from citeweave.llm.arrays import offsets_of, ranges, row_numbers, row_sums
+from citeweave.llm.arrays import offsets_of, ranges, row_sums
 from citeweave.llm.words import cut, slices, utf8
 
 _BUCKET_BITS = 20
 _LONGEST_SUBWORD = 4
 _BATCH_EXAMPLES = 32
 _MIN_STEPS = 300
+# A text of this many subwords, some fifty words, is never damped for being short.
+_AMPLE_SUBWORDS = 1024
 # The candidates among which calibration picks a scale for the logits and a power for the text's length.
 _SCALES = np.geomspace(0.25, 8, 11)
 _LENGTH_POWERS = (0.0, 0.25, 0.5, 0.75)
 
 
+class Bag(NamedTuple):
+    """All that the classifier sees of a text: its distinct subword ``buckets``, at most 2**20, and their ``counts``."""
+
+    buckets: np.ndarray
+    counts: np.ndarray
+
+    def shares(self) -> np.ndarray:
+        """The weight of each bucket in the text's average."""
+        return self.counts.astype(np.float32) / int(self.counts.sum())
+
+    def to_bytes(self) -> tuple[bytes, bytes]:
+        """Both arrays, the counts as narrow as they allow."""
+        return self.buckets.tobytes(), self.counts.astype(np.min_scalar_type(self.counts.max(initial=0))).tobytes()
+
+    @classmethod
+    def from_bytes(cls, buckets: bytes, counts: bytes) -> "Bag":
+        """The reverse of ``to_bytes``, without a copy."""
+        found = np.frombuffer(buckets, np.uint32)
+        return cls(found, np.frombuffer(counts, f"u{len(counts) // len(found) if len(found) else 1}"))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A fitted classifier. It holds embeddings only for the ``buckets`` that training saw, at most 2**20.
@@ -41,12 +66,7 @@ class LanguageModel:
 
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each whole text's logits and its number of subwords. Equal words are embedded only once."""
-        data, offsets = utf8(texts)
-        is_bound = np.append(np.frombuffer(data, np.uint8) <= ord(" "), True)
-        is_bound[offsets] = True
-        bounds = np.flatnonzero(is_bound)
-        words = cut(data, bounds).dictionary_encode()
-
+        words, offsets = _words(texts)
         # The output layer is linear, so it can be applied before averaging. The last column counts subwords.
         table = np.pad(self.embeddings @ self.output, ((1, 0), (0, 1)))
         table[:, -1] = 1
@@ -56,9 +76,15 @@ class LanguageModel:
         for part in slices(words.dictionary, 1 << 16):
             found, word_offsets = subwords(words.dictionary[part])
             word_sums[part] = _gather_sums(table, row_of[found], word_offsets)
-        sums = _gather_sums(word_sums, words.indices.to_numpy(), np.searchsorted(bounds, offsets))
+        sums = _gather_sums(word_sums, words.indices.to_numpy(), offsets)
         return sums[:, :-1] / np.maximum(sums[:, -1:], 1), sums[:, -1]
 
+    def bag_logits(self, bag: Bag) -> np.ndarray:
+        """The logits of a text that is known by its bag."""
+        rows = np.searchsorted(self.buckets, bag.buckets)
+        is_known = np.searchsorted(self.buckets, bag.buckets, "right") > rows
+        return (bag.shares()[is_known] @ self.embeddings[rows[is_known]] @ self.output).astype(np.float64)
+
     def probabilities(self, logits: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The calibrated softmax. An average hides how little evidence a short text has, so it is damped."""
         evidence = np.minimum(lengths / self.full_length, 1) ** self.length_power
@@ -92,54 +118,62 @@ def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.ravel()[chosen], np.searchsorted(chosen, _LONGEST_SUBWORD * offsets_of(list(map(len, padded))))
 
 
-def fit(texts: pa.Array, labels: list[str], dimensions: int, epochs: int, rate: float, seed: int) -> LanguageModel:
+def bags_of(texts: pa.Array) -> Iterator[Bag]:
+    """The bag of each whole text."""
+    for part in slices(texts):
+        words, offsets = _words(texts[part])
+        found, word_offsets = subwords(words.dictionary)
+        for own in np.split(words.indices.to_numpy(), offsets[1:-1]):
+            own, repeats = np.unique(own, return_counts=True)
+            lengths = word_offsets[own + 1] - word_offsets[own]
+            buckets, places = np.unique(found[ranges(word_offsets[own], lengths)], return_inverse=True)
+            yield Bag(buckets, np.bincount(places, np.repeat(repeats, lengths)).astype(np.uint32))
+
+
+def fit(bags: list[Bag], labels: list[str], dimensions: int, epochs: int, rate: float, seed: int) -> LanguageModel:
     """Minimise cross-entropy by stochastic gradient descent, in small batches and at a falling ``rate``."""
     languages = tuple(sorted(set(labels)))
-    truth = _numbers(labels, languages)
-    parts = [subwords(texts[part]) for part in slices(texts, 1 << 16)] or [subwords(texts)]
-    found = np.concatenate([buckets for buckets, _ in parts])
-    offsets = offsets_of(np.concatenate([np.diff(bounds) for _, bounds in parts]))
-    buckets, lengths = np.unique(found), np.diff(offsets)
+    truth, is_seen = _numbers(labels, languages), np.zeros(1 << _BUCKET_BITS, bool)
+    for bag in bags:
+        is_seen[bag.buckets] = True
+    buckets, row_of = np.flatnonzero(is_seen), np.cumsum(is_seen) - 1
 
     random = np.random.default_rng(seed)
     embeddings = np.zeros((len(buckets), dimensions), np.float32)
     output = random.normal(0, dimensions**-0.5, (dimensions, len(languages))).astype(np.float32)
-    steps = max(_MIN_STEPS, epochs * len(texts) // _BATCH_EXAMPLES) if languages else 0
-    for step in range(steps):
-        batch = random.integers(len(texts), size=_BATCH_EXAMPLES)
-        used, columns = np.unique(found[ranges(offsets[batch], lengths[batch])], return_inverse=True)
-        cells = row_numbers(offsets_of(lengths[batch])) * len(used) + columns
-        bags = np.bincount(cells, minlength=len(batch) * len(used)).reshape(len(batch), len(used)).astype(np.float32)
-        bags /= np.maximum(lengths[batch], 1).astype(np.float32)[:, None]
-        rows = np.searchsorted(buckets, used)
-        hidden = bags @ embeddings[rows]
+    steps = max(_MIN_STEPS, epochs * len(bags) // _BATCH_EXAMPLES) if languages else 0
+    batches = np.resize(random.permutation(len(bags)), (steps, _BATCH_EXAMPLES))
+    for step, batch in enumerate(batches):
+        inputs = [(row_of[bags[example].buckets], bags[example].shares()) for example in batch]
+        hidden = np.stack([shares @ embeddings.take(rows, axis=0) for rows, shares in inputs])
         error = _softmax(hidden @ output)
         error[np.arange(len(batch)), truth[batch]] -= 1
         error *= rate * (1 - step / steps)
-        embeddings[rows] -= bags.T @ (error @ output.T)
+        for (rows, shares), gradient in zip(inputs, error @ output.T):
+            embeddings[rows] = embeddings.take(rows, axis=0) - np.outer(shares, gradient)
         output -= hidden.T @ error / len(batch)
     return LanguageModel(languages, buckets, embeddings, output)
 
 
-def calibrate(model: LanguageModel, texts: pa.Array, labels: list[str], error_cost: float) -> LanguageModel:
+def calibrate(model: LanguageModel, bags: list[Bag], labels: list[str], error_cost: float) -> LanguageModel:
     """Fit the softmax temperature to unseen examples, then the score below which a text is rejected.
 
     That threshold, at least 0.5, has the least cost on the examples if accepting a wrong answer costs
     ``error_cost`` times as much as rejecting a right one.
     """
     truth = _numbers(labels, model.languages)
-    logits, lengths = model.logits(texts)
-    usable = (truth >= 0) & (lengths > 0)
-    if not usable.any():
+    lengths = np.array([bag.counts.sum() for bag in bags])
+    usable = np.flatnonzero((truth >= 0) & (lengths > 0))
+    if not len(usable):
         return model
-    truth, logits, lengths = truth[usable], logits[usable], lengths[usable]
+    truth, logits, lengths = truth[usable], np.stack([model.bag_logits(bags[at]) for at in usable]), lengths[usable]
 
     def loss(candidate: LanguageModel) -> float:
         # As in Platt scaling, soft targets keep the scale finite when every example is classified correctly.
         logs, doubt = np.log(candidate.probabilities(logits, lengths) + 1e-300), 1 / (len(truth) + 2)
         return -(1 - doubt) * logs[np.arange(len(truth)), truth].mean() - doubt * logs.mean()
 
-    model = replace(model, full_length=int(lengths.max()))
+    model = replace(model, full_length=min(int(lengths.max()), _AMPLE_SUBWORDS))
     model = min((replace(model, scale=s, length_power=p) for s, p in product(_SCALES, _LENGTH_POWERS)), key=loss)
     scores = model.probabilities(logits, lengths).max(axis=1)
     order = np.argsort(scores, kind="stable")
@@ -150,6 +184,15 @@ def calibrate(model: LanguageModel, texts: pa.Array, labels: list[str], error_co
     return replace(model, threshold=max(model.threshold, float(scores[first_accepted])))
 
 
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All texts cut at white space, which no subword spans, and the offsets of each text's words."""
+    data, offsets = utf8(texts)
+    is_bound = np.append(np.frombuffer(data, np.uint8) <= ord(" "), True)
+    is_bound[offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    return cut(data, bounds).dictionary_encode(), np.searchsorted(bounds, offsets)
+
+
 def _numbers(labels: list[str], languages: tuple[str, ...]) -> np.ndarray:
     number_of = {language: number for number, language in enumerate(languages)}
     return np.array([number_of.get(label, -1) for label in labels], np.int64)

@@ -1,11 +1,16 @@
 """Language identification."""
 
 import random
+import re
 from collections import Counter
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from citeweave.llm import language, queries
+from citeweave.llm.language_model import bags_of
 from tests.llm.corpora import documents, odd_records, prose
 from tests.support import plan_of, rows
 
@@ -67,6 +72,44 @@ def test_copies_and_letterless_rows_do_not_thin_the_sample_of_a_rare_language(sp
     assert judged.where("lang = 'fr' AND lang_pred = 'fr' AND NOT rejected").count() == 20
 
 
+def plain_buckets(text):
+    """The buckets of a text's subwords, one n-gram and one character at a time."""
+    for word in re.findall(r"[^\W\d_]+", text.lower()):
+        symbols = [0, *map(ord, word), 0]
+        for length in range(1, 5):
+            for ngram in filter(any, zip(*(symbols[shift:] for shift in range(length)))):
+                state = 1
+                for symbol in ngram:
+                    state = ((state ^ state >> 15) * 0x85EBCA6B + symbol) * 0x9E3779B1 % 2**32
+                yield state >> 12
+
+
+def test_scores_equal_a_plain_forward_pass(spark, model):
+    rng, row_of = random.Random(4), {bucket: row for row, bucket in enumerate(model.buckets.tolist())}
+    texts = [f"{prose(rng, rng.randint(0, 9))}, 1st Ж-{prose(rng, rng.randint(1, 9), 'fr').title()}" for _ in range(40)]
+    found = language.identify(documents(spark, texts), model).orderBy("doc_id").collect()
+    for text, bag, row in zip(texts, bags_of(pa.array(texts)), found, strict=True):
+        buckets = list(plain_buckets(text))
+        assert dict(zip(bag.buckets.tolist(), bag.counts.tolist())) == Counter(buckets)
+        logits = sum(model.embeddings[row_of[b]] for b in buckets if b in row_of) / len(buckets) @ model.output
+        odds = np.exp(logits * model.scale * min(len(buckets) / model.full_length, 1) ** model.length_power)
+        assert row.lang_pred == model.languages[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), abs=1e-4)
+
+
+def test_every_word_of_a_sampled_text_is_learned(spark):
+    rng = random.Random(5)
+    long = f"{prose(rng, 20_000)} жук {prose(rng, 20_000)}"
+    learned = language.train(documents(spark, [(0, long, "en"), (1, prose(rng, 30, "de"), "de")]))
+    assert set(plain_buckets("жук")) <= set(learned.buckets[learned.embeddings.any(axis=1)].tolist())
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, output=np.zeros_like(model.output))
+    judged = language.identify(documents(spark, ["the"]), undecided)
+    assert rows(judged.select("lang_pred", "score", "rejected")) == [("de", pytest.approx(1 / 3), True)]
+
+
 def test_odd_rows(odd_docs, no_docs, model):
     for classifier in (language.train(odd_docs), language.train(odd_docs.limit(1)), language.train(no_docs)):
         judged = language.identify(odd_docs, classifier).select("doc_id", "lang_pred", "score", "rejected").collect()
