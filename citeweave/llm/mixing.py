@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.llm.rows import carry, uncarry, uniform
+from citeweave.llm.rows import balanced_join, carry, uncarry, uniform
 from citeweave.llm.words import word_count
 from citeweave.operators.ordering import number_rows, running_total
 from citeweave.sources.scratch import WorkingTable, materialize
@@ -60,7 +60,7 @@ def mix(
     quotas = materialize(_quotas(sizes.frame, weights, total, max_copies))
     plan = sizes.replaced_by(quotas.join(_cutoffs(sizes.frame, quotas), "stratum", "left")).frame
 
-    ranked = _with_pareto_keys(measured.join(plan, "stratum"))
+    ranked = _with_pareto_keys(balanced_join(measured, plan, ["stratum"], ["draw"]))
     sampled = F.when(F.col("pareto_key") <= F.col("cutoff"), 1).otherwise(0)
     copies = F.when(F.col("size") > 0, F.col("certain") + sampled).otherwise(0)
     mixed = ranked.withColumns({"copies": copies, "taken": copies * F.col("size")})
@@ -116,7 +116,7 @@ def _cutoffs(sizes: DataFrame, quotas: DataFrame) -> DataFrame:
     source takes the running total back to 0.
     """
     sampled = quotas.where("sample_size > 0")
-    keys = _with_pareto_keys(sizes.where("size > 0").join(sampled, "stratum"))
+    keys = _with_pareto_keys(balanced_join(sizes.where("size > 0"), sampled, ["stratum"], ["draw"]))
     steps = keys.groupBy("stratum", "pareto_key", "sample_size").agg(F.sum("size").alias("size"))
     steps = steps.union(sampled.selectExpr("stratum", "NULL", "NULL", "-source_size"))
     ordered = running_total(steps, ["stratum", F.asc_nulls_last("pareto_key")], F.col("size"), "before")

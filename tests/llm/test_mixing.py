@@ -1,5 +1,6 @@
 """Mixing sources to target weights."""
 
+import math
 import random
 from collections import Counter
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citeweave.llm import mixing, queries
+from citeweave.llm.rows import uniform
 from tests.llm.corpora import documents, odd_records, words_of
 from tests.support import assert_rows, frame_of, rows
 
@@ -48,6 +50,36 @@ def test_every_source_ends_within_half_a_document_of_its_target(spark, medium_di
     assert_on_target(queries.source_mixing(spark, medium_dir), records)
 
 
+def pareto_copies(sizes, draws, target):
+    """Certain copies for all, and one more in the order of the odds ratios while that comes nearer to the target."""
+    certain, rest = divmod(target / sum(sizes.values()), 1)
+    priorities = {doc_id: math.log1p(size) for doc_id, size in sizes.items()}
+    mean = sum(priorities[doc_id] * size for doc_id, size in sizes.items()) / sum(sizes.values())
+    slope = min(rest / mean, (1 - rest) / max(max(priorities.values()) - mean, 1e-300))
+
+    def odds_ratio(doc_id):
+        inclusion = min(rest + slope * (priorities[doc_id] - mean), 1)
+        return draws[doc_id] / (1 - draws[doc_id]) * (1 - inclusion) / max(inclusion, 1e-300)
+
+    copies, missing = dict.fromkeys(sizes, int(certain)), target - certain * sum(sizes.values())
+    for doc_id in sorted(sizes, key=odds_ratio):
+        if sizes[doc_id] / 2 > missing:
+            break
+        copies[doc_id] += 1
+        missing -= sizes[doc_id]
+    return copies
+
+
+def test_the_query_selects_as_a_plain_pareto_sample(spark, medium_dir):
+    docs = queries.read(spark, medium_dir, "documents").withColumn("draw", uniform(0, "doc_id", "text")).collect()
+    draws, sizes = {row.doc_id: row.draw for row in docs}, {row.source: {} for row in docs}
+    for row in docs:
+        sizes[row.source][row.doc_id] = len(words_of(row.text))
+    targets = expected_targets({source: sum(own.values()) for source, own in sizes.items()})
+    expected = [row for source, own in sizes.items() for row in pareto_copies(own, draws, targets[source]).items()]
+    assert_rows(queries.source_mixing(spark, medium_dir).select("doc_id", "copies"), expected)
+
+
 def test_excess_is_shared_anew_until_no_source_is_above_its_ceiling(spark):
     sources = ["a"] * 10 + ["b"] * 28 + ["c"] * 57 + ["unweighted"] * 5
     docs = documents(spark, [(number, "word", "en", source) for number, source in enumerate(sources)])
