@@ -10,6 +10,8 @@ A large group of near copies must not cost work for each of its pairs. Visits th
 2. A set visits every block in which a set of a component with a smaller label probes the same subset. Labels
    are the smallest of hashed numbers, so large components tend to stay at home and be visited.
 
+Two loose sets (see ``jaccard_screen.tight_texts``) cannot be similar, so neither visits or verifies the other.
+
 ``connect_all`` is for callers who need every link, and does pay for each pair.
 """
 
@@ -23,17 +25,19 @@ from pyspark.sql import functions as F
 from citeweave.llm.arrays import row_numbers
 from citeweave.llm.components import component_labels
 from citeweave.llm.pigeonhole import Scheme, SegmentIndex
-from citeweave.llm.rows import apply_to_groups, join_groups, used_salts, with_salt
+from citeweave.llm.rows import apply_to_groups, balanced_join, join_groups, used_salts, with_salt
 from citeweave.llm.shingles import shingle_sets
+from citeweave.operators.skew import fan_out_join, find_hot_keys
 from citeweave.sources.scratch import materialize
 
 _VISITORS_PER_MEMBER = 4
 _FIRST_PORTION = 4
+_PROBES = "node long, is_tight boolean, block long, signature long, first_block long"
 _LINKS = "a long, b long, jaccard double"
 
 
 def connect(sets: DataFrame, tasks: "BlockTasks", block_weight: int) -> tuple[DataFrame, DataFrame]:
-    """From ``sets (node, block, weight, text)``: the links ``(a, b, jaccard)``, and ``(node, label)`` of their ends."""
+    """From ``sets (node, block, weight, is_tight, text)``: links ``(a, b, jaccard)``, and ``(node, label)``."""
     probes = materialize(_probes(sets, tasks))
     # Choosing by lot keeps a whole group from staking its visits on one block that holds only an outlier.
     drawn_block = F.min_by("first_block", F.xxhash64("node", "signature")).alias("block")
@@ -60,8 +64,8 @@ def connect_all(sets: DataFrame, tasks: "BlockTasks", block_weight: int) -> tupl
 
 
 def _probes(sets: DataFrame, tasks: "BlockTasks") -> DataFrame:
-    """``(node, block, signature, first_block)`` for each set's probed subsets that occur in several blocks."""
-    blocks = sets.select("node", "block", "text").groupBy("block")
+    """``(node, is_tight, block, signature, first_block)`` for the probed subsets that occur in several blocks."""
+    blocks = sets.select("node", "is_tight", "block", "text").groupBy("block")
     counts = apply_to_groups(blocks, tasks.count_subsets, "signature long, block long, sets long")
     counts = materialize(with_salt(counts, "block"))
     lists = counts.groupBy("signature").agg(
@@ -73,7 +77,7 @@ def _probes(sets: DataFrame, tasks: "BlockTasks") -> DataFrame:
     def choose(members: pa.Table, known: pa.Table) -> pa.Table:
         return tasks.choose_probes(members, known.sort_by("signature"))
 
-    return blocks.cogroup(costs).applyInArrow(choose, "node long, block long, signature long, first_block long")
+    return blocks.cogroup(costs).applyInArrow(choose, _PROBES)
 
 
 def _meetings(sets: DataFrame, visits: DataFrame, block_weight: int, at_home: bool) -> GroupedData:
@@ -84,9 +88,9 @@ def _meetings(sets: DataFrame, visits: DataFrame, block_weight: int, at_home: bo
     visits = materialize(with_salt(visits.join(sets.select("node", "weight"), "node"), "node"))
     copies = F.ceil(F.sum("weight") / (_VISITORS_PER_MEMBER * block_weight)).alias("copies")
     demand = visits.groupBy("block").agg(copies, used_salts())
-    columns = ["block", "node", "label", "text"]
+    columns = ["block", "node", "label", "is_tight", "text"]
 
-    visitors = join_groups(visits, demand, "block").join(sets.select("node", "label", "text"), "node")
+    visitors = join_groups(visits, demand, "block").join(sets.select(*columns[1:]), "node")
     visitors = visitors.selectExpr(*columns, "pmod(xxhash64(1, node), copies) AS copy", "false AS is_member")
     members = sets.join(demand.select("block", "copies"), "block", "left" if at_home else "inner")
     members = members.selectExpr(*columns, "explode(sequence(0, nvl(copies, 1) - 1))", "true")
@@ -95,13 +99,20 @@ def _meetings(sets: DataFrame, visits: DataFrame, block_weight: int, at_home: bo
 
 
 def _remaining_visits(probes: DataFrame) -> DataFrame:
-    """``(node, block)`` wherever a set with a smaller label probes the same subset from another block."""
-    probes = materialize(with_salt(probes.drop("first_block"), "block"))
-    leaders = probes.groupBy("signature").agg(F.min("label").alias("leader"), used_salts())
-    followers = join_groups(probes, leaders, "signature").where("label > leader")
-    hosts = probes.groupBy("signature", F.col("block").alias("host")).agg(F.min("label").alias("host_label"))
-    visits = followers.join(hosts, "signature").where("host_label < label AND host != block")
-    return visits.selectExpr("node", "host AS block").distinct()
+    """``(node, block)`` wherever a possible partner with a smaller label probes the same subset from another block.
+
+    A subset has two lists of hosts: tight sets follow that of all its blocks, and loose ones that of the blocks in
+    which a tight set probes it. A list with many followers and many hosts is joined in tiles.
+    """
+    probes = materialize(probes.drop("first_block"))
+    serves = F.expr("explode(IF(is_tight, array(true, false), array(true))) AS for_tight")
+    served = probes.select("*", serves).selectExpr("xxhash64(signature, for_tight) AS list", "block AS host", "label")
+    hosts = materialize(served.groupBy("list", "host").agg(F.min("label").alias("host_label")))
+    leaders = hosts.groupBy("list").agg(F.min("host_label").alias("leader"))
+    listed = probes.selectExpr("xxhash64(signature, is_tight) AS list", "node", "block", "label")
+    followers = materialize(balanced_join(listed, leaders, ["list"], ["node"]).where("label > leader").drop("leader"))
+    pairs = fan_out_join(followers, hosts, "list", *find_hot_keys(followers, "list"), *find_hot_keys(hosts, "list"))
+    return pairs.where("host_label < label AND host != block").selectExpr("node", "host AS block").distinct()
 
 
 @dataclass(frozen=True)
@@ -134,7 +145,8 @@ class BlockTasks:
         spare = np.diff(segments.offsets) - segments.distances - 1
         is_probed = costlier >= spare[entries]
         probed = shared.select(["block", "signature", "first_block"]).take(lists[is_probed])
-        return probed.add_column(0, "node", members["node"].take(segments.sets[entries[is_probed]]))
+        owners = members.select(["node", "is_tight"]).take(segments.sets[entries[is_probed]])
+        return pa.table(owners.columns + probed.columns, owners.column_names + probed.column_names)
 
     def link(self, meeting: pa.Table) -> pa.Table:
         """Verify each probe's candidates in doubling portions, passing over those that it is connected to by then."""
@@ -144,9 +156,11 @@ class BlockTasks:
         index = SegmentIndex(self.scheme, tokens[: offsets[members]], offsets[: members + 1])
 
         groups, pairs, similarities = meeting["label"].to_numpy().copy(), [], []
-        for probe in np.flatnonzero(meeting["probes"].to_numpy()):
+        is_tight = meeting["is_tight"].to_numpy()
+        for probe in np.flatnonzero(meeting["probes"].to_numpy() & (is_tight | is_tight[:members].any())):
             own = tokens[offsets[probe] : offsets[probe + 1]]
             waiting, portion = index.candidates(own, larger_too=probe >= members), _FIRST_PORTION
+            waiting = waiting[is_tight[waiting] | is_tight[probe]]
             while len(waiting := waiting[groups[waiting] != groups[probe]]):
                 tried, waiting, portion = waiting[:portion], waiting[portion:], 2 * portion
                 overlaps = index.overlaps(own, tried)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from citeweave import session
 from citeweave.llm.components import smallest_per_component
 from citeweave.llm.jaccard_blocks import BlockTasks, connect, connect_all
-from citeweave.llm.jaccard_screen import contested_texts, screening_key
+from citeweave.llm.jaccard_screen import contested_texts, screening_key, tight_texts
 from citeweave.llm.pigeonhole import Scheme
 from citeweave.llm.rows import (
     FREE_SHUFFLE_FILES,
@@ -34,7 +34,7 @@ from citeweave.llm.shingles import shingle_sets
 from citeweave.llm.words import slices
 from citeweave.operators.ordering import running_total
 from citeweave.operators.skew import lookup_join
-from citeweave.sources.scratch import materialize
+from citeweave.sources.scratch import WorkingTable, materialize, temporary_tables
 
 # A set weighs its shingles and this much more, which bounds the number of tiny sets in a block.
 _SET_OVERHEAD = 64
@@ -80,7 +80,7 @@ def near_duplicates(
         nodes = _lay_out(distinct, materialize(contested_texts(docs, scheme, width, weight)), block_weight)
         # Sets travel as their texts, which take half the space.
         sets = fetch(docs.select(document_key().alias("first"), "text"), nodes, "first", once=True)
-        sets = materialize(sets.select("node", "block", "weight", "text"))
+        sets = _with_tightness(sets.select("node", "block", "weight", "text"), scheme, width)
         links, labels = (connect_all if all_links else connect)(sets, BlockTasks(scheme, width), block_weight)
 
     leaders = smallest_per_component(labels.join(nodes, "node"), "first").select("digest", "smallest")
@@ -95,11 +95,41 @@ def near_duplicates(
     return NearDuplicates(documents.selectExpr(*columns), links.select("doc_id", "other_id", "jaccard"))
 
 
-def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps. Of rows that agree in id and text, one stays."""
-    kept = near_duplicates(docs, threshold, width).documents.where("kept").select("key")
+def drop_near_duplicates(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, originals: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps. Of rows that agree in id and text, one stays.
+
+    Deleting repeated lines hides a near copy, for it leaves only the lines in which the copy differs. Pass the
+    documents as they were before as ``originals``, and of each of their groups, too, only the smallest id that is
+    still among ``docs`` stays. A document stems from an original if it has its id, not null, and only lines of it.
+    An id that several originals in groups share says nothing.
+    """
+    hidden = None if originals is None else _remains_of_copies(docs, originals, threshold, width)
+    kept = near_duplicates(docs, threshold, width).documents.where("kept").select("key").distinct()
     documents = one_row_per(carry(docs, document_key()), "key", order=F.xxhash64(F.col("row").cast("string")))
-    return uncarry(documents.join(kept.distinct(), "key"))
+    return uncarry(documents.join(kept if hidden is None else kept.join(hidden, "key", "left_anti"), "key"))
+
+
+def _remains_of_copies(docs: DataFrame, originals: DataFrame, threshold: float, width: int) -> DataFrame:
+    """The ``key`` of each document that stems from the same group of originals as one with a smaller key."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    with temporary_tables() as to_free:
+        # With keys for ids, two groups never have the same name.
+        keyed = originals.select(document_key(), "text")
+        copies = near_duplicates(keyed.toDF("doc_id", "text"), threshold, width).documents.where("NOT kept")
+        members = copies.selectExpr("explode(array(doc_id, component_id)) AS key", "component_id AS label")
+        by_id = members.groupBy(F.expr("bigint(key.doc_id) AS id")).agg(
+            F.min("key").alias("key"), F.max("key").alias("last_key"), F.min("label").alias("label")
+        )
+        before = fetch(keyed, materialize(by_id.where("key = last_key")), "key", once=True)
+        before = materialize(before.select("id", "label", lines.alias("lines")))
+
+        now = fetch(docs.select(F.expr("bigint(doc_id) AS id"), document_key(), "text"), before, "id")
+        remains = materialize(now.where(F.size(F.array_except(lines, "lines")) == 0).selectExpr("key AS node", "label"))
+        later = WorkingTable(smallest_per_component(remains, "node").where("node != smallest").select("node"))
+        to_free.remove(later)
+    return later.frame.toDF("key")
 
 
 def _lay_out(distinct: DataFrame, contested: DataFrame, block_weight: int) -> DataFrame:
@@ -111,6 +141,15 @@ def _lay_out(distinct: DataFrame, contested: DataFrame, block_weight: int) -> Da
     return materialize(numbered.select("node", "block", "weight", "digest", "first"))
 
 
+def _with_tightness(sets: DataFrame, scheme: Scheme, width: int) -> DataFrame:
+    """Write the contested sets with ``is_tight``. No other set is a partner, so only these need be counted."""
+    written = WorkingTable(sets)
+    [weight] = written.frame.selectExpr("nvl(sum(weight), 0)").first()
+    tight = materialize(tight_texts(written.frame, scheme, width, weight).withColumn("is_tight", F.lit(True)))
+    flagged = written.frame.select("*", screening_key(F.xxhash64("text"))).join(tight, "screening_key", "left")
+    return written.replaced_by(flagged.fillna({"is_tight": False}).drop("screening_key")).frame
+
+
 def _link_counts(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``(digest, salts, n_links)``: to how many others a document with each set is similar."""
     sets = rows.where("size > 0").groupBy("digest").agg(F.count_distinct("key").alias("copies"), used_salts())

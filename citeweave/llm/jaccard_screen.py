@@ -3,9 +3,11 @@
 A segment whose subset no other document has differs from every other set by a token at least. A set with more
 such segments than a partner could differ in is finished: its cheapest allocation probes only empty lists.
 Signatures travel packed and shortened; a chance match merely leaves a document to the exact join.
+
+The same count over single shingles tells which sets are too much their own to be partners of each other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -23,6 +25,9 @@ _WEIGHT_PER_BUCKET = 1 << 22
 _TEXT_BYTES_PER_PARCEL = 1 << 22
 _PARCELS = "bucket int, is_margin boolean, owners array<long>, values array<int>"
 
+# From texts: the owners and distances of their entries, and the entry and the signature of each part of those.
+Cut = Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
+
 
 def screening_key(text_hash: Column) -> Column:
     """What ``contested_texts`` calls a text. It leaves the lowest bit free to mark the text's guest entry."""
@@ -31,16 +36,30 @@ def screening_key(text_hash: Column) -> Column:
 
 def contested_texts(docs: DataFrame, scheme: Scheme, width: int, weight: int) -> DataFrame:
     """The ``screening_key`` of every text that may have a partner. ``weight`` is about the number of shingles."""
+    return _with_few_unique(docs, partial(_segments, scheme, width), weight)
+
+
+def tight_texts(docs: DataFrame, scheme: Scheme, width: int, weight: int) -> DataFrame:
+    """The ``screening_key`` of the *tight* texts, of which every similar pair has at least one.
+
+    The distance that a pair may have is a share of the one set's size plus the same share of the other's. A set is
+    *loose* if more than its share of shingles occur in no other set, as with pages that fill in one template.
+    """
+    return _with_few_unique(docs, partial(_shingles, scheme, width), 2 * weight)
+
+
+def _with_few_unique(docs: DataFrame, cut: Cut, weight: int) -> DataFrame:
+    """The ``screening_key`` of the texts with an entry whose unique signatures do not exceed its distance."""
     texts = docs.select(screening_key(F.xxhash64("text")), "text")
     tasks = session.shuffle_partitions(docs.sparkSession)
     buckets = tasks * (weight // (tasks * _WEIGHT_PER_BUCKET) + 1)
-    parcels = texts.mapInArrow(partial(_send, scheme, width, buckets), _PARCELS).repartitionById(tasks, "bucket")
+    parcels = texts.mapInArrow(partial(_send, cut, buckets), _PARCELS).repartitionById(tasks, "bucket")
     margins = parcels.groupBy("bucket").applyInArrow(_tally, "owner long, margin long, entries long")
     totals = margins.groupBy("owner").agg(F.sum("margin").alias("margin"), F.sum("entries").alias("entries"))
     return totals.where("margin <= 0 OR entries > 1").select(screening_key(F.col("owner")))
 
 
-def _send(scheme: Scheme, width: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send(cut: Cut, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each distinct signature once, and each entry's margin: its unique segments beyond the distance.
 
     A signature that repeats here is known to be shared. It goes out once with no owner, so that a group of
@@ -48,7 +67,7 @@ def _send(scheme: Scheme, width: int, buckets: int, batches: Iterator[pa.RecordB
     """
     for batch in batches:
         for parcel in slices(batch["text"], _TEXT_BYTES_PER_PARCEL):
-            owners, distances, entries, signatures = _segments(scheme, width, batch[parcel])
+            owners, distances, entries, signatures = cut(batch[parcel])
             is_first, is_alone = _occurrences(signatures)
             margins = np.bincount(entries[is_alone], minlength=len(owners)) - distances
             yield _packed(scramble(owners), buckets, True, owners, np.where(owners == 0, 0, margins))
@@ -69,6 +88,14 @@ def _segments(scheme: Scheme, width: int, batch: pa.RecordBatch) -> tuple[np.nda
     return tuple(map(np.concatenate, zip(*parts)))
 
 
+def _shingles(scheme: Scheme, width: int, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """One entry per text, with its own share of a pair's distance, and its shingles as signatures."""
+    parts = [shingle_sets(batch["text"][part], width) for part in slices(batch["text"])]
+    sizes = np.concatenate([np.diff(offsets) for _, offsets in parts])
+    entries, signatures = np.repeat(np.arange(len(sizes)), sizes), np.concatenate([tokens for tokens, _ in parts])
+    return batch["screening_key"].to_numpy(), scheme.max_distance(sizes, 0), entries, signatures
+
+
 def _occurrences(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Marks one occurrence of every value, and the values that occur only once."""
     order = np.argsort(values)

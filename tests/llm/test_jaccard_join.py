@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from citeweave.llm import jaccard_join, queries
+from citeweave.llm import jaccard_blocks, jaccard_join, queries
 from citeweave.llm.arrays import offsets_of, scramble
 from citeweave.llm.jaccard_screen import contested_texts
 from citeweave.llm.pigeonhole import Scheme, SegmentIndex
@@ -112,6 +112,38 @@ def test_the_screen_settles_texts_that_share_only_a_passage(spark):
     assert "hashpartitioning(bucket" not in plan_of(contested)
 
 
+def templated_pages(rng, own_words):
+    template = prose(rng, 170)
+    return [f"{template} {prose(rng, words)}" for words in own_words]
+
+
+def test_pages_of_one_template_pay_no_further_visits(spark, monkeypatch):
+    visits, plan_visits = [], jaccard_blocks._remaining_visits
+    monkeypatch.setattr(jaccard_blocks, "_remaining_visits", lambda rows: visits.append(plan_visits(rows)) or visits[0])
+    docs = documents(spark, templated_pages(random.Random(0), [30] * 400))
+    assert jaccard_join.near_duplicates(docs, block_weight=5000).links.isEmpty()
+    assert visits[0].isEmpty()
+
+
+def test_loose_pages_still_find_tight_ones_when_hot_lists_are_tiled(spark, tiny_limits):
+    rng = random.Random(1)
+    texts = templated_pages(rng, [12, *rng.choices(range(20, 40), k=250)])
+    expected = expected_rows(dict(enumerate(texts)))
+    assert 50 < sum(kept for *_, kept in expected) < 200
+    found = jaccard_join.near_duplicates(documents(spark, texts), block_weight=2000)
+    assert_rows(found.documents.drop("key"), expected)
+
+
+def test_originals_reveal_copies_only_among_their_own_remains(spark):
+    rng = random.Random(2)
+    body, other = ("\n".join(prose(rng, 30) for _ in range(10)) for _ in range(2))
+    ids = [(1, body), (2, body), (3, body), (4, body), (None, body), (5, body), (5, other), (6, other)]
+    originals = documents(spark, [(doc_id, f"{text}\nown {n}") for n, (doc_id, text) in enumerate(ids)])
+    docs = documents(spark, [(2, "own 1"), (3, "own 2"), (4, "new"), (None, "own 4"), (5, "own 5"), (6, "own 7")])
+    kept = jaccard_join.drop_near_duplicates(docs, originals=originals)
+    assert_rows(kept.select("doc_id"), zip([2, 4, None, 5, 6]))
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     long = odd_records()[23][1]
     added = documents(spark, [(50, long + " more"), (None, long), (51, "Two words"), (52, "two\tWORDS "), (53, "two")])
