@@ -17,11 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.llm.rows import document_key
+from citeweave.llm.rows import document_key, one_row_per
 from citeweave.llm.tokens import Tokenizer
 from citeweave.sources.scratch import materialize
 
 _SHARD_BITS = 32
+_COPIES_AT_ONCE = 64
 
 
 def training_costs(lengths: Sequence[int], model_width: int = 4096, overhead: int = 128) -> dict[int, float]:
@@ -99,25 +100,27 @@ def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list[int], l
 
 
 def assemble(docs: DataFrame, pieces: DataFrame, tokenizer: Tokenizer, padding: int = -1) -> DataFrame:
-    """The sequences that ``pack`` planned: ``(sequence_id, input_ids, doc_ids, offsets)``.
+    """The sequences that ``pack`` planned: ``(sequence_id, sequence_length, n_tokens, input_ids, ...)``.
 
-    ``input_ids`` is padded to the sequence's length; ``offsets`` says where each of ``doc_ids`` begins in it.
+    ``input_ids`` has ``n_tokens`` ids and is padded to the sequence's length. The lists ``doc_ids``, ``offsets``,
+    ``copies`` and ``token_starts`` describe its pieces in order. A text is shuffled once, and encoded once for up
+    to 64 copies. A piece whose text is not among ``docs`` fails the job.
     """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").dropDuplicates(["doc_id", "text_hash"])
     document = F.struct("doc_id", "text_hash").alias("document")
-    tokens = texts.select(document, F.array_append(tokenizer.encode("text"), tokenizer.end_of_text).alias("ids"))
-    place = F.struct("sequence_id", "sequence_length", "offset", "doc_id", "token_start", "n_tokens")
-    places = pieces.groupBy(document).agg(F.collect_list(place).alias("places"))
-    filled = places.join(tokens, "document").selectExpr(
-        "inline(transform(places, p -> struct(p.sequence_id, p.sequence_length, p.offset, p.doc_id,"
-        " slice(ids, int(p.token_start) + 1, int(p.n_tokens)) AS ids)))"
+    texts = one_row_per(docs.withColumn("text_hash", F.xxhash64("text")).select(document, "text"), "document")
+    place = F.struct("sequence_id", "sequence_length", "offset", "doc_id", "copy", "token_start", "n_tokens")
+    places = pieces.groupBy(document, F.expr(f"copy DIV {_COPIES_AT_ONCE}")).agg(F.collect_list(place).alias("places"))
+    text = F.expr("nvl(text, raise_error('No text was given for the packed document ' || string(document)))")
+    encoded = places.join(texts, "document", "left").select(
+        "places", tokenizer.pieces(text, "places.token_start", "places.n_tokens").alias("ids")
     )
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    ids = F.flatten("parts.ids")
-    filler = F.array_repeat(F.lit(padding), F.col("sequence_length").cast("int") - F.size(ids))
-    return (
-        filled.groupBy("sequence_id", "sequence_length")
-        .agg(parts)
-        .select("sequence_id", F.concat(ids, filler), "parts.doc_id", "parts.offset")
-        .toDF("sequence_id", "input_ids", "doc_ids", "offsets")
+    filled = encoded.selectExpr("inline(arrays_zip(places, ids))").select("places.*", "ids")
+
+    # Pieces of one sequence hardly ever share a task, so nothing is gained by grouping them before the shuffle.
+    sequences = filled.repartition("sequence_id").groupBy("sequence_id", "sequence_length").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "copy", "token_start", "ids"))).alias("parts"),
     )
+    joined = sequences.withColumn("input_ids", tokenizer.concatenate("parts.ids", "sequence_length", padding))
+    lists = {"doc_ids": "doc_id", "offsets": "offset", "copies": "copy", "token_starts": "token_start"}
+    return joined.withColumns({name: F.col("parts")[field] for name, field in lists.items()}).drop("parts")

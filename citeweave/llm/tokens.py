@@ -2,6 +2,7 @@
 
 import base64
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm.arrays import offsets_of, row_sums, to_lists
+from citeweave.llm.arrays import offsets_of, ranges, row_sums, to_lists
 from citeweave.llm.words import cut, slices, utf8
 
 # The pattern by which byte-level BPE splits a text before it merges bytes. White space is taken in pieces of
@@ -17,11 +18,14 @@ from citeweave.llm.words import cut, slices, utf8
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
 # Whether a byte can be the first of a white space character in UTF-8.
 _MAY_START_SPACE = np.array([byte <= 0x20 or byte in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-_SLICE_BYTES = 1 << 23
+_COUNTED_BYTES = 1 << 23
+_ENCODED_BYTES = 1 << 20
 
 
 def load_encoding(path: str | None = None) -> tiktoken.Encoding:
     """Read a file of ranks, by default ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError("Pass the path of a vocabulary, or set TOKENIZER_DIR to the folder of byte_bpe_50k.tiktoken.")
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -36,32 +40,72 @@ class Tokenizer:
         self._encoding = spark.sparkContext.broadcast(encoding)
 
     def count(self, text: Column | str) -> Column:
-        """The exact number of tokens in a text; 0 for null."""
+        """The exact number of tokens in a text; 0 for null. Copies that lie close together are counted once."""
         encoding = self._encoding
 
         @F.arrow_udf("long")
         def count_tokens(texts: pa.Array) -> pa.Array:
             counts = np.zeros(len(texts), np.int64)
-            for part in slices(texts, _SLICE_BYTES):
-                counts[part] = count_by_words(encoding.value, texts[part])
+            for part in slices(texts, _COUNTED_BYTES):
+                distinct = texts[part].dictionary_encode(null_encoding="encode")
+                counts[part] = count_by_words(encoding.value, distinct.dictionary)[distinct.indices.to_numpy()]
             return pa.array(counts)
 
         return count_tokens(text)
 
-    def encode(self, text: Column | str) -> Column:
-        """The token ids of a text; none for null."""
-        encoding = self._encoding
+    def pieces(self, text: Column | str, starts: Column | str, counts: Column | str) -> Column:
+        """Ranges of a text's token ids, the end-of-text mark included, each packed in as few bytes as ids allow."""
+        encoding, end_of_text = self._encoding, self.end_of_text
+
+        @F.arrow_udf("array<binary>")
+        def cut_pieces(texts: pa.Array, firsts: pa.Array, sizes: pa.Array) -> pa.Array:
+            pieces = []
+            for part in slices(texts, _ENCODED_BYTES):
+                ids, offsets = encode_by_words(encoding.value, texts[part])
+                asked = map(zip, firsts[part].to_pylist(), sizes[part].to_pylist())
+                for own, wanted in zip(np.split(ids, offsets[1:-1]), asked):
+                    own = np.append(own, end_of_text).astype(np.min_scalar_type(end_of_text))
+                    pieces.append([own[first : first + size].tobytes() for first, size in wanted])
+            return pa.array(pieces, pa.list_(pa.binary()))
+
+        return cut_pieces(text, starts, counts)
+
+    def concatenate(self, pieces: Column | str, length: Column | str, padding: int) -> Column:
+        """The ids of packed ``pieces``, one after the other and filled up to a ``length``."""
+        packed_type = np.min_scalar_type(self.end_of_text)
 
         @F.arrow_udf("array<int>")
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            ids = [np.array(encoding.value.encode_ordinary(text.as_py() or ""), np.int32) for text in texts]
-            return to_lists(np.concatenate(ids), offsets_of(list(map(len, ids))))
+        def join_pieces(rows: pa.Array, lengths: pa.Array) -> pa.Array:
+            offsets = offsets_of(lengths.to_numpy())
+            ids = np.full(offsets[-1], padding, np.int32)
+            for first, row in zip(offsets, rows):
+                own = np.frombuffer(b"".join(row.as_py()), packed_type)
+                ids[first : first + len(own)] = own
+            return to_lists(ids, offsets)
 
-        return encode_texts(text)
+        return join_pieces(pieces, length)
 
 
 def count_by_words(encoding: tiktoken.Encoding, texts: pa.Array) -> np.ndarray:
-    """The pattern always splits before the space that leads a word, so each distinct word is encoded once."""
+    """The number of tokens in each text."""
+    words, indices, offsets = _words(texts)
+    return row_sums(np.array([len(encoding.encode_ordinary(word)) for word in words], np.int64)[indices], offsets)
+
+
+def encode_by_words(encoding: tiktoken.Encoding, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts, and the offsets of each text's."""
+    words, indices, offsets = _words(texts)
+    encoded = list(map(encoding.encode_ordinary, words))
+    counts = np.fromiter(map(len, encoded), np.int64)
+    ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+    return ids[ranges(offsets_of(counts)[indices], counts[indices])], offsets_of(counts[indices])[offsets]
+
+
+def _words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words, which of them stands at each place, and the offsets of each text's places.
+
+    The pattern always splits before the space that leads a word, so each distinct word need be encoded only once.
+    """
     data, offsets = utf8(texts)
     raw = np.frombuffer(data, np.uint8)
     spaces = np.flatnonzero(raw[:-1] == ord(" "))
@@ -70,5 +114,4 @@ def count_by_words(encoding: tiktoken.Encoding, texts: pa.Array) -> np.ndarray:
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
     words = cut(data, bounds).dictionary_encode()
-    counts = np.array([len(encoding.encode_ordinary(word)) for word in words.dictionary.to_pylist()], np.int64)
-    return row_sums(counts[words.indices.to_numpy()], np.searchsorted(bounds, offsets))
+    return words.dictionary.to_pylist(), words.indices.to_numpy(), np.searchsorted(bounds, offsets)

@@ -1,7 +1,8 @@
-"""From raw documents to a plan of packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages.
 
 A stage is a function of ``(spark, docs, sf_dir)``. It works on all that its predecessor kept, and all but the
-last return the columns that they were given. Any stage accepts nulls, repeated rows and an empty table.
+last return the columns that they were given. Any stage accepts nulls, repeated rows and an empty table, and reads
+texts whole, however long. Further columns pass through the first four unchanged, whatever their names.
 """
 
 from collections.abc import Callable
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from citeweave.llm import jaccard_join, language, line_dedup, mixing, packing, queries
 from citeweave.llm.rows import carry, uncarry
 from citeweave.llm.tokens import Tokenizer
+from citeweave.sources import filesystem
 from citeweave.sources.scratch import WorkingTable, temporary_tables
+from citeweave.sources.tables import table_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -36,14 +39,20 @@ def _in_small_batches(stage: Stage) -> Stage:
 
 @_in_small_batches
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on their own labels rejects, among them all without a letter."""
+    """Drop the documents that a classifier trained on their own labels rejects, among them all without a letter.
+
+    Rows are judged one by one, so repeated ones stay or go together.
+    """
     judged = language.identify(carry(docs, "text"), language.train(docs))
     return uncarry(judged.where(~F.col("rejected")))
 
 
 @_in_small_batches
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated runs of lines. Documents that this leaves blank go; ``n_chars`` follows."""
+    """Delete later copies of repeated runs of lines. Documents that this leaves blank go; ``n_chars`` follows.
+
+    The smallest id keeps a run, with null last. Rows that agree in id and text are one document and fare alike.
+    """
     carried = carry(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = line_dedup.remove_repeated_lines(carried)
     kept = cleaned.where((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
@@ -53,13 +62,22 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @_in_small_batches
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Texts without words are in no group and stay."""
-    return jaccard_join.drop_near_duplicates(docs, threshold=0.8, width=5)
+    """Keep one row with the smallest id of each group of near duplicates. Texts without words stay.
+
+    The stage before has taken from a near copy the very lines that it shares. Documents are therefore grouped both
+    as they are now and as they stand in the folder's ``documents``, if that table is there.
+    """
+    has_originals = filesystem.exists(spark, table_path(sf_dir, "documents"))
+    originals = queries.read(spark, sf_dir, "documents") if has_originals else None
+    return jaccard_join.drop_near_duplicates(docs, threshold=0.8, width=5, originals=originals)
 
 
 @_in_small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the mix takes it: up to twice, and never if it has no words."""
+    """Return each document as often as the mix takes it: up to twice, and never if it has no words.
+
+    The null source is a source like any other, and rows that agree in id and text are taken together.
+    """
     weights = mixing.cyclic_weights(docs, queries.SOURCE_WEIGHTS)
     carried = carry(docs, "doc_id", "source", "text")
     mixed = mixing.mix(carried, weights, total=queries.MIX_TOTAL, max_copies=queries.MAX_COPIES)
@@ -68,8 +86,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every row in a training sequence. Null and empty texts have no piece."""
-    return packing.pack(docs, Tokenizer(spark), queries.SEQUENCE_COSTS)
+    """Training sequences with the token ids of every row, as ``packing.assemble`` describes them.
+
+    Null and empty texts have no tokens, a repeated row is packed each time, and a long text spans sequences.
+    """
+    tokenizer = Tokenizer(spark)
+    return packing.assemble(docs, packing.pack(docs, tokenizer, queries.SEQUENCE_COSTS), tokenizer)
 
 
 STAGES = [

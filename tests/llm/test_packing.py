@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from citeweave.llm import packing
+from citeweave.llm import packing, queries
 from citeweave.llm.tokens import Tokenizer, load_encoding
 from tests.llm.corpora import documents, odd_records, prose
 from tests.support import rows
@@ -30,6 +30,34 @@ def test_a_bin_shrinks_to_its_contents():
     assert packing.best_fit([8, 7, 7], {8: 10, 15: 17, 20: 20}) == ([0, 0, 1], [0, 8, 0], [15, 8])
 
 
+def naive_best_fit(sizes, costs):
+    """Looks at every open bin and every later item. Returns each bin's final length and its sizes."""
+    bins = []
+    for item, size in enumerate(sizes):
+
+        def cost_per_token(length):
+            fitting = sum(later for later in sizes[item + 1 :] if later <= length - size)
+            return costs[length] / min(length, size + fitting)
+
+        if not (open_bins := [(length, held) for length, held in bins if sum(held) + size <= length]):
+            open_bins = [(min((length for length in costs if length >= size), key=cost_per_token), [])]
+            bins += open_bins
+        tightest = min(reversed(open_bins), key=lambda chosen: chosen[0] - sum(chosen[1]))
+        tightest[1].append(size)
+        bins = [other for other in bins if other[1] is not tightest[1]] + [tightest]
+    return sorted((min(length for length in costs if length >= sum(held)), held) for _, held in bins)
+
+
+def test_the_query_packs_as_a_naive_best_fit(spark, medium_dir):
+    encoding, docs = load_encoding(), queries.read(spark, medium_dir, "documents").collect()
+    totals = [len(encoding.encode_ordinary(row.text)) + 1 for row in docs]
+    sizes = sorted((min(8192, total - start) for total in totals for start in range(0, total, 8192)), reverse=True)
+    found = defaultdict(list)
+    for piece in queries.best_fit_packing(spark, medium_dir).orderBy("offset").collect():
+        found[piece.sequence_length, piece.sequence_id].append(piece.n_tokens)
+    assert sorted((key[0], held) for key, held in found.items()) == naive_best_fit(sizes, queries.SEQUENCE_COSTS)
+
+
 def test_several_lengths_cost_less_than_the_longest_alone():
     rng, costs = random.Random(0), packing.training_costs([512, 2048, 8192])
     sizes = sorted((min(int(rng.lognormvariate(6, 1)) + 1, 8192) for _ in range(4000)), reverse=True)
@@ -64,5 +92,11 @@ def test_the_plan_does_not_depend_on_partitioning(spark, tokenizer):
     assert plans[0] == plans[1]
 
 
+def test_a_piece_without_its_text_is_an_error(spark, tokenizer):
+    pieces = packing.pack(documents(spark, ["one", "two"]), tokenizer, {8: 8})
+    with pytest.raises(Exception, match="No text was given for the packed document {1,"):
+        packing.assemble(documents(spark, ["one", "changed"]), pieces, tokenizer).collect()
+
+
 def test_no_documents(no_docs, tokenizer):
     assert packing.assemble(no_docs, packing.pack(no_docs, tokenizer, {8: 8}), tokenizer).isEmpty()

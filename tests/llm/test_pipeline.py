@@ -1,9 +1,11 @@
 """The stages of the corpus pipeline, one after the other."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import corpus_pipeline
+from citeweave.llm.tokens import load_encoding
 from tests.llm.corpora import documents, odd_records, prose, with_clashing_columns, words_of
 
 
@@ -19,7 +21,7 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
         docs = spark.read.parquet(str(tmp_path / name))
         results.append(docs.collect())
 
-    given, identified, cleaned, distinct, mixed, packed = (Counter(row.doc_id for row in rows) for rows in results)
+    given, identified, cleaned, distinct, mixed = (Counter(row.doc_id for row in rows) for rows in results[:5])
     assert given - identified == Counter([1, 2, 3, 8, None])
     assert identified - cleaned == Counter([202])
     assert [row.doc_id for row in results[2] if footer in row.text] == [200]
@@ -27,14 +29,33 @@ def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     assert cleaned - distinct == Counter([203, 7])
     assert set(mixed) <= set(distinct) and max(Counter((row.doc_id, row.text) for row in results[4]).values()) == 2
     assert sum(len(words_of(row.text)) for row in results[4]) > sum(len(words_of(row.text)) for row in results[3])
-    assert set(packed) == set(mixed)
-    assert Counter(row.doc_id for row in results[5] if row.token_start == 0) == mixed
+    pieces = [piece for row in results[5] for piece in zip(row.doc_ids, row.token_starts)]
+    assert set(dict(pieces)) == set(mixed)
+    assert Counter(doc_id for doc_id, token_start in pieces if token_start == 0) == mixed
+
+
+def test_a_run_decodes_to_the_cleaned_texts_without_near_copies(spark, tmp_path):
+    rng, encoding = random.Random(6), load_encoding()
+    lines, footer = [prose(rng, 40) for _ in range(12)], prose(rng, 20)
+    near_copy = [f"{line} {prose(rng, 1)}" if number % 3 else line for number, line in enumerate(lines)]
+    cleaned = {0: "\n".join(lines), 1: f"{prose(rng, 50)}\n{footer}", 2: prose(rng, 6000)}
+    raw = cleaned | {2: f"{cleaned[2]}\n{footer}", 3: "\n".join(near_copy)}
+    documents(spark, raw.items()).write.parquet(str(tmp_path / "documents.parquet"))
+
+    pieces = defaultdict(dict)
+    for row in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        bounds = pairwise([*row.offsets, row.n_tokens])
+        for doc_id, copy, token_start, (first, end) in zip(row.doc_ids, row.copies, row.token_starts, bounds):
+            pieces[doc_id, copy][token_start] = row.input_ids[first:end]
+    assert {doc_id for doc_id, _ in pieces} == cleaned.keys()
+    for (doc_id, _), own in pieces.items():
+        *ids, last = (token for token_start in sorted(own) for token in own[token_start])
+        assert (encoding.decode(ids), last) == (cleaned[doc_id], encoding.n_vocab)
 
 
 def test_a_run_packs_tightly(spark, small_dir):
-    pieces = corpus_pipeline.run(spark, small_dir)
-    sequences = pieces.groupBy("sequence_id", "sequence_length").sum("n_tokens").collect()
-    assert 0.98 < sum(tokens for *_, tokens in sequences) / sum(length for _, length, _ in sequences) <= 1
+    sequences = corpus_pipeline.run(spark, small_dir)
+    assert 0.98 < sequences.selectExpr("sum(n_tokens) / sum(size(input_ids))").first()[0] <= 1
 
 
 def test_no_documents(spark, no_docs, tmp_path):

@@ -49,6 +49,14 @@ def test_counting_tokens_by_words_is_exact(texts):
     assert tokens.count_by_words(ENCODING, sliced(texts)).tolist() == expected
 
 
+@examples
+@given(TEXTS)
+def test_encoding_by_words_is_exact(texts):
+    ids, offsets = tokens.encode_by_words(ENCODING, sliced(texts))
+    found = [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])]
+    assert found == [ENCODING.encode_ordinary(text or "") for text in texts]
+
+
 def test_millions_of_blanks_are_encoded_whole():
     text = "a" + " " * 1_500_000 + "b" + "\n" * 1_500_000
     assert ENCODING.decode(ENCODING.encode_ordinary(text)) == text
