@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave import queries
 from citeweave.operators.strategies import STRATEGIES
-from citeweave.plans import closure_reports, edge_states, editions, live_study, loads, ordered_table
+from citeweave.plans import closure_reports, edge_states, editions, live_study, loads, ordered_table, service
 from citeweave.session import build_session
 from citeweave.sources import snapshots, tables
 from citeweave.sources.dumps import FORMATS, RejectedInputError
@@ -50,6 +50,7 @@ _ARGUMENTS = {
     "pairs_folder": {"help": "folder for the two-hop pair files"},
     "pairs_path": {"help": "file, folder or quoted glob of citing,cited lines"},
     "puts": {"help": "Parquet files of keyed writes"},
+    "requests": {"help": "Parquet files of gets and scans"},
     "states": {"help": "path of the table of open and closed citations"},
     "job": {"choices": _STREAMS, "help": "which tables to maintain"},
     "feed": {"help": "folder in which the files arrive"},
@@ -86,6 +87,14 @@ def _upsert(spark: SparkSession, table: str, puts: str, initial: str | None = No
     return loads.apply_puts(spark, table, _read_puts(spark, puts), initial)
 
 
+def _serve(
+    spark: SparkSession, table: str, puts: str, requests: str, output: str, initial: str | None = None
+) -> DataFrame:
+    """Apply a batch of keyed writes, then answer a batch of gets and scans."""
+    asked = snapshots.read_table(spark, requests, tables.SCHEMAS["key_requests"])
+    return service.serve(spark, table, _read_puts(spark, puts), asked, output, initial)
+
+
 def _update_states(spark: SparkSession, table: str, puts: str, states: str) -> DataFrame:
     """Apply keyed writes and bring the saved open and closed citations up to date."""
     return edge_states.update_edge_states(spark, table, _read_puts(spark, puts), states)
@@ -128,10 +137,12 @@ _COMMANDS = {
     "yearly-report": (live_study.yearly_report, "table output"),
     "merge-editions": (editions.merge_editions, "int_paths string_paths output --crlf"),
     "order": (ordered_table.order_table, "table target --files"),
+    "bucket": (ordered_table.bucket_table, "table target --files"),
     "get": (ordered_table.get_papers, "table ids"),
     "scan": (ordered_table.scan_range, "table start --limit"),
     "ingest": (loads.ingest_metadata, "paths dump_format table --strict --crlf"),
     "upsert": (_upsert, "table puts --initial"),
+    "serve": (_serve, "table puts requests output --initial"),
     "unpack": (loads.unpack_table, "table target"),
     "sample": (loads.cut_trial_table, "table target --fraction --seed"),
     "check-pairs": (closure_reports.check_pair_files, "pairs_path table"),

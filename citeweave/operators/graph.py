@@ -106,3 +106,28 @@ class CitationGraph:
         """``(id, list_length)`` of every citing paper. In a plan that builds the lists, it shares their shuffle."""
         lengths = self.short_lists.selectExpr("id", "bigint(size(refs)) AS list_length")
         return lengths if self.long_lists is None else lengths.union(self.long_lists)
+
+
+class ListedGraph(CitationGraph):
+    """The graph of papers ``(id, refs)`` that are unique on their id, such as those of the keyed table.
+
+    Their lists are used as they are stored, and need not be gathered from the edges again.
+    """
+
+    def __init__(self, papers: DataFrame):
+        super().__init__(CitationGraph.from_papers(papers).mentions)
+        self._papers = papers.where("id IS NOT NULL")
+
+    @cached_property
+    def long_list_edges(self) -> DataFrame | None:
+        if not self.hot["src"].most_rows:
+            return None
+        long = self._papers.where(F.size("refs") > session.list_limit(self.spark))
+        return materialize(long.selectExpr("id AS src", "explode(array_distinct(refs)) AS dst").hint("rebalance"))
+
+    @cached_property
+    def short_lists(self) -> DataFrame:
+        lists = self._papers.where(F.size("refs") > 0)
+        if self.long_lists is not None:
+            lists = lists.where(F.size("refs") <= session.list_limit(self.spark))
+        return lists.select("id", F.array_distinct("refs").alias("refs"))

@@ -34,20 +34,20 @@ def scan_range(papers: DataFrame, start: str, limit: int = PAGE_SIZE, *, as_sets
     return page.withColumn("refs", F.array_distinct("refs")) if as_sets else page
 
 
-def scan_ranges(papers: DataFrame, requests: DataFrame, limit: int = PAGE_SIZE) -> DataFrame:
-    """``scan_range`` for many requests ``(request_id, start)``, as ``(request_id, place, id, refs)``.
+def scan_ranges(papers: DataFrame, requests: DataFrame, limit: int = PAGE_SIZE, value: str = "refs") -> DataFrame:
+    """``scan_range`` for many requests ``(request_id, start)``, as ``(request_id, place, id)`` and their ``value``.
 
     Start keys and stored keys are sorted together. The number of stored keys before a start key is the
     slot at which its page begins, so no request is compared with more than its own page. A null start key
-    reads from the first row.
+    reads from the first row. No stored ``value`` may be null.
     """
     requests = requests.select("request_id", F.coalesce("start", F.lit("")).alias("id"))
-    keys = papers.select("id", "refs").unionByName(requests.select("id").distinct(), allowMissingColumns=True)
-    is_stored = F.col("refs").isNotNull()
+    keys = papers.select("id", value).unionByName(requests.select("id").distinct(), allowMissingColumns=True)
+    is_stored = F.col(value).isNotNull()
     slotted = running_total(keys, ["id", is_stored], is_stored.cast("int"), "slot")
     pages = slotted.where(~is_stored).selectExpr("id", "slot AS first_slot", f"slot + {limit - 1} AS last_slot")
     rows = join_slot_ranges(lookup_join(requests, pages, "id").drop("id"), slotted.where(is_stored))
-    return rows.selectExpr("request_id", "int(slot - first_slot + 1) AS place", "id", "refs")
+    return rows.selectExpr("request_id", "int(slot - first_slot + 1) AS place", "id", value)
 
 
 def encode_dense_ids(papers: DataFrame) -> DataFrame:

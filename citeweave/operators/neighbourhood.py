@@ -4,16 +4,34 @@ Whether a→c is closed depends only on the list of ``a`` and on the lists of th
 some lists change, only those papers and their citers need another look.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from citeweave.operators.skew import lookup_join
 from citeweave.sources.merged_table import MergedTable
 from citeweave.sources.scratch import materialize
 
+_PUSHED_KEYS = 500
+# Of a longer list, Parquet would compare only the least and the greatest key with the ranges of its pages.
+_KEYS_PER_LIST = 10
+
 
 def edges_of(table: MergedTable, papers: DataFrame, before: int | None = None) -> DataFrame:
     """The unmerged rows of a table of edges whose key is among the distinct ``papers``, from their buckets alone."""
-    return lookup_join(table.unmerged(papers, before), papers.toDF(table.key), table.key, "left_semi")
+    edges = table.unmerged(papers, before).where(_scan_filter(table.key, papers))
+    return lookup_join(edges, papers.toDF(table.key), table.key, "left_semi")
+
+
+def _scan_filter(column: str, papers: DataFrame) -> Column:
+    """A few papers as a condition by which the scan of sorted files skips all other pages. For many, it is true."""
+    keys = [key for [key] in papers.dropna().limit(_PUSHED_KEYS + 1).collect()]
+    if len(keys) > _PUSHED_KEYS:
+        return F.lit(True)
+    lists = (keys[first : first + _KEYS_PER_LIST] for first in range(0, len(keys), _KEYS_PER_LIST))
+    return reduce(or_, map(F.col(column).isin, lists), F.lit(False))
 
 
 def with_their_citers(citers: MergedTable, papers: DataFrame, before: int | None = None) -> DataFrame:

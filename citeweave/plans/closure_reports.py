@@ -6,13 +6,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave import session
 from citeweave.operators.closure import closure_by_paper, closure_totals
-from citeweave.operators.graph import CitationGraph
+from citeweave.operators.graph import CitationGraph, ListedGraph
 from citeweave.operators.papers import latest_per_id
 from citeweave.operators.strategies import close_pairs_lookup
 from citeweave.operators.two_hop import two_hop_mentions
 from citeweave.plans.loads import load_dump, quarantine_of
-from citeweave.sources import filesystem, keyed_table, pair_files, scratch, snapshots
+from citeweave.sources import buckets, filesystem, keyed_table, pair_files, scratch, snapshots
 from citeweave.sources.dumps import read_papers, scan_tagged
 from citeweave.sources.reports import write_summary
 from citeweave.sources.text_records import Paths
@@ -22,7 +23,7 @@ logger = logging.getLogger(__name__)
 
 
 def _stored_graph(spark: SparkSession, table: str) -> CitationGraph:
-    return CitationGraph.from_papers(keyed_table.scan_papers(spark, table))
+    return ListedGraph(keyed_table.scan_papers(spark, table))
 
 
 def closure_from_dump(
@@ -60,10 +61,12 @@ def closure_from_table(
 ) -> DataFrame:
     """Count the keyed table's closed citations and all its references, repeats included.
 
-    The line ``Count: closed, Total: total`` goes to ``output`` if that is given.
+    The line ``Count: closed, Total: total`` goes to ``output`` if that is given. A table in sorted buckets is
+    neither shuffled nor sorted; only the citations travel to the lists of the papers that they cite.
     """
-    totals = closure_totals(_stored_graph(spark, table), count_repeats=True, strategy=strategy)
-    return write_summary(totals, output, "labelled")
+    with session.temporary_settings(spark, buckets.TRUST_STORED_ORDER):
+        totals = closure_totals(_stored_graph(spark, table), count_repeats=True, strategy=strategy)
+        return write_summary(totals, output, "labelled")
 
 
 def load_then_closure(

@@ -36,18 +36,21 @@ def update_edge_states(
 ) -> DataFrame:
     """Apply ``puts`` to the keyed table, bring the saved ``states`` up to date and report what changed.
 
-    Returns ``(src, dst, state_before, state_after)``, a state being ``closed``, ``open`` or ``absent``. Of the
-    saved states, only the buckets of the affected papers are read, and only the changes are written.
+    Returns ``(src, dst, state_before, state_after)``, a state being ``closed``, ``open`` or ``absent``. Of both
+    tables, only the files of the affected papers are read, and of the states only the changes are written.
     Changes are measured against the saved states, so a run that stopped between the two tables can be
     repeated, and repeating a finished run changes nothing. ``initial`` is as in ``apply_puts``.
     """
     saved, citers = _tables(spark, states, must_exist=True)
     version = saved.last_batch() + 1
-    papers = keyed_table.unpack_refs(apply_puts(spark, table, puts, initial))
+    apply_puts(spark, table, puts, initial)
+
+    def papers(ids: DataFrame) -> DataFrame:
+        return keyed_table.unpack_refs(keyed_table.rows_near_keys(spark, table, ids)).join(ids, "id", "left_semi")
 
     affected = with_their_citers(citers, puts.select("row_key"), before=version)
-    needed = papers.join(affected, "id", "left_semi").select(F.explode(F.array_append("refs", F.col("id"))).alias("id"))
-    nearby = CitationGraph.from_papers(papers.join(needed.distinct(), "id", "left_semi")).materialized()
+    needed = papers(affected).select(F.explode(F.array_append("refs", F.col("id"))).alias("id"))
+    nearby = CitationGraph.from_papers(papers(materialize(needed.distinct()))).materialized()
 
     before = _newest(edges_of(saved, affected)).selectExpr("src", "dst", "state AS state_before")
     after = flag_edges(nearby, affected).selectExpr("src", "dst", f"{_STATE} AS state_after")

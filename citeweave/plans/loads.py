@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.operators.keyed_reads import sample_with_references
-from citeweave.operators.keyed_writes import upsert
+from citeweave.operators.keyed_writes import puts_as_rows, upsert
 from citeweave.sources import filesystem, keyed_table, snapshots
 from citeweave.sources.dumps import read_papers, scan_tagged
 from citeweave.sources.text_records import Paths
@@ -56,12 +56,15 @@ def ingest_metadata(
 def apply_puts(spark: SparkSession, table: str, puts: DataFrame, initial: str | None = None) -> DataFrame:
     """Merge keyed writes into the keyed table, and return its rows with their ``outcome``.
 
-    A table that does not exist yet starts as a copy of ``initial``. Applying a batch again leaves all lists
-    and times as they are.
+    Only the files to which the written keys belong are read and rewritten. A table that does not exist yet starts
+    as a copy of ``initial``. Applying a batch again leaves all lists and times as they are.
     """
-    current = initial if initial and not snapshots.latest(spark, table) else table
-    merged = upsert(keyed_table.read_rows(spark, current, years=True), puts)
-    return keyed_table.write_rows(merged, table).drop("pub_year")
+    if initial and not snapshots.latest(spark, table):
+        merged = upsert(keyed_table.read_rows(spark, initial, years=True), puts)
+        return keyed_table.write_rows(merged, table).drop("pub_year")
+    keys = puts_as_rows(puts).select("row_key")
+    merged, others = keyed_table.update_rows(spark, table, keys, lambda stored: upsert(stored, puts))
+    return merged.unionByName(others.withColumn("outcome", F.lit("kept"))).drop("pub_year")
 
 
 def unpack_table(spark: SparkSession, table: str, target: str) -> DataFrame:

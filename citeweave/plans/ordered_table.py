@@ -1,18 +1,13 @@
-"""The keyed table with a directory of its files' key ranges, so that a read opens only the files it needs.
+"""Laying out the keyed table for reads or for joins, and reads of it that open only the files they need."""
 
-The directory lies inside the table's snapshot, and is replaced together with it. Reads of a table without one
-give the same answers from all files.
-"""
+from collections.abc import Sequence
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave import session
 from citeweave.operators import keyed_reads
-from citeweave.sources import filesystem, keyed_table, snapshots
-
-_DIRECTORY = "_key_ranges"
+from citeweave.sources import keyed_table
 
 
 def order_table(spark: SparkSession, table: str, target: str, files: int = 16) -> DataFrame:
@@ -20,58 +15,37 @@ def order_table(spark: SparkSession, table: str, target: str, files: int = 16) -
 
     Returns the rows as read back, with their file's ``file_no``, ``first_key`` and ``last_key``.
     """
-    keyed_table.check_writable(spark, target)
-    ranges = keyed_table.read_rows(spark, table, years=True).repartitionByRange(files, "row_key")
+    rows = keyed_table.write_rows(keyed_table.read_rows(spark, table, years=True), target, files)
+    ranges = keyed_table.directory_of(spark, target).as_frame(spark)
+    return rows.withColumn("file", F.col("_metadata.file_name")).join(ranges, "file").drop("file")
 
-    def write(folder: str) -> None:
-        ranges.sortWithinPartitions("row_key").write.option("maxRecordsPerFile", 0).parquet(folder)
-        directory = _rows(spark, folder).groupBy("file").agg(
-            F.min("row_key").alias("first_key"), F.max("row_key").alias("last_key"), F.count("*").alias("rows")
-        )
-        directory.write.parquet(filesystem.join(folder, _DIRECTORY, "files"))
 
-    written = snapshots.publish(spark, target, write)
-    described = _rows(spark, written).join(_directory(spark, written), "file")
-    file_no = F.regexp_extract("file", r"^part-(\d+)", 1).cast("int")
-    return described.select(*ranges.columns, file_no.alias("file_no"), "first_key", "last_key")
+def bucket_table(spark: SparkSession, table: str, target: str, files: int | None = None) -> DataFrame:
+    """Copy the keyed table into sorted buckets, so that counts and joins merge with it where it lies.
+
+    Each bucket is one file and one task of such a join. By default there is one per shuffle partition.
+    """
+    rows = keyed_table.read_rows(spark, table, years=True)
+    return keyed_table.write_buckets(rows, target, files or session.shuffle_partitions(spark))
 
 
 def get_papers(spark: SparkSession, table: str, ids: Sequence[str]) -> DataFrame:
     """The stored papers among a few ids."""
-    keys = F.lit(list(ids)).cast("array<string>")
-    holds_one = F.exists(keys, lambda key: key.between(F.col("first_key"), F.col("last_key")))
-    return keyed_reads.get_papers(_papers(spark, table, lambda files: files.where(holds_one)), ids)
-
-
-def scan_range(spark: SparkSession, table: str, start: str, limit: int = keyed_reads.PAGE_SIZE) -> DataFrame:
-    """A page of stored papers in key order, from a start key on."""
-
-    def enough(files: DataFrame) -> DataFrame:
-        onward = files.where(F.col("last_key") >= start)
-        return onward.withColumn("before", _rows_before(start)).where(F.col("before") < limit)
-
-    return keyed_reads.scan_range(_papers(spark, table, enough), start, limit)
-
+    rows = keyed_table.rows_near_keys(spark, table, _as_keys(spark, ids))
+    return keyed_reads.get_papers(keyed_table.unpack_refs(rows), ids)
 
-def _rows_before(start: str) -> Column:
-    """How many rows from ``start`` on the earlier files hold for certain. The window has one row per file."""
-    certain = F.when(F.col("first_key") >= start, F.col("rows")).otherwise(1)
-    return F.sum(certain).over(Window.orderBy("first_key")) - certain
 
+def lookup_papers(spark: SparkSession, table: str, requests: DataFrame) -> DataFrame:
+    """Answer any number of requests for an ``id`` with ``is_stored`` and ``refs``."""
+    rows = keyed_table.rows_near_keys(spark, table, requests.select("id"))
+    return keyed_reads.lookup_papers(keyed_table.unpack_refs(rows), requests)
 
-def _papers(spark: SparkSession, table: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    folder = snapshots.resolve(spark, table)
-    if keyed_table.is_streamed(spark, table) or not filesystem.list_names(spark, folder, _DIRECTORY):
-        return keyed_table.scan_papers(spark, table)
-    chosen = choose(_directory(spark, folder)).select("file").collect()
-    paths = [filesystem.join(folder, name) for [name] in chosen]
-    return keyed_table.unpack_refs(spark.read.schema(keyed_table.SCHEMA).parquet(*paths))
 
-
-def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    rows = spark.read.schema(keyed_table.SCHEMA_WITH_YEARS).parquet(folder)
-    return rows.withColumn("file", F.col("_metadata.file_name"))
+def scan_range(spark: SparkSession, table: str, start: str, limit: int = keyed_reads.PAGE_SIZE) -> DataFrame:
+    """A page of stored papers in key order, from a start key on."""
+    rows = keyed_table.rows_near_pages(spark, table, _as_keys(spark, [start]), limit)
+    return keyed_reads.scan_range(keyed_table.unpack_refs(rows), start, limit)
 
 
-def _directory(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(filesystem.join(folder, _DIRECTORY, "files"))
+def _as_keys(spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(keys)).cast("array<string>")))

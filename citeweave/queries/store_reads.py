@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.operators import adjacency, keyed_reads, strategies, two_hop
-from citeweave.queries.inputs import STORED_CTES, STORED_GRAPH_CTES, stored_graph, stored_papers
+from citeweave.plans import ordered_table
+from citeweave.queries.inputs import STORED_CTES, STORED_GRAPH_CTES, store_path, stored_graph, stored_papers
 from citeweave.sources import keyed_table, tables
-from citeweave.sources.scratch import materialize
+from citeweave.sources.scratch import materialize, new_folder
 
 
 def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -33,7 +34,7 @@ UNPACK_REFS_SQL = SCAN_PAPERS_SQL
 def lookup_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer for each ``get`` request."""
     requests = _requests(spark, data_dir, "get").withColumnRenamed("row_key", "id")
-    return keyed_reads.lookup_papers(stored_papers(spark, data_dir), requests).withColumnRenamed("id", "row_key")
+    return ordered_table.lookup_papers(spark, store_path(data_dir), requests).withColumnRenamed("id", "row_key")
 
 
 LOOKUP_PAPERS_SQL = f"""
@@ -158,8 +159,9 @@ def two_hop_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_hop_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same pairs by merging sorted edges with the sorted table."""
-    return strategies.two_hop_merge(stored_graph(spark, data_dir), stored_papers(spark, data_dir))
+    """The same pairs by merging sorted edges with a copy of the table in sorted buckets."""
+    rows = ordered_table.bucket_table(spark, store_path(data_dir), new_folder(spark, "papers"))
+    return strategies.two_hop_merge(stored_graph(spark, data_dir), keyed_table.unpack_refs(rows))
 
 
 def two_hop_grouped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Keyed writes and the jobs that write tables. Each run writes to a new folder in the checkpoint area."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from citeweave import session
 from citeweave.operators import keyed_writes, papers
 from citeweave.operators.adjacency import reference_lists
-from citeweave.plans import edge_states, loads, ordered_table
+from citeweave.plans import edge_states, loads, ordered_table, service
 from citeweave.queries.inputs import CITATION_CTES, STORED_CTES, VERSION_CTES, catalog, citation_graph, store_path
 from citeweave.sources import filesystem, keyed_table, tables
 from citeweave.sources.scratch import new_folder
@@ -93,6 +96,38 @@ FROM winners
 """
 
 
+_BATCH_NO = "CASE WHEN written_at < '2024-03-01' THEN 1 WHEN written_at < '2024-03-31' THEN 2 ELSE 3 END"
+
+
+def serve_store_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to all requests after each of three batches of writes to one copy of the keyed table."""
+    folder, requests = new_folder(spark, "service"), tables.load(spark, data_dir, "key_requests")
+    table, output = filesystem.join(folder, "papers"), filesystem.join(folder, "answers")
+    keyed_table.write_rows(keyed_table.read_rows(spark, store_path(data_dir)), table, session.shuffle_partitions(spark))
+    answers = []
+    for batch_no in (1, 2, 3):
+        puts = _puts(spark, data_dir).where(f"{_BATCH_NO} = {batch_no}")
+        answers.append(service.serve(spark, table, puts, requests, output).selectExpr(f"{batch_no} AS batch_no", "*"))
+    return reduce(DataFrame.union, answers)
+
+
+SERVE_STORE_REQUESTS_SQL = f"""
+WITH {VERSION_CTES},
+batches AS (SELECT unnest([1, 2, 3]) AS batch_no),
+states AS (
+    SELECT * FROM batches JOIN versions ON put_id IS NULL OR {_BATCH_NO} <= batch_no
+    QUALIFY row_number() OVER (PARTITION BY batch_no, row_key ORDER BY written_at DESC, put_id DESC NULLS LAST) = 1),
+asked AS (SELECT batch_no, request_id, request_kind, row_key AS asked_key FROM batches, key_requests)
+SELECT a.batch_no, request_id, 1 AS place, row_key, refs_csv, written_at
+FROM asked a LEFT JOIN states s ON s.batch_no = a.batch_no AND row_key = asked_key WHERE request_kind = 'get'
+UNION ALL
+SELECT a.batch_no, request_id, row_number() OVER (PARTITION BY a.batch_no, request_id ORDER BY row_key)::INT AS place,
+    row_key, refs_csv, written_at
+FROM asked a JOIN states s ON s.batch_no = a.batch_no AND row_key >= coalesce(asked_key, '')
+WHERE request_kind = 'scan' QUALIFY place <= 50
+"""
+
+
 def reference_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each citation was listed, from the stored rows and all writes."""
     return keyed_writes.reference_history(keyed_table.read_rows(spark, store_path(data_dir)), _puts(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 LIST_LIMIT = "spark.citeweave.listLimit"
 ROWS_PER_PIECE = "spark.citeweave.rowsPerPiece"
 TABLE_BUCKETS = "spark.citeweave.tableBuckets"
+FILE_ROWS = "spark.citeweave.fileRows"
 
 
 def list_limit(spark: SparkSession) -> int:
@@ -26,6 +27,11 @@ def table_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(TABLE_BUCKETS, "16"))
 
 
+def file_rows(spark: SparkSession) -> int:
+    """Beyond how many rows a file of the keyed table is split when a batch rewrites it."""
+    return int(spark.conf.get(FILE_ROWS, "500000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which the session starts a shuffle."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -3,16 +3,22 @@
 Rows that came from keyed writes also have ``written_at`` and ``put_id``. Rows loaded from a dump have
 neither, and any write replaces their list. They may have a ``pub_year``, which writes leave as it is.
 
-Batch jobs write the table in key order, so that a read of some keys skips the other files. Streaming jobs write
-it in batches, and every reader takes either layout.
+Batch jobs keep the table in files with separate ranges of keys, and a directory of them. A read of some keys opens
+only their files, and an update rewrites only theirs; its snapshot lists the others where they are. Streaming jobs
+write the table in batches, and a copy that is joined again and again may lie in sorted buckets. Every reader takes
+any of these layouts, or plain Parquet.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave import session
 from citeweave.functions.reference_lists import pack, unpack
 from citeweave.operators.papers import latest_per_id
-from citeweave.sources import filesystem, snapshots
+from citeweave.sources import buckets, filesystem, snapshots
+from citeweave.sources.key_directory import KeyDirectory, KeyRange, describe_files, in_key_order
 from citeweave.sources.merged_table import MergedTable
 
 SCHEMA = "row_key STRING, refs_csv STRING, written_at TIMESTAMP_NTZ, put_id BIGINT"
@@ -40,14 +46,95 @@ def pack_refs(papers: DataFrame, *, reject_commas: bool = False) -> DataFrame:
 def read_rows(spark: SparkSession, table: str, *, years: bool = False) -> DataFrame:
     """The current rows of a table, or of a streaming job's folder. A folder that holds something else is refused."""
     streamed = _streamed(spark, table)
-    rows = snapshots.read_table(spark, table, SCHEMA_WITH_YEARS) if streamed is None else streamed.read()
+    rows = _snapshot_rows(spark, table) if streamed is None else streamed.read()
     return rows.drop("line_no") if years else rows.drop("line_no", "pub_year")
 
 
-def write_rows(rows: DataFrame, table: str) -> DataFrame:
-    """Make the table hold exactly ``rows``, in files whose ranges of keys do not overlap; returns them as read back."""
-    check_writable(rows.sparkSession, table)
-    return snapshots.write_table(rows.orderBy("row_key"), table)
+def _snapshot_rows(spark: SparkSession, table: str) -> DataFrame:
+    bucketed = buckets.read(spark, snapshots.resolve(spark, table), "row_key", SCHEMA_WITH_YEARS)
+    return snapshots.read_table(spark, table, SCHEMA_WITH_YEARS) if bucketed is None else bucketed
+
+
+def rows_near_keys(spark: SparkSession, table: str, keys: DataFrame) -> DataFrame:
+    """Rows of the table, among them all that have one of the ``keys``, which are a frame of one column."""
+    if (streamed := _streamed(spark, table)) is not None:
+        return streamed.merge(streamed.unmerged(keys)).drop("line_no", "pub_year")
+    return _chosen_rows(spark, table, lambda directory: directory.for_keys(keys))
+
+
+def rows_near_pages(spark: SparkSession, table: str, starts: DataFrame, limit: int) -> DataFrame:
+    """Rows of the table, among them the first ``limit`` at or after each of the ``starts``; null is before all."""
+    return _chosen_rows(spark, table, lambda directory: directory.for_pages(starts.fillna(""), limit))
+
+
+def _chosen_rows(spark: SparkSession, table: str, choose: Callable[[KeyDirectory], list[KeyRange]]) -> DataFrame:
+    if (directory := directory_of(spark, table)) is None:
+        return read_rows(spark, table)
+    return snapshots.read_listed(spark, directory.snapshot, choose(directory), SCHEMA)
+
+
+def directory_of(spark: SparkSession, table: str) -> KeyDirectory | None:
+    """The key ranges of the table's current files; None if its layout has none."""
+    snapshot = snapshots.resolve(spark, table)
+    entries = None if is_streamed(spark, table) else snapshots.listing(spark, snapshot)
+    return None if entries is None else KeyDirectory(snapshot, [KeyRange(*entry) for entry in entries])
+
+
+def write_rows(rows: DataFrame, table: str, files: int | None = None) -> DataFrame:
+    """Make the table hold exactly ``rows``, in at most ``files`` if that is given; returns them as read back."""
+    ranges = rows.repartitionByRange(files, "row_key") if files else rows.repartitionByRange("row_key")
+    return _publish(rows, ranges.sortWithinPartitions("row_key").write, table)
+
+
+def write_buckets(rows: DataFrame, table: str, count: int) -> DataFrame:
+    """``write_rows`` in ``count`` sorted buckets, which no join on the key shuffles. The next update undoes them."""
+    spark = rows.sparkSession
+    check_writable(spark, table)
+    snapshots.publish(spark, table, lambda folder: buckets.write(rows, folder, "row_key", count))
+    return _snapshot_rows(spark, table).select(*rows.columns)
+
+
+def update_rows(
+    spark: SparkSession, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """Rewrite the files to which ``keys`` belong; returns their new rows, and the rows of all other files.
+
+    ``change`` maps the old rows of those files, with their years, to the new ones, and may add only the given keys.
+    A file that outgrows ``session.file_rows`` is split. A table without a directory is rewritten whole, and gets one.
+    """
+    directory = directory_of(spark, table)
+    if directory is None or not directory.files:
+        stored = read_rows(spark, table, years=True)
+        return write_rows(change(stored), table), stored.limit(0)
+
+    sizes = {number: directory.files[number].rows + added for number, added in directory.owners(keys).items()}
+    touched = [directory.files[number] for number in sizes]
+    others = [file for number, file in enumerate(directory.files) if number not in sizes]
+    new = change(snapshots.read_listed(spark, directory.snapshot, touched, SCHEMA_WITH_YEARS))
+    kept = snapshots.read_listed(spark, directory.snapshot, others, SCHEMA_WITH_YEARS)
+    if not touched:
+        return new, kept
+
+    # Rows are filed by their old file, so that no new one spans a range that stays. Only overgrown ones are cut.
+    most_rows = session.file_rows(spark)
+    is_overgrown = F.col("owner").isin([number for number, rows in sizes.items() if rows > most_rows])
+    tasks = max(2 * sum(sizes.values()) // most_rows, min(len(sizes), session.shuffle_partitions(spark)))
+    owned = new.withColumn("owner", directory.owner(F.col("row_key")))
+    ranges = owned.repartitionByRange(tasks, "owner", F.when(is_overgrown, F.col("row_key")))
+    writer = ranges.sortWithinPartitions("owner", "row_key").write.partitionBy("owner")
+    return _publish(new, writer, table, others), kept
+
+
+def _publish(rows: DataFrame, writer: DataFrameWriter, table: str, others: Sequence[KeyRange] = ()) -> DataFrame:
+    """Commit what ``writer`` makes of ``rows``, beside ``others`` of the table's files; returns it as read back."""
+    spark = rows.sparkSession
+    check_writable(spark, table)
+
+    def write(folder: str) -> None:
+        writer.option("maxRecordsPerFile", 0).parquet(folder)
+        snapshots.write_listing(spark, folder, in_key_order([*others, *describe_files(spark, folder)]))
+
+    return spark.read.schema(rows.schema).parquet(snapshots.publish(spark, table, write), recursiveFileLookup=True)
 
 
 def is_streamed(spark: SparkSession, table: str) -> bool:
@@ -95,11 +182,3 @@ def write_papers(papers: DataFrame, table: str, order_by: str | None = None) ->
     if snapshots.latest(papers.sparkSession, table):
         raise FileExistsError(f"The table {table} exists already.")
     return replace_papers(papers, table, order_by)
-
-
-def save_bucketed(papers: DataFrame, name: str, buckets: int, path: str | None = None) -> DataFrame:
-    """Save papers as a new catalog table bucketed by id, so that joins on the id need not shuffle it."""
-    papers.repartition(buckets, "id").write.bucketBy(buckets, "id").sortBy("id").saveAsTable(
-        name, format="parquet", **({"path": path} if path else {})
-    )
-    return papers.sparkSession.table(name)

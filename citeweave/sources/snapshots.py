@@ -3,9 +3,12 @@
 An output is a folder of numbered snapshots. A write fills a new snapshot and then marks it as
 committed; readers take the newest committed one. A job may so read and replace the same table, and a
 job that stops halfway leaves the earlier content in place. Older snapshots are never removed here.
+
+A snapshot with a *listing* consists of the files that this names, which may lie in earlier snapshots.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,7 @@ from citeweave.sources import filesystem
 _PREFIX = "snapshot-"
 _DIGITS = 8
 _MARKER = "_COMMITTED"
+_LISTING = "_files.json"
 
 
 def _snapshot_names(spark: SparkSession, output: str) -> list[str]:
@@ -52,6 +56,25 @@ def resolve(spark: SparkSession, path: str) -> str:
     return folder or path
 
 
+def write_listing(spark: SparkSession, snapshot: str, entries: Sequence[Sequence]) -> None:
+    """List a snapshot's files. An entry starts with a path below the output's folder, and may say more."""
+    filesystem.write_text(spark, filesystem.join(snapshot, _LISTING), json.dumps(entries))
+
+
+def listing(spark: SparkSession, snapshot: str) -> list[list] | None:
+    """The entries that ``write_listing`` gave a snapshot, if it did."""
+    if not filesystem.list_names(spark, snapshot, _LISTING):
+        return None
+    return json.loads(filesystem.read_text(spark, filesystem.join(snapshot, _LISTING)))
+
+
+def read_listed(spark: SparkSession, snapshot: str, entries: Iterable[Sequence], schema: str | None) -> DataFrame:
+    """The rows of the Parquet files that some entries of a snapshot's listing name."""
+    paths = [filesystem.join(snapshot.rstrip("/").rpartition("/")[0] or ".", path) for path, *_ in entries]
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
+    return rows if paths else rows.limit(0)
+
+
 def write_table(frame: DataFrame, table: str) -> DataFrame:
     """Create or replace a Parquet table and return its rows as read back."""
     spark = frame.sparkSession
@@ -61,6 +84,8 @@ def write_table(frame: DataFrame, table: str) -> DataFrame:
 def read_table(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """Read a table written by ``write_table``, or any plain Parquet file or folder. Other layouts are refused."""
     folder = resolve(spark, table)
+    if entries := listing(spark, folder):
+        return read_listed(spark, folder, entries, schema)
     rows = (spark.read.schema(schema) if schema else spark.read).parquet(folder)
     if folder == table and not rows.inputFiles() and filesystem.list_names(spark, table, "[!._]*"):
         raise FileNotFoundError(f"The folder {table} holds neither snapshots nor Parquet files.")

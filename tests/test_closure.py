@@ -109,8 +109,8 @@ def test_closure_reads_only_the_two_id_columns(spark, small_dir):
 
 
 def test_merge_join_reads_a_bucketed_table_without_shuffling_it(spark, tmp_path):
-    papers = frame_of(spark, [(1, [2, 3]), (2, [3, 3]), (3, [])], "id BIGINT, refs ARRAY<BIGINT>")
-    bucketed = keyed_table.save_bucketed(papers, "bucketed_papers", 8, str(tmp_path / "papers"))
+    papers = frame_of(spark, [("1", ["2", "3"]), ("2", ["3", "3"]), ("3", [])], "id STRING, refs ARRAY<STRING>")
+    bucketed = keyed_table.unpack_refs(keyed_table.write_buckets(keyed_table.pack_refs(papers), str(tmp_path), 8))
     pairs = strategies.two_hop_merge(CitationGraph.from_papers(papers), bucketed)
     assert plan_of(pairs).count("Exchange") == 1
-    assert_rows(pairs, [(1, 3), (1, 3)])
+    assert_rows(pairs, [("1", "3"), ("1", "3")])
