@@ -2,14 +2,16 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from citeweave.llm import importance, queries
+from citeweave.llm.rows import uniform
 from tests.llm.corpora import documents, odd_records
-from tests.support import rows
+from tests.support import assert_rows, rows
 
 
 def test_weights_are_the_likelihood_ratio_of_two_ngram_models(spark):
@@ -32,6 +34,49 @@ def test_weights_are_the_likelihood_ratio_of_two_ngram_models(spark):
     assert sorted(row.doc_id for row in found if row.kept) == list(range(0, 20, 2))
 
 
+def scrambled(value):
+    for shift, factor in [(30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)]:
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_buckets(text, buckets):
+    """The buckets of a text's unigrams and bigrams, one token at a time."""
+    before = 1
+    for token in re.findall(rb"[a-z0-9\x80-\xff]+|[^a-z0-9\x80-\xff\s]+", text.encode().lower()):
+        head, *tails = (int.from_bytes(token[at : at + 8], "little") for at in range(0, len(token), 8))
+        rest = sum(scrambled(tail ^ scrambled(step)) for step, tail in enumerate(tails, 1))
+        hashed = (scrambled(head) + len(token) + rest) % 2**64
+        yield from (value % 2**64 * buckets >> 64 for value in (hashed, scrambled(before) + hashed))
+        before = hashed
+
+
+def test_the_query_equals_a_plain_gumbel_top_k(spark, small_dir):
+    docs = queries.read(spark, small_dir, "documents").withColumn("draw", uniform(0, "doc_id", "text")).collect()
+    labels, buckets = queries.read(spark, small_dir, "labels").collect(), 1 << 16
+    ngrams = {row.doc_id: list(plain_buckets(row.text, buckets)) for row in docs}
+    good = {row.doc_id for row in labels if row.quality and not row.toxic}
+    raw, target = (Counter(bucket for doc_id in ids for bucket in ngrams[doc_id]) for ids in (ngrams, good))
+    raw_total, target_total = raw.total() + buckets, target.total() + buckets
+
+    def log_ratio(bucket):
+        chance = (raw[bucket] + 1) / raw_total
+        return math.log((target[bucket] + buckets * chance) / target_total / chance)
+
+    weights = {doc_id: sum(map(log_ratio, own)) * 256 / (len(own) / 2) for doc_id, own in ngrams.items()}
+    ranked = sorted(docs, key=lambda row: math.log(-math.log(row.draw)) - weights[row.doc_id])
+    wanted = round(len(docs) * sum(row.quality for row in labels) / len(labels))
+    expected = [(row.doc_id, rank, rank <= wanted, weights[row.doc_id]) for rank, row in enumerate(ranked, 1)]
+    assert_rows(queries.quality_resampling(spark, small_dir).select("doc_id", "rank", "kept", "log_weight"), expected)
+
+
+def test_ties_go_to_the_smaller_id(spark, monkeypatch):
+    monkeypatch.setattr(importance, "uniform", lambda *_: F.lit(0.5))
+    docs = documents(spark, [(doc_id, "the same text") for doc_id in (None, 9, 2, 5)])
+    found = importance.resample(docs, docs, 0.5).select("doc_id", "rank", "kept")
+    assert_rows(found, [(2, 1, True), (5, 2, True), (9, 3, False), (None, 4, False)])
+
+
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):
     docs, target = documents(spark, ["a", "b"] * 20_000), documents(spark, ["a", "a", "b"] * 100)
     found = importance.resample(docs, target, 0.02, smoothing=1e-6, common_length=None)
