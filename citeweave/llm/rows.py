@@ -73,16 +73,22 @@ def join_groups(members: DataFrame, groups: DataFrame, *keys: str, how: str = "i
 
 
 def balanced_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    rows: int | None = None,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``table`` with few rows per key: inner, left, left_semi or left_anti.
 
     A key is cut into pieces of about a quarter of a task's fair share, whatever the size of the input. The shares
-    come from a sample of a few dozen rows per task, so ``facts`` should be a scan or a written table.
+    come from a sample of a few dozen rows per task, so ``facts`` should be a scan or a written table. It is also
+    counted, unless the number of its ``rows`` is given.
     """
     sampled = _SAMPLED_ROWS_PER_PIECE * _SALTS_PER_PARTITION * session.shuffle_partitions(facts.sparkSession)
     facts, table = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (facts, table))
-    sample = facts.select("_hash").sample(sampled / max(facts.count(), sampled), seed=0)
+    sample = facts.select("_hash").sample(sampled / max(rows or facts.count(), sampled), seed=0)
     crowded = sample.groupBy("_hash").count().where(F.col("count") > _SAMPLED_ROWS_PER_PIECE)
     pieces = piece_count("_hash", HotKeys(crowded, dict(crowded.collect())), _SAMPLED_ROWS_PER_PIECE)
     if pieces is not None:

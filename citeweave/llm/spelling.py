@@ -1,27 +1,45 @@
 """Spelling variants: every word of a corpus is tied to a far commoner word one edit away, if there is one."""
 
-from string import ascii_lowercase, ascii_uppercase
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave import session
+from citeweave.llm.arrays import run_starts, to_lists
 from citeweave.llm.rows import FREE_SHUFFLE_FILES, balanced_join
 from citeweave.llm.trie import one_edit_pairs
+from citeweave.llm.words import cut, slices, utf8
 from citeweave.sources.scratch import WorkingTable, materialize
 
-LATIN_LETTERS = r"[A-Za-zÀ-ÿ]"
+# In UTF-8, the code points from U+00C0 to U+00FF are this byte and one more.
+_LATIN_1_LEAD = 0xC3
 
 
-def extract_words(docs: DataFrame, min_length: int = 1, letters: str = LATIN_LETTERS) -> DataFrame:
-    """``(doc_id, word)`` for every maximal run of ``min_length`` or more ``letters``, with A-Z in lower case.
+def extract_words(docs: DataFrame, min_length: int = 1) -> DataFrame:
+    """``(doc_id, word)`` for every maximal run of ``min_length`` or more of A-Z, a-z and À-ÿ, with A-Z in lower case.
 
     Texts are read whole, null and empty ones have no words, and a repeated row gives its words again.
     """
-    runs = F.regexp_extract_all("text", F.lit(f"(?<!{letters}){letters}{{{max(min_length, 1)},}}+"), 0)
-    words = docs.select("doc_id", F.explode(runs).alias("word"))
-    lowered = F.translate("word", ascii_uppercase, ascii_lowercase)
-    return words.withColumn("word", F.when(F.col("word").rlike("[A-Z]"), lowered).otherwise(F.col("word")))
+
+    @F.arrow_udf("array<string>")
+    def runs(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_letter_runs(texts[part], min_length) for part in slices(texts)])
+
+    return docs.select("doc_id", F.explode(runs("text")).alias("word"))
+
+
+def _letter_runs(texts: pa.Array, min_length: int) -> pa.Array:
+    view, offsets = utf8(texts)
+    data = np.frombuffer(bytes(view).lower(), np.uint8)
+    is_lead = data == _LATIN_1_LEAD
+    is_letter = (data >= ord("a")) & (data <= ord("z")) | is_lead | np.roll(is_lead, 1)
+    is_bound = np.append(run_starts(is_letter), True)
+    is_bound[offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    lengths = np.diff(bounds - np.searchsorted(np.flatnonzero(is_lead), bounds))
+    chosen = np.flatnonzero(is_letter[bounds[:-1]] & (lengths >= min_length))
+    return to_lists(cut(data.data, bounds).take(chosen).cast(pa.string()), np.searchsorted(bounds[chosen], offsets))
 
 
 def vocabulary(words: DataFrame, min_length: int = 1, min_count: int = 1) -> DataFrame:
@@ -46,8 +64,8 @@ def group_variants(counts: DataFrame, ratio: float = 10) -> DataFrame:
     with session.temporary_settings(counts.sparkSession, FREE_SHUFFLE_FILES):
         words = materialize(counts.where("word IS NOT NULL AND n > 0").groupBy("word").agg(F.sum("n").alias("n")))
         near = one_edit_pairs(words).selectExpr("stack(2, word, other, other, word) AS (word, other)")
-        # The alphabet and a word's length bound its neighbours.
-        ranked = near.join(words.toDF("other", "other_n"), "other").groupBy("word")
+        # The alphabet and a word's length bound its neighbours, which lie too far apart to combine before the shuffle.
+        ranked = near.join(words.toDF("other", "other_n"), "other").repartition("word").groupBy("word")
         best = ranked.agg(F.count("*").alias("n_near"), F.expr("min(struct(-other_n, other, other_n)) AS best"))
         adopted = F.when(F.col("best.other_n") >= F.col("n") * ratio, F.col("best"))
         formed = words.join(best, "word", "left").withColumn("best", adopted).selectExpr(

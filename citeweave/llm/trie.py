@@ -30,19 +30,20 @@ _COMMON_LENGTH = """aggregate(
     (known, bit) -> IF(left(prefix, known + (1 << bit)) = left(before, known + (1 << bit)), known + (1 << bit), known))
 """
 
-# The ways in which a state meets an edge: a condition, and the position, node and edits that follow.
+# The ways in which a state passes an edge: a condition, and the position, node and edits that follow. The unread
+# part of the word is a ``letter`` and what comes ``after`` it, and the edge's label is a ``head`` and a ``tail``.
 _MOVES = {
-    "match": ("substr(word, position + 1, length(label)) = label", "position + length(label), child, edits"),
-    "replace": (
-        "may_edit AND left(label, 1) < letter AND substr(word, position + 2, length(label) - 1) = substr(label, 2)",
-        "position + length(label), child, 1",
-    ),
-    "delete": (
-        "may_edit AND left(label, 1) != letter AND substr(word, position + 2, length(label)) = label",
-        "position + length(label) + 1, child, 1",
-    ),
-    "delete the last": ("may_edit AND position + 1 = length(word) AND label = letter", "position + 1, node, 1"),
+    "match": ("head = letter AND startswith(after, tail)", "position + span, child, edits"),
+    "replace": ("may_edit AND head < letter AND startswith(after, tail)", "position + span, child, 1"),
+    "delete": ("may_edit AND head != letter AND startswith(after, label)", "position + span + 1, child, 1"),
+    "delete the last": ("may_edit AND head = letter AND after = ''", "position + 1, node, 1"),
 }
+_STATE_PARTS = (
+    "ascii(substr(word, position + 1, 1)) AS letter",
+    "substr(word, position + 2) AS after",
+    "edits = 0 AND position > (length(word) - 1) DIV 2 AS may_edit",
+)
+_EDGE_PARTS = ("ascii(label) AS head", "substr(label, 2) AS tail", "length(label) AS span")
 
 
 def one_edit_pairs(words: DataFrame) -> DataFrame:
@@ -90,24 +91,22 @@ def _with_common_prefix(prefixes: DataFrame) -> DataFrame:
 
 def _walk(spellings: DataFrame, edges: DataFrame) -> DataFrame:
     """``(word, node)`` of all states that have read their whole word and used their edit."""
-    frontier = WorkingTable(spellings.selectExpr("word", "0 AS position", "0L AS node", "0 AS edits"))
-    ends = []
+    frontier, ends = spellings.selectExpr("word", "0 AS position", "0L AS node", "0 AS edits", "false AS is_read"), []
     while True:
-        is_read = F.col("position") == F.length("word")
-        ends.append(materialize(frontier.frame.where(is_read & (F.col("edits") == 1)).select("word", "node")))
-        states = frontier.frame.where(~is_read)
-        nearest, farthest = states.agg(F.min("position"), F.max("position")).first()
-        if nearest is None:
+        ends.append(frontier.where("is_read").select("word", "node"))
+        states = frontier.where("NOT is_read").selectExpr("*", *_STATE_PARTS)
+        rows, nearest, farthest = states.selectExpr("count(*)", "min(position)", "max(position)").first()
+        if not rows:
             return reduce(DataFrame.union, ends)
         # After a deletion, a state's node lies one character short of its position.
-        in_reach = edges.where(F.col("depth").between(nearest - 1, farthest)).drop("depth")
-        frontier = frontier.replaced_by(_advance(balanced_join(states, in_reach, ["node"], ["word"])))
+        in_reach = edges.where(F.col("depth").between(nearest - 1, farthest)).selectExpr("*", *_EDGE_PARTS)
+        frontier = materialize(_advance(balanced_join(states, in_reach, ["node"], ["word"], rows=rows)))
 
 
 def _advance(meetings: DataFrame) -> DataFrame:
-    """The states that follow from states paired with the edges that leave their nodes."""
-    letter, may_edit = "substr(word, position + 1, 1)", "edits = 0 AND position > (length(word) - 1) DIV 2"
+    """The states that follow from states paired with the edges that leave their nodes, but for words read unedited."""
     moves = ", ".join(f"{condition}, {outcome}" for condition, outcome in _MOVES.values())
-    prepared = meetings.selectExpr("*", f"{letter} AS letter", f"{may_edit} AS may_edit")
-    moved = prepared.selectExpr("word", f"stack({len(_MOVES)}, {moves}) AS (is_possible, position, node, edits)")
-    return moved.where("is_possible").drop("is_possible")
+    passing = meetings.where(" OR ".join(condition for condition, _ in _MOVES.values()))
+    moved = passing.selectExpr("word", f"stack({len(_MOVES)}, {moves}) AS (is_possible, position, node, edits)")
+    moved = moved.withColumn("is_read", F.col("position") == F.length("word"))
+    return moved.where("is_possible AND (edits = 1 OR NOT is_read)").drop("is_possible")

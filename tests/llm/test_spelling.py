@@ -1,6 +1,7 @@
 """Spelling variants against comparisons of all pairs. The words are made up."""
 
 import random
+import re
 from itertools import combinations
 from os.path import commonprefix
 
@@ -75,6 +76,14 @@ def test_words_are_whole_runs_with_only_ascii_in_lower_case(spark):
     assert_rows(counts, [("École", 2), ("abc", 2)])
 
 
+def test_words_equal_those_of_a_regular_expression(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("azAZ`{@[ ¿Àÿ×Ā€\U0001f600", k=rng.randint(0, 30))) for _ in range(300)]
+    runs = [(number, run) for number, text in enumerate(texts) for run in re.findall("[A-Za-zÀ-ÿ]{2,}", text)]
+    expected = [(number, run.encode().lower().decode()) for number, run in runs]
+    assert_rows(spelling.extract_words(documents(spark, texts), min_length=2), expected)
+
+
 def test_very_long_texts_and_no_texts(odd_docs, no_docs):
     longest = spelling.group_variants(spelling.vocabulary(spelling.extract_words(odd_docs, min_length=100)))
     assert_rows(longest.selectExpr("length(root)", "form", "n", "n_near"), [(600_000, None, 1, 0)])
