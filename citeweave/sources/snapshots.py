@@ -71,7 +71,7 @@ def listing(spark: SparkSession, snapshot: str) -> list[list] | None:
 def read_listed(spark: SparkSession, snapshot: str, entries: Iterable[Sequence], schema: str | None) -> DataFrame:
     """The rows of the Parquet files that some entries of a snapshot's listing name."""
     paths = [filesystem.join(snapshot.rstrip("/").rpartition("/")[0] or ".", path) for path, *_ in entries]
-    rows = (spark.read.schema(schema) if schema else spark.read).parquet(*paths)
+    rows = (spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)).parquet(*paths)
     return rows if paths else rows.limit(0)
 
 
