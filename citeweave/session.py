@@ -28,7 +28,7 @@ def table_buckets(spark: SparkSession) -> int:
 
 
 def file_rows(spark: SparkSession) -> int:
-    """Beyond how many rows a file of the keyed table is split when a batch rewrites it."""
+    """The most rows that a load or a batch of writes puts into one file of the keyed table."""
     return int(spark.conf.get(FILE_ROWS, "500000"))
 
 

@@ -81,9 +81,13 @@ def directory_of(spark: SparkSession, table: str) -> KeyDirectory | None:
 
 
 def write_rows(rows: DataFrame, table: str, files: int | None = None) -> DataFrame:
-    """Make the table hold exactly ``rows``, in at most ``files`` if that is given; returns them as read back."""
+    """Make the table hold exactly ``rows``, and return them as read back.
+
+    It has at most ``files`` files or, without that number, files of at most ``session.file_rows``.
+    """
     ranges = rows.repartitionByRange(files, "row_key") if files else rows.repartitionByRange("row_key")
-    return _publish(rows, ranges.sortWithinPartitions("row_key").write, table)
+    most_rows = 0 if files else session.file_rows(rows.sparkSession)
+    return _publish(rows, ranges.sortWithinPartitions("row_key").write.option("maxRecordsPerFile", most_rows), table)
 
 
 def write_buckets(rows: DataFrame, table: str, count: int) -> DataFrame:
@@ -121,8 +125,8 @@ def update_rows(
     tasks = max(2 * sum(sizes.values()) // most_rows, min(len(sizes), session.shuffle_partitions(spark)))
     owned = new.withColumn("owner", directory.owner(F.col("row_key")))
     ranges = owned.repartitionByRange(tasks, "owner", F.when(is_overgrown, F.col("row_key")))
-    writer = ranges.sortWithinPartitions("owner", "row_key").write.partitionBy("owner")
-    return _publish(new, writer, table, others), kept
+    writer = ranges.sortWithinPartitions("owner", "row_key").write.option("maxRecordsPerFile", most_rows)
+    return _publish(new, writer.partitionBy("owner"), table, others), kept
 
 
 def _publish(rows: DataFrame, writer: DataFrameWriter, table: str, others: Sequence[KeyRange] = ()) -> DataFrame:
@@ -131,7 +135,7 @@ def _publish(rows: DataFrame, writer: DataFrameWriter, table: str, others: Seque
     check_writable(spark, table)
 
     def write(folder: str) -> None:
-        writer.option("maxRecordsPerFile", 0).parquet(folder)
+        writer.parquet(folder)
         snapshots.write_listing(spark, folder, in_key_order([*others, *describe_files(spark, folder)]))
 
     return spark.read.schema(rows.schema).parquet(snapshots.publish(spark, table, write), recursiveFileLookup=True)

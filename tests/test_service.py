@@ -67,6 +67,15 @@ def test_scans_open_only_the_files_that_their_pages_can_reach(spark, table):
     assert opened("5") == opened() == []
 
 
+def test_a_loaded_table_is_ready_for_small_batches(spark, tmp_path):
+    (tmp_path / "dump.txt").write_text("\n\n".join(f"#index{key}\n#%{cited}" for key, cited in LISTS.items()))
+    loaded = str(tmp_path / "loaded")
+    with session.temporary_settings(spark, {session.FILE_ROWS: "40"}):
+        loads.load_dump(spark, str(tmp_path / "dump.txt"), "tagged", loaded)
+    assert [file.rows for file in files_of(spark, loaded)] == [40] * 8
+    assert len(ordered_table.get_papers(spark, loaded, ["1000", "1390"]).inputFiles()) == 1
+
+
 def test_an_overgrown_file_is_split(spark, table):
     with session.temporary_settings(spark, {session.FILE_ROWS: "100"}):
         loads.apply_puts(spark, table, puts_of(spark, {"1000": [], **{f"2000.{n}": [] for n in range(400)}}))
