@@ -1,6 +1,7 @@
 """Removal of repeated runs of lines, found with a suffix array over the corpus's sequences of line ids."""
 
 from itertools import accumulate, groupby
+from math import ceil
 
 import pyarrow as pa
 import xxhash
@@ -24,11 +25,12 @@ _CLEANED_TYPE = pa.struct(
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, min_chars: int | None = None, min_documents: int = 5
+    docs: DataFrame, min_lines: int = 1, min_chars: int | None = None, min_documents: int = 5, min_share: float = 1e-5
 ) -> DataFrame:
     """Delete the later copies of every maximal repeated run with ``min_lines`` lines, except chance repeats.
 
-    Lines that occur in ``min_documents`` documents are boilerplate and go however short they are. Rarer ones go
+    A line with a letter or digit is boilerplate if it occurs in ``min_documents`` documents and in ``min_share``
+    of all, and then goes however short it is. Rarer lines, and mere punctuation such as a closing brace, go only
     in runs of 50 characters or more. With ``min_chars``, length alone decides: exactly the runs that long go.
 
     Documents are ordered by id, repeats within one count too, and the first occurrence of every line stays.
@@ -51,7 +53,7 @@ def remove_repeated_lines(
     matches = previous_matches(sequences, suffixes=suffixes).repartition("sequence")
     maximal = matches.groupBy("sequence", F.expr("offset + length AS end")).agg(F.min("offset").alias("first"))
     runs = maximal.groupBy("sequence").agg(F.sort_array(F.collect_list(F.array("first", "end"))).alias("runs"))
-    common = widespread_places(suffixes, min_documents).groupBy("sequence")
+    common = widespread_places(suffixes, max(min_documents, ceil(min_share * corpus.count()))).groupBy("sequence")
     runs = runs.join(common.agg(F.collect_list("offset").alias("common")), "sequence", "left")
     runs = materialize(runs.join(corpus.select("sequence", "key"), "sequence").select("key", "runs", "common"))
 
@@ -83,6 +85,7 @@ def _without_runs(
     lines = text.split("\n")
     filled = [number for number, line in enumerate(lines) if line.strip()]
     chars_before = list(accumulate((len(lines[number].strip()) for number in filled), initial=0))
+    common = {offset for offset in common if any(map(str.isalnum, lines[filled[offset]]))}
     floor, repeats = _BEYOND_CHANCE_CHARS if min_chars is None else min_chars, []
     for first, end in runs:
         if chars_before[end] - chars_before[first] >= floor:

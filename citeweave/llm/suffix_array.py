@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeweave.llm.rows import balanced_join
 from citeweave.operators.ordering import number_rows
-from citeweave.operators.skew import lookup_join
 from citeweave.sources.scratch import materialize
 
+_PLACE = ("sequence", "offset")
 _UNBOUNDED = 1 << 62
 
 
@@ -47,7 +48,7 @@ def _named(rows: DataFrame, keys: list[str], min_ties: int = 1) -> DataFrame:
     """Add a ``new_name`` that sorts as the ``keys`` do, and its ``ties``. Equal keys are counted before the sort."""
     groups = rows.groupBy(*keys).agg(F.count("*").alias("ties")).where(F.col("ties") >= min_ties)
     names = groups.orderBy(*keys).withColumn("new_name", F.monotonically_increasing_id())
-    return lookup_join(rows, names, keys, spread_by=["sequence", "offset"])
+    return balanced_join(rows, names, keys, _PLACE)
 
 
 def _look_around(state: DataFrame, width: int) -> DataFrame:
@@ -62,10 +63,10 @@ def _look_around(state: DataFrame, width: int) -> DataFrame:
 
 def widespread_places(suffixes: DataFrame, min_sequences: int) -> DataFrame:
     """``(sequence, offset)`` of every repeated symbol that occurs in ``min_sequences`` sequences or more."""
-    places = materialize(suffixes.selectExpr("sequence", "offset", "names[0] AS name"))
+    places = suffixes.selectExpr(*_PLACE, "names[0] AS name")
     spread = places.groupBy("name").agg(F.count_distinct("sequence").alias("sequences"))
     widespread = spread.where(F.col("sequences") >= min_sequences).select("name")
-    return lookup_join(places, widespread, "name", "left_semi").drop("name")
+    return balanced_join(places, widespread, ["name"], _PLACE, "left_semi").drop("name")
 
 
 def common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:

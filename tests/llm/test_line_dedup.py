@@ -97,6 +97,26 @@ def test_short_boilerplate_goes_and_chance_repeats_stay(spark):
     )
 
 
+@pytest.mark.parametrize("options", [{}, {"min_share": 0.15}], ids=["default", "large share"])
+def test_the_default_rule_against_plain_python(spark, options):
+    rng = random.Random(7)
+    pool = ["{", "}", "-" * 30, *(f"{number}" + "x" * (number % 5 * 9) for number in range(40))]
+    texts = [rng.choices(pool, [1 / place for place in range(1, 44)], k=rng.randint(1, 9)) for _ in range(70)]
+    texts += [[f"int f{number}()", "{", f"if (a{number})", "{", f"g{number}();", "}", "}"] for number in range(5)]
+    spread, least = Counter(line for lines in texts for line in set(lines)), max(5, options.get("min_share", 0) * 75)
+    removed = set()
+    for (number, offset), length in longest_previous(texts).items():
+        run = texts[number][offset : offset + length]
+        if sum(map(len, run)) >= 50:
+            removed |= {(number, line) for line in range(offset, offset + length)}
+        elif run and spread[run[0]] >= least and any(map(str.isalnum, run[0])):
+            removed.add((number, offset))
+    kept = [[line for at, line in enumerate(lines) if (n, at) not in removed] for n, lines in enumerate(texts)]
+    assert kept[-5:] == texts[-5:]
+    found = remove_repeated_lines(documents(spark, map("\n".join, texts)), **options)
+    assert_rows(found.select("doc_id", "text"), enumerate(map("\n".join, kept)))
+
+
 def test_odd_rows_and_blank_lines(spark, odd_docs, no_docs):
     long = "a line that is quite long enough to count as a repeated run"
     added = [(50, f"{long}\nshort\nown"), (51, f"short\n\n  {long}\r\n\nshort\n\nrest"), (None, long)]
