@@ -18,6 +18,7 @@ from citeweave.llm.words import cut, slices, utf8
 
 _BUCKET_BITS = 20
 _LONGEST_SUBWORD = 4
+_SLICE_BYTES = 1 << 16
 _BATCH_EXAMPLES = 32
 _MIN_STEPS = 300
 # A text of this many subwords, some fifty words, is never damped for being short.
@@ -38,8 +39,8 @@ class Bag(NamedTuple):
         return self.counts.astype(np.float32) / int(self.counts.sum())
 
     def to_bytes(self) -> tuple[bytes, bytes]:
-        """Both arrays, the counts as narrow as they allow."""
-        return self.buckets.tobytes(), self.counts.astype(np.min_scalar_type(self.counts.max(initial=0))).tobytes()
+        """Both arrays. The counts are of the narrowest type that holds them."""
+        return self.buckets.tobytes(), self.counts.tobytes()
 
     @classmethod
     def from_bytes(cls, buckets: bytes, counts: bytes) -> "Bag":
@@ -73,7 +74,7 @@ class LanguageModel:
         row_of = np.zeros(1 << _BUCKET_BITS, np.int32)
         row_of[self.buckets] = np.arange(1, len(table))
         word_sums = np.zeros((len(words.dictionary), table.shape[1]), np.float32)
-        for part in slices(words.dictionary, 1 << 16):
+        for part in slices(words.dictionary, _SLICE_BYTES):
             found, word_offsets = subwords(words.dictionary[part])
             word_sums[part] = _gather_sums(table, row_of[found], word_offsets)
         sums = _gather_sums(word_sums, words.indices.to_numpy(), offsets)
@@ -120,14 +121,15 @@ def subwords(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def bags_of(texts: pa.Array) -> Iterator[Bag]:
     """The bag of each whole text."""
-    for part in slices(texts):
+    for part in slices(texts, _SLICE_BYTES):
         words, offsets = _words(texts[part])
         found, word_offsets = subwords(words.dictionary)
         for own in np.split(words.indices.to_numpy(), offsets[1:-1]):
             own, repeats = np.unique(own, return_counts=True)
             lengths = word_offsets[own + 1] - word_offsets[own]
             buckets, places = np.unique(found[ranges(word_offsets[own], lengths)], return_inverse=True)
-            yield Bag(buckets, np.bincount(places, np.repeat(repeats, lengths)).astype(np.uint32))
+            counts = np.bincount(places, np.repeat(repeats, lengths))
+            yield Bag(buckets, counts.astype(np.min_scalar_type(int(counts.max(initial=0)))))
 
 
 def fit(bags: list[Bag], labels: list[str], dimensions: int, epochs: int, rate: float, seed: int) -> LanguageModel:
@@ -136,7 +138,7 @@ def fit(bags: list[Bag], labels: list[str], dimensions: int, epochs: int, rate:
     truth, is_seen = _numbers(labels, languages), np.zeros(1 << _BUCKET_BITS, bool)
     for bag in bags:
         is_seen[bag.buckets] = True
-    buckets, row_of = np.flatnonzero(is_seen), np.cumsum(is_seen) - 1
+    buckets, row_of = np.flatnonzero(is_seen), np.cumsum(is_seen, dtype=np.int32) - 1
 
     random = np.random.default_rng(seed)
     embeddings = np.zeros((len(buckets), dimensions), np.float32)

@@ -66,7 +66,8 @@ def remove_repeated_lines(
         return pa.array(cleaned, _CLEANED_TYPE, size=len(texts))
 
     marked = carry(docs, document_key()).join(runs, "key", "left")
-    cleaned = marked.select("row", clean("row.text", "runs", "common").alias("new")).select("row", "new.*")
+    # A caller's filter on the result would otherwise clean every text once more, in a second Python worker.
+    cleaned = marked.select("row", F.inline(F.array(clean("row.text", "runs", "common"))))
     return uncarry(cleaned, "text", "removed_lines", "removed_runs")
 
 
