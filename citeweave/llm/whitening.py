@@ -7,6 +7,7 @@ takes its eigenvectors. A second product, of A with the whitening matrix, projec
 Rows are centred before they are multiplied, so a mean far larger than the spread costs no precision.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,11 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.mllib.linalg import DenseMatrix
+from py4j.java_gateway import JavaObject
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from citeweave import session
 from citeweave.llm.arrays import to_lists
@@ -29,7 +33,10 @@ from citeweave.sources.scratch import WorkingTable, materialize
 BLOCK_ENTRIES = 1 << 18
 # MLlib holds all blocks of a task in memory while it multiplies them.
 _BLOCKS_PER_TASK = 4
+# Parquet would otherwise gather a hundred blocks or more in memory, both to write and to read them.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(1 << 23), "parquet.page.size.row.check.min": "1"}
 _VECTORS = "vec_id long, embedding array<double>"
+_BLOCKS = StructType().add("place", LongType()).add("ids", ArrayType(LongType())).add("rows", MatrixUDT())
 
 
 @dataclass(frozen=True)
@@ -84,14 +91,14 @@ def whiten(vectors: DataFrame, components: int | None = None, block_entries: int
         chosen = np.flatnonzero(variances > noise)[::-1][:components]
         signs = np.sign([max(directions[:, column], key=abs) for column in chosen])
         model = Whitening(centred.rows, centred.mean, directions[:, chosen] * signs, variances[chosen], spread.trace())
-        return Whitened(model, centred.times(model.matrix))
+        return Whitened(model, centred.project(model.matrix))
 
 
 def apply(vectors: DataFrame, model: Whitening, block_entries: int = BLOCK_ENTRIES) -> DataFrame:
     """Whiten further vectors by a fitted transform. Entries beyond its dimensions are ignored."""
     fitting = finite_vectors(vectors).withColumn("embedding", F.slice("embedding", 1, len(model.mean)))
     with _CentredRows(fitting, block_entries, model.mean) as centred:
-        return centred.times(model.matrix)
+        return centred.project(model.matrix)
 
 
 def covariance(vectors: DataFrame, block_entries: int = BLOCK_ENTRIES) -> np.ndarray:
@@ -105,62 +112,74 @@ class _CentredRows:
 
     Every task packs its own rows, and fills up its last block with zeros, which add nothing to a product. The blocks
     are written before they are numbered, so a lost executor's part of the matrix is rebuilt with the same numbers.
+
+    MLlib deals a product over a square grid of tasks, of which a tall, narrow matrix would use one column, and the
+    scatter one cell. So the blocks are *staggered*: each is moved sideways into one of several lanes, leaving zeros.
     """
 
     def __init__(self, vectors: DataFrame, block_entries: int, mean: np.ndarray | None = None):
         self._vectors = finite_vectors(vectors).withColumn("vec_id", F.col("vec_id").cast("long"))
         self._spark, self.rows = vectors.sparkSession, self._vectors.count()
         self.mean = _mean(self._vectors, self.rows) if mean is None else mean
-        self._height = max(min(block_entries // max(len(self.mean), 1), self.rows), 1)
-        self._matrix = None
+        self._shape = max(min(block_entries // max(len(self.mean), 1), self.rows), 1), len(self.mean)
+        self._table = None
 
     def __enter__(self) -> "_CentredRows":
-        height, width = self._height, len(self.mean)
-        if not self.rows or not width:
+        if not self.rows or not len(self.mean):
             return self
-        packed = self._vectors.mapInArrow(partial(_pack, self.mean, height), "place long, ids array<long>, rows binary")
-        self._table = WorkingTable(packed.withColumn("part", F.spark_partition_id()))
+        packed = self._vectors.mapInArrow(partial(_pack, self.mean, self._shape[0]), _BLOCKS)
+        with session.temporary_settings(self._spark, _SMALL_ROW_GROUPS):
+            self._table = WorkingTable(packed.withColumn("part", F.spark_partition_id()))
         number = total_before_part(self._table.frame, "part", F.lit(1)) + F.col("place")
-        self._blocks = self._table.frame.withColumn("block", number.cast("int"))
-        count = self._blocks.count()
-        self._tasks = max(min(count, session.shuffle_partitions(self._spark)), -(-count // _BLOCKS_PER_TASK))
-
-        def indexed(block: Row) -> tuple[tuple[int, int], DenseMatrix]:
-            return (block.block, 0), DenseMatrix(height, width, np.frombuffer(block.rows), isTransposed=True)
-
-        dealt = self._blocks.select("block", "rows").repartitionById(self._tasks, "block")
-        self._matrix = BlockMatrix(dealt.rdd.map(indexed), height, width, count * height, width)
-        self._matrix.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks, self._count = self._table.frame.withColumn("block", number), self._table.frame.count()
+        tasks = max(min(self._count, session.shuffle_partitions(self._spark)), self._count / _BLOCKS_PER_TASK)
+        self._lanes = math.ceil(math.sqrt(tasks))
+        self._staggered = self._matrix(self._blocks.repartitionById(self._lanes**2, F.expr("int(block)")), self._lanes)
         return self
 
     def __exit__(self, *_: object) -> None:
-        if self._matrix is not None:
-            _in_jvm(self._matrix).blocks().unpersist(False)
+        if self._table:
             self._table.discard()
 
     def covariance(self) -> np.ndarray:
-        """The scatter over the number of rows."""
-        if self._matrix is None:
+        """The scatter over the number of rows. The product holds the scatter of each lane, and a tree adds them up."""
+        if not self._table:
             return np.zeros((0, 0))
-        # Python's ``multiply`` lacks the argument that splits the inner dimension, and would use a single task.
-        scatter = BlockMatrix(_in_jvm(self._matrix.transpose()).multiply(_in_jvm(self._matrix), self._tasks), 0, 0)
-        return scatter.toLocalMatrix().toArray() / self.rows
-
-    def times(self, factor: np.ndarray) -> DataFrame:
-        """``(vec_id, embedding)``: each centred row multiplied by a local matrix, as a written table."""
-        if self._matrix is None or not factor.size:
+        # Python's ``multiply`` lacks the argument that splits the inner dimension. It is prime to the number of lanes.
+        transposed = _in_jvm(self._matrix(self._blocks, lanes=1).transpose())
+        scatters = _wrapped(transposed.multiply(_in_jvm(self._staggered), self._lanes + 1))
+        return scatters.blocks.map(lambda block: block[1].toArray()).treeReduce(np.add) / self.rows
+
+    def product(self, factor: np.ndarray) -> BlockMatrix:
+        """The staggered blocks, each multiplied by a local matrix."""
+        (height, width), lanes = factor.shape, self._lanes
+        dense = DenseMatrix(height, width, factor.ravel(order="F"))
+        diagonal = self._spark.sparkContext.range(lanes, numSlices=lanes).map(lambda lane: ((lane, lane), dense))
+        return self._staggered.multiply(BlockMatrix(diagonal, height, width, lanes * height, lanes * width))
+
+    def project(self, factor: np.ndarray) -> DataFrame:
+        """``(vec_id, embedding)``: the rows of ``product``, as a written table."""
+        if not self._table or not factor.size:
             return self._vectors.withColumn("embedding", F.array().cast("array<double>"))
-        block = ((0, 0), DenseMatrix(*factor.shape, factor.ravel(order="F")))
-        right = BlockMatrix(self._spark.sparkContext.parallelize([block], 1), *factor.shape, *factor.shape)
-        product = self._matrix.multiply(right).blocks.map(lambda block: (block[0][0], block[1].toArray().tobytes()))
-        labelled = product.toDF("block int, rows binary").join(self._blocks.select("block", "ids"), "block")
+        blocks = self.product(factor).blocks.map(lambda block: (block[0][0], block[1].toArray().tobytes()))
+        labelled = blocks.toDF("block long, rows binary").join(self._blocks.select("block", "ids"), "block")
         return materialize(labelled.mapInArrow(partial(_unpack, factor.shape[1]), _VECTORS))
 
+    def _matrix(self, blocks: DataFrame, lanes: int) -> BlockMatrix:
+        """The public constructor ends in this call too, but first pickles the blocks number by number."""
+        height, width = self._shape
+        indexed = blocks.selectExpr(f"struct(block, block % {lanes})", "rows")
+        return _wrapped(callMLlibFunc("createBlockMatrix", indexed, height, width, self._count * height, lanes * width))
+
 
-def _in_jvm(matrix: BlockMatrix):
+def _in_jvm(matrix: BlockMatrix) -> JavaObject:
     return matrix._java_matrix_wrapper._java_model
 
 
+def _wrapped(matrix: JavaObject) -> BlockMatrix:
+    return BlockMatrix(matrix, matrix.rowsPerBlock(), matrix.colsPerBlock())
+
+
 def _mean(vectors: DataFrame, rows: int) -> np.ndarray:
     """Rounding in a long sum could move the mean out of the range of the values, and make a constant seem to vary."""
     entries = vectors.selectExpr("posexplode(CAST(embedding AS array<double>)) AS (dimension, x)")
@@ -185,7 +204,13 @@ def _pack(mean: np.ndarray, height: int, batches: Iterator[pa.RecordBatch]) -> I
         rows = np.zeros((height, len(mean)))
         rows[: len(run)] = as_matrix(run["embedding"], len(mean)) - mean
         ids = to_lists(run["vec_id"].combine_chunks(), np.array([0, len(run)]))
-        yield pa.record_batch({"place": [place], "ids": ids, "rows": [rows.tobytes()]})
+        yield pa.record_batch({"place": [place], "ids": ids, "rows": _dense_matrix(rows)})
+
+
+def _dense_matrix(rows: np.ndarray) -> pa.StructArray:
+    """A column of one matrix, in the layout of MLlib's SQL type."""
+    dense = {"type": 1, "numRows": len(rows), "numCols": rows.shape[1], "values": rows.ravel(), "isTransposed": True}
+    return pa.array([dense], to_arrow_type(MatrixUDT.sqlType()))
 
 
 def _unpack(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,13 @@ def test_many_blocks_far_from_the_origin_equal_the_svd(spark):
     assert_allclose(matrix_of(whitening.apply(longer, model)), found[:9], atol=1e-12)
 
 
+def test_no_task_multiplies_more_than_a_few_blocks(spark):
+    vectors = spark.range(400, numPartitions=2).selectExpr("id AS vec_id", "array(id, id % 7) AS embedding")
+    with whitening._CentredRows(vectors, block_entries=8) as centred:
+        blocks_per_task = centred.product(np.eye(2)).blocks.glom().map(len).collect()
+    assert sum(blocks_per_task) == 100 and max(blocks_per_task) == 4
+
+
 def test_odd_rows_and_directions_without_variance(spark):
     sound = [(1, [2.0, 0.0]), (1, [2.0, 0.0]), (None, []), (2, [0.0])]
     broken = [(6, None), (7, [1.0, None]), (8, [float("nan"), 1.0]), (9, [float("-inf"), 1.0])]
