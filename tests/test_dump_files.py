@@ -124,7 +124,7 @@ def loaded_by_python(line):
 
 
 @pytest.mark.parametrize("harmless_bytes", [0, 2000])
-def test_damaged_json_lines_are_judged_as_python_judges_them(spark, monkeypatch, harmless_bytes):
+def test_damaged_json_lines_load_as_in_plain_python(spark, monkeypatch, harmless_bytes):
     monkeypatch.setattr(json_values, "_HARMLESS_BYTES", harmless_bytes)
     sound = r'{"x,":{"id":[[1]],"a\"id":{}},"\u0069d":"s:","references":["[",2,null],"y":["{\"k\":",{"id":3}]}'
     rng, lines = random.Random(0), set()
