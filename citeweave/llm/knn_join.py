@@ -29,6 +29,7 @@ from citeweave.operators.ordering import top_per_group
 from citeweave.sources.scratch import materialize
 
 _SAMPLED_ROWS_PER_PIVOT = 8
+_SLOTS_PER_ANSWER = 4
 _MIN_SLAB_ROWS = 256
 
 Lift = Callable[[np.ndarray], np.ndarray]
@@ -107,7 +108,7 @@ def top_k(
 def replicate(
     queries: DataFrame, data: DataFrame, nearest: int, max_pivots: int, group_rows: int, slab_rows: int
 ) -> tuple[DataFrame, int]:
-    """Finite vectors as ``(task, tile, is_query, row, vec_id, embedding)``, and the length of the longest vector.
+    """Finite vectors as ``(task, tile, is_query, row, vec_id, embedding)``, and their most dimensions.
 
     Every query shares exactly one tile with each row that may be among its ``nearest`` ones with different ids.
     """
@@ -125,9 +126,10 @@ def replicate(
     pivots = spark.sparkContext.broadcast(voronoi.choose_pivots(np.concatenate(samples), count))
     queries, data = (_in_cells(side, lift, pivots) for side, _, lift in sides)
 
-    cells = _summarise(queries, data, len(pivots.value), nearest)
+    cells = _summarise(queries, data, len(pivots.value), _SLOTS_PER_ANSWER * nearest)
     tasks = session.shuffle_partitions(spark)
-    tiling = spark.sparkContext.broadcast(vars(_plan(pivots.value, cells, group_rows, slab_rows, tasks)))
+    planned = _plan(pivots.value, cells, nearest, group_rows, slab_rows, tasks)
+    tiling = spark.sparkContext.broadcast(vars(planned))
 
     @F.arrow_udf("array<long>")
     def query_tiles(cell: pa.Array, row: pa.Array) -> pa.Array:
@@ -143,7 +145,8 @@ def replicate(
         data.withColumns({"is_query": F.lit(False), "tiles": data_tiles("cell", "distance", "row")})
     )
     copies = routed.selectExpr("explode(tiles) AS tile", "is_query", "row", "vec_id", "embedding")
-    return copies.selectExpr(f"int(tile % {tasks}) AS task", "*"), dimensions
+    # Consecutive tiles have the same queries, so a task can merge their answers before the last shuffle.
+    return copies.selectExpr(f"int(tile * {tasks} DIV {planned.parts @ planned.slabs}) AS task", "*"), dimensions
 
 
 def _sample(vectors: DataFrame, rows: int, wanted: int, dimensions: int) -> np.ndarray:
@@ -165,23 +168,24 @@ def _in_cells(vectors: DataFrame, lift: Lift, pivots: Broadcast) -> DataFrame:
     return materialize(assigned.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _summarise(queries: DataFrame, data: DataFrame, cells: int, nearest: int) -> voronoi.Summaries:
-    """Fetches two numbers per cell and table, and ``nearest`` more per cell."""
-    extents = np.zeros((2, 2, cells))
-    for extent, side in zip(extents, (queries, data)):
-        for cell, *summary in side.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-            extent[:, cell] = summary
-    # An id counts once, so that passing over a query's own id takes at most one row out of the bound.
-    per_id = data.groupBy("vec_id").agg(F.min_by("cell", "distance").alias("cell"), F.min("distance").alias("distance"))
-    closest = np.full((cells, nearest), np.inf)
-    for cell, distance, place in top_per_group(per_id.drop("vec_id"), "cell", ["distance"], nearest).collect():
-        closest[cell, place - 1] = distance
-    return voronoi.Summaries(*extents.reshape(4, cells), closest)
+def _summarise(queries: DataFrame, data: DataFrame, cells: int, slots: int) -> voronoi.Summaries:
+    """Fetches one row per cell for the queries, and one per cell and slot for the data."""
+    found = voronoi.Summaries(*np.zeros((4, cells)), np.full((cells, slots), np.inf))
+    for cell, rows, farthest in queries.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
+        found.queries[cell], found.query_radius[cell] = rows, farthest
+    by_slot = data.groupBy("cell", F.pmod(F.xxhash64("vec_id"), F.lit(slots)))
+    extents = by_slot.agg(F.count("*"), F.min("distance"), F.max("distance"))
+    for cell, slot, rows, nearest, farthest in extents.collect():
+        found.rows[cell] += rows
+        found.nearest[cell, slot], found.radius[cell] = nearest, max(found.radius[cell], farthest)
+    return found
 
 
-def _plan(pivots: np.ndarray, cells: voronoi.Summaries, group_rows: int, slab_rows: int, tasks: int) -> Tiling:
+def _plan(
+    pivots: np.ndarray, cells: voronoi.Summaries, nearest: int, group_rows: int, slab_rows: int, tasks: int
+) -> Tiling:
     """Group the cells, and cut each group so that its tiles are bounded and, if possible, enough for all tasks."""
-    groups, bounds = voronoi.group_cells(pivots, cells.queries, group_rows), voronoi.needed_from(pivots, cells)
+    groups, bounds = voronoi.group_cells(pivots, cells.queries, group_rows), voronoi.needed_from(pivots, cells, nearest)
     group_of = np.zeros(len(pivots), np.int64)
     for number, members in enumerate(groups):
         group_of[members] = number
@@ -222,6 +226,6 @@ def _best(scores: np.ndarray, is_barred: np.ndarray, k: int) -> np.ndarray:
     """Marks the ``k`` highest scores of each row that are not barred, the leftmost among equals."""
     if scores.shape[1] <= k:
         return ~is_barred
-    last = np.partition(np.where(is_barred, scores.min(), scores), -k, axis=1)[:, [-k]]
+    last = np.partition(np.where(is_barred, scores.min(initial=0), scores), -k, axis=1)[:, [-k]]
     above, level = (scores > last) & ~is_barred, (scores == last) & ~is_barred
     return above | level & (level.cumsum(axis=1) <= k - above.sum(axis=1, keepdims=True))

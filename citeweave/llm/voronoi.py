@@ -17,8 +17,8 @@ _ROUNDING_MARGIN = 1e-6
 class Summaries(NamedTuple):
     """What is known of each cell.
 
-    That is the number of its ``queries`` and their greatest distance from the pivot, the same for its data, and
-    the ``nearest`` distances of data with different ids, filled up with infinity.
+    That is the number of its ``queries`` and their greatest distance from the pivot, and the same for its data.
+    Ids are hashed into slots, and ``nearest[cell, slot]`` is the least distance in a slot, or infinity.
     """
 
     queries: np.ndarray
@@ -50,9 +50,9 @@ def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 
 def portions(rows: int, columns: int) -> Iterator[slice]:
-    """Ranges of rows so short that a matrix with that many ``columns`` stays small."""
+    """Ranges of rows so short that a matrix with that many ``columns`` stays small. There is always one."""
     step = _DISTANCES_AT_ONCE // max(columns, 1) + 1
-    return (slice(first, first + step) for first in range(0, rows, step))
+    return (slice(first, first + step) for first in range(0, max(rows, 1), step))
 
 
 def assign(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,16 +72,16 @@ def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     return pivots
 
 
-def needed_from(pivots: np.ndarray, cells: Summaries) -> np.ndarray:
+def needed_from(pivots: np.ndarray, cells: Summaries, wanted: int) -> np.ndarray:
     """``[i, j]``: how far from its pivot a row of cell j must at least lie to matter to a query of cell i.
 
-    By the triangle inequality, every query of a cell has as many rows within the cell's *reach* as ``nearest`` has
-    columns. A row is beyond that reach if it lies too close to a distant pivot. All rows of a cell are, if the
-    plane halfway between the two pivots is.
+    By the triangle inequality, every query of a cell has rows of ``wanted`` slots, and so of as many ids, within the
+    cell's *reach*. A row is beyond that reach if it lies too close to a distant pivot. All rows of a cell are, if
+    the plane halfway between the two pivots is.
     """
-    between, wanted = distances(pivots, pivots), cells.nearest.shape[1] - 1
-    upper = (np.partition((row[:, None] + cells.nearest).ravel(), wanted)[wanted] for row in between)
-    reach = np.fromiter(upper, float) + cells.query_radius
+    between = distances(pivots, pivots)
+    to_slots = np.array([(row[:, None] + cells.nearest).min(axis=0) for row in between])
+    reach = np.sort(to_slots, axis=1)[:, wanted - 1] + cells.query_radius
     from_pivot = (reach + cells.query_radius + _ROUNDING_MARGIN)[:, None]
     return np.where(between / 2 > from_pivot, np.inf, between - from_pivot)
 

@@ -64,7 +64,7 @@ def test_odd_rows(spark, k, skip_own_id):
     broken = [(6, None), (7, [1.0, None]), (8, [float("nan"), 1.0]), (9, [float("inf"), 1.0])]
     data = with_clashing_columns(frame_of(spark, sound + broken, DOUBLES))
     expected = [(*row, float(score)) for *row, score in brute_force(sound, sound, k, skip_own_id)]
-    assert_rows(knn_join.top_k(data, data, k, skip_own_id=skip_own_id, slab_rows=5), expected)
+    assert_rows(knn_join.top_k(data, data, k, skip_own_id=skip_own_id, group_rows=1, slab_rows=5), expected)
 
 
 def test_large_integers_score_exactly(spark):
