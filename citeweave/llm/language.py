@@ -1,9 +1,13 @@
 """Language identification: train on a bounded sample of labelled documents, then score every whole text."""
 
+import pickle
+from collections import Counter
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,8 @@ _EXCERPT_LENGTHS = (16, 32, 64, 128, 256)
 _CALIBRATE_ON_ONE_IN = 5
 _SLICE_BYTES = 1 << 23
 
+Examples = tuple[list[Bag], list[str]]
+
 
 def train(
     labelled: DataFrame,
@@ -35,8 +41,8 @@ def train(
     of it is held back to calibrate the scores and the rejection threshold; ``error_cost`` says how many right
     answers one would give up to avoid a wrong one.
 
-    Sampled texts count whole, however long: the executors reduce each to the counts of its subwords, and only
-    those come to the driver. Rows without a label or a letter are not used, and repeated texts count once.
+    Sampled texts count whole, however long: each is reduced to the counts of its subwords, and one task learns
+    from those. Rows without a label or a letter are not used, and repeated texts count once.
     """
     labelled = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
     usable = labelled.where(_has_letter()).groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
@@ -50,17 +56,15 @@ def train(
     drawn = labelled.withColumn("draw", uniform(seed, "text") / shares[F.col("lang")]).where("draw < 1")
     excerpts = F.array(*(_excerpt(length, seed) for length in _EXCERPT_LENGTHS)).alias("excerpts")
     sample = one_row_per(drawn.where(_has_letter()), "draw", "lang").select("draw", "lang", _whole_bag(), excerpts)
-    # About max_documents distinct texts draw a number below 1.
-    rows = sorted(sample.collect(), key=lambda row: (row.draw, row.lang))[:max_documents]
-    excerpt_bags = bags_of(pa.array([excerpt for row in rows for excerpt in row.excerpts], pa.string()))
+    fitted = partial(fit, dimensions=dimensions, epochs=epochs, rate=rate, seed=seed)
+
+    def learn(table: pa.Table) -> pa.Table:
+        fitting, held_back = _examples(table, max_documents)
+        return pa.table({"model": [pickle.dumps(vars(calibrate(fitted(*fitting), *held_back, error_cost)))]})
 
-    fitting, held_back, seen = ([], []), ([], []), dict.fromkeys(counts, 0)
-    for row in rows:
-        seen[row.lang] += 1
-        bags, labels = fitting if seen[row.lang] % _CALIBRATE_ON_ONE_IN else held_back
-        bags += [Bag.from_bytes(*row.whole), *islice(excerpt_bags, len(row.excerpts))]
-        labels += [row.lang] * (1 + len(row.excerpts))
-    return calibrate(fit(*fitting, dimensions, epochs, rate, seed), *held_back, error_cost)
+    # About max_documents distinct texts draw a number below 1, so this one group is bounded.
+    models = sample.groupBy().applyInArrow(learn, "model binary").collect()
+    return LanguageModel(**pickle.loads(models[0].model)) if models else fitted([], [])
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -83,6 +87,19 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return uncarry(judged, "lang_pred", "score", "rejected")
 
 
+def _examples(sample: pa.Table, max_documents: int) -> tuple[Examples, Examples]:
+    """The examples to fit and those to calibrate on, from the documents with the lowest draws."""
+    chosen = pc.sort_indices(sample, [("draw", "ascending"), ("lang", "ascending")])[:max_documents]
+    excerpt_bags = bags_of(sample["excerpts"].take(chosen).combine_chunks().flatten())
+    fitting, held_back, seen = ([], []), ([], []), Counter()
+    for row, lang in zip(chosen.to_pylist(), sample["lang"].take(chosen).to_pylist()):
+        seen[lang] += 1
+        bags, labels = fitting if seen[lang] % _CALIBRATE_ON_ONE_IN else held_back
+        bags += [Bag.from_bytes(**sample["whole"][row].as_py()), *islice(excerpt_bags, len(_EXCERPT_LENGTHS))]
+        labels += [lang] * (len(bags) - len(labels))
+    return fitting, held_back
+
+
 def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
