@@ -4,25 +4,44 @@ Only documents beyond the longest length are cut. Each piece, longest first, goe
 the least room that still holds it, whatever that sequence's length. If none does, the length with the least
 cost per token that can still be put in it is opened. At the end, each sequence shrinks to the cheapest length
 that holds its contents. This follows the variable-size heuristic of Crainic et al., 2011.
+
+``pack_tokens`` goes from texts to filled sequences with one shuffle. ``pack`` only plans the places and moves no
+text, which suits comparing lengths and costs; ``assemble`` carries out a plan that was kept.
 """
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import accumulate
 from operator import neg
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeweave import session
+from citeweave.llm.arrays import offsets_of, ranges, row_numbers, to_lists
 from citeweave.llm.rows import document_key, one_row_per
 from citeweave.llm.tokens import Tokenizer
+from citeweave.llm.words import utf8
 from citeweave.sources.scratch import materialize
 
 _SHARD_BITS = 32
 _COPIES_AT_ONCE = 64
+_SLOTS_PER_BATCH = 1 << 19
+# A copy weighs its text and this much more, which bounds the number of tiny pieces in a shard.
+_COPY_OVERHEAD_BYTES = 128
+
+
+class _Piece(NamedTuple):
+    """Consecutive tokens of one copy of the text in a shard's ``row``."""
+
+    row: int
+    copy: int
+    token_start: int
+    ids: np.ndarray
 
 
 def training_costs(lengths: Sequence[int], model_width: int = 4096, overhead: int = 128) -> dict[int, float]:
@@ -41,9 +60,7 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float], shar
     and a repeated row is packed every time, as ``copy`` 0, 1 and so on. Ties are broken by hash. A long text
     fills as many sequences as it needs, other columns are ignored, and an empty table gives no rows.
     """
-    if not costs or min(costs) < 1:
-        raise ValueError("costs must name at least one length, and only positive ones")
-    longest = max(costs)
+    longest = _longest(costs)
     counted = materialize(docs.select(document_key(), tokenizer.count("text").alias("tokens"))).where("tokens > 0")
     [total] = counted.agg(F.sum(F.expr(f"tokens DIV {longest} + 1"))).first()
     shards = (total or 0) // shard_pieces + 1
@@ -68,6 +85,49 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float], shar
     return pieces.groupBy(F.pmod("lot", F.lit(shards))).applyInArrow(pack_shard, placed.schema.toNullable())
 
 
+def pack_tokens(
+    docs: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float], padding: int = -1, shard_bytes: int = 1 << 23
+) -> DataFrame:
+    """Training sequences with all tokens of all documents, in the columns that ``assemble`` describes.
+
+    Repeated rows are counted before the shuffle, so a text travels once and is encoded once for up to 64 copies.
+    More copies than that are dealt over all tasks. A task packs shards of about ``shard_bytes`` of text, and its
+    even and odd copies separately, so a doubled document never meets itself in a sequence. Rows are taken in sorted
+    order: a task that runs again gives the same sequences, but another number of partitions gives others.
+
+    Null and empty texts have no tokens. Ids may be null or repeated, and a repeated row is packed every time, as
+    copy 0, 1 and so on. Of equally long pieces, that with the smaller id is placed first. A long text fills as many
+    sequences as it needs, other columns are ignored, and an empty table gives no rows.
+    """
+    sequences_per_batch = _SLOTS_PER_BATCH // _longest(costs) + 1
+    schema = (
+        "sequence_length long, n_tokens long, input_ids array<int>, "
+        f"doc_ids array<{docs.select('doc_id').dtypes[0][1]}>, "
+        "offsets array<long>, copies array<long>, token_starts array<long>"
+    )
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches, shard_bytes):
+            pieces = _cut(shard, tokenizer, max(costs))
+            for parity in (0, 1):
+                sequences = _place([piece for piece in pieces if piece.copy % 2 == parity], costs)
+                for first in range(0, len(sequences), sequences_per_batch):
+                    yield _as_batch(sequences[first : first + sequences_per_batch], shard["doc_id"], padding)
+
+    def packed(texts: DataFrame) -> DataFrame:
+        ordered = texts.sortWithinPartitions("key", "first_copy")
+        end_copy = f"least(first_copy + {_COPIES_AT_ONCE}, copies) AS end_copy"
+        return ordered.selectExpr("key.doc_id", "text", "first_copy", end_copy).mapInArrow(fill, schema)
+
+    rows = docs.where(F.col("text") != "").select(document_key(), "text")
+    distinct = rows.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    is_hot = F.col("copies") > _COPIES_AT_ONCE
+    hot = distinct.where(is_hot).selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_AT_ONCE})) AS first_copy")
+    spread = hot.repartition(session.shuffle_partitions(docs.sparkSession), "key", "first_copy")
+    filled = packed(distinct.where(~is_hot).selectExpr("*", "0L AS first_copy")).union(packed(spread))
+    return filled.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
+
+
 def best_fit(sizes: list[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """For ``sizes`` in falling order: each one's bin, its offset in that bin, and the length of every bin."""
     total_from = list(accumulate(reversed(sizes), initial=0))[::-1]
@@ -124,3 +184,63 @@ def assemble(docs: DataFrame, pieces: DataFrame, tokenizer: Tokenizer, padding:
     joined = sequences.withColumn("input_ids", tokenizer.concatenate("parts.ids", "sequence_length", padding))
     lists = {"doc_ids": "doc_id", "offsets": "offset", "copies": "copy", "token_starts": "token_start"}
     return joined.withColumns({name: F.col("parts")[field] for name, field in lists.items()}).drop("parts")
+
+
+def _longest(costs: Mapping[int, float]) -> int:
+    if not costs or min(costs) < 1:
+        raise ValueError("costs must name at least one length, and only positive ones")
+    return max(costs)
+
+
+def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup rows so that each group's last one brings it to ``shard_bytes`` of text, copies counted."""
+    waiting, held = [], 0
+    for batch in batches:
+        copies = batch["end_copy"].to_numpy() - batch["first_copy"].to_numpy()
+        weights, first = (np.diff(utf8(batch["text"])[1]) + _COPY_OVERHEAD_BYTES) * copies, 0
+        for end, weight in enumerate(weights.tolist(), 1):
+            if (held := held + weight) >= shard_bytes:
+                yield pa.concat_batches([*waiting, batch[first:end]])
+                waiting, held, first = [], 0, end
+        waiting.append(batch[first:])
+    if held:
+        yield pa.concat_batches(waiting)
+
+
+def _cut(shard: pa.RecordBatch, tokenizer: Tokenizer, longest: int) -> list[_Piece]:
+    """The pieces of all copies of a shard's texts, longest first. Copies share their ids in memory."""
+    copies = map(range, shard["first_copy"].to_pylist(), shard["end_copy"].to_pylist())
+    pieces = (
+        _Piece(row, copy, start, ids[start : start + longest])
+        for row, (ids, own_copies) in enumerate(zip(tokenizer.encode(shard["text"]), copies))
+        for copy in own_copies
+        for start in range(0, len(ids), longest)
+    )
+    return sorted(pieces, key=lambda piece: -len(piece.ids))
+
+
+def _place(pieces: list[_Piece], costs: Mapping[int, float]) -> list[tuple[int, list[_Piece]]]:
+    """The length and the pieces of each sequence."""
+    bins, _, lengths = best_fit([len(piece.ids) for piece in pieces], costs)
+    contents = [[] for _ in lengths]
+    for chosen, piece in zip(bins, pieces):
+        contents[chosen].append(piece)
+    return list(zip(lengths, contents))
+
+
+def _as_batch(sequences: list[tuple[int, list[_Piece]]], doc_ids: pa.Array, padding: int) -> pa.RecordBatch:
+    lengths, contents = zip(*sequences)
+    rows, copies, token_starts, ids = zip(*(piece for pieces in contents for piece in pieces))
+    slots, bounds = offsets_of(lengths), offsets_of(list(map(len, contents)))
+    tokens_before = offsets_of(list(map(len, ids)))
+    n_tokens = np.diff(tokens_before[bounds])
+    input_ids = np.full(slots[-1], padding, np.int32)
+    input_ids[ranges(slots[:-1], n_tokens)] = np.concatenate(ids)
+    described = {
+        "doc_ids": doc_ids.take(np.array(rows)),
+        "offsets": tokens_before[:-1] - tokens_before[bounds][row_numbers(bounds)],
+        "copies": np.array(copies),
+        "token_starts": np.array(token_starts),
+    }
+    filled = {"sequence_length": np.array(lengths), "n_tokens": n_tokens, "input_ids": to_lists(input_ids, slots)}
+    return pa.record_batch(filled | {name: to_lists(values, bounds) for name, values in described.items()})

@@ -2,7 +2,7 @@
 
 import base64
 import os
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # Whether a byte can be the first of a white space character in UTF-8.
 _MAY_START_SPACE = np.array([byte <= 0x20 or byte in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 _COUNTED_BYTES = 1 << 23
-_ENCODED_BYTES = 1 << 20
+_ENCODED_BYTES = 1 << 22
 
 
 def load_encoding(path: str | None = None) -> tiktoken.Encoding:
@@ -53,19 +53,26 @@ class Tokenizer:
 
         return count_tokens(text)
 
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Within a task: the token ids of each text, followed by the end-of-text mark."""
+        encoded = []
+        for part in slices(texts, _ENCODED_BYTES):
+            ids, offsets = encode_by_words(self._encoding.value, texts[part])
+            marked = np.insert(ids, offsets[1:], self.end_of_text)
+            encoded += (marked[first:end] for first, end in pairwise(offsets + np.arange(len(offsets))))
+        return encoded
+
     def pieces(self, text: Column | str, starts: Column | str, counts: Column | str) -> Column:
         """Ranges of a text's token ids, the end-of-text mark included, each packed in as few bytes as ids allow."""
-        encoding, end_of_text = self._encoding, self.end_of_text
+        packed_type = np.min_scalar_type(self.end_of_text)
 
         @F.arrow_udf("array<binary>")
         def cut_pieces(texts: pa.Array, firsts: pa.Array, sizes: pa.Array) -> pa.Array:
             pieces = []
             for part in slices(texts, _ENCODED_BYTES):
-                ids, offsets = encode_by_words(encoding.value, texts[part])
                 asked = map(zip, firsts[part].to_pylist(), sizes[part].to_pylist())
-                for own, wanted in zip(np.split(ids, offsets[1:-1]), asked):
-                    own = np.append(own, end_of_text).astype(np.min_scalar_type(end_of_text))
-                    pieces.append([own[first : first + size].tobytes() for first, size in wanted])
+                for own, wanted in zip(self.encode(texts[part]), asked):
+                    pieces.append([own[first : first + size].astype(packed_type).tobytes() for first, size in wanted])
             return pa.array(pieces, pa.list_(pa.binary()))
 
         return cut_pieces(text, starts, counts)

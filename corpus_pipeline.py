@@ -86,12 +86,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 @_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences with the token ids of every row, as ``packing.assemble`` describes them.
+    """Training sequences with the token ids of every row, as ``packing.pack_tokens`` describes them.
 
     Null and empty texts have no tokens, a repeated row is packed each time, and a long text spans sequences.
     """
-    tokenizer = Tokenizer(spark)
-    return packing.assemble(docs, packing.pack(docs, tokenizer, queries.SEQUENCE_COSTS), tokenizer)
+    return packing.pack_tokens(docs, Tokenizer(spark), queries.SEQUENCE_COSTS)
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 
@@ -98,5 +99,57 @@ def test_a_piece_without_its_text_is_an_error(spark, tokenizer):
         packing.assemble(documents(spark, ["one", "changed"]), pieces, tokenizer).collect()
 
 
+def unpacked(sequences):
+    """How often each ``(doc_id, text)`` lies whole in the sequences. A text of several pieces needs its own id."""
+    encoding, firsts, later = load_encoding(), [], {}
+    for row in sequences:
+        assert row.input_ids[row.n_tokens :] == [-1] * (row.sequence_length - row.n_tokens)
+        bounds = pairwise([*row.offsets, row.n_tokens])
+        for doc_id, copy, token_start, (first, end) in zip(row.doc_ids, row.copies, row.token_starts, bounds):
+            if token_start:
+                later[doc_id, copy, token_start] = row.input_ids[first:end]
+            else:
+                firsts.append((doc_id, copy, row.input_ids[first:end]))
+    for doc_id, copy, ids in firsts:
+        while ids[-1] != encoding.n_vocab:
+            ids += later.pop((doc_id, copy, len(ids)))
+    assert not later
+    return Counter((doc_id, encoding.decode(ids[:-1])) for doc_id, _, ids in firsts)
+
+
+def test_packed_tokens_decode_to_odd_rows(odd_docs, tokenizer):
+    costs = packing.training_costs([64, 256, 1024])
+    sequences = packing.pack_tokens(odd_docs, tokenizer, costs, shard_bytes=2000).collect()
+    assert unpacked(sequences) == Counter(record[:2] for record in odd_records() if record[1])
+    assert len({row.sequence_id for row in sequences}) == len(sequences)
+    assert all(row.sequence_length == min(length for length in costs if length >= row.n_tokens) for row in sequences)
+
+
+def test_a_doubled_corpus_is_packed_twice_as_by_a_naive_best_fit(spark, small_dir, tokenizer):
+    encoding, docs = load_encoding(), queries.read(spark, small_dir, "documents")
+    totals = [len(encoding.encode_ordinary(row.text)) + 1 for row in docs.collect() if row.text]
+    sizes = sorted((min(8192, total - start) for total in totals for start in range(0, total, 8192)), reverse=True)
+    sequences = packing.pack_tokens(docs.union(docs), tokenizer, queries.SEQUENCE_COSTS).collect()
+    found = [(row.sequence_length, [b - a for a, b in pairwise([*row.offsets, row.n_tokens])]) for row in sequences]
+    assert sorted(found) == sorted(2 * naive_best_fit(sizes, queries.SEQUENCE_COSTS))
+    assert all(len(set(row.doc_ids)) == len(row.doc_ids) for row in sequences)
+
+
+def test_many_copies_of_a_row_are_spread_and_reruns_agree(spark, tokenizer):
+    rng = random.Random(2)
+    records = [(number, prose(rng, rng.randint(1, 30))) for number in range(50)] + [(99, prose(rng, 3))] * 1000
+    packed = packing.pack_tokens(documents(spark, records), tokenizer, {32: 40, 64: 70})
+    sequences, copies_by_task = packed.selectExpr("*", "spark_partition_id() AS task").collect(), defaultdict(list)
+    assert unpacked(sequences) == Counter(records)
+    for row in sequences:
+        copies_by_task[row.task] += [copy for doc_id, copy in zip(row.doc_ids, row.copies) if doc_id == 99]
+    assert sorted(sum(copies_by_task.values(), [])) == list(range(1000))
+    assert max(map(len, copies_by_task.values())) < 400
+
+    again = packing.pack_tokens(documents(spark, records[::-1]), tokenizer, {32: 40, 64: 70})
+    assert sorted(map(tuple, again.collect())) == sorted(row[:-1] for row in sequences)
+
+
 def test_no_documents(no_docs, tokenizer):
+    assert packing.pack_tokens(no_docs, tokenizer, {8: 8}).isEmpty()
     assert packing.assemble(no_docs, packing.pack(no_docs, tokenizer, {8: 8}), tokenizer).isEmpty()
