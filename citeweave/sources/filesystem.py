@@ -5,14 +5,26 @@ from collections.abc import Callable
 from contextlib import closing
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 _FIRST_READ_BYTES = 1 << 12
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    """Going to a class package by package would cost a call and a failed class search for each."""
+    return getattr(spark._jvm, name)
+
+
+def _as_texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """A Java array of paths, fetched with one call however long it is."""
+    joined = _java_class(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
 def locate(spark: SparkSession, path: str) -> tuple:
     """Hadoop's ``FileSystem`` and ``Path`` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -43,8 +55,14 @@ def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     system, location = locate(spark, folder)
     if not system.isDirectory(location):
         return []
-    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location, matching))
+    entries = system.listStatus(location, _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
+    paths = _as_texts(spark, _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries))
+    return sorted(path.rpartition("/")[2] for path in paths)
+
+
+def input_files(frame: DataFrame) -> list[str]:
+    """The URIs of the files that a frame reads. ``DataFrame.inputFiles`` would fetch them one by one."""
+    return _as_texts(frame.sparkSession, frame._jdf.inputFiles())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -85,8 +103,9 @@ def read_bytes(spark: SparkSession, path: str, limit: int, offset: int = 0) -> b
 
 def head_search(spark: SparkSession, wanted: bytes, limit: int) -> Callable[[str], bool]:
     """A test of whether about the first ``limit`` bytes of a file, decompressed, hold ``wanted``. It takes a URI."""
-    settings, path_of = spark._jsparkSession.sessionState().newHadoopConf(), spark._jvm.org.apache.hadoop.fs.Path
-    open_file = spark._jvm.org.apache.spark.io.HadoopCodecStreams.createInputStream
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    path_of = _java_class(spark, "org.apache.hadoop.fs.Path")
+    open_file = _java_class(spark, "org.apache.spark.io.HadoopCodecStreams").createInputStream
 
     def is_found(uri: str) -> bool:
         head = b""

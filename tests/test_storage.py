@@ -4,6 +4,7 @@ import os
 from itertools import groupby
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from citeweave import session
 from citeweave.queries import reports, store_writes
-from citeweave.sources import exports, keyed_table, pair_files, scratch, snapshots
+from citeweave.sources import exports, filesystem, keyed_table, pair_files, scratch, snapshots
 from tests.support import assert_rows, fetch, frame_of, rows
 
 
@@ -38,6 +39,20 @@ def test_a_write_that_stops_halfway_leaves_the_old_table(spark, tmp_path):
     assert_rows(snapshots.read_table(spark, table), [(10,), (11,)])
 
 
+def test_a_long_history_costs_no_call_per_snapshot(spark, tmp_path):
+    table = tmp_path / "papers 100% ü"
+    for number in range(1, 501):
+        (table / f"snapshot-{number:08d}").mkdir(parents=True)
+    (table / "snapshot-00000499" / "_COMMITTED").touch()
+    client = spark.sparkContext._gateway._gateway_client
+    with mock.patch.object(client, "send_command", wraps=client.send_command) as send:
+        assert snapshots.latest(spark, str(table)) == str(table / "snapshot-00000499")
+    method_calls = [call for call in send.call_args_list if call.args[0].startswith("c\n")]
+    assert 0 < len(method_calls) < 50
+    assert filesystem.list_names(spark, str(tmp_path), "papers*") == [table.name]
+    assert filesystem.list_names(spark, str(table), "other*") == []
+
+
 def test_working_tables_lie_in_the_checkpoint_folder_and_are_freed_with_their_scope(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.temporary_tables():
