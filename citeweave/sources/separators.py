@@ -6,7 +6,7 @@ blank CRLF lines separate its records. What a record says never decides where it
 """
 
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import urlsplit
+from urllib.parse import SplitResult, urlsplit
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -18,30 +18,36 @@ BLANK_CRLF_LINE = "\r\n\r\n"
 
 _HEAD_BYTES = 1 << 17
 _HEADS_AT_ONCE = 16
+_MOST_HEADS = 4096
 
 
 def files_by_separator(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
     """For each separator in use, the paths from which to read all files that have it.
 
-    The first bytes settle nearly every LF file. Only the others are scanned to their end, by many tasks.
+    The first bytes settle nearly every LF file. Only the others are scanned to their end, by many tasks. Beyond a
+    few thousand files all are, since the cluster would otherwise wait for Spark's driver to open each of them.
     """
-    files = spark.read.text(paths).inputFiles()
-    with ThreadPoolExecutor(_HEADS_AT_ONCE) as pool:
-        is_settled = pool.map(filesystem.head_search(spark, BLANK_LINE.encode(), _HEAD_BYTES), files)
-        crlf = _crlf_files(spark, [file for file, settled in zip(files, is_settled) if not settled])
+    files = filesystem.input_files(spark.read.text(paths))
+    found = _crlf_files(spark, paths if len(files) > _MOST_HEADS else _unsettled_paths(spark, files))
+    crlf = {file for file in files if urlsplit(file) in found}
     if not crlf or len(crlf) == len(files):
         return {BLANK_CRLF_LINE if crlf else BLANK_LINE: paths}
     groups = {BLANK_LINE: set(files) - crlf, BLANK_CRLF_LINE: crlf}
     return {separator: sorted(map(filesystem.exact_path, group)) for separator, group in groups.items()}
 
 
-def _crlf_files(spark: SparkSession, files: list[str]) -> set[str]:
-    """Fetches at most one row per file."""
-    if not files:
+def _unsettled_paths(spark: SparkSession, files: list[str]) -> list[str]:
+    """The files whose first bytes hold no two line feeds in a row."""
+    with ThreadPoolExecutor(_HEADS_AT_ONCE) as pool:
+        is_settled = pool.map(filesystem.head_search(spark, BLANK_LINE.encode(), _HEAD_BYTES), files)
+        return [filesystem.exact_path(file) for file, settled in zip(files, is_settled) if not settled]
+
+
+def _crlf_files(spark: SparkSession, paths: list[str]) -> set[SplitResult]:
+    """Fetches at most one row per file. URIs are parsed, because Spark spells that of a local file in two ways."""
+    if not paths:
         return set()
-    lines = spark.read.text(list(map(filesystem.exact_path, files)), lineSep="\n")
+    lines = spark.read.text(paths, lineSep="\n")
     is_crlf = F.expr(r"NOT any(value = '') AND 2 * count_if(endswith(value, '\r')) >= count(*)").alias("is_crlf")
     verdicts = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(is_crlf)
-    # Spark spells the URI of a local file in two ways.
-    found = {urlsplit(row.file) for row in verdicts.where("is_crlf").collect()}
-    return {file for file in files if urlsplit(file) in found}
+    return {urlsplit(row.file) for row in verdicts.where("is_crlf").collect()}

@@ -157,6 +157,20 @@ def test_one_glob_reads_every_file_by_its_own_separator(spark, tmp_path, monkeyp
     assert_rows(loaded, [("3", "2,4"), ("5", "6"), ("8", ""), ("9", "8"), ("10", "1")])
 
 
+def test_the_separators_of_very_many_files_are_found_by_tasks_alone(spark, tmp_path, monkeypatch):
+    for number, line_end in enumerate(["\n", "\r\n"] * 3):
+        lines = [f"#indexa{number}", "#%x", "", f"#indexb{number}", "#%y", ""]
+        (tmp_path / f"part [{number}].txt").write_bytes(line_end.join(lines).encode())
+    by_heads = separators.files_by_separator(spark, [str(tmp_path)])
+    assert list(map(len, by_heads.values())) == [3, 3]
+
+    monkeypatch.setattr(separators, "_MOST_HEADS", 5)
+    monkeypatch.delattr(separators.filesystem, "head_search")
+    assert separators.files_by_separator(spark, [str(tmp_path)]) == by_heads
+    papers = read_papers(spark, str(tmp_path), "tagged").select("id", "refs")
+    assert_rows(papers, [(f"{name}{number}", [ref]) for number in range(6) for name, ref in ["ax", "by"]])
+
+
 def test_large_files_of_both_kinds_are_split_across_tasks(spark, tmp_path):
     for name, line_end in (("crlf.txt", "\r\n"), ("lf.txt", "\n")):
         records_text = "".join(f"#index{n}" + line_end * (2 + n % 3) for n in range(200))
