@@ -20,7 +20,6 @@ from citeweave.llm.jaccard_blocks import BlockTasks, connect, connect_all
 from citeweave.llm.jaccard_screen import contested_texts, screening_key, tight_texts
 from citeweave.llm.pigeonhole import Scheme
 from citeweave.llm.rows import (
-    FREE_SHUFFLE_FILES,
     carry,
     document_key,
     fetch,
@@ -70,7 +69,7 @@ def near_duplicates(
     columns are ignored, and an empty table gives no rows.
     """
     scheme = Scheme(threshold)
-    with session.temporary_settings(docs.sparkSession, FREE_SHUFFLE_FILES):
+    with session.temporary_settings(docs.sparkSession, session.FREE_SHUFFLE_FILES):
         rows = docs.select(document_key(), _profile(width).alias("set")).select("key", "set.*")
         rows = materialize(with_salt(rows, "key").withColumn("weight", F.col("size") + _SET_OVERHEAD))
         distinct = rows.where("size > 0").groupBy("digest", "weight", "smallest_hash")

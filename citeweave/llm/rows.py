@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from citeweave import session
 from citeweave.operators.skew import HotKeys, piece_count, replicate, scatter
 
-# For jobs in which every step ends in a written table, after which its shuffle files are of no more use.
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 _SALTS_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_PIECE = 16
 # The Bloom filter of ``sift`` is a table of 64-bit words, of which it broadcasts at most this many.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citeweave import session
 from citeweave.llm.arrays import run_starts, to_lists
-from citeweave.llm.rows import FREE_SHUFFLE_FILES, balanced_join
+from citeweave.llm.rows import balanced_join
 from citeweave.llm.trie import one_edit_pairs
 from citeweave.llm.words import cut, slices, utf8
 from citeweave.sources.scratch import WorkingTable, materialize
@@ -61,7 +61,7 @@ def group_variants(counts: DataFrame, ratio: float = 10) -> DataFrame:
     """
     if ratio <= 1:
         raise ValueError(f"ratio must exceed 1, or forms could run in circles; it is {ratio}")
-    with session.temporary_settings(counts.sparkSession, FREE_SHUFFLE_FILES):
+    with session.temporary_settings(counts.sparkSession, session.FREE_SHUFFLE_FILES):
         words = materialize(counts.where("word IS NOT NULL AND n > 0").groupBy("word").agg(F.sum("n").alias("n")))
         near = one_edit_pairs(words).selectExpr("stack(2, word, other, other, word) AS (word, other)")
         # The alphabet and a word's length bound its neighbours, which lie too far apart to combine before the shuffle.

@@ -1,10 +1,13 @@
 """Vectors for papers by iterated random projection (FastRP; Chen et al., 2019)."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.network.messaging import both_ways, network
+from citeweave.network.messaging import BUSY_LINKS_PER_TASK, both_ways, network
 from citeweave.operators.graph import CitationGraph
+from citeweave.sources.scratch import WorkingTable
 
 
 def paper_embeddings(graph: CitationGraph, dimensions: int = 32, steps: int = 6, seed: int = 0) -> DataFrame:
@@ -13,25 +16,28 @@ def paper_embeddings(graph: CitationGraph, dimensions: int = 32, steps: int = 6,
     Each paper starts with a pseudo-random vector, a hash of its id, and repeatedly takes the normalised sum
     of its own and its neighbours' vectors. A paper with many links counts for less in these sums, or a
     classic would pull all papers together. Components are separate columns, so the sums combine before
-    the shuffle and no model has to fit on one machine.
+    the shuffle and no model has to fit on one machine. Every step is written and its messages are freed, on a
+    large graph in several parts, so the disk never holds more messages than those of one part.
     """
     links = both_ways(graph.undirected().materialized().edges).drop("forward")
     components = [f"x{n}" for n in range(dimensions)]
 
-    def step(vectors: DataFrame) -> DataFrame:
-        summed = neighbours.send(vectors).groupBy("id").agg(
+    def summed(messages: DataFrame) -> DataFrame:
+        return messages.groupBy("id").agg(
             F.expr("max(IF(own, weight, NULL)) AS weight"),
             *(F.expr(f"sum({x} * weight / norm) AS {x}") for x in components),
         )
-        return with_norm(summed)
 
     def with_norm(vectors: DataFrame) -> DataFrame:
         return vectors.selectExpr("*", f"sqrt({' + '.join(f'{x} * {x}' for x in components)}) AS norm")
 
     noise = [f"xxhash64({seed}, {n}, id) / pow(2, 63) AS {x}" for n, x in enumerate(components)]
-    vectors = with_norm(links.groupBy("id").count().selectExpr("id", "1 / sqrt(count) AS weight", *noise))
-    with network(links) as neighbours:
+    parts = [WorkingTable(links.groupBy("id").count())]
+    vectors = with_norm(parts[0].frame.selectExpr("id", "1 / sqrt(count) AS weight", *noise))
+    with network(links, links_per_task=BUSY_LINKS_PER_TASK) as neighbours:
         for _ in range(steps):
-            vectors = step(vectors)
-        embedding = f"array({', '.join(f'{x} / norm' for x in components)}) AS embedding"
-        return neighbours.save(vectors.selectExpr("id AS paper_id", embedding)).frame
+            earlier, parts = parts, [neighbours.save(summed(part)) for part in neighbours.send_in_parts(vectors)]
+            vectors = with_norm(reduce(DataFrame.union, (part.frame for part in parts)))
+            for part in earlier:
+                part.discard()
+    return vectors.selectExpr("id AS paper_id", f"array({', '.join(f'{x} / norm' for x in components)}) AS embedding")

@@ -1,10 +1,11 @@
 """The join that iterative graph algorithms repeat: hand each paper's state to its neighbours."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeweave import session
@@ -16,7 +17,11 @@ Step = Callable[[DataFrame], DataFrame]
 # Steps run as one job; after them the state is written, which bounds both plan size and lost work.
 STEPS_PER_SAVE = 8
 MIN_LINKS_PER_TASK = 50_000
+_LINKS_PER_TASK = 2_000_000
+# For steps that send a whole vector, or many rows, along each link.
+BUSY_LINKS_PER_TASK = 500_000
 _FIXED_LAYOUT = {
+    **session.FREE_SHUFFLE_FILES,
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.constraintPropagation.enabled": "false",
@@ -30,7 +35,9 @@ _FIXED_LAYOUT = {
 class Network:
     """Neighbour lists, cached and partitioned by sender, so that a step shuffles only its messages."""
 
+    spark: SparkSession
     lists: DataFrame
+    link_count: int
     keys: list[str]
     payload: list[str]
     pieces: Column | None
@@ -61,8 +68,14 @@ class Network:
         payload = [f"get({name}, _slot - _own_rows) AS {name}" for name in self.payload]
         return messages.selectExpr("id", *carried, *payload, "_slot < _own_rows AS own")
 
+    def send_in_parts(self, state: DataFrame) -> list[DataFrame]:
+        """The rows of ``send``, divided by receiver into parts that are each small enough for one job."""
+        parts = max(1, math.ceil(self.link_count / session.messages_per_job(self.spark)))
+        messages = self.send(state)
+        return [messages.where(f"pmod(xxhash64(id), {parts}) = {part}") for part in range(parts)]
+
     def save(self, state: DataFrame, replacing: WorkingTable | None = None) -> WorkingTable:
-        """Run the steps that lead to ``state`` and write it; then free the state that they started from."""
+        """Run the steps that lead to ``state`` and write it; then free their shuffle files and the earlier state."""
         saved = WorkingTable(state, runner=self.lists.sparkSession)
         if replacing:
             replacing.discard()
@@ -81,19 +94,23 @@ class Network:
 
 
 @contextmanager
-def network(links: DataFrame, lanes: Sequence[str] = (), crowded: HotKeys | None = None) -> Iterator[Network]:
+def network(
+    links: DataFrame, lanes: Sequence[str] = (), crowded: HotKeys | None = None, links_per_task: int = _LINKS_PER_TASK
+) -> Iterator[Network]:
     """Lay out ``links`` ``(id, to, ...)`` for many steps. They are read thrice, so pass a written table.
 
     A state row uses only the links that equal it in the ``lanes`` columns. Any further link columns arrive
     with the messages. The links of a hot sender are dealt over several tasks. Those of a ``crowded`` id, at
-    which very many state rows are expected, are copied to several tasks.
+    which very many state rows are expected, are copied to several tasks. There are enough tasks to give each at
+    most about ``links_per_task`` links.
 
     ``save`` runs the steps in a private session that keeps one partitioning for all shuffles, so that each
     step's output is already placed for the next step's join. Results must be saved before the block ends.
     """
     spark, keys = links.sparkSession, ["id", *lanes]
     payload = [name for name in links.columns if name not in (*keys, "to")]
-    partitions = session.partitions_for(spark, links.count(), MIN_LINKS_PER_TASK)
+    link_count = links.count()
+    partitions = _task_count(spark, link_count, links_per_task)
     pieces = piece_count("id", find_hot_keys(links, "id")[0], session.rows_per_piece(spark))
     placement = keys
     if pieces is not None:
@@ -113,11 +130,15 @@ def network(links: DataFrame, lanes: Sequence[str] = (), crowded: HotKeys | None
     runner = session.private_session(spark, {**_FIXED_LAYOUT, "spark.sql.shuffle.partitions": str(partitions)})
     lists = checkpoint(session.hand_over(lists, runner)).persist()
     try:
-        yield Network(lists, keys, payload, pieces, copies)
+        yield Network(spark, lists, link_count, keys, payload, pieces, copies)
     finally:
         lists.unpersist()
 
 
+def _task_count(spark: SparkSession, links: int, links_per_task: int) -> int:
+    return max(session.partitions_for(spark, links, MIN_LINKS_PER_TASK), math.ceil(links / links_per_task))
+
+
 def _link_copies(copies: Column, pieces: Column | None) -> Column:
     """Links that are already dealt over several tasks are not copied as well."""
     return copies if pieces is None else F.when(pieces > 1, 1).otherwise(copies)

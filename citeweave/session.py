@@ -10,6 +10,10 @@ LIST_LIMIT = "spark.citeweave.listLimit"
 ROWS_PER_PIECE = "spark.citeweave.rowsPerPiece"
 TABLE_BUCKETS = "spark.citeweave.tableBuckets"
 FILE_ROWS = "spark.citeweave.fileRows"
+MESSAGES_PER_JOB = "spark.citeweave.messagesPerJob"
+
+# For jobs in which every step ends in a written table, after which its shuffle files are of no more use.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def list_limit(spark: SparkSession) -> int:
@@ -32,6 +36,11 @@ def file_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(FILE_ROWS, "500000"))
 
 
+def messages_per_job(spark: SparkSession) -> int:
+    """About how many vectors an iteration sends along links before it writes its state and frees their files."""
+    return int(spark.conf.get(MESSAGES_PER_JOB, "100000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which the session starts a shuffle."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
