@@ -10,7 +10,10 @@ import pytest
 
 from citeweave import session
 from citeweave.models import embeddings
-from tests.support import graph_of
+from citeweave.network import ranking
+from citeweave.network.messaging import Network
+from tests import brute_force
+from tests.support import frame_of, graph_of, rows
 
 
 def random_edges(papers, count):
@@ -18,6 +21,20 @@ def random_edges(papers, count):
     return {tuple(rng.sample(range(papers), 2)) for _ in range(count)}
 
 
+@pytest.fixture
+def saved_rows(monkeypatch):
+    """The size of each state that an iteration writes."""
+    sizes, save = [], Network.save
+
+    def counted(*args, **options):
+        saved = save(*args, **options)
+        sizes.append(saved.frame.count())
+        return saved
+
+    monkeypatch.setattr(Network, "save", counted)
+    return sizes
+
+
 @contextmanager
 def leaving_shuffle_files_below(spark, most_bytes):
     def files():
@@ -49,3 +66,16 @@ def test_embeddings_are_the_same_in_any_number_of_parts(spark, tiny_limits):
     whole = numbers()
     with session.temporary_settings(spark, {session.MESSAGES_PER_JOB: "60"}):
         assert numbers() == pytest.approx(whole, abs=1e-12)
+
+
+def test_reading_list_rank_frees_its_messages_sooner_on_more_links(spark, saved_rows):
+    edges = random_edges(2000, 4000)
+    lists = frame_of(spark, [("a", 1), ("b", 2)], "list_name STRING, paper_id BIGINT")
+    with session.temporary_settings(spark, {session.MESSAGES_PER_JOB: "24000"}):
+        with leaving_shuffle_files_below(spark, 500_000):
+            scores = rows(ranking.reading_list_rank(graph_of(spark, edges), lists))
+    assert len(saved_rows) >= 9
+    links = brute_force.neighbours(edges)
+    truth = brute_force.walk_shares(links, {*links, 1}, {1})
+    found = {paper: score for name, paper, score in scores if name == "a"}
+    assert dict.fromkeys(truth, 0.0) | found == pytest.approx(truth, abs=1e-4)
