@@ -9,11 +9,11 @@ import numpy as np
 import pytest
 
 from citeweave import session
-from citeweave.models import embeddings
+from citeweave.models import chance, embeddings
 from citeweave.network import ranking
 from citeweave.network.messaging import Network
 from tests import brute_force
-from tests.support import frame_of, graph_of, rows
+from tests.support import assert_rows, frame_of, graph_of, rows
 
 
 def random_edges(papers, count):
@@ -21,6 +21,10 @@ def random_edges(papers, count):
     return {tuple(rng.sample(range(papers), 2)) for _ in range(count)}
 
 
+def dated(spark, years):
+    return frame_of(spark, list(years.items()), "paper_id BIGINT, pub_year INT")
+
+
 @pytest.fixture
 def saved_rows(monkeypatch):
     """The size of each state that an iteration writes."""
@@ -79,3 +83,17 @@ def test_reading_list_rank_frees_its_messages_sooner_on_more_links(spark, saved_
     truth = brute_force.walk_shares(links, {*links, 1}, {1})
     found = {paper: score for name, paper, score in scores if name == "a"}
     assert dict.fromkeys(truth, 0.0) | found == pytest.approx(truth, abs=1e-4)
+
+
+def test_rewired_copies_leave_no_shuffle_files(spark):
+    edges, papers = random_edges(1000, 4000), dated(spark, {paper: 2000 + paper % 3 for paper in range(1000)})
+    with leaving_shuffle_files_below(spark, 50 * len(edges)):
+        years = chance.closure_against_chance(graph_of(spark, edges), papers, sweeps=1)
+        assert sum(year.total_edges for year in years.collect()) == len(edges)
+    assert years.sparkSession is spark
+
+
+def test_swaps_are_refused_only_for_loops_and_repeats(spark):
+    unchanged = [(5, 6, 1), (6, 7, 1), (8, 10, 2), (9, 10, 2), (11, 12, 3), (11, 13, 3), (14, 15, 4)]
+    edges = frame_of(spark, [(1, 2, 0), (3, 4, 0), *unchanged], "src BIGINT, dst BIGINT, stratum BIGINT")
+    assert_rows(chance.rewire(edges, sweeps=1), [(1, 4, 0), (3, 2, 0), *unchanged])
