@@ -1,16 +1,17 @@
 """Closure beyond triplets: citations that a longer chain of citations implies."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.network.lineage import longest_chains
-from citeweave.network.messaging import Network, both_ways, network
+from citeweave.network.messaging import BUSY_LINKS_PER_TASK, Network, both_ways, network
 from citeweave.operators.closure import flag_edges
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.skew import fan_out_join, lookup_join
 from citeweave.sources.scratch import WorkingTable, materialize, temporary_tables
 
-_STEPS_PER_PRUNING = 4
 # Three measures of a paper that all fall along every edge: its year, the longest chain from it, and the negated
 # longest chain to it.
 _LEVELS = ("year", "depth", "rise")
@@ -75,7 +76,7 @@ def transitive_reduction(graph: CitationGraph, papers: DataFrame) -> DataFrame:
 
     Removing an implied edge never changes what reaches what. Closed edges, most of the implied ones, go first.
     Then each paper searches for its remaining references. It visits no paper twice, and none that lies below
-    all of them in year or in chain depth. Only the searches that are still running are kept.
+    all the unfound ones in year or in chain depth. It remembers only the papers that it could still reach again.
 
     A search stops at a paper with a long reference list, since copying that list to all who reach it would be
     quadratic. Such a *landmark* does one complete search, in which the others look up the papers that they cite.
@@ -85,23 +86,22 @@ def transitive_reduction(graph: CitationGraph, papers: DataFrame) -> DataFrame:
     graph = CitationGraph(flag_edges(graph).where("NOT is_closed"), distinct=True).materialized()
     edges = materialize(_with_levels(graph, papers))
 
-    kept = WorkingTable(edges.select("src", "dst", *_LEVELS))
-    starts = edges.withColumnRenamed("dst", "id").selectExpr("*", "false AS is_indirect", "true AS is_new")
-    reached = WorkingTable(starts)
-    carried = (f"{name} AS next_{name}" for name in (*_LEVELS, "at_landmark"))
-    links = edges.selectExpr("src AS id", "dst AS to", *carried)
-    with network(links, crowded=crowded) as references:
-        while not reached.frame.where("is_new").isEmpty():
-            state = _with_floors(graph, reached.frame, kept.frame)
-            for _ in range(_STEPS_PER_PRUNING):
-                state = _search_step(references, state)
-            reached = references.save(state.select(*reached.frame.columns), replacing=reached)
-            implied = reached.frame.where("is_indirect").selectExpr("src", "id AS dst")
-            kept = kept.replaced_by(kept.frame.join(implied, ["src", "dst"], "left_anti"))
-    backbone = kept.frame.select("src", "dst")
-    if graph.long_lists is None:
-        return backbone
-    return backbone.join(_implied_via_landmarks(graph, reached.frame), ["src", "dst"], "left_anti")
+    visits = edges.selectExpr("src", "dst AS id", "from_landmark", "at_landmark", *_LEVELS)
+    visits = visits.selectExpr("*", "true AS is_wanted", "true AS is_new", "false AS is_indirect")
+    links = edges.selectExpr("src AS id", "dst AS to", "at_landmark", *_LEVELS)
+    saved, notes = None, []
+    with network(links, crowded=crowded, links_per_task=BUSY_LINKS_PER_TASK) as references:
+        while saved is None or not saved.frame.where("goes_on").isEmpty():
+            saved = references.save(_merge_visits(visits), replacing=saved)
+            noted = saved.frame.where("is_noted").select("src", "id", "from_landmark", "at_landmark", "is_implied")
+            notes.append(materialize(noted))
+            visits = _next_visits(references, saved.frame)
+    saved.discard()
+    reached = reduce(DataFrame.union, notes)
+    implied = reached.where("is_implied").selectExpr("src", "id AS dst")
+    if graph.long_lists is not None:
+        implied = implied.union(_implied_via_landmarks(graph, reached).select("src", "dst"))
+    return edges.select("src", "dst").join(implied, ["src", "dst"], "left_anti")
 
 
 def _with_levels(graph: CitationGraph, papers: DataFrame) -> DataFrame:
@@ -121,27 +121,44 @@ def _with_levels(graph: CitationGraph, papers: DataFrame) -> DataFrame:
     )
 
 
-def _compared_with_floors(comparison: str, prefix: str = "") -> str:
-    return " AND ".join(f"{prefix}{level} {comparison} floor_{level}" for level in _LEVELS)
+def _levels_are(comparison: str, bound: str) -> str:
+    return " AND ".join(f"{level} {comparison} {bound}_{level}" for level in _LEVELS)
 
 
-def _with_floors(graph: CitationGraph, reached: DataFrame, kept: DataFrame) -> DataFrame:
-    """Add each running search's lowest levels among the references not found yet, and drop the rows below them."""
-    floors = kept.groupBy("src").agg(*(F.min(level).alias(f"floor_{level}") for level in _LEVELS))
-    running = floors.join(reached.where("is_new").select("src").distinct(), "src")
-    state = lookup_join(reached, running, "src", "left", hot=graph.hot["src"])
-    return state.where(f"from_landmark OR at_landmark OR {_compared_with_floors('>=')}")
+def _merge_visits(visits: DataFrame) -> DataFrame:
+    """One row per search ``src`` and paper ``id`` that still matters, in a single shuffle.
 
-
-def _search_step(references: Network, state: DataFrame) -> DataFrame:
-    goes_on = f"is_new AND (from_landmark OR NOT at_landmark AND {_compared_with_floors('>')})"
-    arrivals = references.send(state, goes_on).where(f"own OR from_landmark OR {_compared_with_floors('>=', 'next_')}")
-    return arrivals.groupBy("src", "id").agg(
-        *(F.max(name).alias(name) for name in ("from_landmark", *(f"floor_{level}" for level in _LEVELS))),
-        *(F.expr(f"max(IF(own, {name}, next_{name})) AS {name}") for name in (*_LEVELS, "at_landmark")),
-        F.expr("max(is_indirect OR NOT own) AS is_indirect"),
-        F.expr("NOT max(own) AS is_new"),
+    A search's *floors* are the lowest levels among the references that it has not found, and its *ceilings* the
+    highest among the papers from which it ``goes_on``. Only what lies between them ``stays``. Implied edges and
+    new rows from or at a landmark are marked ``is_noted``.
+    """
+    # The complete search of a landmark has no floors, so its rows need not meet in one task.
+    placed = visits.withColumn("part", F.expr("IF(from_landmark, id, src)")).repartition("src", "part")
+    merged = placed.groupBy("src", "part", "id").agg(
+        *(F.max(name).alias(name) for name in ("from_landmark", "at_landmark", *_LEVELS)),
+        F.expr("any(is_wanted) AND any(is_indirect) AS is_implied"),
+        F.expr("any(is_wanted) AND NOT any(is_indirect) AS is_wanted"),
+        F.expr("every(is_new) AS is_new"),
     )
+    search = Window.partitionBy("src", "part")
+    floors = {f"floor_{level}": F.expr(f"min(IF(is_wanted, {level}, NULL))").over(search) for level in _LEVELS}
+    ceilings = {f"ceiling_{level}": F.expr(f"max(IF(goes_on, {level}, NULL))").over(search) for level in _LEVELS}
+    goes_on = F.expr(f"is_new AND (from_landmark OR NOT at_landmark AND {_levels_are('>', 'floor')})")
+    marked = merged.withColumns(floors).withColumn("goes_on", goes_on).withColumns(ceilings).selectExpr(
+        "*",
+        f"from_landmark OR {_levels_are('>=', 'floor')} AND {_levels_are('<', 'ceiling')} AS stays",
+        "is_implied OR is_new AND (from_landmark OR at_landmark) AS is_noted",
+    )
+    return marked.where("goes_on OR stays OR is_noted").drop("part", "is_new", *ceilings)
+
+
+def _next_visits(references: Network, state: DataFrame) -> DataFrame:
+    """The rows that stay, and the papers one step further that are not below the floors."""
+    frontier = state.where("goes_on").select("src", "id", "from_landmark", *(f"floor_{level}" for level in _LEVELS))
+    arrivals = references.send(frontier, keep=False).where(f"from_landmark OR {_levels_are('>=', 'floor')}")
+    columns = ("src", "id", "from_landmark", "at_landmark", *_LEVELS)
+    staying = state.where("stays").selectExpr(*columns, "is_wanted", "false AS is_new", "false AS is_indirect")
+    return staying.union(arrivals.selectExpr(*columns, "false AS is_wanted", "true AS is_new", "true AS is_indirect"))
 
 
 def _implied_via_landmarks(graph: CitationGraph, reached: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from citeweave import session
 from citeweave.models import chance, embeddings
-from citeweave.network import ranking
+from citeweave.network import ranking, shortcuts
 from citeweave.network.messaging import Network
 from tests import brute_force
 from tests.support import assert_rows, frame_of, graph_of, rows
@@ -97,3 +97,12 @@ def test_swaps_are_refused_only_for_loops_and_repeats(spark):
     unchanged = [(5, 6, 1), (6, 7, 1), (8, 10, 2), (9, 10, 2), (11, 12, 3), (11, 13, 3), (14, 15, 4)]
     edges = frame_of(spark, [(1, 2, 0), (3, 4, 0), *unchanged], "src BIGINT, dst BIGINT, stratum BIGINT")
     assert_rows(chance.rewire(edges, sweeps=1), [(1, 4, 0), (3, 2, 0), *unchanged])
+
+
+def test_a_search_ends_as_soon_as_its_last_reference_is_found(spark, saved_rows):
+    citers, middle = range(100, 150), range(200, 300)
+    backbone = [*((n, 1) for n in citers), (1, 2), (2, 3), *((3, n) for n in middle), *((n, 0) for n in middle)]
+    years = {0: 1950, 1: 2003, 2: 2002, 3: 2001} | dict.fromkeys(citers, 2004) | dict.fromkeys(middle, 2000)
+    graph = graph_of(spark, [*backbone, (2, 0), *((n, 0) for n in citers)])
+    assert_rows(shortcuts.transitive_reduction(graph, dated(spark, years)), backbone)
+    assert max(saved_rows) < 2 * len(backbone)
