@@ -5,8 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeweave import session
 from citeweave.network.lineage import longest_chains
 from citeweave.network.messaging import BUSY_LINKS_PER_TASK, Network, both_ways, network
+from citeweave.network.walk_lists import UNDECIDED, listed_detours
 from citeweave.operators.closure import flag_edges
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.skew import fan_out_join, lookup_join
@@ -20,14 +22,37 @@ _LEVELS = ("year", "depth", "rise")
 def shortest_detours(graph: CitationGraph, longest: int = 4) -> DataFrame:
     """``(src, dst, detour_length)``: the shortest other way from ``src`` to ``dst``, if of at most ``longest`` edges.
 
-    Self-citations are ignored. Each length is tried only for the edges that the shorter ones left open, and
-    only walks that start and end at such an edge are followed.
+    Self-citations are ignored. Most papers look their references up among the ends of short walks. Those near a
+    long list, whose walks are too many to list, search the part of the graph that they reach.
     """
     if not 2 <= longest <= 4:
         raise ValueError(f"longest must be 2, 3 or 4, not {longest}.")
-    graph = graph.without_self_citations().materialized()
-    degrees = materialize(graph.degrees())
-    lengths = WorkingTable(flag_edges(graph).selectExpr("src", "dst", "IF(is_closed, 2, NULL) AS detour_length"))
+    spark, graph = graph.spark, graph.without_self_citations().in_small_tasks(rows_per_edge=8)
+    lengths = materialize(listed_detours(graph, longest))
+    is_undecided = F.col("detour_length").eqNullSafe(UNDECIDED)
+    sources = materialize(lengths.where(is_undecided).selectExpr("src AS id").distinct())
+    if not sources.isEmpty():
+        searched = _searched_detours(_within_reach(graph, sources, longest), sources, longest)
+        lengths = lengths.where(~is_undecided).union(searched)
+    return session.hand_over(lengths, spark)
+
+
+def _within_reach(graph: CitationGraph, sources: DataFrame, steps: int) -> CitationGraph:
+    """The edges on walks of at most so many ``steps`` from the ``sources``."""
+    edges = graph.join_at("src", graph.edges, sources, "left_semi")
+    for _ in range(steps - 1):
+        edges = graph.join_at("src", graph.edges, sources.union(edges.select("dst")).distinct(), "left_semi")
+    return CitationGraph(edges, distinct=True).materialized()
+
+
+def _searched_detours(graph: CitationGraph, sources: DataFrame, longest: int) -> DataFrame:
+    """``(src, dst, detour_length)`` for the edges that leave the distinct ``sources``.
+
+    Each length is tried only for the edges that the shorter ones left open, and only walks that start and end at
+    such an edge are followed.
+    """
+    degrees, flagged = materialize(graph.degrees()), flag_edges(graph, sources)
+    lengths = WorkingTable(flagged.selectExpr("src", "dst", "IF(is_closed, 2, NULL) AS detour_length"))
     for length in range(3, longest + 1):
         with temporary_tables() as to_free:
             walks = _walks(graph, degrees, lengths.frame.where("detour_length IS NULL"), length)

@@ -12,6 +12,7 @@ from citeweave import session
 from citeweave.models import chance, embeddings
 from citeweave.network import ranking, shortcuts
 from citeweave.network.messaging import Network
+from citeweave.sources.scratch import WorkingTable
 from tests import brute_force
 from tests.support import assert_rows, frame_of, graph_of, rows
 
@@ -39,6 +40,19 @@ def saved_rows(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The columns and the size of each working table."""
+    tables, write = [], WorkingTable.__init__
+
+    def counted(table, *args, **options):
+        write(table, *args, **options)
+        tables.append((table.frame.columns, table.frame.count()))
+
+    monkeypatch.setattr(WorkingTable, "__init__", counted)
+    return tables
+
+
 @contextmanager
 def leaving_shuffle_files_below(spark, most_bytes):
     def files():
@@ -106,3 +120,14 @@ def test_a_search_ends_as_soon_as_its_last_reference_is_found(spark, saved_rows)
     graph = graph_of(spark, [*backbone, (2, 0), *((n, 0) for n in citers)])
     assert_rows(shortcuts.transitive_reduction(graph, dated(spark, years)), backbone)
     assert max(saved_rows) < 2 * len(backbone)
+
+
+@pytest.mark.parametrize("longest", [2, 3, 4])
+def test_detours_among_circles_are_found_without_writing_walks(spark, written, longest):
+    edges = random_edges(60, 150)
+    edges |= brute_force.reverse(sorted(edges)[::4])
+    expected = [
+        (a, c, brute_force.distances(brute_force.successors(edges - {(a, c)}), a, longest).get(c)) for a, c in edges
+    ]
+    assert_rows(shortcuts.shortest_detours(graph_of(spark, edges), longest), expected)
+    assert max(size for _, size in written) == len(edges)
