@@ -46,10 +46,10 @@ def weak_components(graph: CitationGraph, papers: DataFrame) -> DataFrame:
 def citation_cycles(graph: CitationGraph) -> DataFrame:
     """``(paper_id, component_id, component_size)`` for the strongly connected groups of two or more papers.
 
-    Papers without a citer or a reference are trimmed. Each other paper learns the winning label among all that
-    reach it and among all that it reaches. Where the two are the same, the paper shares a circle with that
-    label, and its group leaves the graph. Papers that differ in either label cannot share a circle, so the
-    edges between them go too, and the search repeats on the small pieces that are left.
+    Papers without a citer or a reference are trimmed until there are none. Each other paper learns the winning
+    label among all that reach it and among all that it reaches. Where the two are the same, the paper shares a
+    circle with that label, and its group leaves the graph. Papers that differ in either label cannot share a
+    circle, so the edges between them go too, and the search repeats on the small pieces that are left.
     """
     graph = _without_dead_ends(graph.without_self_citations().materialized()).materialized()
     found = [graph.edges.limit(0)]
@@ -57,7 +57,9 @@ def citation_cycles(graph: CitationGraph) -> DataFrame:
         links = both_ways(graph.edges)
         with network(links, lanes=["forward"]) as neighbours:
             start = _own_labels(links.select("id", "forward"))
-            labels = neighbours.settle(start, partial(_spread_labels, neighbours, len(found)), "changed")
+            step, rank = partial(_spread_labels, neighbours, len(found)), partial(_rank, len(found), start)
+            wins = f"{rank('label')} < {rank('known_label')}"
+            labels = neighbours.spread(start, neighbours.keys, step, "changed", wins)
         colours = labels.groupBy("id").agg(
             F.expr("max(IF(forward, label, NULL)) AS above"), F.expr("max(IF(forward, NULL, label)) AS below")
         )
@@ -70,7 +72,20 @@ def citation_cycles(graph: CitationGraph) -> DataFrame:
 
 
 def _without_dead_ends(graph: CitationGraph) -> CitationGraph:
-    inner = graph.degrees().where("in_degree > 0 AND out_degree > 0").select("id")
+    """What lies on or between circles. A dead end tells its neighbours once that it leaves, and is then dropped."""
+    if graph.edges.isEmpty():
+        return graph
+    leaves = "(in_degree = 0 OR out_degree = 0)"
+    counters = [
+        F.expr(f"max(IF(own AND NOT {leaves}, {degree}, NULL)) - count_if(NOT own AND {direction}) AS {degree}")
+        for degree, direction in (("in_degree", "forward"), ("out_degree", "NOT forward"))
+    ]
+
+    def step(degrees: DataFrame) -> DataFrame:
+        return neighbours.send(degrees, leaves).groupBy("id").agg(*counters).where("in_degree IS NOT NULL")
+
+    with network(both_ways(graph.edges)) as neighbours:
+        inner = neighbours.settle(graph.degrees(), step, leaves).select("id")
     return CitationGraph(graph.with_both_ends(graph.edges, inner, "left_semi"), distinct=True)
 
 
@@ -78,11 +93,14 @@ def _own_labels(senders: DataFrame) -> DataFrame:
     return senders.distinct().selectExpr("*", "id AS label", "true AS changed")
 
 
-def _spread_labels(links: Network, seed: int, labels: DataFrame) -> DataFrame:
+def _rank(seed: int, labels: DataFrame, column: str) -> str:
     # The hash is one-to-one on integers. Other ids need themselves as a tie-breaker.
-    rank = f"xxhash64({seed}, label)"
-    if not isinstance(labels.schema["label"].dataType, IntegralType):
-        rank = f"struct({rank}, label)"
+    rank = f"xxhash64({seed}, {column})"
+    return rank if isinstance(labels.schema["label"].dataType, IntegralType) else f"struct({rank} AS hash, {column} AS id)"
+
+
+def _spread_labels(links: Network, seed: int, labels: DataFrame) -> DataFrame:
+    rank = _rank(seed, labels, "label")
     merged = links.send(labels, "changed").groupBy(*links.keys).agg(
         F.expr(f"min_by(label, {rank}) AS label"), F.expr("max(IF(own, label, NULL)) AS earlier")
     )

@@ -102,6 +102,29 @@ class Network:
             if state.where(unsettled).isEmpty():
                 return state
 
+    def spread(self, state: DataFrame, keys: Sequence[str], step: Step, flag: str, wins: str = "false") -> DataFrame:
+        """``settle`` for states of which most rows rest: a step shuffles only those changed since the last save.
+
+        The boolean column ``flag`` marks the rows that have yet to send. What ``step`` gives for ``keys`` that are
+        already in the state replaces their row only if it ``wins`` against that row's columns ``known_<name>``.
+        """
+        values = [name for name in state.columns if name not in (*keys, flag)]
+        saved = self.save(state)
+        while not (moving := saved.frame.where(flag)).isEmpty():
+            known = saved.frame.selectExpr(*keys, "true AS is_known", *(f"{name} AS known_{name}" for name in values))
+            known = session.hand_over(known, self.lists.sparkSession).repartition(*keys).sortWithinPartitions(*keys)
+            known.persist()
+            try:
+                for _ in range(STEPS_PER_SAVE):
+                    compared = step(moving).join(known, list(keys), "left")
+                    moving = compared.where(f"is_known IS NULL OR {wins}").select(*state.columns)
+                latest = (f"IF({flag} IS NULL, known_{name}, {name}) AS {name}" for name in values)
+                merged = moving.join(known, list(keys), "full").selectExpr(*keys, *latest, f"{flag} IS TRUE AS {flag}")
+                saved = self.save(merged, replacing=saved)
+            finally:
+                known.unpersist()
+        return saved.frame
+
 
 @contextmanager
 def network(

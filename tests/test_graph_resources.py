@@ -3,14 +3,15 @@
 import random
 import time
 from contextlib import contextmanager, suppress
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from citeweave import session
+from citeweave import CitationGraph, session
 from citeweave.models import chance, embeddings
-from citeweave.network import ranking, shortcuts
+from citeweave.network import components, ranking, shortcuts
 from citeweave.network.messaging import Network
 from citeweave.sources.scratch import WorkingTable
 from tests import brute_force
@@ -131,3 +132,11 @@ def test_detours_among_circles_are_found_without_writing_walks(spark, written, l
     ]
     assert_rows(shortcuts.shortest_detours(graph_of(spark, edges), longest), expected)
     assert max(size for _, size in written) == len(edges)
+
+
+@pytest.mark.parametrize(("id_type", "name"), [("BIGINT", int), ("STRING", str)])
+def test_only_papers_between_circles_get_labels(spark, written, id_type, name):
+    edges = [(name(src), name(dst)) for src, dst in (*pairwise(range(12)), (6, 4))]
+    found = components.citation_cycles(CitationGraph(frame_of(spark, edges, f"src {id_type}, dst {id_type}")))
+    assert_rows(found, [(name(paper), name(4), 3) for paper in (4, 5, 6)])
+    assert max(size for columns, size in written if "label" in columns) == 2 * 3
