@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from citeweave import session
 from citeweave.network.components import follow_labels, name_groups
-from citeweave.network.messaging import MIN_LINKS_PER_TASK, both_ways
+from citeweave.network.messaging import Network, both_ways, network
 from citeweave.operators.graph import CitationGraph
-from citeweave.operators.skew import lookup_join
+from citeweave.operators.skew import lookup_join, piece_count, replicate, scatter
 from citeweave.sources.scratch import materialize
 
 _SWEEPS_PER_LEVEL = 4
@@ -15,31 +15,49 @@ _NO_GAIN = 1e-12
 
 
 class _Level:
-    """A weighted graph whose nodes are communities. Links go both ways; a loop holds the weight inside."""
+    """A weighted graph whose nodes are communities. Links go both ways; a loop holds the weight inside.
 
-    def __init__(self, links: DataFrame, total_weight: int):
-        partitions = session.partitions_for(links.sparkSession, total_weight, MIN_LINKS_PER_TASK)
-        # With a node's links side by side, the sweeps can add them up before shuffling.
-        links = materialize(links.repartitionByRange(partitions, "src", "dst"))
-        self.links, self.total_weight = links, total_weight
+    ``links`` is a written table. Methods that take ``neighbours`` expect the same links laid out as a network.
+    """
+
+    def __init__(self, links: DataFrame, degrees: DataFrame, total_weight: int):
+        self.links, self.degrees, self.total_weight = links, materialize(degrees), total_weight
         self.graph = CitationGraph(links, distinct=True)
-        self.degrees = links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("degree"))
         self.gains = self.graph.with_both_ends(links, self.degrees, "inner").selectExpr(
             "*", f"IF(src = dst, 0, greatest(0, weight - double(src_degree) * dst_degree / {total_weight})) AS gain"
         )
-        nodes = self.gains.groupBy("src").agg(
-            F.expr(f"sum(IF(src = dst, weight, 0)) - pow(max(src_degree), 2) / {total_weight} AS inside"),
+        # The join leaves the links of a dst side by side, so they add up before the shuffle.
+        nodes = self.gains.groupBy("dst").agg(
+            F.expr(f"sum(IF(src = dst, weight, 0)) - pow(max(dst_degree), 2) / {total_weight} AS inside"),
             F.max("gain").alias("gain"),
         )
         inside, gain = nodes.agg(F.sum("inside"), F.sum("gain")).first()
         self.modularity = inside / total_weight
         self.possible_gain = 2 * gain / total_weight
 
-    def contracted(self, labels: DataFrame) -> "_Level":
+    def contracted(self, neighbours: Network, labels: DataFrame) -> "_Level":
         """The next level, with one node per label."""
-        ends = self.graph.with_both_ends(self.links, labels, "inner")
-        merged = ends.groupBy(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
-        return _Level(merged.agg(F.sum("weight").alias("weight")), self.total_weight)
+        sent = neighbours.send(labels, keep=False).selectExpr("label AS src", "id AS dst", "weight")
+        ends = self._summed_at("dst", sent, labels)
+        links = ends.groupBy("src", F.col("label").alias("dst")).agg(F.sum("weight").alias("weight"))
+        degrees = labels.join(self.degrees, "id").groupBy("label").agg(F.sum("degree")).toDF("id", "degree")
+        return _Level(neighbours.save(links).frame, degrees, self.total_weight)
+
+    def _summed_at(self, end: str, ties: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Add up the ``weight`` of equal ``ties`` and join the ``nodes`` at their ``end``, in one shuffle.
+
+        Only the ties of hot nodes are worth adding up beforehand. They are then dealt over several tasks.
+        """
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*rows.drop("weight").columns).agg(F.sum("weight").alias("weight"))
+
+        nodes, keys = nodes.withColumnRenamed("id", end), [end]
+        pieces = piece_count(end, self.graph.hot[end], session.rows_per_piece(self.graph.spark))
+        if pieces is not None:
+            ties = ties.where(pieces == 1).unionByName(summed(ties.where(pieces > 1)))
+            ties, nodes, keys = scatter(ties, pieces, "piece"), replicate(nodes, pieces, "piece"), [end, "piece"]
+        return summed(ties.repartition(*keys)).join(nodes, keys).drop("piece")
 
     def pair_up(self) -> DataFrame:
         """``(id, label)`` that merges the nodes that are each other's best choice, as the best pair of all is.
@@ -51,25 +69,26 @@ class _Level:
         mutual = choices.join(choices.toDF("dst", "src"), ["src", "dst"]).toDF("id", "partner")
         return materialize(self.degrees.join(mutual, "id", "left").selectExpr("id", "least(id, partner) AS label"))
 
-    def regroup(self, seed: int) -> DataFrame:
+    def regroup(self, neighbours: Network, seed: int) -> DataFrame:
         """``(id, label)`` after a few sweeps in which all nodes may change their community at once."""
         members = self.degrees.selectExpr("id", "degree", "id AS label", "degree AS volume")
         for sweep in range(_SWEEPS_PER_LEVEL):
             if sweep:
                 volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-                members = lookup_join(members, volumes, "label").select("id", "degree", "label", "volume")
+                members = neighbours.save(lookup_join(members, volumes, "label")).frame
             # Moves go only to heavier communities, or by lot between equal ones, so none can swap places.
             is_upward = f"struct(best_volume, xxhash64({seed}, best_label)) > struct(volume, xxhash64({seed}, label))"
-            options = self._best_communities(members)
-            members = materialize(options.selectExpr("id", "degree", f"IF({is_upward}, best_label, label) AS label"))
+            options = self._best_communities(neighbours, members)
+            moved = options.selectExpr("id", "degree", f"IF({is_upward}, best_label, label) AS label")
+            members = neighbours.save(moved).frame
         return members.select("id", "label")
 
-    def _best_communities(self, members: DataFrame) -> DataFrame:
+    def _best_communities(self, neighbours: Network, members: DataFrame) -> DataFrame:
         """``members`` with the ``best_label`` and ``best_volume`` of the community that suits each most."""
-        neighbours = self.graph.join_at("dst", self.links.where("src != dst"), members.drop("degree"))
-        ties = neighbours.groupBy("src", "label", "volume").agg(F.sum("weight"))
-        staying = members.selectExpr("id", "label", "volume", "0L")
-        options = self.graph.join_at("src", ties.union(staying).toDF("src", "dst", "dst_volume", "weight"), members)
+        sent = neighbours.send(members.selectExpr("id", "id AS sender", "label", "volume"))
+        # A node's own row, without weight, is its option to stay.
+        ties = sent.where("own OR id != sender").selectExpr("id", "label", "volume", "IF(own, 0, weight)")
+        options = self._summed_at("src", ties.toDF("src", "dst", "dst_volume", "weight"), members)
         gain = f"weight - degree / {self.total_weight} * (dst_volume - IF(dst = label, degree, 0))"
         # On a tie a node stays where it is, or else chooses by lot.
         preference = f"{gain} + 1e-9 * IF(dst = label, 2, xxhash64(src, dst) / pow(2, 63))"
@@ -90,13 +109,14 @@ def research_communities(graph: CitationGraph, min_gain: float = 0.1) -> DataFra
     links = both_ways(graph.undirected().materialized().edges).selectExpr("id AS src", "to AS dst", "1L AS weight")
     levels = []
     if total_weight := links.count():
-        level = _Level(links, total_weight)
+        level = _Level(materialize(links), links.groupBy("src").count().toDF("id", "degree"), total_weight)
         while level.possible_gain > max(min_gain * level.modularity, _NO_GAIN):
-            labels = level.regroup(seed=len(levels))
-            coarser = level.contracted(labels)
-            if coarser.modularity <= level.modularity + _NO_GAIN:
-                labels = level.pair_up()
-                coarser = level.contracted(labels)
+            with network(level.links.toDF("id", "to", "weight")) as neighbours:
+                labels = level.regroup(neighbours, seed=len(levels))
+                coarser = level.contracted(neighbours, labels)
+                if coarser.modularity <= level.modularity + _NO_GAIN:
+                    labels = level.pair_up()
+                    coarser = level.contracted(neighbours, labels)
             level = coarser
             levels.append(labels)
     singletons = links.selectExpr("src AS id", "src AS label").distinct()

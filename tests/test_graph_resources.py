@@ -11,7 +11,7 @@ import pytest
 
 from citeweave import CitationGraph, session
 from citeweave.models import chance, embeddings
-from citeweave.network import components, ranking, shortcuts
+from citeweave.network import communities, components, ranking, shortcuts
 from citeweave.network.messaging import Network
 from citeweave.sources.scratch import WorkingTable
 from tests import brute_force
@@ -140,3 +140,16 @@ def test_only_papers_between_circles_get_labels(spark, written, id_type, name):
     found = components.citation_cycles(CitationGraph(frame_of(spark, edges, f"src {id_type}, dst {id_type}")))
     assert_rows(found, [(name(paper), name(4), 3) for paper in (4, 5, 6)])
     assert max(size for columns, size in written if "label" in columns) == 2 * 3
+
+
+def test_community_sweeps_do_not_shuffle_the_links(spark, monkeypatch):
+    joins, join_at = [], CitationGraph.join_at
+
+    def counted(graph, end, edges, *args):
+        joins.append(end)
+        return join_at(graph, end, edges, *args)
+
+    monkeypatch.setattr(CitationGraph, "join_at", counted)
+    found = communities.research_communities(graph_of(spark, "1>2 3>4"))
+    assert_rows(found, [(1, 1, 2), (2, 1, 2), (3, 3, 2), (4, 3, 2)])
+    assert joins == ["src", "dst"] * 2
