@@ -26,7 +26,7 @@ def reading_list_influence(graph: CitationGraph, reading_lists: DataFrame) -> Da
 
     with network(graph.materialized().edges.toDF("to", "id")) as citers:
         start = seeds.selectExpr("*", "0 AS hops", "id AS nearest_id", "true AS is_new")
-        reached = citers.settle(start, step, "is_new")
+        reached = citers.spread(start, ["list_name", "id"], step, "is_new")
     return reached.selectExpr("list_name", "id AS paper_id", "hops", "nearest_id")
 
 

@@ -169,7 +169,12 @@ def network(
 
 
 def _task_count(spark: SparkSession, links: int, links_per_task: int) -> int:
-    return max(session.partitions_for(spark, links, MIN_LINKS_PER_TASK), math.ceil(links / links_per_task))
+    """Whole waves of one task per core, as few as ``links_per_task`` allows.
+
+    Every task of every step reports to the driver and writes a block for every other task, however few rows move.
+    """
+    wave = min(session.partitions_for(spark, links, MIN_LINKS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return wave * max(1, math.ceil(links / (wave * links_per_task)))
 
 
 def _link_copies(copies: Column, pieces: Column | None) -> Column:

@@ -11,12 +11,14 @@ import pytest
 
 from citeweave import CitationGraph, session
 from citeweave.models import chance, embeddings
-from citeweave.network import communities, components, ranking, shortcuts
+from citeweave.network import communities, components, lineage, messaging, ranking, shortcuts
 from citeweave.network.messaging import Network
 from citeweave.sources.scratch import WorkingTable
 from tests import brute_force
 from tests.support import assert_rows, frame_of, graph_of, rows
 
+STAR = [(paper, 0) for paper in range(1, 200)]
+
 
 def random_edges(papers, count):
     rng = random.Random(0)
@@ -54,6 +56,21 @@ def written(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def one_task_per_core(spark, monkeypatch):
+    """Fails an iteration whose steps take more tasks than there are cores, although the session would allow them."""
+    cores, save = spark.sparkContext.defaultParallelism, Network.save
+
+    def checked(links, *args, **options):
+        assert links.lists.rdd.getNumPartitions() <= cores
+        return save(links, *args, **options)
+
+    monkeypatch.setattr(Network, "save", checked)
+    monkeypatch.setattr(messaging, "MIN_LINKS_PER_TASK", 1)
+    with session.temporary_settings(spark, {"spark.sql.shuffle.partitions": str(4 * cores)}):
+        yield
+
+
 @contextmanager
 def leaving_shuffle_files_below(spark, most_bytes):
     def files():
@@ -153,3 +170,16 @@ def test_community_sweeps_do_not_shuffle_the_links(spark, monkeypatch):
     found = communities.research_communities(graph_of(spark, "1>2 3>4"))
     assert_rows(found, [(1, 1, 2), (2, 1, 2), (3, 3, 2), (4, 3, 2)])
     assert joins == ["src", "dst"] * 2
+
+
+def test_tasks_are_added_only_when_the_links_call_for_them(spark):
+    with messaging.network(spark.range(30).selectExpr("id + 1 AS id", "id AS to"), links_per_task=3) as chain:
+        assert chain.lists.rdd.getNumPartitions() == 10
+
+
+def test_influence_around_a_circle_takes_few_tasks(spark, one_task_per_core):
+    lists = frame_of(spark, [("a", 0)], "list_name STRING, paper_id BIGINT")
+    edges = [*STAR, *pairwise([0, *range(210, 198, -1)])]
+    hops = brute_force.distances(brute_force.successors(brute_force.reverse(edges)), 0)
+    found = lineage.reading_list_influence(graph_of(spark, edges), lists)
+    assert_rows(found, [("a", paper, distance, 0) for paper, distance in hops.items()])
