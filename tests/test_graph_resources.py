@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from citeweave import CitationGraph, session
+from citeweave.estimates import reach
 from citeweave.models import chance, embeddings
 from citeweave.network import communities, components, lineage, messaging, ranking, shortcuts
 from citeweave.network.messaging import Network
@@ -183,3 +184,9 @@ def test_influence_around_a_circle_takes_few_tasks(spark, one_task_per_core):
     hops = brute_force.distances(brute_force.successors(brute_force.reverse(edges)), 0)
     found = lineage.reading_list_influence(graph_of(spark, edges), lists)
     assert_rows(found, [("a", paper, distance, 0) for paper, distance in hops.items()])
+
+
+def test_the_hop_plot_writes_only_its_first_sketches(spark, written):
+    plot = reach.approx_hop_plot(graph_of(spark, pairwise(range(10))))
+    assert_rows(plot, [(hops, sum(range(10 - hops, 10))) for hops in range(1, 7)])
+    assert sum("sketch" in columns for columns, _ in written) == 1
