@@ -1,14 +1,15 @@
 """Models of citations that are yet to be made. Self-citations are ignored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeweave import session
 from citeweave.functions.catalog import PLAUSIBLE_YEARS
 from citeweave.models.fitting import forest_predictions, logistic_coefficients
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.ordering import join_slot_ranges, number_rows, top_per_group
 from citeweave.operators.routes import uncited_candidates
-from citeweave.operators.skew import lookup_join
+from citeweave.operators.skew import HotKeys, lookup_join, piece_count, scatter
 from citeweave.sources.scratch import materialize
 
 _LINK_FEATURES = {"log_routes": "ln(1 + path_count)", "log_citers": "ln(citers)"}
@@ -25,24 +26,39 @@ def predict_citations(graph: CitationGraph, count: int = 10, examples_per_featur
     gives it its ``examples_per_feature`` best candidates by either feature. The weights are kept positive,
     which makes the ranking exact over all cited papers although few of those without a route are ever scored.
     """
-    graph = graph.without_self_citations().materialized()
+    spark, graph = graph.spark, graph.without_self_citations().in_small_tasks(rows_per_edge=8)
     weights = _link_weights(graph, examples_per_feature)
     score = sum(F.col(name) * weight for name, weight in zip(_LINK_FEATURES, weights))
     scored = _link_candidates(graph, count).select("src", "dst", score.alias("score"))
-    return top_per_group(scored, "src", [F.desc("score"), "dst"], count).select("src", "place", "dst", "score")
+    best = top_per_group(scored, "src", [F.desc("score"), "dst"], count).select("src", "place", "dst", "score")
+    return session.hand_over(materialize(best), spark)
 
 
 def _link_weights(graph: CitationGraph, count: int) -> list[float]:
     is_withheld = F.pmod(F.xxhash64("src", "dst"), F.lit(10)) == 0
     withheld = graph.edges.where(is_withheld).withColumn("label", F.lit(1.0))
     practice = _link_candidates(CitationGraph(graph.edges.where(~is_withheld), distinct=True), count)
-    by_routes = top_per_group(practice, "src", [F.desc("log_routes"), F.desc("log_citers"), "dst"], count)
-    by_citers = top_per_group(practice, "src", [F.desc("log_citers"), "dst"], count)
-    examples = by_routes.union(by_citers).drop("place").distinct().join(withheld, ["src", "dst"], "left")
+    examples = _best_by_either_feature(practice, count, graph.hot["src"]).join(withheld, ["src", "dst"], "left")
     _, *weights = logistic_coefficients(examples.fillna(0.0), list(_LINK_FEATURES), ridge=1e-4) or [0.0, 1.0, 1.0]
     return [max(round(weight, _WEIGHT_DECIMALS), _MIN_WEIGHT) for weight in weights]
 
 
+def _best_by_either_feature(candidates: DataFrame, count: int, hot: HotKeys) -> DataFrame:
+    """Each paper's first ``count`` candidates by routes or by citers. Both rankings share one shuffle."""
+    by_citers = [F.desc("log_citers"), "dst"]
+
+    def best(rows: DataFrame, *group: str) -> DataFrame:
+        orders = ([F.desc("log_routes"), *by_citers], by_citers)
+        places = (F.row_number().over(Window.partitionBy(*group).orderBy(*order)) for order in orders)
+        return rows.withColumn("place", F.least(*places)).where(F.col("place") <= count).drop("place")
+
+    # The candidates of a paper with very many references are first cut down in pieces.
+    pieces = piece_count("src", hot, session.rows_per_piece(candidates.sparkSession))
+    if pieces is not None:
+        candidates = best(scatter(candidates, pieces, "piece", ["dst"]), "src", "piece").drop("piece")
+    return best(candidates, "src")
+
+
 def _link_candidates(graph: CitationGraph, count: int) -> DataFrame:
     """Uncited pairs with their features: the two-hop pairs, and the ``count`` most cited papers left."""
     popularity = number_rows(graph.edge_counts("dst", "citers"), [F.desc("citers"), "id"], "slot")

@@ -11,7 +11,7 @@ import pytest
 
 from citeweave import CitationGraph, session
 from citeweave.estimates import reach
-from citeweave.models import chance, embeddings
+from citeweave.models import chance, embeddings, future_citations
 from citeweave.network import communities, components, lineage, messaging, ranking, shortcuts
 from citeweave.network.messaging import Network
 from citeweave.sources.scratch import WorkingTable
@@ -190,3 +190,11 @@ def test_the_hop_plot_writes_only_its_first_sketches(spark, written):
     plot = reach.approx_hop_plot(graph_of(spark, pairwise(range(10))))
     assert_rows(plot, [(hops, sum(range(10 - hops, 10))) for hops in range(1, 7)])
     assert sum("sketch" in columns for columns, _ in written) == 1
+
+
+def test_predicting_citations_leaves_no_shuffled_candidates(spark):
+    edges = random_edges(500, 2000)
+    with leaving_shuffle_files_below(spark, 50 * len(edges)):
+        proposals = future_citations.predict_citations(graph_of(spark, edges))
+        assert len(proposals.collect()) == 10 * len(brute_force.successors(edges))
+    assert proposals.sparkSession is spark
