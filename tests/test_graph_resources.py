@@ -12,7 +12,7 @@ import pytest
 from citeweave import CitationGraph, session
 from citeweave.estimates import reach
 from citeweave.models import chance, embeddings, future_citations
-from citeweave.network import communities, components, lineage, messaging, ranking, shortcuts
+from citeweave.network import cohesion, communities, components, lineage, messaging, ranking, shortcuts
 from citeweave.network.messaging import Network
 from citeweave.sources.scratch import WorkingTable
 from tests import brute_force
@@ -198,3 +198,8 @@ def test_predicting_citations_leaves_no_shuffled_candidates(spark):
         proposals = future_citations.predict_citations(graph_of(spark, edges))
         assert len(proposals.collect()) == 10 * len(brute_force.successors(edges))
     assert proposals.sparkSession is spark
+
+
+def test_core_numbers_take_few_tasks(spark, one_task_per_core):
+    edges = [*STAR, (1, 2), (2, 3), (3, 1)]
+    assert_rows(cohesion.core_numbers(graph_of(spark, edges)), brute_force.core_numbers(edges))
