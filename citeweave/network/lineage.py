@@ -30,16 +30,9 @@ def reading_list_influence(graph: CitationGraph, reading_lists: DataFrame) -> Da
     return reached.selectExpr("list_name", "id AS paper_id", "hops", "nearest_id")
 
 
-def longest_chains(links: Network, receivers: DataFrame) -> DataFrame:
-    """For all ``receivers`` of links that form no circle: the ``depth``, in links, of the longest chain to each."""
-
-    def step(depths: DataFrame) -> DataFrame:
-        deepest = links.send(depths, "grew").groupBy(*links.keys).agg(
-            F.expr("max(IF(own, depth, depth + 1)) AS depth"), F.expr("max(IF(own, depth, -1)) AS earlier")
-        )
-        return deepest.selectExpr(*links.keys, "depth", "depth > earlier AS grew")
-
-    return links.settle(receivers.distinct().selectExpr("*", "1 AS depth", "true AS grew"), step, "grew").drop("grew")
+def longest_chains(links: Network) -> DataFrame:
+    """For all receivers of links that form no circle: the ``depth``, in links, of the longest chain to each."""
+    return links.sweep("0 AS depth", "max(IF(own, depth, depth + 1)) AS depth").where("depth > 0")
 
 
 def citation_depth(graph: CitationGraph, papers: DataFrame) -> DataFrame:
@@ -49,7 +42,7 @@ def citation_depth(graph: CitationGraph, papers: DataFrame) -> DataFrame:
     """
     graph = CitationGraph(graph.backward_in_time(papers), distinct=True).materialized()
     with network(graph.edges.toDF("to", "id")) as citers:
-        depths = longest_chains(citers, graph.edges.selectExpr("src AS id"))
+        depths = longest_chains(citers)
     options = graph.join_at("dst", graph.edges, depths, "left").fillna(0, ["depth"])
     best = options.groupBy(F.col("src").alias("paper_id")).agg(
         (F.max("depth") + 1).alias("chain_length"), F.min_by("dst", F.struct(-F.col("depth"), "dst")).alias("next_id")

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,6 +126,27 @@ class Network:
                 known.unpersist()
         return saved.frame
 
+    def sweep(self, start: str, gathered: str) -> DataFrame:
+        """The keys and one value for every end of links that form no circle. Each link is used exactly once.
+
+        The expression ``start`` gives the first value and may read ``waiting``, the number of links that lead to
+        the id. The aggregate ``gathered`` merges it with arriving ones. An id sends when it has heard from all
+        its senders, and leaves the state at the next save.
+        """
+        ends = self.lists.selectExpr("posexplode(concat(array(id), _to)) AS (_slot, id)", *self.keys[1:])
+        counted = ends.groupBy(*self.keys).agg(F.expr("count_if(_slot > 0) AS waiting"))
+        state, finished = session.hand_over(counted, self.spark).selectExpr("*", start), []
+        while True:
+            for _ in range(STEPS_PER_SAVE):
+                state = self.send(state, "waiting = 0").groupBy(*self.keys).agg(
+                    F.expr("sum(IF(own AND waiting > 0, waiting, -1)) AS waiting"), F.expr(gathered)
+                )
+            saved = self.save(state).frame
+            finished.append(saved.where("waiting < 0").drop("waiting"))
+            state = saved.where("waiting >= 0")
+            if state.where("waiting = 0").isEmpty():
+                return reduce(DataFrame.union, finished)
+
 
 @contextmanager
 def network(

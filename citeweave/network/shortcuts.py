@@ -131,9 +131,8 @@ def transitive_reduction(graph: CitationGraph, papers: DataFrame) -> DataFrame:
 
 def _with_levels(graph: CitationGraph, papers: DataFrame) -> DataFrame:
     """``(src, dst, from_landmark, at_landmark)`` with the levels of ``dst``."""
-    links = both_ways(graph.edges)
-    with network(links, lanes=["forward"]) as neighbours:
-        chains = longest_chains(neighbours, links.selectExpr("to AS id", "forward"))
+    with network(both_ways(graph.edges), lanes=["forward"]) as neighbours:
+        chains = longest_chains(neighbours)
     levels = chains.groupBy("id").agg(
         F.expr("max(IF(forward, 0, depth)) AS depth"), F.expr("-max(IF(forward, depth, 0)) AS rise")
     )

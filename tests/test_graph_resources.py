@@ -19,6 +19,7 @@ from tests import brute_force
 from tests.support import assert_rows, frame_of, graph_of, rows
 
 STAR = [(paper, 0) for paper in range(1, 200)]
+STAR_AND_CHAIN = [*STAR, *pairwise(range(220, 199, -1))]
 
 
 def random_edges(papers, count):
@@ -203,3 +204,10 @@ def test_predicting_citations_leaves_no_shuffled_candidates(spark):
 def test_core_numbers_take_few_tasks(spark, one_task_per_core):
     edges = [*STAR, (1, 2), (2, 3), (3, 1)]
     assert_rows(cohesion.core_numbers(graph_of(spark, edges)), brute_force.core_numbers(edges))
+
+
+def test_papers_of_known_depth_do_not_wait_for_a_long_chain(spark, saved_rows):
+    found = lineage.citation_depth(graph_of(spark, STAR_AND_CHAIN), dated(spark, {n: 1700 + n for n in range(221)}))
+    chain = [(paper, paper - 200, paper - 1) for paper in range(201, 221)]
+    assert_rows(found, [(0, 0, None), (200, 0, None), *((paper, 1, 0) for paper, _ in STAR), *chain])
+    assert max(saved_rows[1:]) <= len(chain)
