@@ -7,12 +7,13 @@ their true values then measures the accuracy to expect on the others.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citeweave import session
 from citeweave.functions.catalog import PLAUSIBLE_YEARS, author_set, normal_name, words
 from citeweave.models.fitting import forest_predictions
 from citeweave.network.messaging import both_ways
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.skew import lookup_join
-from citeweave.sources.scratch import materialize
+from citeweave.sources.scratch import WorkingTable, materialize
 
 # A paper has many more neighbours than authors, and they are less telling.
 _CLUE_WEIGHTS = {"word": 1.0, "author": 1.0, "neighbour": 0.15}
@@ -67,10 +68,11 @@ def infer_venue(graph: CitationGraph, papers: DataFrame, is_test: Column | None
     Every word, author and linked paper is a clue. A clue votes for each venue by the square of the amount
     by which that venue's share of the clue's papers exceeds a floor, so specific clues outweigh common
     ones. The model is a table, which grows with the authors as it must. A paper without any vote gets the
-    commonest venue.
+    commonest venue. Clues and votes are added up in tasks of a fixed size, however many papers there are.
     """
     catalog = _hide_test_values(papers, normal_name(F.col("venue")), is_test)
-    clues = materialize(_clues(graph, catalog))
+    linked = graph.undirected().in_small_tasks(rows_per_edge=2)
+    clues = WorkingTable(_clues(linked, catalog), runner=linked.spark).frame
 
     counts = clues.where("label IS NOT NULL").groupBy("clue", F.col("label").alias("venue")).count()
     excess = F.col("count") / (F.sum("count").over(Window.partitionBy("clue")) + 1) - _MIN_SHARE
@@ -79,21 +81,22 @@ def infer_venue(graph: CitationGraph, papers: DataFrame, is_test: Column | None
     # Whole numbers add up the same in any order, which keeps ties stable from run to run.
     scores = votes.agg(F.expr("sum(bigint(1e9 * weight * excess * excess)) AS score"))
     chosen = scores.groupBy("paper_id").agg(F.max_by("venue", F.struct("score", "venue")).alias("venue"))
+    chosen = WorkingTable(chosen, runner=session.with_small_tasks(graph.spark, clues.count())).frame
 
     commonest = catalog.select(F.mode("label", deterministic=True)).first()[0]
     wanted = catalog.where("label IS NULL").select("paper_id", "is_test").join(chosen, "paper_id", "left")
     return wanted.select("paper_id", "is_test", F.coalesce("venue", F.lit(commonest)).alias("predicted_venue"))
 
 
-def _clues(graph: CitationGraph, catalog: DataFrame) -> DataFrame:
-    """``(paper_id, label, clue, weight)``, each clue once per paper."""
+def _clues(linked: CitationGraph, catalog: DataFrame) -> DataFrame:
+    """``(paper_id, label, clue, weight)``, each clue once per paper. ``linked`` is written and undirected."""
 
     def of_kind(kind: str, rows: DataFrame) -> DataFrame:
         clue = F.concat(F.lit(f"{kind}:"), "value").alias("clue")
         return rows.select("paper_id", "label", clue, F.lit(_CLUE_WEIGHTS[kind]).alias("weight"))
 
     text = F.array_distinct(words(F.col("title"), F.col("abstract")))
-    links = materialize(both_ways(graph.undirected().edges).selectExpr("id AS paper_id", "string(to) AS value"))
+    links = both_ways(linked.edges).selectExpr("id AS paper_id", "string(to) AS value")
     return (
         of_kind("word", catalog.withColumn("value", F.explode(text)))
         .union(of_kind("author", catalog.withColumn("value", F.explode("authors"))))

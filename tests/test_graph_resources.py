@@ -11,10 +11,11 @@ import pytest
 
 from citeweave import CitationGraph, session
 from citeweave.estimates import reach
-from citeweave.models import chance, embeddings, future_citations
+from citeweave.models import catalog_gaps, chance, embeddings, future_citations
 from citeweave.network import cohesion, communities, components, lineage, messaging, ranking, shortcuts
 from citeweave.network.messaging import Network
 from citeweave.sources.scratch import WorkingTable
+from citeweave.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.support import assert_rows, frame_of, graph_of, rows
 
@@ -211,3 +212,13 @@ def test_papers_of_known_depth_do_not_wait_for_a_long_chain(spark, saved_rows):
     chain = [(paper, paper - 200, paper - 1) for paper in range(201, 221)]
     assert_rows(found, [(0, 0, None), (200, 0, None), *((paper, 1, 0) for paper, _ in STAR), *chain])
     assert max(saved_rows[1:]) <= len(chain)
+
+
+def test_venue_votes_take_more_tasks_for_more_clues(spark, monkeypatch):
+    monkeypatch.setattr(session, "_ROWS_PER_TASK", 20, raising=False)
+    records = [(n, None, [f"author {n % 2}"], None, f"venue {n % 2}" if n < 20 else None, None) for n in range(200)]
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session.temporary_settings(spark, settings):
+        found = catalog_gaps.infer_venue(graph_of(spark, "0>2"), frame_of(spark, records, SCHEMAS["papers"]))
+    assert_rows(found, [(n, False, f"venue {n % 2}") for n in range(20, 200)])
+    assert len(found.inputFiles()) >= 10 and found.sparkSession is spark
