@@ -222,3 +222,10 @@ def test_venue_votes_take_more_tasks_for_more_clues(spark, monkeypatch):
         found = catalog_gaps.infer_venue(graph_of(spark, "0>2"), frame_of(spark, records, SCHEMAS["papers"]))
     assert_rows(found, [(n, False, f"venue {n % 2}") for n in range(20, 200)])
     assert len(found.inputFiles()) >= 10 and found.sparkSession is spark
+
+
+def test_pagerank_takes_few_tasks(spark, one_task_per_core):
+    papers = set(range(200))
+    scores = ranking.pagerank(graph_of(spark, STAR), dated(spark, {}))
+    expected = brute_force.walk_shares(brute_force.successors(STAR), papers, papers)
+    assert dict(rows(scores)) == pytest.approx(expected, rel=1e-7)
