@@ -229,3 +229,9 @@ def test_pagerank_takes_few_tasks(spark, one_task_per_core):
     scores = ranking.pagerank(graph_of(spark, STAR), dated(spark, {}))
     expected = brute_force.walk_shares(brute_force.successors(STAR), papers, papers)
     assert dict(rows(scores)) == pytest.approx(expected, rel=1e-7)
+
+
+def test_hub_scores_are_added_up_in_few_tasks(spark, one_task_per_core):
+    edges = random_edges(100, 300)
+    scores = ranking.hubs_and_authorities(graph_of(spark, edges), iterations=2)
+    assert_rows(scores, brute_force.hubs_and_authorities(edges, 2))
