@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeweave.network.messaging import Network, both_ways, network
-from citeweave.network.ranking import pass_on
 from citeweave.operators.graph import CitationGraph
 from citeweave.sources.scratch import materialize
 
@@ -58,13 +57,10 @@ def main_path_weights(graph: CitationGraph, papers: DataFrame) -> DataFrame:
     exponentially with depth.
     """
     graph = CitationGraph(graph.backward_in_time(papers), distinct=True).materialized()
-    chain_ends = graph.degrees().where("in_degree = 0 OR out_degree = 0").selectExpr("id", "in_degree = 0 AS forward")
-    chain_ends = materialize(chain_ends)
-    with network(both_ways(graph.edges).withColumn("share", F.lit(1.0)), lanes=["forward"]) as links:
-        start = chain_ends.selectExpr("*", "1D AS total", "1D AS unsent")
-        chains = links.settle(start, lambda state: pass_on(links, state, "unsent > 0"), "unsent > 0", steps_per_save=1)
+    with network(both_ways(graph.edges), lanes=["forward"]) as links:
+        chains = links.sweep("IF(waiting = 0, 1D, 0D) AS total", "sum(total) AS total")
     leading_in, leading_on = (chains.where(lane).select("id", "total") for lane in ("forward", "NOT forward"))
-    all_chains = leading_on.join(chain_ends.where("forward"), "id").agg(F.sum("total")).first()[0]
+    all_chains = leading_on.join(graph.degrees().where("in_degree = 0"), "id").agg(F.sum("total")).first()[0]
 
     edges = graph.join_at("src", graph.edges, leading_in.toDF("id", "before"))
     edges = graph.join_at("dst", edges, leading_on.toDF("id", "after"))

@@ -235,3 +235,9 @@ def test_hub_scores_are_added_up_in_few_tasks(spark, one_task_per_core):
     edges = random_edges(100, 300)
     scores = ranking.hubs_and_authorities(graph_of(spark, edges), iterations=2)
     assert_rows(scores, brute_force.hubs_and_authorities(edges, 2))
+
+
+def test_counted_paths_do_not_wait_for_a_long_chain(spark, saved_rows):
+    found = lineage.main_path_weights(graph_of(spark, STAR_AND_CHAIN), dated(spark, {n: 1700 + n for n in range(221)}))
+    assert_rows(found, brute_force.path_weights(set(STAR_AND_CHAIN)))
+    assert max(saved_rows[1:]) <= 2 * 20
