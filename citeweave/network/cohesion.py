@@ -14,6 +14,7 @@ from citeweave.operators.triplets import triplets
 from citeweave.sources.scratch import WorkingTable, materialize
 
 _LEVELS_PER_BAND = 12
+_MAX_BROADCAST_TRIANGLES = 100_000
 
 
 def _link_counts(links: CitationGraph) -> DataFrame:
@@ -50,26 +51,35 @@ def truss_links(graph: CitationGraph, min_triangles: int = 2) -> DataFrame:
     """``(paper_a, paper_b, triangle_count)``: the largest set of links each in ``min_triangles`` of its own.
 
     Triangles are listed once and then only removed. A link with too few names one of them for removal, so
-    the join is on whole triangles and stays even when one link lies in very many.
+    the join is on whole triangles and stays even when one link lies in very many. Once few are removed at a time,
+    they are broadcast, and only their own links are counted again.
     """
 
     def in_order(corners: DataFrame) -> DataFrame:
         ordered = corners.select(F.sort_array(F.array(*corners.columns)).alias("corner"))
         return ordered.selectExpr("corner[0] AS a", "corner[1] AS b", "corner[2] AS c")
 
-    def support(corners: DataFrame) -> DataFrame:
-        sides = corners.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (paper_a, paper_b, apex)")
-        links = sides.groupBy("paper_a", "paper_b")
-        return links.agg(F.count("*").alias("triangle_count"), F.min("apex").alias("apex"))
-
     remaining = WorkingTable(in_order(triangles(graph.undirected())))
-    earlier_size = None
-    while (size := remaining.frame.count()) != earlier_size:
-        weak = support(remaining.frame).where(F.col("triangle_count") < min_triangles)
-        doomed = in_order(weak.select("paper_a", "paper_b", "apex"))
-        remaining = remaining.replaced_by(remaining.frame.join(doomed, ["a", "b", "c"], "left_anti"))
-        earlier_size = size
-    return support(remaining.frame).drop("apex")
+    in_doubt = _sides(remaining.frame)
+    while True:
+        weak = _support(in_doubt).where(F.col("triangle_count") < min_triangles)
+        doomed = materialize(in_order(weak.select("paper_a", "paper_b", "apex")))
+        if not (size := doomed.count()):
+            return _support(_sides(remaining.frame)).drop("apex")
+        are_few = size <= _MAX_BROADCAST_TRIANGLES
+        removed = F.broadcast(doomed) if are_few else doomed
+        remaining = remaining.replaced_by(remaining.frame.join(removed, ["a", "b", "c"], "left_anti"))
+        in_doubt = _sides(remaining.frame)
+        if are_few:
+            in_doubt = in_doubt.join(F.broadcast(_sides(doomed).drop("apex")), ["paper_a", "paper_b"], "left_semi")
+
+
+def _sides(corners: DataFrame) -> DataFrame:
+    return corners.selectExpr("stack(3, a, b, c, a, c, b, b, c, a) AS (paper_a, paper_b, apex)")
+
+
+def _support(sides: DataFrame) -> DataFrame:
+    return sides.groupBy("paper_a", "paper_b").agg(F.count("*").alias("triangle_count"), F.min("apex").alias("apex"))
 
 
 def core_numbers(graph: CitationGraph) -> DataFrame:

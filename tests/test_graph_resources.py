@@ -3,7 +3,7 @@
 import random
 import time
 from contextlib import contextmanager, suppress
-from itertools import pairwise
+from itertools import combinations, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -241,3 +241,13 @@ def test_counted_paths_do_not_wait_for_a_long_chain(spark, saved_rows):
     found = lineage.main_path_weights(graph_of(spark, STAR_AND_CHAIN), dated(spark, {n: 1700 + n for n in range(221)}))
     assert_rows(found, brute_force.path_weights(set(STAR_AND_CHAIN)))
     assert max(saved_rows[1:]) <= 2 * 20
+
+
+@pytest.mark.parametrize("most_broadcast", [100_000, 0])
+def test_a_truss_recounts_only_the_links_of_few_removed_triangles(spark, monkeypatch, most_broadcast):
+    counted, support = [], cohesion._support
+    monkeypatch.setattr(cohesion, "_support", lambda sides: counted.append(sides.count()) or support(sides))
+    monkeypatch.setattr(cohesion, "_MAX_BROADCAST_TRIANGLES", most_broadcast)
+    edges = [*combinations(range(10), 2), *((paper, paper - back) for paper in range(10, 14) for back in (1, 2))]
+    assert_rows(cohesion.truss_links(graph_of(spark, edges)), brute_force.truss(edges, 2))
+    assert (max(counted[1:-1]) <= 8) == bool(most_broadcast)
