@@ -53,9 +53,13 @@ def _with_few_unique(docs: DataFrame, cut: Cut, weight: int) -> DataFrame:
     texts = docs.select(screening_key(F.xxhash64("text")), "text")
     tasks = session.shuffle_partitions(docs.sparkSession)
     buckets = tasks * (weight // (tasks * _WEIGHT_PER_BUCKET) + 1)
-    parcels = texts.mapInArrow(partial(_send, cut, buckets), _PARCELS).repartitionById(tasks, "bucket")
-    margins = parcels.groupBy("bucket").applyInArrow(_tally, "owner long, margin long, entries long")
-    totals = margins.groupBy("owner").agg(F.sum("margin").alias("margin"), F.sum("entries").alias("entries"))
+
+    def tally(parcels: pa.Table) -> pa.Table:
+        return _tally(buckets, parcels)
+
+    sent = texts.mapInArrow(partial(_send, cut, buckets), _PARCELS).repartitionById(tasks, "bucket")
+    answers = sent.groupBy("bucket").applyInArrow(tally, _PARCELS).repartitionById(tasks, "bucket")
+    totals = answers.groupBy("bucket").applyInArrow(_add_up, "owner long, margin long, entries long")
     return totals.where("margin <= 0 OR entries > 1").select(screening_key(F.col("owner")))
 
 
@@ -122,17 +126,24 @@ def _packed(
     )
 
 
-def _tally(parcels: pa.Table) -> pa.Table:
-    """Pass the margins on, and take one from an owner for each of its signatures that proves to be shared."""
+def _tally(buckets: int, parcels: pa.Table) -> pa.Table:
+    """Pass the margins on, and take one from an owner for each of its signatures that proves to be shared.
+
+    An owner can lose in every bucket, so the losses go to its own bucket packed, as its signatures came.
+    """
     is_margin = parcels["is_margin"].to_numpy()
     margins, signatures = parcels.filter(is_margin), parcels.filter(~is_margin)
     losers = from_lists(signatures["owners"])[0][~_occurrences(from_lists(signatures["values"])[0])[1]]
     losers, losses = np.unique(losers[losers != 0], return_counts=True)
     owners = from_lists(margins["owners"])[0]
-    return pa.table(
-        {
-            "owner": np.concatenate([owners, losers]),
-            "margin": np.concatenate([from_lists(margins["values"])[0], -losses]),
-            "entries": np.repeat([1, 0], [len(owners), len(losers)]),
-        }
-    )
+    passed_on = _packed(scramble(owners), buckets, True, owners, from_lists(margins["values"])[0])
+    return pa.Table.from_batches([passed_on, _packed(scramble(losers), buckets, False, losers, -losses)])
+
+
+def _add_up(parcels: pa.Table) -> pa.Table:
+    """One row per owner: what its losses leave of its margin, and how many entries have that owner."""
+    owners, offsets = from_lists(parcels["owners"])
+    owners, numbers = np.unique(owners, return_inverse=True)
+    margins = np.bincount(numbers, from_lists(parcels["values"])[0])
+    entries = np.bincount(numbers, parcels["is_margin"].to_numpy()[row_numbers(offsets)])
+    return pa.table({"owner": owners, "margin": margins.astype(np.int64), "entries": entries.astype(np.int64)})

@@ -5,9 +5,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from citeweave.llm import jaccard_blocks, jaccard_join, queries
+from citeweave.llm import jaccard_blocks, jaccard_join, jaccard_screen, queries
 from citeweave.llm.arrays import offsets_of, scramble
 from citeweave.llm.jaccard_screen import contested_texts
 from citeweave.llm.pigeonhole import Scheme, SegmentIndex
@@ -112,6 +113,17 @@ def test_the_screen_settles_texts_that_share_only_a_passage(spark):
     assert "hashpartitioning(bucket" not in plan_of(contested)
 
 
+def test_the_screen_answers_in_one_row_per_bucket_however_many_texts_lose():
+    owners = np.arange(2, 2002, 2)
+    in_one_bucket = np.zeros(len(owners), np.uint64)
+    margins = jaccard_screen._packed(in_one_bucket, 4, True, owners, np.ones(len(owners)))
+    signatures = jaccard_screen._packed(in_one_bucket, 4, False, owners, np.maximum(owners, 1000))
+    answers = jaccard_screen._tally(4, pa.Table.from_batches([margins, signatures]))
+    assert len(answers) <= 2 * 4
+    expected = [{"owner": owner, "margin": int(owner > 1000), "entries": 1} for owner in owners.tolist()]
+    assert jaccard_screen._add_up(answers).to_pylist() == expected
+
+
 def templated_pages(rng, own_words):
     template = prose(rng, 170)
     return [f"{template} {prose(rng, words)}" for words in own_words]
