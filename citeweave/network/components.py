@@ -96,7 +96,9 @@ def _own_labels(senders: DataFrame) -> DataFrame:
 def _rank(seed: int, labels: DataFrame, column: str) -> str:
     # The hash is one-to-one on integers. Other ids need themselves as a tie-breaker.
     rank = f"xxhash64({seed}, {column})"
-    return rank if isinstance(labels.schema["label"].dataType, IntegralType) else f"struct({rank} AS hash, {column} AS id)"
+    if isinstance(labels.schema["label"].dataType, IntegralType):
+        return rank
+    return f"struct({rank} AS hash, {column} AS id)"
 
 
 def _spread_labels(links: Network, seed: int, labels: DataFrame) -> DataFrame:
