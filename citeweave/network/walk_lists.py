@@ -49,16 +49,19 @@ def listed_detours(graph: CitationGraph, longest: int) -> DataFrame:
 def _walk_ends(graph: CitationGraph, lists: DataFrame, hops: DataFrame, steps: int) -> DataFrame:
     """``(id, piece, is_whole, ends1, ...)``: where the walks of 1 to ``steps`` edges end, once per walk."""
     limit = session.list_limit(graph.spark)
-    ends = lists.selectExpr("id", "true AS is_whole", "refs AS ends1")
-    if graph.long_lists is not None:
-        ends = ends.union(graph.long_lists.selectExpr("id", "false", "NULL"))
-    ends = replicate(ends, _pieces(graph), "piece")
+
+    def in_pieces(rows: DataFrame) -> DataFrame:
+        # A paper with a long list has no hops, so it needs its mark anew at every step.
+        if graph.long_lists is not None:
+            rows = rows.unionByName(graph.long_lists.selectExpr("id", "false AS is_whole"), allowMissingColumns=True)
+        return replicate(rows, _pieces(graph), "piece")
+
+    ends = in_pieces(lists.selectExpr("id", "true AS is_whole", "refs AS ends1"))
     for known in range(1, steps):
         shorter = [f"ends{n}" for n in range(1, known + 1)]
         met = hops.join(_up_to(limit, ends), ["id", "piece"], "left")
         passed_back = met.select("src", "id", "is_whole", *shorter).toDF("id", "cited", "is_whole", *shorter)
-        placed = replicate(passed_back, _pieces(graph), "piece").repartition("id", "piece")
-        ends = placed.groupBy("id", "piece").agg(
+        ends = in_pieces(passed_back).repartition("id", "piece").groupBy("id", "piece").agg(
             F.expr("every(is_whole IS NOT FALSE) AS is_whole"),
             F.collect_list("cited").alias("ends1"),
             *(F.flatten(F.collect_list(name)).alias(f"ends{n}") for n, name in enumerate(shorter, start=2)),
