@@ -5,10 +5,12 @@ Direction plays no part here. Two different papers are linked if either cites th
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.network.messaging import STEPS_PER_SAVE, both_ways, network
+from citeweave.network.blocks import EDGES_PER_BLOCK, BlockGraph, Step, in_blocks
+from citeweave.network.messaging import STEPS_PER_SAVE
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.triplets import triplets
 from citeweave.sources.scratch import WorkingTable, materialize
@@ -88,43 +90,53 @@ def core_numbers(graph: CitationGraph) -> DataFrame:
     A band of neighbouring values of k is peeled at once. Papers that outlast the band form the graph for
     the next one, which starts at their smallest degree.
     """
-    links = graph.undirected().materialized()
-    done = [links.edges.selectExpr("src AS paper_id", "0 AS core_number").limit(0)]
-    while not links.edges.isEmpty():
-        degrees = materialize(_link_counts(links))
-        base = degrees.agg(F.min("degree")).first()[0]
-        levels = _peel_band(links, degrees, base)
+    links, done = graph.undirected(), []
+    while True:
+        base, levels = _peel_band(links)
         done.append(levels.where(f"level < {_LEVELS_PER_BAND}").selectExpr("id", f"int({base} + level)"))
         survivors = levels.where(f"level = {_LEVELS_PER_BAND}").select("id")
         if survivors.isEmpty():
-            break
+            return reduce(DataFrame.union, done).toDF("paper_id", "core_number")
         links = CitationGraph(links.with_both_ends(links.edges, survivors, "left_semi"), distinct=True).materialized()
-    return reduce(DataFrame.union, done)
 
 
-def _peel_band(links: CitationGraph, degrees: DataFrame, base: int) -> DataFrame:
-    """``(id, level)``: by how much each core number exceeds ``base``, up to the width of the band.
+def _peel_band(links: CitationGraph) -> tuple[int, DataFrame]:
+    """The smallest degree, and ``(id, level)``: by how much each core number exceeds it, up to the band's width.
 
     For each k, a paper counts its neighbours that are still in the k-core. When fewer than k are left, it
-    tells them so and its own counter becomes null. Counters are plain sums, so messages to a hub combine
-    before the shuffle. Most values of k settle early, and only the papers in the others stay in play.
+    tells them so and drops its own counter. Counters are plain sums, so messages to a hub combine
+    before the shuffle. Most values of k settle early, and only the counters of the others stay in play.
+    """
+    with in_blocks(links, EDGES_PER_BLOCK // 2) as blocks:
+        least = blocks.advance(lambda saved: saved.sum(axis=0), [], lambda saved, degrees: (saved, [degrees.min()]))
+        base = int(min((degree for [degree] in least), default=0))
+        levels, unsettled = np.arange(base + 1, base + _LEVELS_PER_BAND + 1), None
+        while len(levels) and (leaving := _peel(blocks, levels, unsettled)):
+            unsettled = sum(leaving) > 0
+            levels = levels[unsettled]
+        return base, blocks.rows(level=-1)
+
+
+def _peel(blocks: BlockGraph, levels: np.ndarray, unsettled: np.ndarray | None) -> list[np.ndarray]:
+    """Some steps for each k in ``levels``; returns, by block, how many papers are about to leave each core.
+
+    The state has a lane of counters for each k, of which ``unsettled`` picks those to go on with; it is None at
+    the start. A counter includes the paper itself, so it is positive just as long as the paper has not left.
+    The last lane holds the number of the band's cores that the paper has not left.
     """
-    unsettled = range(base + 1, base + _LEVELS_PER_BAND + 1)
-    state = degrees.selectExpr("id", *(f"degree AS links{k}" for k in unsettled))
-    memberships = [degrees.selectExpr("id", "0 AS level")]
-    with network(both_ways(links.edges).drop("forward")) as neighbours:
-        while unsettled:
-            leaves = {k: f"links{k} < {k}" for k in unsettled}
-            counters = [
-                F.expr(f"max(IF(own AND NOT {test}, links{k}, NULL)) - count_if(NOT own AND {test}) AS links{k}")
-                for k, test in leaves.items()
-            ]
-            for _ in range(STEPS_PER_SAVE):
-                state = neighbours.send(state, " OR ".join(leaves.values())).groupBy("id").agg(*counters)
-            state = neighbours.save(state.dropna("all", subset=state.columns[1:])).frame
-            leaving = state.selectExpr(*(f"any({test})" for test in leaves.values())).first()
-            unsettled = [k for k, any_leaves in zip(leaves, leaving) if any_leaves]
-            if settled := [f"int(links{k} IS NOT NULL)" for k in leaves if k not in unsettled]:
-                memberships.append(state.selectExpr("id", " + ".join(settled)))
-            state = state.select("id", *(f"links{k}" for k in unsettled))
-    return materialize(reduce(DataFrame.union, memberships).groupBy("id").agg(F.sum("level").alias("level")))
+    k = levels[:, None]
+
+    def begin(saved: np.ndarray) -> np.ndarray:
+        return np.tile(1 + saved.sum(axis=0), k.shape) if unsettled is None else saved[:-1][unsettled]
+
+    def is_leaving(counters: np.ndarray) -> np.ndarray:
+        return (counters > 0) & (counters <= k)
+
+    def split(counters: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return counters * (counters > k), -is_leaving(counters).astype(np.int8)
+
+    def end(saved: np.ndarray, counters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        settled = 0 if unsettled is None else saved[-1] - (begin(saved) > 0).sum(axis=0)
+        return np.vstack([counters.clip(0), settled + (counters > 0).sum(axis=0)]), is_leaving(counters).sum(axis=1)
+
+    return blocks.advance(begin, [Step(("src", "dst"), split)] * STEPS_PER_SAVE, end)

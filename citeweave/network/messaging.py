@@ -165,7 +165,6 @@ def network(
     spark, keys = links.sparkSession, ["id", *lanes]
     payload = [name for name in links.columns if name not in (*keys, "to")]
     link_count = links.count()
-    partitions = _task_count(spark, link_count, links_per_task)
     pieces = piece_count("id", find_hot_keys(links, "id")[0], session.rows_per_piece(spark))
     placement = keys
     if pieces is not None:
@@ -182,7 +181,7 @@ def network(
         .select(*placement, "_chunk", F.col("_links.to").alias("_to"), *(f"_links.{name}" for name in payload))
         .sortWithinPartitions(*placement)
     )
-    runner = session.private_session(spark, {**_FIXED_LAYOUT, "spark.sql.shuffle.partitions": str(partitions)})
+    runner = step_session(spark, link_count, links_per_task)
     lists = checkpoint(session.hand_over(lists, runner)).persist()
     try:
         yield Network(spark, lists, link_count, keys, payload, pieces, copies)
@@ -190,6 +189,12 @@ def network(
         lists.unpersist()
 
 
+def step_session(spark: SparkSession, links: int, links_per_task: int) -> SparkSession:
+    """A private session in which all shuffles have the same partitions, enough for so many ``links``."""
+    partitions = _task_count(spark, links, links_per_task)
+    return session.private_session(spark, {**_FIXED_LAYOUT, "spark.sql.shuffle.partitions": str(partitions)})
+
+
 def _task_count(spark: SparkSession, links: int, links_per_task: int) -> int:
     """Whole waves of one task per core, as few as ``links_per_task`` allows.
 

@@ -13,6 +13,7 @@ from citeweave import CitationGraph, session
 from citeweave.estimates import reach
 from citeweave.models import catalog_gaps, chance, embeddings, future_citations
 from citeweave.network import cohesion, communities, components, lineage, messaging, ranking, shortcuts
+from citeweave.network.blocks import BlockGraph
 from citeweave.network.messaging import Network
 from citeweave.sources.scratch import WorkingTable
 from citeweave.sources.tables import SCHEMAS
@@ -62,13 +63,18 @@ def written(monkeypatch):
 @pytest.fixture
 def one_task_per_core(spark, monkeypatch):
     """Fails an iteration whose steps take more tasks than there are cores, although the session would allow them."""
-    cores, save = spark.sparkContext.defaultParallelism, Network.save
+    cores, save, advance = spark.sparkContext.defaultParallelism, Network.save, BlockGraph.advance
 
     def checked(links, *args, **options):
         assert links.lists.rdd.getNumPartitions() <= cores
         return save(links, *args, **options)
 
+    def checked_blocks(blocks, *args):
+        assert blocks.sides.rdd.getNumPartitions() <= cores
+        return advance(blocks, *args)
+
     monkeypatch.setattr(Network, "save", checked)
+    monkeypatch.setattr(BlockGraph, "advance", checked_blocks)
     monkeypatch.setattr(messaging, "MIN_LINKS_PER_TASK", 1)
     with session.temporary_settings(spark, {"spark.sql.shuffle.partitions": str(4 * cores)}):
         yield
