@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from citeweave import CitationGraph
-from citeweave.network import blocks, cohesion, messaging
+from citeweave.network import blocks, cohesion, messaging, ranking
 from tests import brute_force
 from tests.support import assert_rows, frame_of, graph_of
 from tests.test_graph_resources import random_edges
@@ -82,3 +82,22 @@ def test_the_edges_of_hot_papers_are_spread_over_all_blocks(spark):
         assert len(entries) == 4 and max(entries) < 1200
         degrees = [(0, 0, 2000), (1, 2000, 0), *((paper, 1, 1) for paper in range(2, 2002))]
         assert sorted(map(tuple, graph.rows(out_degree=0, in_degree=1).collect())) == degrees
+
+
+def test_pagerank_across_blocks(spark, tangle):
+    graph, edges = tangle
+    listed = {type(min(edges)[0])(paper) for paper in (0, 5, 500)}
+    papers = frame_of(spark, [(paper,) for paper in listed], f"paper_id {graph.edges.dtypes[0][1]}")
+    nodes = listed.union(*edges)
+    expected = brute_force.walk_shares(brute_force.successors(edges), nodes, nodes)
+    assert dict(ranking.pagerank(graph, papers).collect()) == pytest.approx(expected, rel=1e-7)
+
+
+def test_pagerank_fetches_no_more_for_more_papers(spark, measured):
+    def fetched(papers):
+        star = CitationGraph(spark.range(1, papers, numPartitions=2).selectExpr("xxhash64(id) AS src", "0L AS dst"))
+        with measured() as totals:
+            assert ranking.pagerank(star, frame_of(spark, [(0,)], "paper_id BIGINT")).count() == papers
+        return totals["result_bytes"]
+
+    assert 0 < fetched(40_000) < 1.1 * fetched(400)
