@@ -101,3 +101,22 @@ def test_pagerank_fetches_no_more_for_more_papers(spark, measured):
         return totals["result_bytes"]
 
     assert 0 < fetched(40_000) < 1.1 * fetched(400)
+
+
+@pytest.mark.parametrize("iterations", [1, 5])
+def test_hubs_and_authorities_across_blocks(tangle, iterations):
+    graph, edges = tangle
+    assert_rows(ranking.hubs_and_authorities(graph, iterations), brute_force.hubs_and_authorities(edges, iterations))
+
+
+def test_a_step_of_hub_scores_shuffles_less_than_a_score_per_edge(spark, measured, monkeypatch):
+    monkeypatch.setattr(messaging, "MIN_LINKS_PER_TASK", 6000)
+    # Ids that do not compress, like hashed ones.
+    edges = {(pow(7, src, 2**61 - 1), pow(7, dst, 2**61 - 1)) for src, dst in random_edges(4000, 20_000)}
+
+    def shuffled(iterations):
+        with measured() as totals:
+            ranking.hubs_and_authorities(graph_of(spark, edges), iterations).count()
+        return totals["shuffled_bytes"]
+
+    assert 0 < (shuffled(6) - shuffled(5)) / 2 < 8 * len(edges)
