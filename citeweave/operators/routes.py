Count each pair once in related_papers, in tasks of bounded size

Symptom: related_papers spilled as the citations grew: 517 MB on 7.2 million citations, with 487 MB held by one task (a local run on a tripled table).
Evidence: On 2.4 million citations the pair count shuffled 20.6 million rows, each pair from both ends, and its tasks were sized by the edges they read, not by the pairs they made.
Fix: Count and score each pair from its smaller id and mirror it only for the ranking; size the tasks by the pairs on the reference lists, with the distinct edges and citer counts written once.
Effect: at 1 GB of input CPU 1296 -> 1096 s, shuffle 5.60 -> 3.30 GB, spill 1.95 -> 0.00 GB, read 1.94 -> 2.91 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 1678 -> 168 MB; at 6 GB of input CPU 7026 -> 4351 s, shuffle 36.00 -> 23.07 GB, spill 12.09 -> 0.00 GB, read 11.63 -> 17.52 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 1309 -> 638 MB; with hot keys, at 1 GB of input CPU 1475 -> 1315 s, shuffle 5.74 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 3.14 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 1611 -> 1611 MB.

@@ -36,17 +36,17 @@ class Routes:
             listed = fan_out_join(lists, graph.long_list_edges, "src", *find_hot_keys(lists, "src"), graph.hot["src"])
             self.merged = materialize(listed.groupBy("bundle", "dst").agg(F.count("*").alias("bundled")))
 
-    def count(self, also: Sequence[DataFrame] = ()) -> DataFrame:
+    def count(self, also: Sequence[DataFrame] = (), *, list_first_hops: bool = True) -> DataFrame:
         """``(src, dst, path_count, is_edge, bundled)``, where ``bundled`` of the routes pass the bundle of ``src``.
 
         There is a row for every first hop, every pair in ``also`` and every pair with a route outside the bundle.
+        Without ``list_first_hops``, first hops are neither added nor marked.
         """
-        hops = first = self.first_hops
-        if self.members is not None:
-            described = first.join_at("src", first.mentions, self.members, "left")
-            hops = CitationGraph(described.where("owners IS NULL OR NOT array_contains(owners, dst)")).materialized()
+        first = self.first_hops
+        hops = self.outside_bundles(first)
         rows = two_hop_paths(self.graph, hops).selectExpr("a AS src", "c AS dst", "1 AS routes", "false AS is_edge")
-        rows = rows.union(first.edges.selectExpr("src", "dst", "0", "true"))
+        if list_first_hops:
+            rows = rows.union(first.edges.selectExpr("src", "dst", "0", "true"))
         for wanted in also:
             rows = rows.union(wanted.selectExpr("src", "dst", "0", "false"))
         pairs = rows.groupBy("src", "dst").agg(F.sum("routes").alias("path_count"), F.max("is_edge").alias("is_edge"))
@@ -60,6 +60,14 @@ class Routes:
         pairs = pairs.fillna(0, ["bundled"])
         return pairs.selectExpr("src", "dst", "path_count + bundled AS path_count", "is_edge", "bundled")
 
+    def outside_bundles(self, hops: CitationGraph) -> CitationGraph:
+        """Those of some first ``hops`` that do not lead to a list in the bundle of their ``src``."""
+        if self.members is None:
+            return hops
+        described = hops.join_at("src", hops.mentions, self.members, "left")
+        outside = described.where("owners IS NULL OR NOT array_contains(owners, dst)")
+        return CitationGraph(outside, distinct=hops.edges is hops.mentions).materialized()
+
     def bundled_pairs(self) -> DataFrame:
         """``(bundled, pair_count)``: how many pairs, listed by ``count`` or not, have so many bundled routes."""
         targets = self.merged.groupBy("bundle", "bundled").agg(F.count("*").alias("targets"))

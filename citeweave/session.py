@@ -103,6 +103,18 @@ def with_small_tasks(spark: SparkSession, rows: int) -> SparkSession:
     return private_session(spark, settings)
 
 
+def for_expanding_join(spark: SparkSession, rows_in: int, rows_out: int) -> SparkSession:
+    """A session ``with_small_tasks`` for a job with a join that makes ``rows_out`` of fewer ``rows_in``.
+
+    Spark merges partitions by what a task reads and not by what it makes, so tasks get that much less to read.
+    """
+    runner = with_small_tasks(spark, rows_out)
+    task_bytes = _BYTES_PER_TASK * rows_in // rows_out
+    runner.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(task_bytes))
+    runner.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", str(task_bytes // 8))
+    return runner
+
+
 def hand_over(frame: DataFrame, spark: SparkSession) -> DataFrame:
     """The same plan as a frame of the given session, whose settings then decide how it runs."""
     if frame.sparkSession is spark:

@@ -1,15 +1,17 @@
 """Papers that belong together, going by who cites them and what they cite. Self-citations are ignored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeweave import session
 from citeweave.operators.cocitation import count_co_citers, in_both_orders
 from citeweave.operators.graph import CitationGraph
 from citeweave.operators.ordering import number_rows, top_per_group
 from citeweave.operators.routes import Routes, uncited_candidates
 from citeweave.operators.skew import fan_out_join, find_hot_keys, lookup_join
 from citeweave.operators.triplets import shared_references
-from citeweave.sources.scratch import materialize
+from citeweave.operators.two_hop import two_hop_paths
+from citeweave.sources.scratch import WorkingTable, materialize
 
 
 def suggest_missing_citations(graph: CitationGraph, count: int = 5) -> DataFrame:
@@ -21,28 +23,45 @@ def suggest_missing_citations(graph: CitationGraph, count: int = 5) -> DataFrame
 
 def related_papers(graph: CitationGraph, count: int = 10) -> DataFrame:
     """Each paper's closest partners by the Jaccard similarity of their citers, given two or more in common."""
-    graph = graph.without_self_citations()
-    citers = graph.edge_counts("dst", "citers")
+    spark, graph = graph.spark, graph.without_self_citations().in_small_tasks(rows_per_edge=1)
+    citers = materialize(graph.edge_counts("dst", "citers"))
     pairs = _co_cited_pairs(graph, citers, count).where("co_citers >= 2")
     for side in ("b", "c"):
         described = citers.toDF(side, f"{side}_citers")
         pairs = lookup_join(pairs, described, side, hot=graph.hot["dst"], spread_by=["b", "c"])
-    scored = pairs.withColumn("similarity", F.expr("co_citers / (b_citers + c_citers - co_citers)"))
-    best = top_per_group(scored, "b", [F.desc("similarity"), "c"], count)
-    return best.selectExpr("b AS paper_id", "place", "c AS related_id", "co_citers", "similarity")
+    scored = pairs.selectExpr("b", "c", "co_citers", "co_citers / (b_citers + c_citers - co_citers) AS similarity")
+    best = top_per_group(in_both_orders(scored), "b", [F.desc("similarity"), "c"], count)
+    related = best.selectExpr("b AS paper_id", "place", "c AS related_id", "co_citers", "similarity")
+    return session.hand_over(WorkingTable(related, runner=_sized_for_pairs(graph)).frame, spark)
+
+
+def _sized_for_pairs(graph: CitationGraph) -> SparkSession:
+    """A session whose number of tasks follows the pairs on the reference lists, which far outnumber the edges.
+
+    Long lists are mostly bundled and not paired, so they weigh no more than the longest short one.
+    """
+    length = F.least("listed", F.lit(session.list_limit(graph.spark)))
+    edges, pairs = graph.edge_counts("src", "listed").agg(F.sum(length), F.sum(length * length)).first()
+    return session.for_expanding_join(graph.spark, edges, pairs) if edges else graph.spark
 
 
 def _co_cited_pairs(graph: CitationGraph, citers: DataFrame, count: int) -> DataFrame:
-    """``(b, c, co_citers)`` with exact counts, for at least the ``count`` most similar ``c`` of each ``b``.
+    """``(b, c, co_citers)`` with ``b < c`` and exact counts, for at least each paper's ``count`` most similar partners.
 
-    A co-citer is a route back along one citation and on along another. Of the partners that ``b`` meets in the
+    A co-citer is a route back along one citation and on along another. Of the partners that a paper meets in the
     same number of long lists and nowhere else, the least cited are the most similar, so only those are listed.
     """
     if graph.long_lists is None:
-        return in_both_orders(count_co_citers(graph))
+        return count_co_citers(graph)
     routes = Routes(graph, first_hops=graph.reversed())
     heads = routes.heads(citers.select("id", F.lit(count + 1)), priority=citers.selectExpr("id", "-citers"))
-    return routes.count([heads]).where("src != dst").selectExpr("src AS b", "dst AS c", "path_count AS co_citers")
+    # A pair is counted from its smaller id. That paper may have bundled a long list which the other has not, so the
+    # other asks for the partners that it meets there.
+    long = CitationGraph(graph.long_list_edges, distinct=True)
+    met = two_hop_paths(long, routes.outside_bundles(long.reversed())).where("a > c").select("a", "c")
+    wanted = heads.union(met).selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+    counted = routes.count([wanted], list_first_hops=False).where("src < dst")
+    return counted.selectExpr("src AS b", "dst AS c", "path_count AS co_citers")
 
 
 def bibliographic_coupling(graph: CitationGraph, min_shared: int = 5, min_similarity: float = 0.5) -> DataFrame:

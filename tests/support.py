@@ -2,6 +2,7 @@
 
 import inspect
 import os
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -95,3 +96,14 @@ def largest_partition_share(frame):
 def plan_of(frame):
     """The text of a frame's physical plan."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_stages(spark):
+    """After the block, the yielded list has Spark's counters of each stage that ran in it."""
+    context, stages = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    planned = map(context.statusStore().lastStageAttempt, range(first, context.dagScheduler().nextStageId()))
+    stages.extend(stage for stage in planned if stage.numCompleteTasks())
