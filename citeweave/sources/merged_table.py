Fill the tables of stream_closure_rate without repeated passes

Symptom: stream_closure_rate read 29.2 million rows for a feed of 2.4 million citations.
Evidence: The feed was scanned again only to list its days. The changes went to a working table that was scanned three times, and two more shuffles merged rows that were already unique.
Fix: Note the days while the batch's edges are written, let MergedTable.upsert take rows that are already merged, and write a first batch straight into the edge table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1065 -> 979 s, shuffle 5.89 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.66 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4242 -> 3457 s, shuffle 35.96 -> 28.86 GB, spill 0.00 -> 0.00 GB, read 23.41 -> 16.14 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 1095 -> 830 s, shuffle 4.83 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 2.76 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -38,13 +38,14 @@ class MergedTable:
         self.merge, self.key, self.compact_every = merge, key, compact_every
         self._own_pieces: set[str] = set()
 
-    def upsert(self, rows: DataFrame, batch_id: int, *, replace: bool = False) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, *, replace: bool = False, merged: bool = False) -> None:
         """Add one batch's rows, or ``replace`` all with them. A replayed batch replaces its first attempt.
 
         Skipping the replay would not do: a stream's own state advances only if the rows are computed.
+        ``merged=True`` promises that ``merge`` has nothing to combine among the rows, and saves its shuffle.
         """
         earlier = self._manifest(before=batch_id)
-        added = self._write(self._merged(rows), len(earlier))
+        added = self._write(rows if merged else self._merged(rows), len(earlier))
         manifest = added if replace else [old + new for old, new in zip(earlier, added)]
         if self.merge and (crowded := [pieces for pieces in manifest if len(pieces) > self.compact_every]):
             compacted = self._write(self.merge(self._read(crowded)), len(manifest))

@@ -1,6 +1,6 @@
 """Closure kept current while citations stream in."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeweave.operators.closure import closure_rate
@@ -12,6 +12,8 @@ from citeweave.sources.scratch import materialize, temporary_tables
 from citeweave.streaming.citations import timed_citations
 from citeweave.streaming.job import StreamingJob
 
+_OLD_TIMES = ("old_first_seen", "old_closed_at")
+
 
 class ClosureJob(StreamingJob):
     """Tracks when each citation was first seen and when it became closed.
@@ -33,13 +35,18 @@ class ClosureJob(StreamingJob):
         return timed_citations(feed)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        sighted = batch.selectExpr("src", "dst", "seen_at AS first_seen", "CAST(NULL AS TIMESTAMP_NTZ) AS closed_at")
+        # The batch's days are noted in passing, while its edges are written.
+        seen = Observation()
+        observed = batch.observe(seen, F.expr("collect_set(unix_date(date(seen_at))) AS days"))
         with temporary_tables():
-            changes = materialize(_changes(sighted, *self._neighbourhood(sighted, batch_id)))
-            self.edges.upsert(changes.drop("old_first_seen", "old_closed_at"), batch_id)
-            self.citers.upsert(changes.where("old_first_seen IS NULL").select("src", "dst"), batch_id)
+            known, affected = self._neighbourhood(batch, batch_id)
+            edges = materialize(_edge_times(observed, known))
+            changes = self._store_changes(edges, affected, batch_id)
+            self.citers.upsert(changes.where("old_first_seen IS NULL").select("src", "dst"), batch_id, merged=True)
+            # Spark drops an observation together with a stage that turns out to be empty.
+            days = [] if edges.isEmpty() else seen.get["days"]
             # A day on which nothing new was seen still gets its row.
-            self.days.upsert(_day_changes(changes).union(batch.selectExpr("date(seen_at)", "0", "0")), batch_id)
+            self.days.upsert(_day_changes(changes).union(_unchanged_days(self.spark, days)), batch_id)
 
     def result(self) -> DataFrame:
         """``(src, dst, first_seen, closed_at)`` of the closed edges."""
@@ -64,6 +71,16 @@ class ClosureJob(StreamingJob):
         cited = edges_of(self.edges, affected, batch_id).select("dst").union(sighted.select("dst"))
         return edges_of(self.edges, materialize(affected.union(cited).distinct()), batch_id), affected
 
+    def _store_changes(self, edges: DataFrame, affected: DataFrame | None, batch_id: int) -> DataFrame:
+        """Work out a batch's changes, add them to the edge table and return a reader of them."""
+        if affected is None:
+            # All edges of the first batch are new, so the table itself is the record of its changes.
+            self.edges.upsert(_changes(edges, None).drop(*_OLD_TIMES), batch_id, merged=True)
+            return _as_new(self.edges.unmerged(before=batch_id + 1))
+        changes = materialize(_changes(edges, affected))
+        self.edges.upsert(changes.drop(*_OLD_TIMES), batch_id, merged=True)
+        return changes
+
 
 def _earliest(edges: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(*(F.min(name).alias(name) for name in ("first_seen", "closed_at")))
@@ -73,16 +90,23 @@ def _add_days(days: DataFrame) -> DataFrame:
     return days.groupBy("seen_day").agg(*(F.sum(name).alias(name) for name in ("new_edges", "newly_closed")))
 
 
-def _changes(sighted: DataFrame, known: DataFrame, affected: DataFrame | None) -> DataFrame:
-    """The edges whose times a batch moves, with their new times and their old ones."""
+def _edge_times(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """``(src, dst, first_seen, old_first_seen, old_closed_at)`` of a batch's edges and the ``known`` ones."""
+    sighted = batch.selectExpr("src", "dst", "seen_at AS first_seen", "CAST(NULL AS TIMESTAMP_NTZ) AS closed_at")
     rows = sighted.withColumn("is_known", F.lit(False)).union(known.select(*sighted.columns, F.lit(True)))
-    edges = materialize(
-        rows.groupBy("src", "dst").agg(
-            F.expr("min(first_seen) AS first_seen"),
-            F.expr("min(IF(is_known, first_seen, NULL)) AS old_first_seen"),
-            F.expr("min(closed_at) AS old_closed_at"),
-        )
+    return rows.groupBy("src", "dst").agg(
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("min(IF(is_known, first_seen, NULL)) AS old_first_seen"),
+        F.expr("min(closed_at) AS old_closed_at"),
     )
+
+
+def _as_new(edges: DataFrame) -> DataFrame:
+    return edges.withColumns(dict.fromkeys(_OLD_TIMES, F.lit(None).cast("timestamp_ntz")))
+
+
+def _changes(edges: DataFrame, affected: DataFrame | None) -> DataFrame:
+    """The edges whose times a batch moves, with their new times and their old ones."""
     timed = edges.join(_first_routes(edges, affected), ["src", "dst"], "left").selectExpr(
         "src",
         "dst",
@@ -113,3 +137,9 @@ def _day_changes(changes: DataFrame) -> DataFrame:
         " AS (moment, new_edges, newly_closed)"
     )
     return entries.where("moment IS NOT NULL").selectExpr("date(moment) AS seen_day", "new_edges", "newly_closed")
+
+
+def _unchanged_days(spark: SparkSession, days: list[int]) -> DataFrame:
+    """A row that adds nothing to each of the ``days``, which count from 1970."""
+    numbers = spark.sql(f"SELECT explode(CAST(array({', '.join(map(str, days))}) AS ARRAY<INT>)) AS day")
+    return numbers.selectExpr("date_from_unix_date(day) AS seen_day", "0 AS new_edges", "0 AS newly_closed")

@@ -19,7 +19,7 @@ from citeweave.streaming.closure import ClosureJob
 from citeweave.streaming.feeds import read_feed, read_text_feed
 from citeweave.streaming.keyed_table import JsonFilesJob, JsonLoadJob, UpsertJob
 from tests import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_rows, rows
+from tests.support import arrow_table, assert_matches_sql, assert_rows, frame_of, rows
 
 
 class Feed:
@@ -132,6 +132,40 @@ def test_closure(spark, tmp_path, awkward_dir):
     assert_matches_sql(job.daily_rate(), awkward_dir, streams.STREAM_CLOSURE_RATE_SQL)
 
 
+def test_closure_keeps_days_of_mere_repeats_and_ignores_incomplete_rows(spark, tmp_path):
+    feed, job = Feed(spark, tmp_path / "feed", "citations"), ClosureJob(spark, str(tmp_path / "job"))
+    first, second, third, fourth = (datetime(1969, 12, day, 23, 59) for day in (1, 2, 3, 4))
+    incomplete = [(1, None, 2, fourth), (2, 1, None, fourth), (3, 1, 4, None)]
+    feed.deliver(incomplete)
+    assert job.catch_up(feed.stream()).isEmpty() and job.daily_rate().isEmpty()
+
+    complete = [(4, 1, 2, first), (5, 1, 3, first), (6, 1, 2, second), (7, 1, 2, third), (8, 2, 3, third)]
+    feed.deliver([*incomplete, *complete, *complete])
+    feed.deliver([])
+    assert_rows(job.catch_up(feed.stream()), [(1, 3, first, third)])
+    assert_rows(job.daily_rate(), [(first.date(), 0, 2, 0.0), (second.date(), 0, 2, 0.0), (third.date(), 1, 3, 1 / 3)])
+
+
+def passes_over_batch(job, edges, batch_id):
+    """How often a closure job reads a batch while it processes it."""
+    reads = job.spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    records = [(*edge, datetime(2024, 1, 1)) for edge in edges]
+    batch = frame_of(job.spark, records, "src BIGINT, dst BIGINT, seen_at TIMESTAMP_NTZ")
+    job.process(batch.rdd.map(counted).toDF(batch.schema), batch_id)
+    return reads.value / len(edges)
+
+
+def test_closure_reads_its_first_batch_once(spark, tmp_path):
+    job = ClosureJob(spark, str(tmp_path))
+    assert passes_over_batch(job, [(1, 2), (1, 3), (2, 3)], 0) == 1
+    assert_rows(job.daily_rate(), [(date(2024, 1, 1), 1, 3, 1 / 3)])
+
+
 def test_a_late_row_joins_two_sittings(spark, tmp_path):
     early, middle, late = datetime(2024, 1, 1, 9), datetime(2024, 1, 1, 9, 30), datetime(2024, 1, 1, 10)
     feed, job = Feed(spark, tmp_path / "feed", "citations"), ReferenceListsJob(spark, str(tmp_path / "job"))
