Share repeated scans in the closure search of stream_closed_edges

Symptom: stream_closed_edges read 26.8 million rows for a feed of 2.4 million citations.
Evidence: The same 2.2 million edges were scanned and shuffled once for each side of a triplet, two of these differing only in names and empty columns. Later batches were reread for each step of finding their neighbourhood.
Fix: Give those joins the same input, so that Spark reuses one scan and shuffle for a first batch's edges, and list a later batch's papers once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1012 -> 780 s, shuffle 5.89 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 4.24 -> 3.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4308 -> 3383 s, shuffle 35.96 -> 28.86 GB, spill 0.00 -> 0.00 GB, read 25.91 -> 18.59 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 671 -> 537 MB; with hot keys, at 1 GB of input CPU 1086 -> 870 s, shuffle 4.83 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.07 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -67,15 +67,17 @@ class ClosureJob(StreamingJob):
         """The known edges that it takes to work out a batch, and the papers whose closure may change (None: all)."""
         if self.edges.last_batch(before=batch_id) is None:
             return self.edges.unmerged(before=batch_id), None
-        affected = with_their_citers(self.citers, sighted.select("src"), batch_id)
-        cited = edges_of(self.edges, affected, batch_id).select("dst").union(sighted.select("dst"))
+        ends = sighted.selectExpr("stack(2, src, true, dst, false) AS (id, cites)")
+        papers = materialize(ends.groupBy("id").agg(F.max("cites").alias("cites")))
+        affected = with_their_citers(self.citers, papers.where("cites").select("id"), batch_id)
+        cited = edges_of(self.edges, affected, batch_id).select("dst").union(papers.select("id"))
         return edges_of(self.edges, materialize(affected.union(cited).distinct()), batch_id), affected
 
     def _store_changes(self, edges: DataFrame, affected: DataFrame | None, batch_id: int) -> DataFrame:
         """Work out a batch's changes, add them to the edge table and return a reader of them."""
         if affected is None:
             # All edges of the first batch are new, so the table itself is the record of its changes.
-            self.edges.upsert(_changes(edges, None).drop(*_OLD_TIMES), batch_id, merged=True)
+            self.edges.upsert(_changes(_as_new(edges), None).drop(*_OLD_TIMES), batch_id, merged=True)
             return _as_new(self.edges.unmerged(before=batch_id + 1))
         changes = materialize(_changes(edges, affected))
         self.edges.upsert(changes.drop(*_OLD_TIMES), batch_id, merged=True)
@@ -102,11 +104,14 @@ def _edge_times(batch: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _as_new(edges: DataFrame) -> DataFrame:
+    """Edges without old times. Being constants, these are neither read nor shuffled."""
     return edges.withColumns(dict.fromkeys(_OLD_TIMES, F.lit(None).cast("timestamp_ntz")))
 
 
 def _changes(edges: DataFrame, affected: DataFrame | None) -> DataFrame:
     """The edges whose times a batch moves, with their new times and their old ones."""
+    # The lookups of the hops imply this filter. With it, the join of new edges shares their scan and shuffle.
+    edges = edges.where("src IS NOT NULL AND dst IS NOT NULL")
     timed = edges.join(_first_routes(edges, affected), ["src", "dst"], "left").selectExpr(
         "src",
         "dst",
@@ -121,13 +126,14 @@ def _changes(edges: DataFrame, affected: DataFrame | None) -> DataFrame:
 def _first_routes(edges: DataFrame, sources: DataFrame | None) -> DataFrame:
     """``(src, dst, route_at)``: when the first two-hop route beside each edge was complete."""
     graph = CitationGraph(edges, distinct=True)
-    first = edges.selectExpr("src AS a", "dst AS b", "first_seen AS first_hop")
-    second = edges.selectExpr("src AS b", "dst AS c", "first_seen AS second_hop")
-    routes = lookup_join(triplets(graph, sources), first, ["a", "b"], hot=graph.hot["src"], hot_in_all=True)
-    routes = lookup_join(routes, second, ["b", "c"], hot=graph.hot["dst"], hot_in_all=True)
-    return routes.groupBy(F.col("a").alias("src"), F.col("c").alias("dst")).agg(
-        F.min(F.greatest("first_hop", "second_hop")).alias("route_at")
-    )
+    # The routes take the edges' column names and not the reverse, since Spark reuses only identical shuffles.
+    times = edges.select("src", "dst", "first_seen")
+    routes = triplets(graph, sources).selectExpr("a AS src", "b AS dst", "c")
+    routes = lookup_join(routes, times, ["src", "dst"], hot=graph.hot["src"], hot_in_all=True)
+    routes = routes.selectExpr("src AS a", "dst AS src", "c AS dst", "first_seen AS first_hop")
+    routes = lookup_join(routes, times, ["src", "dst"], hot=graph.hot["dst"], hot_in_all=True)
+    routes = routes.selectExpr("a AS src", "dst", "greatest(first_hop, first_seen) AS complete_at")
+    return routes.groupBy("src", "dst").agg(F.min("complete_at").alias("route_at"))
 
 
 def _day_changes(changes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from citeweave import session
 from citeweave.plans import closure_reports, loads
 from citeweave.queries import streams
 from citeweave.queries.inputs import store_path
@@ -19,7 +20,7 @@ from citeweave.streaming.closure import ClosureJob
 from citeweave.streaming.feeds import read_feed, read_text_feed
 from citeweave.streaming.keyed_table import JsonFilesJob, JsonLoadJob, UpsertJob
 from tests import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_rows, frame_of, rows
+from tests.support import arrow_table, assert_matches_sql, assert_rows, frame_of, recorded_stages, rows
 
 
 class Feed:
@@ -166,6 +167,25 @@ def test_closure_reads_its_first_batch_once(spark, tmp_path):
     assert_rows(job.daily_rate(), [(date(2024, 1, 1), 1, 3, 1 / 3)])
 
 
+def test_closure_reads_a_later_batch_only_for_its_papers_and_its_edges(spark, tmp_path):
+    job = ClosureJob(spark, str(tmp_path))
+    passes_over_batch(job, [(1, 2), (1, 3)], 0)
+    assert passes_over_batch(job, [(2, 3), (2, 3), (4, 1), (4, 2)], 1) == 2
+    assert_rows(job.result().select("src", "dst"), [(1, 3), (4, 2)])
+
+
+def test_closure_shuffles_new_edges_once_for_all_three_sides_of_their_triplets(spark, tmp_path):
+    job, size = ClosureJob(spark, str(tmp_path)), 300
+    sighted = spark.range(size).selectExpr("id DIV 2 AS src", "id DIV 2 + 1 + id % 2 AS dst")
+    batch = sighted.union(sighted).selectExpr("*", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS seen_at")
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session.temporary_settings(spark, no_broadcasts), recorded_stages(spark) as stages:
+        job.process(batch, 0)
+    # The other scan that shuffles every edge files them by the cited paper.
+    assert sum(stage.inputRecords() == stage.shuffleWriteRecords() == size for stage in stages) == 2
+    assert job.result().count() == size // 2 - 1
+
+
 def test_a_late_row_joins_two_sittings(spark, tmp_path):
     early, middle, late = datetime(2024, 1, 1, 9), datetime(2024, 1, 1, 9, 30), datetime(2024, 1, 1, 10)
     feed, job = Feed(spark, tmp_path / "feed", "citations"), ReferenceListsJob(spark, str(tmp_path / "job"))
