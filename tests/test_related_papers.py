@@ -23,7 +23,7 @@ def closest_partners(edges, count):
 
 
 def separate_lists(spark, papers, length):
-    return spark.range(papers * length).selectExpr(f"-1 - id DIV {length} AS src", "id AS dst")
+    return spark.range(papers * length).selectExpr(f"-1 - id DIV {length} AS src", "2 * id AS dst")
 
 
 @pytest.mark.parametrize("count", [1, 10])
@@ -50,7 +50,9 @@ def test_each_pair_is_shuffled_in_one_order_although_a_list_is_long(spark):
 
 def test_tasks_follow_the_number_of_pairs_and_not_the_session(spark):
     graph = CitationGraph(separate_lists(spark, 500, 100))
-    with session.temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}), recorded_stages(spark) as stages:
+    # The edges of a large graph are shuffled for the join. Broadcast edges would be paired in their scan's tasks.
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session.temporary_settings(spark, settings), recorded_stages(spark) as stages:
         assert not similarity.related_papers(graph).collect()
     assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 500_000
     assert max(stage.shuffleWriteRecords() / stage.numTasks() for stage in stages) <= 500_000
